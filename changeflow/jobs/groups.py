@@ -1,7 +1,7 @@
 """Running a whole delivery configuration from one entry point."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import first_that_applies
-from changeflow.functions.text import is_blank
+from changeflow.functions.text import S3_SCHEME, is_blank
 from changeflow.functions.times import in_utc
 from changeflow.jobs.export import Exporter, ExportSpec
 from changeflow.jobs.naming import DEFAULT_NAME_FORM
 from changeflow.jobs.outcomes import all_outcomes
 from changeflow.jobs.replicate import Replicator, WorkItem
 from changeflow.plans.exports import export_targets, export_windows
-from changeflow.plans.progress import DATABASE, FILES
+from changeflow.plans.progress import DATABASE, FILES, SYNC_STATUS
 from changeflow.plans.syncs import sync_work_list
 from changeflow.session import small_frame
 
@@ -27,6 +27,7 @@ CONFIG_SCHEMA = (
 )
 # The keyword of an entry that finds its bucket by keyword but names none.
 DEFAULT_KEYWORD = "data-lake"
+GOOD_OUTCOMES = ("loaded", "synced", "exported", "up_to_date")
 
 _ENTRY_COLUMNS = ("entry_id", "group_name", "destination_type", "source_table")
 _RESULT_SCHEMA = "entry_id bigint, outcome string, detail string, rows_written bigint"
@@ -36,28 +37,29 @@ _RESULT_SCHEMA = "entry_id bigint, outcome string, detail string, rows_written b
 class GroupRunner:
     """Validates a configuration, plans every entry, then loads, syncs or exports them group by group.
 
+    replicator: may be left out if there are only exports.
     buckets: the location for each bucket keyword.
-    relocate: maps each configured location to the one that is written, for example to another scheme.
+    s3_root: what stands for `s3://` in configured addresses, such as `s3a://` or a folder for trials.
     rollback_on_error, recreate: as for `Replicator`, per group.
     """
 
-    replicator: Replicator
     exporter: Exporter
+    replicator: Replicator | None = None
     buckets: Mapping[str, str] = field(default_factory=dict)
-    relocate: Callable[[str], str] = str
+    s3_root: str = S3_SCHEME
     name_form: str = DEFAULT_NAME_FORM
     environment: str | None = None
     rollback_on_error: bool = False
     recreate: bool = True
 
-    def plan(self, config: DataFrame, history: DataFrame) -> DataFrame:
+    def plan(self, config: DataFrame, history: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """Every entry with its `action` (load, sync, export or skip), or the `problem` that bars it.
 
         `history` lists the commits of all tables. Of several sound entries for one table and
         destination type only the first runs, because they would share one progress record.
         """
         kind = F.col("load_kind")
-        syncs = sync_work_list(config, self.replicator.status.read(), history).withColumns(
+        syncs = sync_work_list(config, self._sync_status(), history).withColumns(
             {
                 "problem": first_that_applies(blank_table=is_blank(F.col("source_table")), no_keys=kind == "invalid"),
                 "action": first_that_applies(load=kind == "historical", sync=kind == "cdc", skip=kind == "skip"),
@@ -74,24 +76,25 @@ class GroupRunner:
         )
         first_listed = F.min("entry_id").over(Window.partitionBy("destination_type", "source_table", "problem"))
         problem = F.coalesce("problem", F.when(F.col("entry_id") > first_listed, "listed_twice"))
-        return entries.withColumn("problem", problem).withColumn("action", F.when(F.isnull("problem"), F.col("action")))
+        return (
+            entries.withColumn("problem", problem)
+            .withColumn("action", F.when(F.isnull("problem"), F.col("action")))
+            .where(F.col("group_name").isin(*groups) if groups else F.lit(True))
+        )
 
     def run(self, config: DataFrame, history: DataFrame, run_time: datetime, groups: Sequence[str] = ()) -> DataFrame:
         """Run all groups, or the named ones, and return a report with one row per entry.
 
-        The `outcome` is loaded, synced, exported, up_to_date, invalid, unavailable (no such source
-        or bucket is known) or failed. No entry stops another group. The progress is read back
-        from the status tables.
+        The `outcome` is loaded, synced, exported, up_to_date, invalid, unavailable (its source,
+        destination or bucket is not known) or failed. No entry stops another group. The progress
+        is read back from the status tables.
         """
-        planned = self.plan(config, history)
-        if groups:
-            planned = planned.where(F.col("group_name").isin(*groups))
         by_group = defaultdict(list)
-        for entry in sorted(planned.collect(), key=lambda entry: entry.entry_id):
+        for entry in sorted(self.plan(config, history, groups).collect(), key=lambda entry: entry.entry_id):
             by_group[entry.group_name].append(entry)
         results = [result for entries in by_group.values() for result in self._run_group(entries, run_time)]
 
-        progress = self.replicator.status.read().unionByName(self.exporter.status.read(), allowMissingColumns=True)
+        progress = self._sync_status().unionByName(self.exporter.status.read(), allowMissingColumns=True)
         destination = F.col("destination_type")
         reached = progress.groupBy(F.col("table_name").alias("source_table"), destination).agg(
             F.when(destination == DATABASE, F.max("latest_updated_timestamp")).alias("synced_to"),
@@ -113,7 +116,7 @@ class GroupRunner:
 
         items = [self._work_item(entry) for entry in ready[DATABASE].values()]
         options = {"recreate": self.recreate, "rollback_on_error": self.rollback_on_error}
-        for done in all_outcomes(lambda: self.replicator.load_or_sync(items, **options)):
+        for done in all_outcomes(lambda: self.replicator.load_or_sync(items, **options) if items else []):
             results.append((ready[DATABASE][done.table].entry_id, done.outcome, _describe(done.error), done.rows))
 
         specs = [self._export_spec(entry) for entry in ready[FILES].values()]
@@ -128,6 +131,8 @@ class GroupRunner:
             return "invalid", entry.problem
         if entry.source_table not in self.exporter.sources:
             return "unavailable", "no_source"
+        if entry.destination_type == DATABASE and not self.replicator:
+            return "unavailable", "no_destination"
         if entry.action == "skip":
             return "up_to_date", None
         if entry.by_keyword and (entry.bucket_keyword or DEFAULT_KEYWORD) not in self.buckets:
@@ -142,10 +147,13 @@ class GroupRunner:
         if entry.by_keyword:
             location = self.buckets[entry.bucket_keyword or DEFAULT_KEYWORD]
         else:
-            location = entry.folder.removesuffix(f"/{entry.source_table}")
-        return ExportSpec(
-            entry.layer, entry.source_table, self.relocate(location), entry.output_format, self.name_form, self.environment
-        )
+            location = self.s3_root + entry.folder.removeprefix(S3_SCHEME).removesuffix(entry.source_table)
+        return ExportSpec(entry.layer, entry.source_table, location, entry.output_format, self.name_form, self.environment)
+
+    def _sync_status(self) -> DataFrame:
+        if self.replicator:
+            return self.replicator.status.read()
+        return small_frame(self.exporter.status.spark, [], SYNC_STATUS.schema)
 
 
 def _describe(error: Exception | None) -> str | None:

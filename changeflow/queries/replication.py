@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.decimals import binary_to_decimal
-from changeflow.functions.text import S3_SCHEME
 from changeflow.jobs.export import Exporter
 from changeflow.jobs.groups import GroupRunner
 from changeflow.jobs.replicate import Replicator, WorkItem
@@ -108,13 +107,10 @@ def catch_up_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_configured_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole delivery configuration, with every bucket mapped into the working folder, and report on each entry."""
-    lake, outbox = Lake(spark, data_dir), work_folder(spark, "buckets")
+    lake = Lake(spark, data_dir)
     sources = Sources(replace(source, description_path=lake.path("source_columns")) for source in lake.sources())
-    runner = GroupRunner(
-        replica_replicator(lake),
-        Exporter(sources, lake.new_status(EXPORT_STATUS)),
-        relocate=lambda location: f"{outbox}/{location.removeprefix(S3_SCHEME)}",
-    )
+    exporter = Exporter(sources, lake.new_status(EXPORT_STATUS))
+    runner = GroupRunner(exporter, replica_replicator(lake), s3_root=work_folder(spark, "buckets") + "/")
     return runner.run(lake.read("outbound_config"), lake.read("commit_history"), RUN_TIME)
 
 

@@ -36,6 +36,10 @@ class DeltaSource(SourceTable):
     def feed(self) -> DataFrame:
         return self._commits(None, None)
 
+    def stream(self, **options) -> DataFrame:
+        with self._reading("change feed"):
+            return with_content_ids(self.spark.readStream.options(readChangeFeed=True, **options).table(self.identifier))
+
     def changes_by_version(self, first: int | None, last: int | None) -> DataFrame:
         return self._commits(first, last).where(is_deliverable())
 

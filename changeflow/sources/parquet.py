@@ -18,6 +18,11 @@ from changeflow.sources.table import SourceTable
 HISTORY_SCHEMA = "table_name string, commit_version bigint, commit_timestamp timestamp, operation_name string"
 
 
+def stream_folder(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
+    """The Parquet files that appear anywhere under a folder, as a stream."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
+
+
 @dataclass(eq=False)
 class ParquetSource(SourceTable):
     """A table read from Parquet. Version and time windows are pushed down to the files.
@@ -46,6 +51,10 @@ class ParquetSource(SourceTable):
         with self._reading("change feed"):
             return self.spark.read.schema(self._checked_schema).parquet(self.feed_path)
 
+    def stream(self, **options) -> DataFrame:
+        with self._reading("change feed"):
+            return stream_folder(self.spark, self.feed_path, self._checked_schema, **options)
+
     def history(self) -> DataFrame:
         if not self.history_path:
             return super().history()

@@ -31,6 +31,10 @@ class SourceTable(ABC):
     def feed(self) -> DataFrame:
         """The whole change feed, pre-images included."""
 
+    @abstractmethod
+    def stream(self, **options) -> DataFrame:
+        """The change feed as a stream. Reader options such as `maxBytesPerTrigger` bound its batches."""
+
     def history(self) -> DataFrame:
         """One row per commit, with `commit_version` and `commit_timestamp`."""
         return commit_times(self.feed())

@@ -1,17 +1,12 @@
-"""Reading change files as a stream, and replaying a stored feed as one."""
+"""Replaying a stored feed as a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from changeflow.sources.parquet import stream_folder
 from changeflow.storage import Location
 
 
-def stream_feed(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder. Options such as `maxBytesPerTrigger` bound a batch."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
-
-
 class FeedReplay:
     """Hands a stored feed to a stream in several deliveries, to try a job on real rows before it goes live.
 
@@ -27,7 +22,7 @@ class FeedReplay:
         self._inbox.make_folder()
 
     def stream(self) -> DataFrame:
-        return stream_feed(self._feed.sparkSession, str(self._inbox), self._feed.schema)
+        return stream_folder(self._feed.sparkSession, str(self._inbox), self._feed.schema)
 
     def deliver_next(self) -> bool:
         """Let the next delivery's files appear to the stream. False if none was left."""
