@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from changeflow.errors import ConfigError
 
 
+def quoted(name: str) -> str:
+    """The name in a form that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The top-level column of that name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The top-level column of that name."""
+    return F.col(quoted(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    return [column(name) for name in names]
+def columns(names: Iterable[str]) -> list[str]:
+    """The top-level columns of those names, for the many Spark methods that take names."""
+    return [quoted(name) for name in names]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

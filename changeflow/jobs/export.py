@@ -18,7 +18,8 @@ from changeflow.plans.exports import VersionWindow, next_version_window
 from changeflow.plans.progress import FILES
 from changeflow.retry import Retry
 from changeflow.session import small_frame
-from changeflow.sinks.files import DEFAULT_FORMAT, FORMATS, Options, read_files, read_folder, write_file, write_folder
+from changeflow.sinks import files
+from changeflow.sinks.files import DEFAULT_FORMAT, FORMATS, Options
 from changeflow.sinks.status import StatusTable
 from changeflow.sources.table import LAYERS, Sources, within
 
@@ -50,6 +51,8 @@ class ExportSpec:
 
     def __post_init__(self):
         self.output_format = self.output_format.lower()
+        if isinstance(self.split_by, str):
+            self.split_by = [name.strip() for name in self.split_by.split(",") if name.strip()]
         for name in ("table", "location"):
             if not (getattr(self, name) or "").strip():
                 raise ConfigError(f"an export needs a {name}")
@@ -98,8 +101,10 @@ class Exporter:
             return ExportOutcome(spec.table)
         return self._export(spec, window, run_time)
 
-    def export_versions(self, spec: ExportSpec, first: int, last: int, run_time: datetime) -> ExportOutcome:
-        """Export the given versions whatever the status says. The status follows, even backwards."""
+    def export_versions(
+        self, spec: ExportSpec, first: int | None, last: int | None, run_time: datetime
+    ) -> ExportOutcome:
+        """Export these versions, where None is no bound, whatever the status says. It follows, even backwards."""
         return self._export(spec, VersionWindow(first, last, in_utc(run_time).date()), run_time)
 
     def export_group(self, specs: Sequence[ExportSpec], run_time: datetime) -> list[ExportOutcome]:
@@ -120,10 +125,10 @@ class Exporter:
         schema = (feed if spec.keep_change_columns else without_change_columns(feed)).schema
         written = [path for path in paths if path]
         if spec.single_file and written:
-            return read_files(spark, written, spec.output_format, schema, spec.options)
+            return files.read_files(spark, written, spec.output_format, schema, spec.options)
         rows = small_frame(spark, [], schema)
         for path in written:
-            rows = rows.unionByName(read_folder(spark, path, spec.output_format, schema, spec.options))
+            rows = rows.unionByName(files.read_folder(spark, path, spec.output_format, schema, spec.options))
         return rows
 
     def _export(self, spec: ExportSpec, window: VersionWindow, run_time: datetime) -> ExportOutcome:
@@ -131,20 +136,21 @@ class Exporter:
         changes = self.sources.table(spec.table, spec.layer).changes_by_version(window.first, window.last)
         if spec.keep_change_columns:
             changes = once_each(changes.where(is_change()))
-        written = Observation()
+        # Observing after the last shuffle keeps the figures exact if tasks run twice or a stage is empty.
+        changes, written = files.gather_by_folder(changes, spec.split_by), Observation()
         changes = changes.observe(written, F.count("*").alias("rows"), F.max(COMMIT_VERSION).alias("last_version"))
         rows = changes if spec.keep_change_columns else without_change_columns(changes)
 
         path = _path(spec, window, in_utc(run_time))
         if spec.single_file:
-            write_file(rows, path, spec.output_format, spec.options)
+            files.write_file(rows, path, spec.output_format, spec.options)
         else:
-            write_folder(rows, path, spec.output_format, spec.split_by, spec.options)
+            files.write_folder(rows, path, spec.output_format, spec.split_by, spec.options)
 
         outcome = ExportOutcome(spec.table, window, path, **written.get)
         if outcome.rows:
             self.status.record((spec.table, FILES, in_utc(run_time), outcome.last_version))
-        log.info("wrote %d rows of versions %d to %d to %s", outcome.rows, window.first, window.last, path)
+        log.info("wrote %d rows of versions %s to %s to %s", outcome.rows, window.first, window.last, path)
         return outcome
 
 

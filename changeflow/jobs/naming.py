@@ -15,7 +15,7 @@ DEFAULT_NAME_FORM = "timestamped"
 
 
 def file_stem(
-    form: str, *, table: str, run_time: datetime, start_date: date, first_version: int, environment: str | None
+    form: str, *, table: str, run_time: datetime, start_date: date, first_version: int | None, environment: str | None
 ) -> str:
     """The file name without its extension. A form that is unknown or cannot be filled gives the default name.
 
@@ -27,6 +27,6 @@ def file_stem(
         fields["environment"] = environment
     try:
         return (form if "{" in form else NAME_FORMS[form.lower()]).format(**fields)
-    except (LookupError, ValueError) as error:
+    except (LookupError, TypeError, ValueError) as error:
         log.warning("name form %r is not usable (%r); using the default name", form, error)
         return NAME_FORMS[DEFAULT_NAME_FORM].format(**fields)

@@ -21,21 +21,22 @@ def score_commits(commits: DataFrame, threshold: float = DEFAULT_THRESHOLD, surg
     `commits` has one row per `table_name` and commit, with its inserts, updates and deletes.
     A table's usual mix is the mean of its commits' shares, so that a huge commit counts no more
     than any other. The score is the likelihood-ratio (G) statistic of a commit's counts against
-    that mix, scaled down for tables whose median commit already strays further than chance allows.
+    that mix. Where a table's mix wanders from commit to commit, that statistic grows with a
+    commit's size; the median commit shows how fast, and that much is discounted.
     """
     size = F.col("_size")
     sized = commits.withColumn("_size", sum(map(F.col, KINDS))).where(size > 0)
-    # One imagined commit with equal shares keeps a kind that a table has never had from being impossible.
-    usual_shares = [((F.sum(F.col(kind) / size) + 1 / len(KINDS)) / (F.count("*") + 1)).alias(kind) for kind in KINDS]
+    # The floor keeps a kind that a table has hardly ever had from counting as impossible.
+    usual_shares = [F.greatest(F.avg(F.col(kind) / size), 1 / (F.count("*") + 2)).alias(kind) for kind in KINDS]
     usual = sized.groupBy("table_name").agg(
         F.struct(*usual_shares, F.percentile_approx(size, 0.5).alias("size")).alias("_usual")
     )
     surprised = sized.join(usual, "table_name").withColumn("_surprise", 2 * sum(map(_surprise_term, KINDS)))
-    spread = surprised.groupBy("table_name").agg(
-        F.greatest(F.percentile_approx("_surprise", 0.5) / CHANCE_MEDIAN, F.lit(1.0)).alias("_spread")
-    )
+    excess = (F.col("_surprise") / CHANCE_MEDIAN - 1) / size
+    wander = surprised.groupBy("table_name").agg(F.percentile_approx(F.greatest(excess, F.lit(0.0)), 0.5).alias("_wander"))
 
-    score, size_ratio = F.col("_surprise") / F.col("_spread"), size / F.col("_usual.size")
+    score = F.greatest("_surprise", F.lit(0.0)) / (1 + F.col("_wander") * size)
+    size_ratio = size / F.col("_usual.size")
     odd_mix = score >= threshold
     finding = first_that_applies(
         overwrite=odd_mix & _exceeds_usual("deletes") & (2 * F.col("inserts") >= F.col("deletes")),
@@ -44,7 +45,7 @@ def score_commits(commits: DataFrame, threshold: float = DEFAULT_THRESHOLD, surg
         bulk_update=odd_mix,
         surge=size_ratio >= surge,
     )
-    return surprised.join(spread, "table_name").select(
+    return surprised.join(wander, "table_name").select(
         *commits.columns, score.alias("mix_score"), size_ratio.alias("size_ratio"), finding.alias("finding")
     )
 

@@ -84,7 +84,7 @@ def orphans(
     )
 
 
-def _tagged(source: DataFrame, target: DataFrame, selection: Sequence[Column]) -> DataFrame:
+def _tagged(source: DataFrame, target: DataFrame, selection: Sequence[Column | str]) -> DataFrame:
     return source.select(*selection, F.lit(True).alias("_in_source")).unionByName(
         target.select(*selection, F.lit(False).alias("_in_source"))
     )

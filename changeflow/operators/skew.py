@@ -11,7 +11,7 @@ MAX_HOT_KEYS = 100_000
 MIN_HOT_ROWS = 1_000
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in the given order; null is a key value like any other.
 
     Spark runs this as a partial group limit: every input task sends on one row per key,

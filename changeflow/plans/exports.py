@@ -22,8 +22,8 @@ TRUE_WORDS = ("true", "1", "yes")
 class VersionWindow:
     """The versions of one export, both included, and the first day that a report on them covers."""
 
-    first: int
-    last: int
+    first: int | None
+    last: int | None
     start_date: date
 
 

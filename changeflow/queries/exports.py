@@ -5,13 +5,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.changes import is_change, is_deliverable, once_each
 from changeflow.jobs.export import Exporter, ExportSpec
-from changeflow.operators.staging import without_change_columns
 from changeflow.plans.progress import EXPORT_STATUS, FILES
 from changeflow.queries.lake import RUN_TIME, Lake, per_table, stored_value, totals, union_all
 from changeflow.session import small_frame, work_folder
-from changeflow.sinks.files import read_folder, write_folder
 
 FIRST_SUNDAY = datetime(2025, 1, 5, 7, tzinfo=UTC)
 
@@ -84,32 +81,31 @@ def export_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_partitioned_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole account feed as one Parquet folder per status, and total each folder."""
-    rows = without_change_columns(Lake(spark, data_dir).feed("accounts").where(is_deliverable()))
-    folder = work_folder(spark, "exports")
-    write_folder(rows, folder, "parquet", split_by="account_status")
+    spec = _spec(spark, "accounts", "parquet", name_form="{table}", single_file=False, split_by="account_status")
+    rows = _export_whole_feed(Lake(spark, data_dir), spec)
     row_count, balance_total = totals(rows, "balance", "row_count", "balance_total")
-    return (
-        read_folder(spark, folder, "parquet", rows.schema)
-        .groupBy("account_status")
-        .agg(row_count, F.count_distinct("account_id").alias("account_count"), balance_total)
-    )
+    account_count = F.count_distinct("account_id").alias("account_count")
+    return rows.groupBy("account_status").agg(row_count, account_count, balance_total)
 
 
 def export_with_change_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every coverage change once, with its type and commit, as a folder of JSON lines."""
-    rows = once_each(Lake(spark, data_dir).feed("coverages").where(is_change()))
-    folder = work_folder(spark, "exports")
-    write_folder(rows, folder, "json")
-    return read_folder(spark, folder, "json", rows.schema)
+    spec = _spec(spark, "coverages", "json", name_form="{table}", single_file=False, keep_change_columns=True)
+    return _export_whole_feed(Lake(spark, data_dir), spec)
 
 
 def _exporter(lake: Lake, *, seeded: bool = True) -> Exporter:
     return Exporter(lake.sources(), lake.new_status(EXPORT_STATUS, seeded=seeded))
 
 
-def _spec(spark: SparkSession, table: str, output_format: str, **naming: str) -> ExportSpec:
-    return ExportSpec("silver", table, work_folder(spark, "exports"), output_format, **naming)
+def _spec(spark: SparkSession, table: str, output_format: str, **details) -> ExportSpec:
+    return ExportSpec("silver", table, work_folder(spark, "exports"), output_format, **details)
 
 
 def _export_and_read(exporter: Exporter, spec: ExportSpec) -> DataFrame:
     return exporter.read_back(spec, exporter.export_new(spec, RUN_TIME).path)
+
+
+def _export_whole_feed(lake: Lake, spec: ExportSpec) -> DataFrame:
+    exporter = _exporter(lake, seeded=False)
+    return exporter.read_back(spec, exporter.export_versions(spec, None, None, RUN_TIME).path)

@@ -14,6 +14,10 @@ from changeflow.errors import ConfigError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
+    # Recording where each expression was built takes a dozen calls to the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A merge need not sort its target when the changes of a partition fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -63,20 +63,20 @@ def read_files(
     return spark.read.text(list(paths)).where(line.startswith(_JSON_INDENT)).select(F.inline(F.array(record)))
 
 
+def gather_by_folder(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that each folder gets few files, while a large one is still spread over many tasks."""
+    return rows.hint("rebalance", *columns(split_by)) if split_by else rows
+
+
 def write_folder(
-    rows: DataFrame, path: str, output_format: str, split_by: Sequence[str] | str = (), options: Options | None = None
+    rows: DataFrame, path: str, output_format: str, split_by: Sequence[str] = (), options: Options | None = None
 ) -> None:
     """Write the rows as many files, with one folder per value of the `split_by` columns. JSON is one object per line.
 
-    `split_by` is a list or comma-separated text. Each export goes to a new subfolder, and replaces
-    the earlier one only when complete, by naming itself in the marker file.
+    Each export goes to a new subfolder, and replaces the earlier one only when complete, by naming
+    itself in the marker file.
     """
     root = Location(rows.sparkSession, path)
-    if isinstance(split_by, str):
-        split_by = [name.strip() for name in split_by.split(",") if name.strip()]
-    if split_by:
-        # Few files per value, while adaptive execution still spreads a large value over many tasks.
-        rows = rows.hint("rebalance", *columns(split_by))
     export = NewFolder(root, "export-")
     writer = rows.write.format(output_format).options(**{**FORMATS[output_format], **(options or {})})
     try:

@@ -71,8 +71,9 @@ class ParquetStatusTable(StatusTable):
         found = self._store.manifest()
         stored = self._store.scan(found[self.layout.name])
         ranked = stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
-        winners = ranked.groupBy(*STATUS_KEY).agg(F.max(F.struct("is_new", *self.layout.values)).alias("winner"))
-        merged = winners.select(*STATUS_KEY, "winner.*").drop("is_new")
+        winner = F.max(F.struct("is_new", *self.layout.values)).alias("winner")
+        # There is one row per table and destination, whatever the size of the data: no work for a shuffle.
+        merged = ranked.coalesce(1).groupBy(*STATUS_KEY).agg(winner).select(*STATUS_KEY, "winner.*").drop("is_new")
         self._store.publish({self.layout.name: self._store.write(merged)}, based_on=found)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import CHANGE_ID, UPSERTS, is_deliverable, typed
-from changeflow.functions.columns import columns
+from changeflow.functions.columns import columns, quoted
 from changeflow.functions.serialize import as_json
 from changeflow.functions.times import in_utc
 from changeflow.operators.align import destination_name
@@ -31,7 +31,7 @@ class DeltaSource(SourceTable):
 
     @property
     def identifier(self) -> str:
-        return ".".join("`" + part.replace("`", "``") + "`" for part in (self.catalog, self.layer, self.name))
+        return ".".join(map(quoted, (self.catalog, self.layer, self.name)))
 
     def feed(self) -> DataFrame:
         return self._commits(None, None)

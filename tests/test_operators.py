@@ -1,0 +1,193 @@
+import random
+from datetime import date, timedelta
+from decimal import Decimal
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from changeflow.errors import ConfigError
+from changeflow.operators import sketches
+from changeflow.operators.align import align_schemas, with_destination_names
+from changeflow.operators.anomalies import score_commits
+from changeflow.operators.diff import ambiguous_rows, diff_as_feed
+from changeflow.operators.forecast import forecast_daily_rows
+from changeflow.operators.latest import compact, current_rows, latest_changes, latest_changes_with_ties
+from changeflow.operators.merge import effective_changes, merge
+from changeflow.operators.rekeys import follow_rekeys
+from changeflow.operators.staging import flatten_to_text
+from changeflow.queries.estimates import unusual_commits
+from changeflow.session import small_frame
+from tests.building import FEED, TABLE, at, bag, feed_of, random_feed_rows
+
+KEY = ["id"]
+TABLES = st.dictionaries(st.integers(-3, 8), st.sampled_from([None, "", "a", "A"]))
+UNTIDY_TARGET = [(0, "x"), (0, "y"), (1, "a"), (2, None), (None, "n"), (99, "z")]
+
+
+def test_a_merge_overwrites_deletes_inserts_and_ignores(spark):
+    feed = feed_of(
+        spark,
+        (1, "merge", 0, None),
+        (1, "delete", 1, "a"),
+        (1, "delete", 2, None),
+        (1, "insert", 2, "back"),
+        (2, "other", 2, "unknown type"),
+        (2, "insert", 3, "new"),
+        (2, "delete", 4, "never there"),
+        (2, "delete", None, "n"),
+    )
+    merged = merge(small_frame(spark, UNTIDY_TARGET, TABLE), latest_changes(feed, KEY, keep_null_keys=True), KEY)
+    assert bag(merged) == bag([(0, None), (0, None), (2, "back"), (3, "new"), (None, "n"), (99, "z")])
+
+
+@pytest.mark.parametrize("options", [{}, {"null_safe": True}, {"deleted_at": "gone"}])
+def test_merging_twice_changes_nothing(spark, options):
+    latest = latest_changes(small_frame(spark, random_feed_rows(5, 80), FEED), KEY, keep_null_keys=True)
+    once = merge(small_frame(spark, UNTIDY_TARGET, TABLE), latest, KEY, **options)
+    assert bag(merge(once, latest, KEY, **options)) == bag(once)
+
+
+def test_a_soft_deleted_row_comes_back_unmarked(spark):
+    marked = merge(small_frame(spark, [(1, "a")], TABLE), feed_of(spark, (1, "delete", 1, "?")), KEY, deleted_at="gone")
+    assert bag(marked) == bag([(1, "a", at(1))])
+    assert bag(merge(marked, feed_of(spark, (2, "insert", 1, "b")), KEY, deleted_at="gone")) == bag([(1, "b", None)])
+
+
+def test_a_merge_keeps_the_targets_names_and_types(spark):
+    target = small_frame(spark, [("kept", 1, 5)], "`own.column` string, ID int, VALUE int")
+    merged = merge(target, feed_of(spark, (1, "merge", 1, "6"), (1, "insert", 2, "7")), KEY)
+    assert merged.dtypes == target.dtypes
+    assert bag(merged) == bag([("kept", 1, 6), (None, 2, 7)])
+
+
+def test_a_merge_refuses_a_missing_key(spark):
+    with pytest.raises(ConfigError, match="code"):
+        merge(small_frame(spark, [], TABLE), feed_of(spark), ["code"])
+
+
+def test_effective_changes_give_the_same_target_as_all(spark):
+    target = small_frame(spark, UNTIDY_TARGET, TABLE)
+    latest = feed_of(spark, (1, "merge", 0, "x"), (1, "merge", 1, "a"), (1, "merge", 2, None), (1, "delete", 5, None))
+    effective = effective_changes(target, latest, KEY)
+    assert bag(effective.select("id", "action")) == bag([(0, "update")])
+    assert bag(merge(target, effective.drop("action"), KEY)) == bag(merge(target, latest, KEY))
+
+
+@given(old=TABLES, new=TABLES)
+@settings(max_examples=6, deadline=None, database=None)
+def test_the_diff_of_two_tables_turns_one_into_the_other(spark, old, new):
+    before, after = small_frame(spark, old.items(), TABLE), small_frame(spark, new.items(), TABLE)
+    changes = diff_as_feed(before, after, KEY, 1, at(1)).where("_change_type <> 'update_preimage'")
+    assert bag(merge(before, changes, KEY)) == bag(new.items())
+
+
+def test_a_key_that_repeats_on_one_side_is_rejected_on_both(spark):
+    old, new = small_frame(spark, UNTIDY_TARGET, TABLE), small_frame(spark, [(0, "x"), (1, "a")], TABLE)
+    expected = [(0, "x", "old"), (0, "y", "old"), (0, "x", "new"), (None, "n", "old")]
+    assert bag(ambiguous_rows(old, new, KEY)) == bag(expected)
+
+
+def test_an_unknown_type_at_the_last_commit_hides_a_keys_ties(spark):
+    feed = feed_of(spark, (1, "insert", 1, "a"), (2, "other", 1, "b"), (2, "delete", 2, "c"), (2, "insert", 2, "d"))
+    assert bag(latest_changes_with_ties(feed, KEY).select("value")) == bag([("c",), ("d",)])
+
+
+def test_compaction_keeps_the_replay_and_is_final(spark):
+    feed = small_frame(spark, random_feed_rows(6, 120), FEED)
+    compacted = compact(feed, KEY, at(320))
+    assert bag(current_rows(compacted, KEY)) == bag(current_rows(feed, KEY))
+    assert bag(compact(compacted, KEY, at(320))) == bag(compacted)
+
+
+def test_rekey_chains_of_any_length_end_even_if_ids_return(spark):
+    rng = random.Random(7)
+    moves = [(step % 5, (step + 1) % 5) for step in range(40)] + [tuple(rng.sample(range(4, 9), 2)) for _ in range(30)]
+    images = [(("update_preimage", old), ("update_postimage", new)) for old, new in moves]
+    feed = feed_of(spark, *[(version, *image, None) for version, pair in enumerate(images) for image in pair])
+
+    def walk(start):
+        key, hops = moves[start][0], 0
+        for old, new in moves[start:]:
+            key, hops = (new, hops + 1) if old == key else (key, hops)
+        return 2 * start + 1, key, hops
+
+    found = follow_rekeys(feed.union(feed), KEY).select("_change_id", "final.id", "hops")
+    assert bag(found) == bag(map(walk, range(len(moves))))
+
+
+def test_aligned_tables_share_one_column_list(spark):
+    left, right = align_schemas(
+        small_frame(spark, [(1, "a")], "Id int, A string"), small_frame(spark, [(2.5, 2)], "`B.c` double, id int")
+    )
+    assert left.dtypes == right.dtypes == [("Id", "int"), ("A", "string"), ("b.c", "double")]
+    assert (left.collect(), right.collect()) == ([(1, "a", None)], [(2, None, 2.5)])
+
+
+def test_colliding_destination_names_are_refused(spark):
+    assert with_destination_names(small_frame(spark, [], "` Full Name` string")).columns == ["full name"]
+    with pytest.raises(ConfigError, match="name"):
+        with_destination_names(small_frame(spark, [], "` Name` string, name string"))
+
+
+@pytest.mark.parametrize(
+    ("switches", "nested", "binary"),
+    [({}, '{"x":null}', b"\x01"), ({"nested": False, "binary": True}, {"x": None}, "AQ==")],
+)
+def test_flattening_has_a_switch_for_nested_and_for_binary_columns(spark, switches, nested, binary):
+    row = (Decimal("1E-10"), True, {"x": None}, b"\x01")
+    table = small_frame(spark, [row], "`a.b` decimal(20,10), `c``d` boolean, e struct<x:int>, f binary")
+    assert bag(flatten_to_text(table, **switches)) == bag([("0.0000000001", "true", nested, binary)])
+
+
+def test_sketches_keep_their_bounds_on_more_rows_than_they_can_hold(spark):
+    rows, place = 600_000, F.col("id")
+    key = F.when(place < 200_000, -1).when(place < 206_000, -2).when(place < 208_900, -3).otherwise(place + 2**62)
+    feed = spark.range(0, rows, 1, 16).select(
+        key.alias("id"), F.lit("insert").alias("_change_type"), F.lit(at(0)).alias("_commit_timestamp")
+    )
+    assert {row.id for row in sketches.frequent_keys(feed, "id").collect()} == {-1, -2}
+    for period in sketches.changed_keys_by_period(feed, KEY).collect():
+        assert period.approx_keys == pytest.approx(rows - 208_900 + 3, rel=0.05)
+    first, *others = sketches.key_range_cuts(feed, "id", 4).collect()
+    assert first.upper_id == -1
+    assert [cut.upper_id - 2**62 for cut in others] == pytest.approx([300_000, 450_000], abs=0.002 * rows)
+
+
+def test_the_forecast_is_the_least_squares_fit(spark):
+    rng = random.Random(8)
+    counts = [max(0, 20 - day + 9 * (day % 7 == 2) + rng.randrange(-3, 4)) for day in range(23)]
+    feed = feed_of(spark, *[(96 * day, "insert", 1, None) for day, count in enumerate(counts) for _ in range(count)])
+    design = np.array([[day, *(day % 7 == weekday for weekday in range(7))] for day in range(30)], float)
+    fitted = design[23:] @ np.linalg.lstsq(design[:23], counts)[0]
+
+    found = sorted(forecast_daily_rows(feed, date(2025, 1, 1), date(2025, 1, 23), 7).collect())
+    assert [row.forecast_date for row in found] == [date(2025, 1, 24) + timedelta(days) for days in range(7)]
+    assert [row.expected_rows for row in found] == pytest.approx(fitted.clip(0))
+
+
+def test_planted_commits_are_found_and_named(spark):
+    rng = np.random.default_rng(9)
+    mixes = {"mostly_updates": [0.08, 0.87, 0.05], "only_inserts": [1, 0, 0]}
+    usual = [(table, *rng.multinomial(rng.integers(20, 400), mix), None) for table, mix in mixes.items() for _ in range(300)]
+    planted = [
+        ("mostly_updates", 0, 0, 90, "mass_delete"),
+        ("mostly_updates", 150, 0, 160, "overwrite"),
+        ("mostly_updates", 0, 2_000, 0, "bulk_update"),
+        ("mostly_updates", 300, 0, 0, "bulk_insert"),
+        ("only_inserts", 0, 0, 50, "mass_delete"),
+        ("only_inserts", 5_000, 0, 0, "surge"),
+    ]
+    schema = "table_name string, inserts bigint, updates bigint, deletes bigint, planted string"
+    scored = score_commits(small_frame(spark, usual + planted, schema))
+    assert scored.where(~scored.finding.eqNullSafe(scored.planted)).collect() == []
+
+
+def test_unusual_commits_agree_with_operation_names_that_they_never_saw(spark, data_root):
+    listed = unusual_commits(spark, str(data_root / "sf0.1")).dropna(subset="operation_name").collect()
+    findings = {"DELETE": "mass_delete", "WRITE": "overwrite", "UPDATE": "bulk_update"}
+    bulk = [commit for commit in listed if commit.operation_name in findings]
+    assert sum(commit.finding == findings[commit.operation_name] for commit in bulk) >= 0.9 * len(bulk) > 0
+    assert sum(commit.is_unusual for commit in listed if commit.operation_name == "MERGE") <= 0.002 * len(listed)
