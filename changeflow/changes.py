@@ -25,6 +25,9 @@ DELETE = "delete"
 UPDATES = (POST_IMAGE, MERGE)
 UPSERTS = (INSERT, *UPDATES)
 
+# The kinds of change that reports count, and the types that belong to each.
+CHANGE_KINDS = {"inserts": (INSERT,), "updates": UPDATES, "deletes": (DELETE,)}
+
 
 def typed(*change_types: str) -> Column:
     """Whether a row has one of the given change types; null if it has no type."""
@@ -48,11 +51,7 @@ def is_deliverable() -> Column:
 
 def counts_by_type() -> list[Column]:
     """The aggregates `inserts`, `updates` and `deletes`."""
-    return [
-        F.count_if(typed(INSERT)).alias("inserts"),
-        F.count_if(typed(*UPDATES)).alias("updates"),
-        F.count_if(typed(DELETE)).alias("deletes"),
-    ]
+    return [F.count_if(typed(*types)).alias(kind) for kind, types in CHANGE_KINDS.items()]
 
 
 def source_columns(feed: DataFrame) -> list[str]:

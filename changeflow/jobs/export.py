@@ -13,6 +13,7 @@ from changeflow.errors import ConfigError
 from changeflow.functions.times import in_utc
 from changeflow.jobs.naming import DEFAULT_NAME_FORM, file_stem
 from changeflow.jobs.outcomes import raise_if_any_failed
+from changeflow.operators.skew import HotKeys
 from changeflow.operators.staging import without_change_columns
 from changeflow.plans.exports import VersionWindow, next_version_window
 from changeflow.plans.progress import FILES
@@ -46,6 +47,7 @@ class ExportSpec:
     environment: str | None = None
     single_file: bool = True
     split_by: Sequence[str] | str = ()
+    gather: bool = False
     keep_change_columns: bool = False
     options: Options = field(default_factory=dict)
 
@@ -136,8 +138,10 @@ class Exporter:
         changes = self.sources.table(spec.table, spec.layer).changes_by_version(window.first, window.last)
         if spec.keep_change_columns:
             changes = once_each(changes.where(is_change()))
+        if spec.gather:
+            changes = HotKeys.of(changes, spec.split_by).gather(changes)
         # Observing after the last shuffle keeps the figures exact if tasks run twice or a stage is empty.
-        changes, written = files.gather_by_folder(changes, spec.split_by), Observation()
+        written = Observation()
         changes = changes.observe(written, F.count("*").alias("rows"), F.max(COMMIT_VERSION).alias("last_version"))
         rows = changes if spec.keep_change_columns else without_change_columns(changes)
 

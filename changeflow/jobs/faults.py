@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from changeflow.errors import WriteError
 from changeflow.sinks.destination import Destination, MergeCounts, Transaction
@@ -25,6 +25,9 @@ class StopsBeforeStoring(StatusTable):
     def read(self) -> DataFrame:
         return self._real.read()
 
+    def get(self, table: str, destination_type: str) -> Row | None:
+        return self._real.get(table, destination_type)
+
     def upsert(self, rows: DataFrame) -> None:
         raise Stopped
 

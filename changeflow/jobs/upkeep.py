@@ -3,16 +3,16 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.changes import DELETE, typed
-from changeflow.functions.columns import columns
 from changeflow.operators.latest import compact, latest_changes
 from changeflow.operators.merge import merge
 from changeflow.operators.quality import check_feed
-from changeflow.operators.skew import lookup
+from changeflow.operators.skew import HotKeys, distinct_keys
 from changeflow.plans.progress import Delivered
 from changeflow.sinks.tables import Snapshot, TableStore
 
@@ -53,11 +53,12 @@ class PartitionedTable:
     partition: Column
 
     def create(self, rows: DataFrame) -> None:
-        self.store.publish({self.name: self._write(rows)})
+        """Publish the rows as the table, in place of any that it had."""
+        self.store.publish({self.name: self._write(rows, spread_like=[rows])})
 
     def read(self) -> DataFrame:
         """The rows, with their partition as a further column."""
-        return self.store.read(self.name).withColumn(self.partition_name, self.partition)
+        return self._labelled(self.store.read(self.name))
 
     def merge(self, feed: DataFrame, keys: Sequence[str]) -> set[str]:
         """Merge a feed, rewriting only the partitions that hold a matched row or receive one. Returns those.
@@ -69,17 +70,26 @@ class PartitionedTable:
         stored = base[self.name]
         with store.write(latest_changes(feed, keys)) as staged:
             latest = store.scan(staged)
-            losing = lookup(store.scan(stored), latest.select(*columns(keys)), keys, "left_semi").select(self.partition)
-            gaining = latest.where(~typed(DELETE)).select(self.partition)
-            touched = {partition for (partition,) in losing.union(gaining).distinct().collect()}
-            rewritten = self._write(merge(store.scan(stored.only(touched)), latest, keys))
+            touched = self._touched_partitions(store.scan(stored), latest, keys)
+            affected = store.scan(stored.only(touched))
+            rewritten = self._write(merge(affected, latest, keys), spread_like=[affected, latest])
         store.publish({self.name: stored.without(touched) + rewritten}, based_on=base)
         return touched
 
-    def _write(self, rows: DataFrame) -> Snapshot:
-        """Rebalancing gives few files per partition, yet spreads a large partition over many tasks."""
-        grouped = rows.withColumn(self.partition_name, self.partition).hint("rebalance", self.partition_name)
-        return self.store.write(grouped, split_by=self.partition_name)
+    def _touched_partitions(self, stored: DataFrame, latest: DataFrame, keys: Sequence[str]) -> set[str]:
+        homes = distinct_keys(self._labelled(stored), [*keys, self.partition_name])
+        losing = homes.join(latest, list(keys), "left_semi").select(self.partition_name)
+        gaining = latest.where(~typed(DELETE)).select(self.partition)
+        return {partition for (partition,) in losing.union(gaining).distinct().collect()}
+
+    def _write(self, rows: DataFrame, spread_like: Sequence[DataFrame]) -> Snapshot:
+        """Write few files per partition. Its size is judged from `spread_like`, which is cheaper to count."""
+        labels = reduce(DataFrame.union, [part.select(self.partition) for part in spread_like])
+        hot = HotKeys.of(labels.toDF(self.partition_name), [self.partition_name])
+        return self.store.write(hot.gather(self._labelled(rows)), split_by=self.partition_name)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_name, self.partition)
 
 
 def _rewrite(store: TableStore, table: str, change: Callable[[DataFrame], DataFrame]) -> None:

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.changes import CHANGE_KINDS
 from changeflow.functions.columns import first_that_applies
 
-KINDS = ("inserts", "updates", "deletes")
-
 # The median of the surprise if the mix varied by chance alone: chi-squared with two degrees of freedom.
 CHANCE_MEDIAN = 1.386
 # By chance alone a score of s is reached once in exp(s / 2) commits: here, once in 3 million.
@@ -25,13 +24,13 @@ def score_commits(commits: DataFrame, threshold: float = DEFAULT_THRESHOLD, surg
     commit's size; the median commit shows how fast, and that much is discounted.
     """
     size = F.col("_size")
-    sized = commits.withColumn("_size", sum(map(F.col, KINDS))).where(size > 0)
+    sized = commits.withColumn("_size", sum(map(F.col, CHANGE_KINDS))).where(size > 0)
     # The floor keeps a kind that a table has hardly ever had from counting as impossible.
-    usual_shares = [F.greatest(F.avg(F.col(kind) / size), 1 / (F.count("*") + 2)).alias(kind) for kind in KINDS]
+    usual_shares = [F.greatest(F.avg(F.col(kind) / size), 1 / (F.count("*") + 2)).alias(kind) for kind in CHANGE_KINDS]
     usual = sized.groupBy("table_name").agg(
         F.struct(*usual_shares, F.percentile_approx(size, 0.5).alias("size")).alias("_usual")
     )
-    surprised = sized.join(usual, "table_name").withColumn("_surprise", 2 * sum(map(_surprise_term, KINDS)))
+    surprised = sized.join(usual, "table_name").withColumn("_surprise", 2 * sum(map(_surprise_term, CHANGE_KINDS)))
     excess = (F.col("_surprise") / CHANCE_MEDIAN - 1) / size
     wander = surprised.groupBy("table_name").agg(F.percentile_approx(F.greatest(excess, F.lit(0.0)), 0.5).alias("_wander"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_COLUMNS, COMMIT_TIME, COMMIT_VERSION, counts_by_type, is_deliverable
+from changeflow.changes import CHANGE_ID, CHANGE_KINDS, COMMIT_TIME, COMMIT_VERSION, is_deliverable, typed
 from changeflow.functions.columns import first_that_applies
 
 # The operations of a commit history that change rows; others, such as OPTIMIZE, only move files.
@@ -16,12 +16,22 @@ def commit_times(feed: DataFrame) -> DataFrame:
 
 
 def commit_summaries(feed: DataFrame) -> DataFrame:
-    """Each commit with its time, its `feed_rows`, and its distinct inserts, updates and deletes."""
+    """Each commit with its time, its `feed_rows`, and its distinct inserts, updates and deletes.
+
+    The counts are exact. Every 64 neighbouring change ids travel through the shuffle as the bits
+    of one number, in which the copies of a change set the same bit.
+    """
+    bit = F.expr(f"shiftleft(1L, int({CHANGE_ID} & 63))")
+    bits_set = [F.bit_or(F.when(typed(*types), bit).otherwise(0)).alias(kind) for kind, types in CHANGE_KINDS.items()]
     return (
-        feed.groupBy(*CHANGE_COLUMNS)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(F.col(COMMIT_VERSION).alias("commit_version"))
-        .agg(F.max(COMMIT_TIME).alias("commit_timestamp"), F.sum("_copies").alias("feed_rows"), *counts_by_type())
+        feed.groupBy(F.col(COMMIT_VERSION).alias("commit_version"), F.shiftright(CHANGE_ID, 6))
+        .agg(F.max(COMMIT_TIME).alias("commit_timestamp"), F.count("*").alias("feed_rows"), *bits_set)
+        .groupBy("commit_version")
+        .agg(
+            F.max("commit_timestamp").alias("commit_timestamp"),
+            F.sum("feed_rows").alias("feed_rows"),
+            *[F.sum(F.bit_count(kind)).alias(kind) for kind in CHANGE_KINDS],
+        )
     )
 
 

@@ -30,7 +30,7 @@ VALID_TO = "valid_to"
 def with_valid_to(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every change once, deletes included, with `valid_to`: the commit time of its key's next change."""
     changes = feed.where(is_change() & all_present(keys))
-    return look_ahead(changes, keys, LOG_ORDER, F.col(COMMIT_TIME), VALID_TO)
+    return look_ahead(changes, keys, LOG_ORDER, COMMIT_TIME, VALID_TO)
 
 
 def as_periods(changes: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def state_as_of(feed: DataFrame, parent_feed: DataFrame, keys: Sequence[str], na
     )
     asking = feed.where(is_change()).withColumn("_asks", F.lit(True))
     timeline = asking.unionByName(states, allowMissingColumns=True)
-    answered = look_back(timeline, keys, [COMMIT_TIME, "_asks", CHANGE_ID], F.col("_state"), name)
+    answered = look_back(timeline, keys, [COMMIT_TIME, "_asks", CHANGE_ID], "_state", name)
     return answered.where("_asks").drop("_asks", "_state")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.changes import (
@@ -20,7 +20,7 @@ from changeflow.changes import (
     typed,
 )
 from changeflow.functions.columns import all_present, columns
-from changeflow.operators.skew import first_per_key, lookup
+from changeflow.operators.skew import HotKeys, first_per_key
 
 
 def latest_changes(feed: DataFrame, keys: Sequence[str], *, keep_null_keys: bool = False) -> DataFrame:
@@ -42,12 +42,24 @@ def last_commit_times(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_changes_with_ties(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every change made at its key's last commit time, copies included, plus `max_commit_timestamp`.
 
-    Rows of unknown type can set that time but are not returned. Ties have no bound, so they are
-    found by a join that Spark can split rather than by ranking each key in one task.
+    Rows of unknown type can set that time but are not returned. Ordinary keys are ranked, which
+    drops most rows before the shuffle. Ties have no bound, so the rows of a hot key stay where
+    they are and are compared with its last time, which is broadcast.
     """
-    last = last_commit_times(feed.where(is_deliverable()), keys).withColumnRenamed("max_commit_timestamp", COMMIT_TIME)
-    tied = lookup(feed.where(is_change()), last, [*keys, COMMIT_TIME], "left_semi")
-    return tied.withColumn("max_commit_timestamp", F.col(COMMIT_TIME))
+    candidates = feed.where(is_deliverable() & all_present(keys))
+    place = F.rank().over(Window.partitionBy(*columns(keys)).orderBy(F.desc(COMMIT_TIME)))
+
+    def ranked_first(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+    if hot := HotKeys.of(candidates, keys):
+        ordinary_rows, hot_rows = hot.split(candidates)
+        last = last_commit_times(hot_rows, keys).withColumnRenamed("max_commit_timestamp", COMMIT_TIME)
+        hot_ties = hot_rows.join(F.broadcast(last), [*keys, COMMIT_TIME], "left_semi")
+        tied = ranked_first(ordinary_rows).unionByName(hot_ties)
+    else:
+        tied = ranked_first(candidates)
+    return tied.where(is_change()).withColumn("max_commit_timestamp", F.col(COMMIT_TIME))
 
 
 def net_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:

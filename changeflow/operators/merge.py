@@ -5,15 +5,15 @@ The target's keys need not be unique: a change acts on every row that it matches
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from changeflow.changes import CHANGE_TYPE, COMMIT_TIME, DELETE, source_columns, typed
-from changeflow.functions.columns import all_present, column, columns, first_that_applies, require_columns
+from changeflow.functions.columns import all_present, column, columns, first_that_applies, quoted, require_columns
 from changeflow.functions.compare import rows_match
 from changeflow.operators.align import align_schemas
-from changeflow.operators.skew import distinct_keys, lookup
+from changeflow.operators.skew import lookup
 from changeflow.operators.staging import without_change_columns
 
 
@@ -25,16 +25,17 @@ def merge(
     null_safe: bool = False,
     add_columns: bool = False,
     deleted_at: str | None = None,
+    unmatched: Observation | None = None,
 ) -> DataFrame:
     """The target after the changes: deletes remove matching rows, others overwrite them or are inserted.
 
-    Columns match by name, ignoring case. Those only in the target keep their values.
+    Columns match by name, ignoring case. Those only in the target keep their values. The plan is
+    one full outer join, which reuses the shuffle that found the latest changes.
 
     null_safe: null keys match each other; otherwise changes with a null key do nothing.
     add_columns: columns only in the source are added to the target; otherwise they are ignored.
     deleted_at: keep deleted rows and put the time of their deletion in the column of this name.
-
-    The plan is a left join plus an anti join, because Spark cannot split a hot key in a full outer join.
+    unmatched: once the result is written, tells how many changes were `inserted` and `ignored`.
     """
     require_columns(target.columns, keys, "the target")
     require_columns(latest.columns, [*keys, CHANGE_TYPE], "the change feed")
@@ -48,19 +49,21 @@ def merge(
 
     shared = _shared_fields(target, latest)
     changes = _as_target_values(latest, keys, shared)
-    new, deletes = F.col("_new"), F.col("_deletes")
-
-    matched = lookup(target, changes, keys, null_safe=null_safe)
-    overwritten = {field.name: F.when(~deletes, new[field.name]).otherwise(column(field.name)) for field in shared}
-    kept = matched.withColumns(overwritten)
+    joined = lookup(target.withColumn("_stored", F.lit(True)), changes, keys, "full", null_safe=null_safe)
+    if unmatched:
+        joined = joined.observe(
+            unmatched,
+            F.expr("count_if(_stored IS NULL AND NOT _deletes) AS inserted"),
+            F.expr("count_if(_stored IS NULL AND _deletes) AS ignored"),
+        )
+
+    values = {field.name.lower(): _new_value_if("NOT _deletes", field.name) for field in shared}
     if deleted_at:
-        kept = kept.withColumn(deleted_at, F.when(deletes, new[deleted_at]).otherwise(column(deleted_at)))
-    else:
-        kept = kept.where(~deletes.eqNullSafe(True))
-
-    unmatched = lookup(changes, distinct_keys(target, keys), keys, "left_anti", null_safe=null_safe)
-    inserted = unmatched.where(~deletes).select("_new.*")
-    return kept.drop("_new", "_deletes").unionByName(inserted, allowMissingColumns=True)
+        values[deleted_at.lower()] = _new_value_if("_deletes IS NOT NULL", deleted_at)
+    remaining = joined.where("_stored OR NOT _deletes" if deleted_at else "_deletes IS NOT TRUE")
+    return remaining.selectExpr(*[values.get(name.lower(), quoted(name)) for name in target.columns]).toDF(
+        *target.columns
+    )
 
 
 def preview_merge(target: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +81,7 @@ def preview_merge(target: DataFrame, latest: DataFrame, keys: Sequence[str]) ->
 def effective_changes(target: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only the changes that would alter the target, each with its `action`: insert, update or delete."""
     shared = _shared_fields(target, latest)
-    same = rows_match(F.struct(*[column(field.name) for field in shared]), F.col("_new"), shared)
+    same = rows_match(F.struct(*columns(field.name for field in shared)), F.col("_new"), shared)
     matches = (
         lookup(target, _as_target_values(latest, keys, shared), keys, "inner")
         .groupBy(*columns(keys))
@@ -103,10 +106,14 @@ def _shared_fields(target: DataFrame, latest: DataFrame) -> list[StructField]:
 def _as_target_values(latest: DataFrame, keys: Sequence[str], shared: Sequence[StructField]) -> DataFrame:
     """Each change as its key, `_deletes`, and `_new`: its values under the target's names and types."""
     own_types = {name.lower(): data_type for name, data_type in latest.dtypes}
+    retyped = {
+        field.name: column(field.name).cast(field.dataType)
+        for field in shared
+        if own_types[field.name.lower()] != field.dataType.simpleString()
+    }
+    new_values = F.struct(*columns(field.name for field in shared))
+    return latest.withColumns(retyped).select(*columns(keys), typed(DELETE).alias("_deletes"), new_values.alias("_new"))
 
-    def value(field: StructField) -> Column:
-        target_type = field.dataType.simpleString()
-        fits = own_types[field.name.lower()] == target_type
-        return (column(field.name) if fits else column(field.name).cast(target_type)).alias(field.name)
 
-    return latest.select(*columns(keys), typed(DELETE).alias("_deletes"), F.struct(*map(value, shared)).alias("_new"))
+def _new_value_if(condition: str, name: str) -> str:
+    return f"if({condition}, _new.{quoted(name)}, {quoted(name)})"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, StringType, StructField
 
@@ -25,7 +25,7 @@ from changeflow.functions.columns import all_present, column, columns, first_tha
 from changeflow.functions.compare import comparable, rows_match
 from changeflow.functions.serialize import is_finite
 from changeflow.operators.latest import latest_changes_with_ties
-from changeflow.operators.skew import distinct_keys, lookup, repeat_rows
+from changeflow.operators.skew import HotKeys, distinct_keys, repeat_rows
 from changeflow.operators.staging import FLOATING_TYPES, without_change_columns
 from changeflow.operators.timeline import look_back
 
@@ -44,26 +44,26 @@ def check_feed(feed: DataFrame, keys: Sequence[str], history: DataFrame) -> Data
     a null_key, or an unknown_commit that the table's history does not list.
     """
     require_columns(feed.columns, [*keys, *CHANGE_COLUMNS], "the change feed")
-    counted = (
-        feed.groupBy(CHANGE_ID)
-        .agg(F.any_value(F.struct(*columns(feed.columns))).alias("_row"), F.count("*").alias("_copies"))
-        .select("_row.*", "_copies")
-    )
-    commits = history.select(
-        F.col("commit_version").alias(COMMIT_VERSION),
-        F.col("commit_timestamp").alias(COMMIT_TIME),
-        F.lit(True).alias("_listed"),
-    )
-    reason = first_that_applies(**row_faults(keys), unknown_commit=F.col("_listed").isNull())
-    firsts = lookup(counted, commits, [COMMIT_VERSION, COMMIT_TIME]).withColumn("reason", reason).drop("_listed")
-    repeats = repeat_rows(counted, F.col("_copies") - 1).withColumn("reason", F.lit("repeat"))
-    return firsts.unionByName(repeats).drop("_copies")
+    commit = [COMMIT_VERSION, COMMIT_TIME]
+    listed = history.select("commit_version", "commit_timestamp", F.lit(True)).toDF(*commit, "_listed")
+    # Copies share their commit, so setting hot commits apart also catches any large group of copies.
+    if hot := HotKeys.of(feed, commit):
+        (ordinary_rows, hot_rows), (_, hot_commits) = hot.split(feed), hot.split(listed)
+        flagged = _flag_repeats(ordinary_rows.join(listed, commit, "left")).unionByName(
+            _flag_repeats_by_count(hot_rows.join(F.broadcast(hot_commits), commit, "left"))
+        )
+    else:
+        flagged = _flag_repeats(feed.join(listed, commit, "left"))
+    reason = first_that_applies(repeat=F.col("_repeat"), **row_faults(keys), unknown_commit=F.isnull("_listed"))
+    return flagged.select(*columns(feed.columns), reason.alias("reason"))
 
 
 def sequence_breaks(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that cannot follow from their key's previous row, which shows that rows were lost."""
     fields = without_change_columns(feed).drop(*keys).schema
-    row = F.struct(CHANGE_ID, CHANGE_TYPE, *columns(fields.names))
+    rows = feed.where(has_known_type() & all_present(keys)).select(
+        *columns(keys), *LOG_ORDER, CHANGE_TYPE, F.struct(CHANGE_ID, CHANGE_TYPE, *columns(fields.names)).alias("_row")
+    )
     previous = F.col("_previous")
     follows = previous[CHANGE_TYPE]
     shows_old_values = typed(PRE_IMAGE, DELETE)
@@ -72,10 +72,10 @@ def sequence_breaks(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
         missing_preimage=(follows != PRE_IMAGE) & typed(POST_IMAGE),
         insert_on_live=(follows != DELETE) & typed(INSERT),
         change_after_delete=(follows == DELETE) & shows_old_values,
-        stale_image=previous.isNotNull() & shows_old_values & ~rows_match(row, previous, fields),
+        stale_image=previous.isNotNull() & shows_old_values & ~rows_match(F.col("_row"), previous, fields),
     )
     return (
-        look_back(feed.where(has_known_type() & all_present(keys)), keys, LOG_ORDER, row, "_previous")
+        look_back(rows, keys, LOG_ORDER, "_row", "_previous")
         .select(CHANGE_ID, *columns(keys), previous[CHANGE_ID].alias("previous_change_id"), problem.alias("problem"))
         .where(F.col("problem").isNotNull())
     )
@@ -122,6 +122,23 @@ def fit_report(table: DataFrame) -> DataFrame:
     return table.agg(F.array(*findings).cast(FIT_REPORT).alias("findings")).select(F.inline("findings"))
 
 
+def _flag_repeats(rows: DataFrame) -> DataFrame:
+    """Add `_repeat`, true for all copies of a change but one. Rows already shuffled by commit stay in place."""
+    copies = Window.partitionBy(COMMIT_VERSION, COMMIT_TIME, CHANGE_ID).orderBy(CHANGE_ID)
+    return rows.withColumn("_repeat", F.row_number().over(copies) > 1)
+
+
+def _flag_repeats_by_count(rows: DataFrame) -> DataFrame:
+    """As `_flag_repeats`, for any number of copies: they are counted before the shuffle and made again after it."""
+    counted = (
+        rows.groupBy(CHANGE_ID)
+        .agg(F.any_value(F.struct(*columns(rows.columns))).alias("_row"), F.count("*").alias("_copies"))
+        .select("_row.*", "_copies")
+    )
+    repeats = repeat_rows(counted, F.col("_copies") - 1).withColumn("_repeat", F.lit(True))
+    return counted.withColumn("_repeat", F.lit(False)).unionByName(repeats).drop("_copies")
+
+
 def _fit_rules(field: StructField) -> dict[str, Column]:
     """TINYINT has no sign, FLOAT and REAL hold only finite numbers, and VARCHAR is safe only for ASCII."""
     value = column(field.name)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from changeflow.changes import CHANGE_COLUMNS, CHANGE_ID
 from changeflow.functions.columns import all_present, columns
-from changeflow.operators.skew import lookup
 from changeflow.operators.timeline import look_ahead
 from changeflow.operators.updates import pair_images
 from changeflow.session import work_folder
@@ -50,7 +49,7 @@ def _link(rekeys: DataFrame) -> DataFrame:
     departures = rekeys.select(CHANGE_ID, F.col("before").alias("_at"), F.col(CHANGE_ID).alias("_departure"))
     moves = arrivals.unionByName(departures, allowMissingColumns=True)
     return (
-        look_ahead(moves, ["_at"], [CHANGE_ID], F.col("_departure"), "_next")
+        look_ahead(moves, ["_at"], [CHANGE_ID], "_departure", "_next")
         .where(F.col("_departure").isNull())
         .select(
             CHANGE_ID, "before", "after", F.col("after").alias("final"), F.lit(1).cast("bigint").alias("hops"), "_next"
@@ -63,7 +62,7 @@ def _jump(unfinished: DataFrame, finished: DataFrame) -> DataFrame:
     known = unfinished.unionByName(finished).select(
         F.col(CHANGE_ID).alias("_next"), F.struct("final", "hops", "_next").alias("_onward")
     )
-    return lookup(unfinished, known, ["_next"], "inner").select(
+    return unfinished.join(known, "_next").select(
         CHANGE_ID,
         "before",
         "after",

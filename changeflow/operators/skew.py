@@ -1,14 +1,83 @@
-"""Building blocks that keep a hot key from ending up in a single task."""
+"""Building blocks that keep a hot key from ending up in a single task.
 
-from collections.abc import Sequence
+Where rows can be reduced per key, that happens before the shuffle. Where every row must survive,
+as in a join, the hot keys are found first and their rows take a path of their own. Tables without
+hot keys get the plain plan. Adaptive execution alone would not do: it splits neither windows nor
+full outer joins, nor a join whose other side has just been grouped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from changeflow.functions.columns import all_of, all_present, column, columns
+from changeflow.functions.columns import column, columns, quoted
+from changeflow.session import small_frame
 
-MAX_HOT_KEYS = 100_000
+# A key with no more rows than this delays no task, whatever its share of a small table.
 MIN_HOT_ROWS = 1_000
+# A key's share is judged against at least this many tasks, even if the session shuffles into fewer.
+MIN_TASKS = 8
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold more than one shuffle task's share of a table's rows; false if there are none.
+
+    There are fewer of them than shuffle tasks, whatever the size of the table, so one row per hot
+    key is always safe to broadcast. `tasks_needed` says by a key's hash how many tasks' shares it
+    holds. A key that has the same hash is treated as hot too, which changes no result.
+    """
+
+    key_schema: StructType
+    tasks_needed: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the rows per key. This runs a job, which reads only the key columns."""
+        counts = rows.groupBy(F.xxhash64(*columns(keys)).alias("hash")).count()
+        fair_share = counts.selectExpr(f"greatest(sum(count) / {shuffle_tasks(rows)}, {MIN_HOT_ROWS})").scalar()
+        hot = counts.select("hash", F.ceil(F.col("count") / fair_share).alias("tasks")).where("tasks > 1")
+        return cls(rows.select(*columns(keys)).schema, dict(hot.collect()))
+
+    def __bool__(self) -> bool:
+        return bool(self.tasks_needed)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with an ordinary key and those with a hot one, of any table that has the key columns."""
+        is_hot = self._hash().isin(*self.tasks_needed)
+        return rows.where(~is_hot), rows.where(is_hot)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each ordinary key into one task, and each hot key into as many as it needs.
+
+        A write with one folder per key then makes few files. The salt is the task that a row
+        comes from: it also parts identical rows, and is the same when a lost task runs again.
+        """
+        tasks, keys = shuffle_tasks(rows), columns(self.key_schema.names)
+        if not self:
+            return rows.repartition(tasks, *keys)
+        needs = small_frame(rows.sparkSession, self.tasks_needed.items(), "_hash bigint, _tasks int")
+        return (
+            rows.join(F.broadcast(needs), self._hash() == F.col("_hash"), "left")
+            .withColumn("_salt", F.spark_partition_id() % F.col("_tasks"))
+            .repartition(tasks, *keys, "_salt")
+            .drop("_hash", "_tasks", "_salt")
+        )
+
+    def _hash(self) -> Column:
+        return F.xxhash64(*[column(field.name).try_cast(field.dataType) for field in self.key_schema])
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks among which a shuffle shares its rows."""
+    configured = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    tasks = int(configured) if configured.isdigit() else rows.sparkSession.sparkContext.defaultParallelism
+    return max(tasks, MIN_TASKS)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -18,49 +87,54 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     so a key's rows are reduced before the shuffle, however many it has.
     """
     place = F.row_number().over(Window.partitionBy(*columns(keys)).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-
-
-def lookup(
-    rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
-) -> DataFrame:
-    """Join `rows` to a frame with at most one row per key, keeping the key columns of `rows`.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a
-    side that was just grouped by the key would not be shuffled again for a plain equality.
-    A null-safe one partitions differently, so it is used throughout; plain matching is had by
-    dropping null keys from the unique side.
-    """
-    if not null_safe:
-        unique = unique.where(all_present(keys))
-    aliases = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    same_key = all_of(column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return rows.join(unique.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key columns, with one row per key."""
     return rows.select(*columns(keys)).distinct()
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with many rows, marked for broadcast.
+def lookup(
+    rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
+) -> DataFrame:
+    """Join `rows` to a frame with at most one row per key. The result has the key columns of `rows`.
+
+    The rows of hot keys are not shuffled at all. Their partners, one per hot key, are broadcast.
 
-    Each holds more than one `MAX_HOT_KEYS`-th of all rows, so there are fewer than that many.
+    how: inner, left, left_semi, left_anti or full.
+    null_safe: a null in a key matches a null; otherwise it matches nothing.
     """
-    counts = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
-    threshold = counts.select(F.greatest(F.sum("_rows") / MAX_HOT_KEYS, F.lit(MIN_HOT_ROWS))).scalar()
-    return F.broadcast(counts.where(F.col("_rows") > threshold).drop("_rows"))
+    aliases = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
+    equals = "<=>" if null_safe else "="
+    same_key = F.expr(" AND ".join(f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items()))
+
+    def join(left: DataFrame, right: DataFrame, join_type: str) -> DataFrame:
+        return left.join(right.withColumnsRenamed(aliases), same_key, join_type).drop(*aliases.values())
+
+    hot = HotKeys.of(rows, keys)
+    if not hot:
+        return join(rows, unique, how)
+    ordinary_rows, hot_rows = hot.split(rows)
+    ordinary_partners, hot_partners = hot.split(unique)
+    joined = join(ordinary_rows, ordinary_partners, how).unionByName(
+        join(hot_rows, F.broadcast(hot_partners), "left" if how == "full" else how)
+    )
+    if how != "full":
+        return joined
+    # A partner may count as hot only through its hash, and then has no row to meet.
+    unmatched = join(hot_partners, distinct_keys(hot_rows, keys), "left_anti").drop(*keys)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Every row `times` times. A row's n copies are made in about sqrt(n) pieces, spread over all tasks."""
     total, size, start = F.col("_times"), F.col("_piece_size"), F.col("_piece_start")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.withColumns({"_times": times, "_piece_size": F.ceil(F.sqrt(times))})
         .where(total > 0)
         .withColumn("_piece_start", F.explode(F.sequence(F.lit(1), total, size)))
-        .repartition(partitions)
+        .repartition(shuffle_tasks(rows))
         .withColumn("_copy", F.explode(F.sequence(start, F.least(start + size - 1, total))))
         .select(*columns(rows.columns))
     )

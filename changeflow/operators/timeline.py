@@ -1,72 +1,85 @@
 """Looking back and ahead along each key's rows without sorting a hot key in one task.
 
-Ordinary keys take one shuffle and one window. A hot key's rows are cut into stretches of
-neighbouring log positions and each stretch gets a window of its own. Only one summary row per
-stretch is then ordered per key, to carry values across the cuts.
+Each ordinary key is one window. A hot key's rows are cut into stretches of neighbouring log
+positions, and each stretch is a window of its own. To carry values across the cuts, every stretch
+is given one more row: the nearest one with a value outside it, found from a summary of the stretches.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import column, columns
-from changeflow.operators.skew import first_per_key, hot_keys, lookup
+from changeflow.operators.skew import HotKeys, first_per_key
 
 # A stretch spans at most 2 ** STRETCH_BITS log positions, which bounds its rows.
-STRETCH_BITS = 18
+STRETCH_BITS = 16
 
 
-def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the column `name`: the nearest non-null `value` among the key's earlier rows.
+def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the column `name`: the nearest non-null entry of the column `value` among the key's earlier rows.
 
     `order` must end in an integer log position. Rows of a key that are equal in `order` are
     copies; one of them is kept.
     """
-    return _with_nearest(rows, keys, order, value, name, ascending=True)
+    return _Walk(keys, order, value, ascending=True).with_nearest(rows, name)
 
 
-def look_ahead(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def look_ahead(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """As `look_back`, among the key's later rows."""
-    return _with_nearest(rows, keys, order, value, name, ascending=False)
-
-
-def _with_nearest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, ascending: bool
-) -> DataFrame:
-    def along(partition: Sequence[str], by: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*columns(partition)).orderBy(*map(F.asc if ascending else F.desc, columns(by)))
-
-    def nearest(candidate: Column, window: WindowSpec) -> Column:
-        return F.last(candidate, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    hot = hot_keys(rows, keys)
-    position = F.struct(*columns(order))
-
-    per_key = along(keys, order)
-    ordinary = (
-        lookup(rows, hot, keys, "left_anti", null_safe=True)
-        .repartition(*columns(keys))
-        .withColumns({name: nearest(value, per_key), "_copy": position.eqNullSafe(F.lag(position).over(per_key))})
-        .where(~F.col("_copy"))
-        .drop("_copy")
-    )
-
-    stretch = F.struct(*columns(order[:-1]), F.shiftright(column(order[-1]), STRETCH_BITS))
-    stretch_key = [*keys, "_stretch"]
-    crowded = lookup(rows, hot, keys, "left_semi", null_safe=True).withColumn("_stretch", stretch)
-    last_value = (F.max_by if ascending else F.min_by)(value, F.when(value.isNotNull(), position))
-    carried = (
-        crowded.groupBy(*columns(stretch_key))
-        .agg(last_value.alias("_carried"))
-        .withColumn("_carried", nearest(F.col("_carried"), along(keys, ["_stretch"])))
-    )
-    inside = first_per_key(crowded, [*keys, *order], columns(order)).withColumn(
-        name, nearest(value, along(stretch_key, order))
-    )
-    stitched = (
-        lookup(inside, carried, stretch_key, null_safe=True)
-        .withColumn(name, F.coalesce(column(name), "_carried"))
-        .drop("_stretch", "_carried")
-    )
-    return ordinary.unionByName(stitched)
+    return _Walk(keys, order, value, ascending=False).with_nearest(rows, name)
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """A walk along each key's rows in one direction, remembering the last `value` that it passed."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    value: str
+    ascending: bool
+
+    def with_nearest(self, rows: DataFrame, name: str) -> DataFrame:
+        hot = HotKeys.of(rows, self.keys)
+        if not hot:
+            return self._within(rows, self.keys, name)
+        ordinary_rows, hot_rows = hot.split(rows)
+        *leading, log_position = self.order
+        block = F.shiftright(column(log_position), STRETCH_BITS).alias("_block")
+        stretched = hot_rows.withColumn("_stretch", F.struct(*columns(leading), block))
+        # Copies share their stretch, so they must go before it is brought into one task.
+        once_each = first_per_key(stretched, [*self.keys, *self.order], columns(self.order))
+        everything = ordinary_rows.unionByName(once_each, allowMissingColumns=True).unionByName(
+            self._carried_in(stretched), allowMissingColumns=True
+        )
+        walked = self._within(everything, [*self.keys, "_stretch"], name)
+        return walked.where("_carried IS NULL").drop("_stretch", "_carried")
+
+    def _within(self, rows: DataFrame, partition: Sequence[str], name: str) -> DataFrame:
+        window, position = self._window(partition, self.order), F.struct(*columns(self.order))
+        is_copy = position.eqNullSafe(F.lag(position).over(window))
+        passed = _last_before(column(self.value), window)
+        return rows.withColumns({name: passed, "_copy": is_copy}).where("NOT _copy").drop("_copy")
+
+    def _carried_in(self, stretched: DataFrame) -> DataFrame:
+        """For each stretch, the last row with a value that the walk passes before it, marked as `_carried`."""
+        row = F.struct(*columns(dict.fromkeys([*self.order, self.value])))
+        position = F.when(column(self.value).isNotNull(), F.struct(*columns(self.order)))
+        furthest = F.max_by if self.ascending else F.min_by
+        return (
+            stretched.groupBy(*columns(self.keys), "_stretch")
+            .agg(furthest(row, position).alias("_row"))
+            .withColumn("_row", _last_before(F.col("_row"), self._window(self.keys, ["_stretch"])))
+            .where("_row IS NOT NULL")
+            .select(*columns(self.keys), "_stretch", "_row.*", F.lit(True).alias("_carried"))
+        )
+
+    def _window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        direction = F.asc if self.ascending else F.desc
+        return Window.partitionBy(*columns(partition)).orderBy(*map(direction, columns(order)))
+
+
+def _last_before(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))

@@ -15,7 +15,7 @@ from changeflow.operators.reconcile import summable
 from changeflow.plans.definitions import DESCRIPTION_SCHEMA
 from changeflow.plans.progress import EXPORT_STATUS, SYNC_STATUS, StatusLayout
 from changeflow.session import work_folder
-from changeflow.sinks.status import ParquetStatusTable, StatusTable
+from changeflow.sinks.status import FileStatusTable, StatusTable
 from changeflow.sinks.tables import TableStore
 from changeflow.sources.parquet import HISTORY_SCHEMA, ParquetSource
 from changeflow.sources.table import Sources, within
@@ -103,10 +103,10 @@ class Lake:
             store.adopt(table, self.path(name), self.read(name).schema)
         return store
 
-    def new_status(self, layout: StatusLayout, *, seeded: bool = True) -> ParquetStatusTable:
+    def new_status(self, layout: StatusLayout, *, seeded: bool = True) -> FileStatusTable:
         """A status table in the working folder that starts from the lake's, or empty."""
         initial = self.read(layout.name) if seeded else None
-        return ParquetStatusTable(self.spark, work_folder(self.spark, "status"), layout, initial)
+        return FileStatusTable(self.spark, work_folder(self.spark, "status"), layout, initial)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from changeflow.queries.replication import replica_replicator, target_report, wo
 from changeflow.retry import Retry
 from changeflow.session import small_frame, work_folder
 from changeflow.sinks.parquet_destination import ParquetDestination
-from changeflow.sinks.status import ParquetStatusTable
+from changeflow.sinks.status import FileStatusTable
 from changeflow.sinks.tables import TableStore
 from changeflow.storage import Location
 
@@ -29,8 +29,8 @@ def export_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, folder = Lake(spark, data_dir), work_folder(spark, "exports")
     spec = ExportSpec("silver", "payments", folder, name_form="from_version")
 
-    def stored_status() -> ParquetStatusTable:
-        return ParquetStatusTable(spark, folder, EXPORT_STATUS)
+    def stored_status() -> FileStatusTable:
+        return FileStatusTable(spark, folder, EXPORT_STATUS)
 
     Exporter(lake.sources(), stored_status()).export_new(spec, RUN_TIME, until_version=179)
     with suppress(Stopped):
@@ -87,8 +87,8 @@ def cdc_sync_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     def stored_target() -> ParquetDestination:
         return ParquetDestination(TableStore(spark, folder))
 
-    def stored_status() -> ParquetStatusTable:
-        return ParquetStatusTable(spark, folder, SYNC_STATUS, initial=lake.read("sync_status"))
+    def stored_status() -> FileStatusTable:
+        return FileStatusTable(spark, folder, SYNC_STATUS, initial=lake.read("sync_status"))
 
     items = work_list(lake, "coverages")
     with suppress(Stopped):

@@ -20,7 +20,7 @@ from changeflow.session import small_frame
 from changeflow.sinks.jdbc import Database
 from changeflow.sinks.jdbc_destination import JdbcDestination
 from changeflow.sinks.parquet_destination import ParquetDestination
-from changeflow.sinks.status import JdbcStatusTable, ParquetStatusTable, StatusTable
+from changeflow.sinks.status import FileStatusTable, JdbcStatusTable, StatusTable
 from changeflow.sinks.tables import TableStore
 from changeflow.sources.delta import DeltaSource
 from changeflow.sources.parquet import ParquetSource
@@ -47,7 +47,7 @@ class Settings:
     def status(self, layout: StatusLayout) -> StatusTable:
         section = self._section("status")
         if "path" in section:
-            return ParquetStatusTable(self._spark, section["path"], layout)
+            return FileStatusTable(self._spark, section["path"], layout)
         return JdbcStatusTable(self._database("status"), layout)
 
     def replicator(self) -> Replicator:

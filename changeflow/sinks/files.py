@@ -63,11 +63,6 @@ def read_files(
     return spark.read.text(list(paths)).where(line.startswith(_JSON_INDENT)).select(F.inline(F.array(record)))
 
 
-def gather_by_folder(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
-    """Arrange rows so that each folder gets few files, while a large one is still spread over many tasks."""
-    return rows.hint("rebalance", *columns(split_by)) if split_by else rows
-
-
 def write_folder(
     rows: DataFrame, path: str, output_format: str, split_by: Sequence[str] = (), options: Options | None = None
 ) -> None:

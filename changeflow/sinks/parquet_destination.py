@@ -2,40 +2,55 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from changeflow.changes import CHANGE_TYPE, DELETE, typed
 from changeflow.errors import PublishConflict
-from changeflow.operators.merge import merge, preview_merge
+from changeflow.operators.merge import merge
 from changeflow.sinks.destination import Destination, MergeCounts, Transaction, staging_name
 from changeflow.sinks.tables import Draft, Snapshot, TableStore
 
 
+@dataclass(frozen=True)
+class _Staged:
+    """A target's staged rows, and how many of them there are in all and as deletes."""
+
+    draft: Draft
+    rows: int
+    deletes: int
+
+
 class ParquetTransaction(Transaction):
     """Writes each target's next snapshot aside; one manifest then publishes them all."""
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, staged: Mapping[str, _Staged]):
         self._store = store
+        self._staged = staged
         self._base = store.manifest()
         self._drafts: list[Draft] = []
-        self.pending: dict[str, Snapshot | None] = {}
+        self._pending: dict[str, Snapshot | None] = {}
 
     def merge(self, table: str, keys: Sequence[str]) -> MergeCounts:
-        target, changes = self._store.scan(self._base[table]), self._staged_rows(table)
-        actions = preview_merge(target, changes, keys).groupBy("action").count()
-        self._write(table, merge(target, changes, keys))
-        return MergeCounts(**dict(actions.collect()))
+        """The counts cost no pass of their own: every change that was not seen to be unmatched had a match."""
+        staged, unmatched = self._staged[table], Observation()
+        target, changes = self._store.scan(self._base[table]), self._store.scan(staged.draft)
+        self._write(table, merge(target, changes, keys, unmatched=unmatched))
+        inserted, ignored = unmatched.get["inserted"], unmatched.get["ignored"]
+        upserts = staged.rows - staged.deletes
+        return MergeCounts(inserted, updated=upserts - inserted, deleted=staged.deletes - ignored, ignored=ignored)
 
     def recreate(self, table: str, keys: Sequence[str]) -> None:
-        self.pending |= {table: self._base[staging_name(table)], staging_name(table): None}
+        self._pending |= {table: self._staged[table].draft, staging_name(table): None}
 
     def refill(self, table: str) -> None:
-        self._write(table, self._staged_rows(table).to(self._base[table].schema.toNullable()))
+        self._write(table, self._store.scan(self._staged[table].draft).to(self._base[table].schema.toNullable()))
 
     def commit(self) -> None:
         try:
-            self._store.publish(self.pending, based_on=self._base)
+            self._store.publish(self._pending, based_on=self._base)
         except PublishConflict:
             self.roll_back()
             raise
@@ -44,12 +59,9 @@ class ParquetTransaction(Transaction):
         for draft in self._drafts:
             draft.discard()
 
-    def _staged_rows(self, table: str) -> DataFrame:
-        return self._store.scan(self._base[staging_name(table)])
-
     def _write(self, table: str, rows: DataFrame) -> None:
         self._drafts.append(self._store.write(rows))
-        self.pending[table] = self._drafts[-1]
+        self._pending[table] = self._drafts[-1]
 
 
 class ParquetDestination(Destination):
@@ -57,29 +69,30 @@ class ParquetDestination(Destination):
 
     def __init__(self, store: TableStore):
         self.store = store
-        self._staged: dict[str, Draft] = {}
+        self._staged: dict[str, _Staged] = {}
 
     def columns(self, table: str) -> list[str]:
         return self.store.manifest()[table].schema.names
 
     def stage(self, table: str, rows: DataFrame, declared_types: Mapping[str, str]) -> int:
         self.drop_staging(table)
-        written, name = Observation(), staging_name(table)
-        self._staged[name] = self.store.write(rows.observe(written, F.count("*").alias("rows")))
-        self.store.publish({name: self._staged[name]})
-        return written.get["rows"]
+        written, is_delete = Observation(), typed(DELETE) if CHANGE_TYPE in rows.columns else F.lit(False)
+        counted = rows.observe(written, F.count("*").alias("rows"), F.count_if(is_delete).alias("deletes"))
+        staged = self._staged[table] = _Staged(self.store.write(counted), **written.get)
+        self.store.publish({staging_name(table): staged.draft})
+        return staged.rows
 
     def drop_staging(self, table: str) -> None:
-        name = staging_name(table)
-        if name in self.store.manifest().tables:
-            self.store.publish({name: None})
-            if name in self._staged:
-                self._staged[name].discard()
-        self._staged.pop(name, None)
+        staged = self._staged.pop(table, None)
+        # After a load the staging table is gone already, and its files have become the target's.
+        if staging_name(table) in self.store.manifest().tables:
+            self.store.publish({staging_name(table): None})
+            if staged and staged.draft.folders != self.store.manifest().folders_of(table):
+                staged.draft.discard()
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        transaction = ParquetTransaction(self.store)
+        transaction = ParquetTransaction(self.store, self._staged)
         try:
             yield transaction
         except Exception:

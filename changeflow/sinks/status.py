@@ -1,23 +1,25 @@
 """Status tables: how far each table has been delivered to each kind of destination."""
 
-import threading
+import hashlib
+import json
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from contextlib import suppress
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from changeflow.changes import CHANGE_TYPE, MERGE
-from changeflow.errors import PublishConflict
+from changeflow.functions.serialize import EXACT_TIMES
+from changeflow.functions.times import in_utc
 from changeflow.plans.progress import STATUS_KEY, StatusLayout
-from changeflow.retry import Retry
 from changeflow.session import small_frame
 from changeflow.sinks.jdbc import Database
 from changeflow.sinks.jdbc_destination import CHANGE_TYPE_COLUMN, StagingTable
-from changeflow.sinks.tables import Snapshot, TableStore
+from changeflow.storage import Location
 
 
 class StatusTable(ABC):
@@ -34,7 +36,7 @@ class StatusTable(ABC):
 
     @abstractmethod
     def upsert(self, rows: DataFrame) -> None:
-        """Store the rows in one step, each replacing what its key held, even if that was newer."""
+        """Store the rows, each replacing what its key held, even if that was newer."""
 
     def record(self, *rows: Sequence) -> None:
         """`upsert` for rows given as values in the layout's column order."""
@@ -42,39 +44,58 @@ class StatusTable(ABC):
             self.upsert(small_frame(self.spark, rows, self.schema))
 
     def get(self, table: str, destination_type: str) -> Row | None:
-        own = self.read().where((F.col("table_name") == table) & (F.col("destination_type") == destination_type))
-        # A database may answer with names that differ in case or trailing spaces.
-        return next((row for row in own.collect() if row[:2] == (table, destination_type)), None)
+        """One table's row with its times in UTC, or None if it has none."""
+        return _row_of(self.read(), table, destination_type)
 
 
-class ParquetStatusTable(StatusTable):
-    """Status kept under `root`. A new table starts with the newest rows of `initial`, if given."""
+class FileStatusTable(StatusTable):
+    """Status kept under `root`, in one small JSON file per table and destination type.
+
+    A job replaces only its own table's file, in one step, so jobs that share the status neither
+    wait for nor undo each other. A new table starts with the newest rows of `initial`, if given:
+    these are kept as Parquet and count for every key that has no file yet.
+    """
 
     def __init__(self, spark: SparkSession, root: str, layout: StatusLayout, initial: DataFrame | None = None):
         super().__init__(spark, layout)
-        self._store = TableStore(spark, f"{root}/{layout.name}")
-        self._writing = threading.Lock()
-        found = self._store.manifest()
-        if layout.name not in found.tables:
-            first = Snapshot(self.schema) if initial is None else self._store.write(layout.newest(initial))
-            with suppress(PublishConflict):
-                self._store.publish({layout.name: first}, based_on=found)
+        folder = Location(spark, f"{root}/{layout.name}")
+        self._initial, self._recorded = folder / "initial", folder / "recorded"
+        if not self._recorded.exists():
+            if initial is not None:
+                # Rows left by an attempt that was cut short are only repeats, and repeats do no harm here.
+                initial.to(self.schema).write.parquet(str(self._initial), mode="append")
+            self._recorded.make_folder()
 
     def read(self) -> DataFrame:
-        return self._store.read(self.layout.name)
+        recorded = self.spark.read.options(mode="FAILFAST", **EXACT_TIMES).json(str(self._recorded), self.schema)
+        if not self._initial.exists():
+            return recorded
+        return recorded.unionByName(self._initial_rows().join(recorded, list(STATUS_KEY), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
-        with self._writing:
-            Retry(attempts=5, pause=0.2).run(self._rewrite_with, rows.to(self.schema))
+        self.record(*self.layout.newest(rows.to(self.schema)).collect())
+
+    def record(self, *rows: Sequence) -> None:
+        for row in rows:
+            entry = json.dumps(dict(zip(self.schema.names, row, strict=True)), default=_as_exact_text)
+            self._file(*row[:2]).publish_text(entry, replace=True)
+
+    def get(self, table: str, destination_type: str) -> Row | None:
+        file = self._file(table, destination_type)
+        if file.exists():
+            entry = json.loads(file.read_text())
+            times = [field.name for field in self.schema if isinstance(field.dataType, TimestampType)]
+            return Row(**entry | {name: datetime.fromisoformat(entry[name]) for name in times if entry[name]})
+        return _row_of(self._initial_rows(), table, destination_type) if self._initial.exists() else None
 
-    def _rewrite_with(self, rows: DataFrame) -> None:
-        found = self._store.manifest()
-        stored = self._store.scan(found[self.layout.name])
-        ranked = stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
-        winner = F.max(F.struct("is_new", *self.layout.values)).alias("winner")
-        # There is one row per table and destination, whatever the size of the data: no work for a shuffle.
-        merged = ranked.coalesce(1).groupBy(*STATUS_KEY).agg(winner).select(*STATUS_KEY, "winner.*").drop("is_new")
-        self._store.publish({self.layout.name: self._store.write(merged)}, based_on=found)
+    def _initial_rows(self) -> DataFrame:
+        return self.layout.newest(self.spark.read.schema(self.schema).parquet(str(self._initial)))
+
+    def _file(self, table: str, destination_type: str) -> Location:
+        """The digest keeps apart names that a file system would not, such as those that differ only in case."""
+        digest = hashlib.sha256(json.dumps([table, destination_type]).encode()).hexdigest()[:32]
+        label = re.sub(r"\W", "_", f"{table}_{destination_type}", flags=re.ASCII)[:100]
+        return self._recorded / f"status-{label}-{digest}.json"
 
 
 class JdbcStatusTable(StatusTable):
@@ -117,3 +138,17 @@ class JdbcStatusTable(StatusTable):
         finally:
             with database.transaction() as connection:
                 database.drop_table(connection, staging.name)
+
+
+def _row_of(status: DataFrame, table: str, destination_type: str) -> Row | None:
+    own = status.where((F.col("table_name") == table) & (F.col("destination_type") == destination_type))
+    for row in own.collect():
+        # A database may also answer with names that differ in case or trailing spaces.
+        if row[:2] == (table, destination_type):
+            values = row.asDict()
+            return Row(**values | {name: in_utc(at) for name, at in values.items() if isinstance(at, datetime)})
+    return None
+
+
+def _as_exact_text(moment: datetime) -> str:
+    return in_utc(moment).isoformat(timespec="microseconds")

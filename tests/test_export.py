@@ -10,7 +10,7 @@ from changeflow.jobs.faults import Stopped, StopsBeforeStoring
 from changeflow.jobs.naming import file_stem
 from changeflow.plans.progress import EXPORT_STATUS
 from changeflow.retry import Retry
-from changeflow.sinks.status import ParquetStatusTable
+from changeflow.sinks.status import FileStatusTable
 from changeflow.sources.parquet import ParquetSource
 from changeflow.sources.table import Sources
 from tests.building import bag, source_of
@@ -22,7 +22,7 @@ SUNDAY = datetime(2025, 4, 6, 7, tzinfo=UTC)
 def exporter(spark, tmp_path):
     things = source_of(spark, tmp_path, "things", (1, "insert", 1, "a"), (2, "update_preimage", 1, "a"), (3, "delete", 1, None))
     sources = Sources([things, ParquetSource(spark, "broken", str(tmp_path / "absent"))])
-    return Exporter(sources, ParquetStatusTable(spark, str(tmp_path), EXPORT_STATUS), Retry(attempts=2, pause=0))
+    return Exporter(sources, FileStatusTable(spark, str(tmp_path), EXPORT_STATUS), Retry(attempts=2, pause=0))
 
 
 @pytest.fixture

@@ -5,7 +5,7 @@ import pytest
 from changeflow.plans.progress import EXPORT_STATUS
 from changeflow.session import small_frame
 from changeflow.sinks.jdbc import embedded_database
-from changeflow.sinks.status import JdbcStatusTable, ParquetStatusTable
+from changeflow.sinks.status import FileStatusTable, JdbcStatusTable
 from tests.building import at, bag
 
 
@@ -13,7 +13,7 @@ from tests.building import at, bag
 def open_status(request, spark, tmp_path):
     """Opens the same stored status table anew on each call."""
     if request.param == "parquet":
-        return lambda initial=None: ParquetStatusTable(spark, str(tmp_path), EXPORT_STATUS, initial)
+        return lambda initial=None: FileStatusTable(spark, str(tmp_path), EXPORT_STATUS, initial)
     database = embedded_database(spark, "control")
     return lambda initial=None: JdbcStatusTable(database, EXPORT_STATUS, initial)
 
@@ -39,5 +39,5 @@ def test_an_upsert_replaces_exactly_its_own_key_even_with_older_values(open_stat
 def test_jobs_that_share_a_parquet_status_lose_no_update(spark, tmp_path):
     rows = [(f"table_{number}", "s3", at(number), number) for number in range(3)]
     with ThreadPoolExecutor(len(rows)) as pool:
-        list(pool.map(lambda row: ParquetStatusTable(spark, str(tmp_path), EXPORT_STATUS).record(row), rows))
-    assert bag(ParquetStatusTable(spark, str(tmp_path), EXPORT_STATUS).read()) == bag(rows)
+        list(pool.map(lambda row: FileStatusTable(spark, str(tmp_path), EXPORT_STATUS).record(row), rows))
+    assert bag(FileStatusTable(spark, str(tmp_path), EXPORT_STATUS).read()) == bag(rows)

@@ -10,7 +10,7 @@ from changeflow.operators.latest import latest_changes
 from changeflow.operators.updates import pair_images
 from changeflow.plans.progress import EXPORT_STATUS
 from changeflow.session import small_frame
-from changeflow.sinks.status import ParquetStatusTable
+from changeflow.sinks.status import FileStatusTable
 from changeflow.sinks.tables import TableStore
 from changeflow.sources.parquet import stream_folder
 from changeflow.streaming.deliver import ApplyChanges, ExportChanges, VersionProgress
@@ -96,7 +96,7 @@ def test_layers_stay_few(spark, run, open_store, monkeypatch):
 
 def test_a_late_change_neither_revives_a_row_nor_moves_the_status_back(spark, tmp_path, run, open_store):
     insert, delete, keyless = feed_rows((1, "insert", 1, "a"), (2, "delete", 1, "a"), (3, "insert", None, "b"))
-    status = ParquetStatusTable(spark, str(tmp_path), EXPORT_STATUS)
+    status = FileStatusTable(spark, str(tmp_path), EXPORT_STATUS)
     job = run(ApplyChanges(open_store(), KEY, VersionProgress(status, "things")), [delete], [keyless], [insert])
     assert job.read().isEmpty()
     assert status.get("things", "s3").last_processed_version == 3
