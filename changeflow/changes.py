@@ -28,6 +28,10 @@ UPSERTS = (INSERT, *UPDATES)
 # The kinds of change that reports count, and the types that belong to each.
 CHANGE_KINDS = {"inserts": (INSERT,), "updates": UPDATES, "deletes": (DELETE,)}
 
+# A landed log has one folder per range of versions, named after the first: versions_from=200.
+VERSIONS_FROM = "versions_from"
+VERSIONS_PER_FOLDER = 100
+
 
 def typed(*change_types: str) -> Column:
     """Whether a row has one of the given change types; null if it has no type."""
@@ -49,9 +53,9 @@ def is_deliverable() -> Column:
     return F.col(CHANGE_TYPE) != PRE_IMAGE
 
 
-def counts_by_type() -> list[Column]:
-    """The aggregates `inserts`, `updates` and `deletes`."""
-    return [F.count_if(typed(*types)).alias(kind) for kind, types in CHANGE_KINDS.items()]
+def version_range() -> Column:
+    """The first version of the folder in which a landed log keeps a row."""
+    return F.col(COMMIT_VERSION) - F.pmod(COMMIT_VERSION, VERSIONS_PER_FOLDER)
 
 
 def source_columns(feed: DataFrame) -> list[str]:

@@ -16,17 +16,23 @@ from changeflow.queries.catalog import all_queries
 from changeflow.session import build_session
 from changeflow.settings import Settings
 from changeflow.sinks.files import DEFAULT_FORMAT, FORMATS
-from changeflow.sinks.tables import TableStore
 from changeflow.sources.table import LAYERS
 from changeflow.streaming.deliver import ApplyChanges, ExportChanges
 from changeflow.streaming.history import KeepHistory
 from changeflow.streaming.landing import LandChanges
-from changeflow.streaming.monitor import CountChanges
+from changeflow.streaming.monitor import CountChanges, PublishMovements
 
 log = logging.getLogger(__name__)
 
-KEYED_STREAM_JOBS = {"apply": ApplyChanges, "land": LandChanges, "history": KeepHistory}
-KEYLESS_STREAM_JOBS = {"export": ExportChanges, "rates": CountChanges}
+# Each streaming job and the options that it needs.
+STREAM_JOBS = {
+    "apply": (ApplyChanges, ["keys"]),
+    "export": (ExportChanges, []),
+    "history": (KeepHistory, ["keys"]),
+    "land": (LandChanges, ["keys"]),
+    "movements": (PublishMovements, ["keys", "watched"]),
+    "rates": (CountChanges, []),
+}
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,19 +81,20 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     exporter, now = settings.exporter(), datetime.now(UTC)
     done = exporter.export_versions(spec, *args.versions, now) if args.versions else exporter.export_new(spec, now)
     print(f"{done.rows} rows in {done.path}" if done.path else "nothing new")
+    if args.verify and not exporter.verify(spec, done).first().agrees:
+        raise ChangeflowError(f"{done.path} does not read back as the rows of its window")
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on one table's feed, resuming where it last stopped."""
-    source, store = Settings.read(spark, args.settings).sources.table(args.table), TableStore(spark, args.store)
-    if args.job in KEYLESS_STREAM_JOBS:
-        job = KEYLESS_STREAM_JOBS[args.job](store)
-    elif args.keys:
-        job = KEYED_STREAM_JOBS[args.job](store, args.keys)
-    else:
-        raise ConfigError(f"the job {args.job} needs --keys")
+    job_class, needed = STREAM_JOBS[args.job]
+    options = {name: getattr(args, name) for name in needed}
+    if not all(options.values()):
+        raise ConfigError(f"the job {args.job} needs {' and '.join(f'--{name}' for name in needed)}")
+    source = Settings.read(spark, args.settings).sources.table(args.table)
+    job = job_class(spark, args.folder, **options)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(source.stream(), **trigger).awaitTermination()
+    job.start(source.stream(maxBytesPerTrigger=args.batch_bytes), **trigger).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,11 +143,14 @@ def build_parser() -> argparse.ArgumentParser:
     option("--folder", action="store_true", help="write many files instead of one")
     option("--split-by", nargs="+", default=[], metavar="COLUMN", help="write one folder per value")
     option("--keep-change-columns", action="store_true", help="keep each row's change type and commit")
+    option("--verify", action="store_true", help="read the export back and compare it with the feed")
 
     option = command(stream, "settings", "table")
-    option("job", choices=[*KEYED_STREAM_JOBS, *KEYLESS_STREAM_JOBS])
-    option("store", help="the folder for the job's tables and checkpoint")
+    option("job", choices=STREAM_JOBS)
+    option("folder", help="for the job's output and checkpoint")
     option("--keys", **keys)
+    option("--watched", metavar="COLUMN", help="the column whose movements are published")
+    option("--batch-bytes", type=int, default=2**36, help="the most input to take into one batch")
     option("--every", metavar="INTERVAL", help='keep running, for example every "5 minutes"')
 
     option = command(query)

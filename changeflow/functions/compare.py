@@ -2,11 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from changeflow.functions.columns import all_of
+from changeflow.functions.columns import all_of, columns
 
 
 def comparable(value: Column, data_type: DataType) -> Column:
@@ -22,6 +22,11 @@ def comparable(value: Column, data_type: DataType) -> Column:
     return F.when(value.isNotNull(), F.struct(*fields))
 
 
+def row_content(rows: DataFrame) -> Column:
+    """A whole row of the frame as one value that can be compared, hashed and grouped by."""
+    return comparable(F.struct(*columns(rows.columns)), rows.schema)
+
+
 def rows_match(left: Column, right: Column, fields: Iterable[StructField], *, null_safe: bool = True) -> Column:
     """Whether two rows agree in all the fields. NaN equals NaN; nested values compare by content.
 

@@ -1,4 +1,6 @@
-"""Hand-written text: blanks, column names and object storage addresses."""
+"""Hand-written text: blanks, lengths, column names and object storage addresses."""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,17 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (strip(text) == "")
 
 
+def utf16_length(text: Column) -> Column:
+    """The length in UTF-16 units, in which a character beyond U+FFFF, such as an emoji, counts twice."""
+    return F.length(text) + F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]"))
+
+
+def declared_length(declared_type: str) -> int | None:
+    """The n of a type declared as char(n) or varchar(n); None for any other type."""
+    sized = re.fullmatch(r"(?:var)?char\((\d+)\)", declared_type)
+    return int(sized[1]) if sized else None
+
+
 def standard_name(name: Column) -> Column:
     """A column name as destinations spell it: stripped, lower-cased and in double quotes."""
     return F.concat(F.lit('"'), F.lower(strip(name)), F.lit('"'))

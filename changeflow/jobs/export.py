@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,16 +14,19 @@ from changeflow.errors import ConfigError
 from changeflow.functions.times import in_utc
 from changeflow.jobs.naming import DEFAULT_NAME_FORM, file_stem
 from changeflow.jobs.outcomes import raise_if_any_failed
+from changeflow.operators.reconcile import fingerprints
 from changeflow.operators.skew import HotKeys
 from changeflow.operators.staging import without_change_columns
+from changeflow.parallel import STEPS_AT_ONCE, side_by_side
 from changeflow.plans.exports import VersionWindow, next_version_window
 from changeflow.plans.progress import FILES
 from changeflow.retry import Retry
-from changeflow.session import small_frame
+from changeflow.session import estimated_bytes, small_frame
 from changeflow.sinks import files
 from changeflow.sinks.files import DEFAULT_FORMAT, FORMATS, Options
 from changeflow.sinks.status import StatusTable
 from changeflow.sources.table import LAYERS, Sources, within
+from changeflow.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +37,10 @@ class ExportSpec:
 
     name_form, environment: see `file_stem`.
     single_file: one file; otherwise a folder of files, which suits windows of any size.
+    max_file_rows: a larger window becomes a folder under the file's name even so, because all
+        bytes of a single file have to pass through one machine.
     split_by: columns that split such a folder, as a list or comma-separated text.
+    gather: shuffle by those columns first, so that each of their values gets few files.
     keep_change_columns: keep each row's type and commit, and write every change once. Without
         them a receiver cannot tell a delete from an upsert.
     options: writer options that override the format's own, such as a CSV `sep`.
@@ -46,6 +53,7 @@ class ExportSpec:
     name_form: str = DEFAULT_NAME_FORM
     environment: str | None = None
     single_file: bool = True
+    max_file_rows: int = 50_000_000
     split_by: Sequence[str] | str = ()
     gather: bool = False
     keep_change_columns: bool = False
@@ -64,6 +72,8 @@ class ExportSpec:
             raise ConfigError(f"the format must be one of {', '.join(FORMATS)}, not {self.output_format!r}")
         if self.split_by and self.single_file:
             raise ConfigError("a single file cannot be split by columns")
+        if self.gather and not self.split_by:
+            raise ConfigError("rows can be gathered only by the columns that split them")
 
 
 @dataclass(frozen=True)
@@ -77,6 +87,12 @@ class ExportOutcome:
     last_version: int | None = None
     error: Exception | None = None
 
+    @property
+    def outcome(self) -> str:
+        if self.error:
+            return "failed"
+        return "exported" if self.window else "up_to_date"
+
 
 @dataclass(frozen=True)
 class Exporter:
@@ -85,6 +101,7 @@ class Exporter:
     sources: Sources
     status: StatusTable
     retry: Retry = Retry(attempts=2)
+    tables_at_once: int = STEPS_AT_ONCE
 
     def export_new(
         self,
@@ -111,45 +128,53 @@ class Exporter:
 
     def export_group(self, specs: Sequence[ExportSpec], run_time: datetime) -> list[ExportOutcome]:
         """`export_new` for several tables. One that keeps failing stops no other, but ends the run in `RunFailed`."""
-        outcomes = []
-        for spec in specs:
+
+        def attempt(spec: ExportSpec) -> ExportOutcome:
             try:
-                outcomes.append(self.retry.run(self.export_new, spec, run_time))
+                return self.retry.run(self.export_new, spec, run_time)
             except Exception as error:
                 log.error("export of %s failed: %s", spec.table, error)
-                outcomes.append(ExportOutcome(spec.table, error=error))
-        return raise_if_any_failed(outcomes)
+                return ExportOutcome(spec.table, error=error)
+
+        if len({spec.table for spec in specs}) < len(specs):
+            raise ConfigError("a table is listed twice, and its exports would share one progress record")
+        steps = [partial(attempt, spec) for spec in specs]
+        return raise_if_any_failed(side_by_side(self.status.spark, steps, self.tables_at_once))
 
     def read_back(self, spec: ExportSpec, *paths: str | None) -> DataFrame:
         """The rows of the given exports, under the table's schema. A path of None adds no rows."""
         spark = self.status.spark
-        feed = self.sources.table(spec.table, spec.layer).feed()
-        schema = (feed if spec.keep_change_columns else without_change_columns(feed)).schema
-        written = [path for path in paths if path]
-        if spec.single_file and written:
-            return files.read_files(spark, written, spec.output_format, schema, spec.options)
-        rows = small_frame(spark, [], schema)
-        for path in written:
-            rows = rows.unionByName(files.read_folder(spark, path, spec.output_format, schema, spec.options))
-        return rows
+        schema = _as_exported(spec, self.sources.table(spec.table, spec.layer).feed()).schema
+        layout = (spec.output_format, schema, spec.options)
+        folders = [path for path in paths if path and Location(spark, path).is_folder()]
+        parts = [files.read_folder(spark, folder, *layout) for folder in folders]
+        if single_files := [path for path in paths if path and path not in folders]:
+            parts.append(files.read_files(spark, single_files, *layout))
+        return reduce(DataFrame.unionByName, parts) if parts else small_frame(spark, [], schema)
+
+    def verify(self, spec: ExportSpec, done: ExportOutcome) -> DataFrame:
+        """One row that says whether an export still holds exactly its window's rows; see `fingerprints`."""
+        delivered = self.read_back(spec, done.path)
+        due = _as_exported(spec, self._changes(spec, done.window)) if done.window else delivered
+        return fingerprints(due, delivered)
+
+    def _changes(self, spec: ExportSpec, window: VersionWindow) -> DataFrame:
+        changes = self.sources.table(spec.table, spec.layer).changes_by_version(window.first, window.last)
+        return once_each(changes.where(is_change())) if spec.keep_change_columns else changes
 
     def _export(self, spec: ExportSpec, window: VersionWindow, run_time: datetime) -> ExportOutcome:
-        """The feed is read once: the row count and the last version are observed during the write."""
-        changes = self.sources.table(spec.table, spec.layer).changes_by_version(window.first, window.last)
-        if spec.keep_change_columns:
-            changes = once_each(changes.where(is_change()))
+        """The feed's values are read once: the row count and the last version are observed during the write."""
+        changes, path = self._changes(spec, window), _path(spec, window, in_utc(run_time))
+        as_one_file = spec.single_file and _suits_one_file(changes, path, spec.max_file_rows)
         if spec.gather:
             changes = HotKeys.of(changes, spec.split_by).gather(changes)
         # Observing after the last shuffle keeps the figures exact if tasks run twice or a stage is empty.
         written = Observation()
         changes = changes.observe(written, F.count("*").alias("rows"), F.max(COMMIT_VERSION).alias("last_version"))
-        rows = changes if spec.keep_change_columns else without_change_columns(changes)
-
-        path = _path(spec, window, in_utc(run_time))
-        if spec.single_file:
-            files.write_file(rows, path, spec.output_format, spec.options)
+        if as_one_file:
+            files.write_file(_as_exported(spec, changes), path, spec.output_format, spec.options)
         else:
-            files.write_folder(rows, path, spec.output_format, spec.split_by, spec.options)
+            files.write_folder(_as_exported(spec, changes), path, spec.output_format, spec.split_by, spec.options)
 
         outcome = ExportOutcome(spec.table, window, path, **written.get)
         if outcome.rows:
@@ -158,6 +183,21 @@ class Exporter:
         return outcome
 
 
+def _as_exported(spec: ExportSpec, changes: DataFrame) -> DataFrame:
+    return changes if spec.keep_change_columns else without_change_columns(changes)
+
+
+def _suits_one_file(rows: DataFrame, path: str, max_rows: int) -> bool:
+    """An export that replaces an earlier one takes its form. A feed of under `max_rows` bytes is not even counted."""
+    earlier = Location(rows.sparkSession, path)
+    if earlier.exists():
+        return not earlier.is_folder()
+    if estimated_bytes(rows) <= max_rows or rows.count() <= max_rows:
+        return True
+    log.warning("%s is written as a folder, because it has more than %d rows", path, max_rows)
+    return False
+
+
 def _path(spec: ExportSpec, window: VersionWindow, run_time: datetime) -> str:
     stem = file_stem(
         spec.name_form,

@@ -2,19 +2,21 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from changeflow.errors import ConfigError
 from changeflow.functions.columns import first_that_applies
 from changeflow.functions.text import S3_SCHEME, is_blank
 from changeflow.functions.times import in_utc
-from changeflow.jobs.export import Exporter, ExportSpec
+from changeflow.jobs.export import Exporter, ExportOutcome, ExportSpec
 from changeflow.jobs.naming import DEFAULT_NAME_FORM
 from changeflow.jobs.outcomes import all_outcomes
-from changeflow.jobs.replicate import Replicator, WorkItem
+from changeflow.jobs.replicate import Replicator, TableOutcome, WorkItem
 from changeflow.plans.exports import export_targets, export_windows
 from changeflow.plans.progress import DATABASE, FILES, SYNC_STATUS
 from changeflow.plans.syncs import sync_work_list
@@ -28,11 +30,22 @@ CONFIG_SCHEMA = (
 # The keyword of an entry that finds its bucket by keyword but names none.
 DEFAULT_KEYWORD = "data-lake"
 GOOD_OUTCOMES = ("loaded", "synced", "exported", "up_to_date")
+# The settings of a `GroupRunner` that a group may have for itself.
+GROUP_SETTINGS = {"buckets", "name_form", "environment", "rollback_on_error", "recreate"}
 
 _ENTRY_COLUMNS = ("entry_id", "group_name", "destination_type", "source_table")
 _RESULT_SCHEMA = "entry_id bigint, outcome string, detail string, rows_written bigint"
 
 
+class _Result(NamedTuple):
+    """What became of one entry."""
+
+    entry_id: int
+    outcome: str
+    detail: str | None = None
+    rows_written: int = 0
+
+
 @dataclass(frozen=True)
 class GroupRunner:
     """Validates a configuration, plans every entry, then loads, syncs or exports them group by group.
@@ -40,7 +53,8 @@ class GroupRunner:
     replicator: may be left out if there are only exports.
     buckets: the location for each bucket keyword.
     s3_root: what stands for `s3://` in configured addresses, such as `s3a://` or a folder for trials.
-    rollback_on_error, recreate: as for `Replicator`, per group.
+    rollback_on_error, recreate: as for `Replicator`. A rollback undoes only the failing table's group.
+    overrides: by group name, other values for any of `GROUP_SETTINGS`.
     """
 
     exporter: Exporter
@@ -51,6 +65,11 @@ class GroupRunner:
     environment: str | None = None
     rollback_on_error: bool = False
     recreate: bool = True
+    overrides: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if unknown := {name for settings in self.overrides.values() for name in settings} - GROUP_SETTINGS:
+            raise ConfigError(f"a group has no setting {', '.join(sorted(unknown))}")
 
     def plan(self, config: DataFrame, history: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """Every entry with its `action` (load, sync, export or skip), or the `problem` that bars it.
@@ -92,7 +111,9 @@ class GroupRunner:
         by_group = defaultdict(list)
         for entry in sorted(self.plan(config, history, groups).collect(), key=lambda entry: entry.entry_id):
             by_group[entry.group_name].append(entry)
-        results = [result for entries in by_group.values() for result in self._run_group(entries, run_time)]
+        results = []
+        for group, entries in by_group.items():
+            results += replace(self, **self.overrides.get(group, {}))._run_group(entries, run_time)
 
         progress = self._sync_status().unionByName(self.exporter.status.read(), allowMissingColumns=True)
         destination = F.col("destination_type")
@@ -106,24 +127,26 @@ class GroupRunner:
             .select(*_ENTRY_COLUMNS, "outcome", "detail", "rows_written", "synced_to", "exported_version")
         )
 
-    def _run_group(self, entries: Sequence[Row], run_time: datetime) -> list[tuple]:
-        results, ready = [], {DATABASE: {}, FILES: {}}
+    def _run_group(self, entries: Sequence[Row], run_time: datetime) -> list[_Result]:
+        held_back, ready = [], {DATABASE: [], FILES: []}
         for entry in entries:
             if obstacle := self._obstacle(entry):
-                results.append((entry.entry_id, *obstacle, 0))
+                held_back.append(_Result(entry.entry_id, *obstacle))
             else:
-                ready[entry.destination_type][entry.source_table] = entry
+                ready[entry.destination_type].append(entry)
+        return held_back + self._replicate(ready[DATABASE]) + self._export(ready[FILES], run_time)
 
-        items = [self._work_item(entry) for entry in ready[DATABASE].values()]
+    def _replicate(self, entries: Sequence[Row]) -> list[_Result]:
+        if not entries:
+            return []
+        items = [self._work_item(entry) for entry in entries]
         options = {"recreate": self.recreate, "rollback_on_error": self.rollback_on_error}
-        for done in all_outcomes(lambda: self.replicator.load_or_sync(items, **options) if items else []):
-            results.append((ready[DATABASE][done.table].entry_id, done.outcome, _describe(done.error), done.rows))
+        outcomes = all_outcomes(lambda: self.replicator.load_or_sync(items, **options))
+        return list(map(_result, entries, outcomes))
 
-        specs = [self._export_spec(entry) for entry in ready[FILES].values()]
-        for done in all_outcomes(lambda: self.exporter.export_group(specs, run_time)):
-            outcome = "failed" if done.error else "exported" if done.window else "up_to_date"
-            results.append((ready[FILES][done.table].entry_id, outcome, _describe(done.error), done.rows))
-        return results
+    def _export(self, entries: Sequence[Row], run_time: datetime) -> list[_Result]:
+        specs = [self._export_spec(entry) for entry in entries]
+        return list(map(_result, entries, all_outcomes(lambda: self.exporter.export_group(specs, run_time))))
 
     def _obstacle(self, entry: Row) -> tuple[str, str | None] | None:
         """The outcome and detail of an entry that is not to be run."""
@@ -148,7 +171,8 @@ class GroupRunner:
             location = self.buckets[entry.bucket_keyword or DEFAULT_KEYWORD]
         else:
             location = self.s3_root + entry.folder.removeprefix(S3_SCHEME).removesuffix(entry.source_table)
-        return ExportSpec(entry.layer, entry.source_table, location, entry.output_format, self.name_form, self.environment)
+        naming = {"name_form": self.name_form, "environment": self.environment}
+        return ExportSpec(entry.layer, entry.source_table, location, entry.output_format, **naming)
 
     def _sync_status(self) -> DataFrame:
         if self.replicator:
@@ -156,5 +180,6 @@ class GroupRunner:
         return small_frame(self.exporter.status.spark, [], SYNC_STATUS.schema)
 
 
-def _describe(error: Exception | None) -> str | None:
-    return error and f"{type(error).__name__}: {error}".splitlines()[0]
+def _result(entry: Row, done: TableOutcome | ExportOutcome) -> _Result:
+    detail = done.error and f"{type(done.error).__name__}: {done.error}".splitlines()[0]
+    return _Result(entry.entry_id, done.outcome, detail, done.rows)

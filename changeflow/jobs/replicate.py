@@ -6,17 +6,18 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 
 from changeflow.changes import CHANGE_TYPE, source_columns
 from changeflow.errors import ConfigError, TransformError
 from changeflow.functions.columns import columns, require_columns
-from changeflow.functions.times import in_utc
 from changeflow.jobs.outcomes import raise_if_any_failed
 from changeflow.operators.align import destination_name, with_destination_names
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.staging import flatten
+from changeflow.parallel import side_by_side
 from changeflow.plans.progress import DATABASE
 from changeflow.plans.syncs import next_window_end
 from changeflow.retry import Retry
@@ -76,17 +77,31 @@ class _Delivery:
     declared_types: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _Unit:
+    """Tables that are committed together, and what makes each of them ready."""
+
+    items: Sequence[WorkItem]
+    prepare: Callable[[WorkItem], _Delivery]
+
+
 @dataclass(frozen=True)
 class Replicator:
     """Loads and syncs work lists into one destination and keeps their progress in `status`.
 
-    The methods that take a work list go through all of it, and then raise `RunFailed` if any table failed.
+    The methods that take a work list go through all of it and report on its tables in the same
+    order. If any failed, the report comes in a `RunFailed`.
+
+    nested_as_json, binary_as_base64: whether such columns are delivered as text.
+    tables_at_once: how many tables are worked on at the same time. Within a transaction they are
+        always merged in the order of the work list.
     """
 
     destination: Destination
     status: StatusTable
     nested_as_json: bool = True
     binary_as_base64: bool = False
+    tables_at_once: int = 1
     retry: Retry = Retry()
 
     def load(self, items: Sequence[WorkItem], *, recreate: bool = True) -> list[TableOutcome]:
@@ -95,14 +110,14 @@ class Replicator:
         With `recreate` the target is defined anew from the source's schema. Otherwise it must exist
         and keeps its definition.
         """
-        return self._run(self._load_units(items, recreate))
+        return self._run(items, self._load_units(items, recreate))
 
     def sync(self, items: Sequence[WorkItem], *, rollback_on_error: bool = True) -> list[TableOutcome]:
         """Merge each key's latest change since the last sync into the targets, on the columns they share.
 
         With `rollback_on_error` all tables are committed together or not at all; otherwise each on its own.
         """
-        return self._run(self._sync_units(items, rollback_on_error))
+        return self._run(items, self._sync_units(items, rollback_on_error))
 
     def load_or_sync(
         self, items: Sequence[WorkItem], *, recreate: bool = True, rollback_on_error: bool = True
@@ -116,7 +131,7 @@ class Replicator:
             else:
                 # A snapshot can be newer than the listed history; its time must then stay as it is.
                 known.append(replace(item, window=(start, end if end and end >= start else None)))
-        return self._run(self._load_units(new, recreate) + self._sync_units(known, rollback_on_error))
+        return self._run(items, self._load_units(new, recreate) + self._sync_units(known, rollback_on_error))
 
     def catch_up(self, item: WorkItem, commits_per_window: int) -> Iterator[TableOutcome]:
         """Sync a table that is far behind in bounded windows, yielding after each is committed and recorded."""
@@ -130,37 +145,39 @@ class Replicator:
     def synced_to(self, item: WorkItem) -> datetime | None:
         """The commit time up to which the table has been delivered."""
         stored = self.status.get(item.source.name, DATABASE)
-        return in_utc(stored.latest_updated_timestamp) if stored else None
+        return stored.latest_updated_timestamp if stored else None
 
     def _window(self, item: WorkItem) -> tuple[datetime | None, datetime | None]:
         return item.window or (self.synced_to(item), item.source.last_commit_time())
 
-    def _load_units(self, items: Sequence[WorkItem], recreate: bool) -> list:
-        return [([item], partial(self._prepare_load, recreate=recreate)) for item in items]
+    def _load_units(self, items: Sequence[WorkItem], recreate: bool) -> list[_Unit]:
+        return [_Unit([item], partial(self._prepare_load, recreate=recreate)) for item in items]
 
-    def _sync_units(self, items: Sequence[WorkItem], together: bool) -> list:
+    def _sync_units(self, items: Sequence[WorkItem], together: bool) -> list[_Unit]:
         groups = [items] if together and items else [[item] for item in items]
-        return [(group, self._prepare_sync) for group in groups]
+        return [_Unit(group, self._prepare_sync) for group in groups]
 
-    def _run(self, units: Sequence[tuple[Sequence[WorkItem], Callable[[WorkItem], _Delivery]]]) -> list[TableOutcome]:
-        """Deliver each unit of tables in a transaction of its own, going on past those that fail."""
-        _refuse_shared_names([item for items, _ in units for item in items])
-        outcomes = []
-        for items, prepare in units:
-            try:
-                outcomes += self._deliver([prepare(item) for item in items])
-            except Exception as error:
-                log.error("delivery of %s failed: %s", ", ".join(item.target for item in items), error)
-                outcomes += [TableOutcome(item.source.name, "failed", error=error) for item in items]
-        return raise_if_any_failed(outcomes)
+    def _for_each(self, step: Callable, subjects: Sequence) -> list:
+        return side_by_side(self.status.spark, [partial(step, subject) for subject in subjects], self.tables_at_once)
+
+    def _run(self, items: Sequence[WorkItem], units: Sequence[_Unit]) -> list[TableOutcome]:
+        """Deliver each unit in a transaction of its own, going on past those that fail."""
+        _refuse_shared_names(items)
+        outcomes = {done.table: done for of_unit in self._for_each(self._run_unit, units) for done in of_unit}
+        return raise_if_any_failed([outcomes[item.source.name] for item in items])
+
+    def _run_unit(self, unit: _Unit) -> list[TableOutcome]:
+        try:
+            return self._deliver(self._for_each(unit.prepare, unit.items))
+        except Exception as error:
+            log.error("delivery of %s failed: %s", ", ".join(item.target for item in unit.items), error)
+            return [TableOutcome(item.source.name, "failed", error=error) for item in unit.items]
 
     def _deliver(self, deliveries: Sequence[_Delivery]) -> list[TableOutcome]:
-        staged_rows = []
         with ExitStack() as cleanup:
             for delivery in deliveries:
-                target = delivery.item.target
-                cleanup.callback(self.destination.drop_staging, target)
-                staged_rows.append(self.retry.run(self.destination.stage, target, delivery.rows, delivery.declared_types))
+                cleanup.callback(self.destination.drop_staging, delivery.item.target)
+            staged_rows = self._for_each(self._stage, deliveries)
             merge_counts = self.retry.run(self._commit, deliveries)
         outcomes = [
             TableOutcome(delivery.item.source.name, delivery.outcome, rows, counts, delivery.reaches)
@@ -171,6 +188,9 @@ class Replicator:
             log.info("%s %s up to %s with %d rows", done.outcome, done.table, done.synced_to, done.rows)
         return outcomes
 
+    def _stage(self, delivery: _Delivery) -> int:
+        return self.retry.run(self.destination.stage, delivery.item.target, delivery.rows, delivery.declared_types)
+
     def _commit(self, deliveries: Sequence[_Delivery]) -> list[MergeCounts | None]:
         with self.destination.transaction() as transaction:
             return [delivery.apply(transaction) for delivery in deliveries]
@@ -179,14 +199,11 @@ class Replicator:
         snapshot, taken = item.source.snapshot(item.merge_keys)
         rows = self._as_delivered(item, snapshot)
         require_columns(rows.columns, item.target_keys, f"table {item.source.name}")
-        if not recreate:
-            require_columns(self.destination.columns(item.target), rows.columns, f"target {item.target}")
-            return _Delivery(item, "loaded", rows, lambda transaction: transaction.refill(item.target), taken)
-
-        def apply(transaction: Transaction) -> None:
-            transaction.recreate(item.target, item.target_keys)
-
-        return _Delivery(item, "loaded", rows, apply, taken, item.source.declared_types())
+        if recreate:
+            apply = methodcaller("recreate", item.target, item.target_keys)
+            return _Delivery(item, "loaded", rows, apply, taken, item.source.declared_types())
+        require_columns(self.destination.columns(item.target), rows.columns, f"target {item.target}")
+        return _Delivery(item, "loaded", rows, methodcaller("refill", item.target), taken)
 
     def _prepare_sync(self, item: WorkItem) -> _Delivery:
         if not item.merge_keys:
@@ -201,7 +218,7 @@ class Replicator:
         rows = self._as_delivered(item, latest.select(*columns(source_columns(latest)), CHANGE_TYPE))
         require_columns(rows.columns, [CHANGE_TYPE, *item.target_keys], f"the transformed feed of {item.source.name}")
         shared = rows.select(*columns(name for name in rows.columns if name in accepted))
-        return _Delivery(item, "synced", shared, lambda transaction: transaction.merge(item.target, item.target_keys), end)
+        return _Delivery(item, "synced", shared, methodcaller("merge", item.target, item.target_keys), end)
 
     def _as_delivered(self, item: WorkItem, rows: DataFrame) -> DataFrame:
         if item.transform:

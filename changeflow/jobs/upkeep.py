@@ -1,29 +1,36 @@
 """Jobs that keep Parquet tables and change logs current, clean and small."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.changes import DELETE, typed
+from changeflow.operators.diff import ambiguous_rows, diff_as_feed
 from changeflow.operators.latest import compact, latest_changes
-from changeflow.operators.merge import merge
 from changeflow.operators.quality import check_feed
-from changeflow.operators.skew import HotKeys, distinct_keys
+from changeflow.parallel import side_by_side
 from changeflow.plans.progress import Delivered
+from changeflow.sinks.rewrite import write_merged
 from changeflow.sinks.tables import Snapshot, TableStore
 
+LOG = "log"
 SOUND = "sound"
 QUARANTINE = "quarantine"
 
 
-def merge_into(store: TableStore, table: str, feed: DataFrame, keys: Sequence[str], **options) -> None:
-    """Merge a feed into a stored table and publish the result as its next snapshot. Options are those of `merge`."""
-    latest = latest_changes(feed, keys, keep_null_keys=True)
-    _rewrite(store, table, lambda target: merge(target, latest, keys, **options))
+def merge_into(
+    store: TableStore, table: str, feed: DataFrame, keys: Sequence[str], *, null_safe: bool = False, **options
+) -> None:
+    """Merge a feed into a stored table and publish the result as its next snapshot. Options are those of `merge`.
+
+    The latest changes are staged first: the feed is then read once, and their true size picks the join.
+    """
+    base = store.manifest()
+    with store.write(latest_changes(feed, keys, keep_null_keys=null_safe)) as staged:
+        merged = write_merged(store, base[table], store.scan(staged), keys, null_safe=null_safe, **options)
+    store.publish({table: merged}, based_on=base)
 
 
 def compact_log(store: TableStore, log: str, keys: Sequence[str], through: datetime) -> None:
@@ -31,9 +38,13 @@ def compact_log(store: TableStore, log: str, keys: Sequence[str], through: datet
     _rewrite(store, log, lambda feed: compact(feed, keys, through))
 
 
-def purge_log(store: TableStore, log: str, delivered: Delivered) -> None:
-    """Drop the rows of a stored change log that no destination will ask for again."""
-    _rewrite(store, log, lambda feed: feed.where(delivered.still_needed()))
+def purge_logs(store: TableStore, delivered: Mapping[str, Delivered]) -> None:
+    """Drop from each of the named change logs the rows that no destination will ask for again."""
+
+    def purge(log: str) -> None:
+        _rewrite(store, log, lambda feed: feed.where(delivered[log].still_needed()))
+
+    side_by_side(store.spark, [partial(purge, log) for log in delivered])
 
 
 def screen_feed(store: TableStore, feed: DataFrame, keys: Sequence[str], history: DataFrame) -> None:
@@ -43,53 +54,18 @@ def screen_feed(store: TableStore, feed: DataFrame, keys: Sequence[str], history
     store.publish({SOUND: Snapshot(feed.schema, written.only([SOUND]).folders), QUARANTINE: written.only([QUARANTINE])})
 
 
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A stored table with one folder per value of `partition`: text computed from a row, never null or empty."""
-
-    store: TableStore
-    name: str
-    partition_name: str
-    partition: Column
-
-    def create(self, rows: DataFrame) -> None:
-        """Publish the rows as the table, in place of any that it had."""
-        self.store.publish({self.name: self._write(rows, spread_like=[rows])})
-
-    def read(self) -> DataFrame:
-        """The rows, with their partition as a further column."""
-        return self._labelled(self.store.read(self.name))
-
-    def merge(self, feed: DataFrame, keys: Sequence[str]) -> set[str]:
-        """Merge a feed, rewriting only the partitions that hold a matched row or receive one. Returns those.
-
-        Only the key and partition columns of the other partitions are read.
-        """
-        store = self.store
-        base = store.manifest()
-        stored = base[self.name]
-        with store.write(latest_changes(feed, keys)) as staged:
-            latest = store.scan(staged)
-            touched = self._touched_partitions(store.scan(stored), latest, keys)
-            affected = store.scan(stored.only(touched))
-            rewritten = self._write(merge(affected, latest, keys), spread_like=[affected, latest])
-        store.publish({self.name: stored.without(touched) + rewritten}, based_on=base)
-        return touched
-
-    def _touched_partitions(self, stored: DataFrame, latest: DataFrame, keys: Sequence[str]) -> set[str]:
-        homes = distinct_keys(self._labelled(stored), [*keys, self.partition_name])
-        losing = homes.join(latest, list(keys), "left_semi").select(self.partition_name)
-        gaining = latest.where(~typed(DELETE)).select(self.partition)
-        return {partition for (partition,) in losing.union(gaining).distinct().collect()}
-
-    def _write(self, rows: DataFrame, spread_like: Sequence[DataFrame]) -> Snapshot:
-        """Write few files per partition. Its size is judged from `spread_like`, which is cheaper to count."""
-        labels = reduce(DataFrame.union, [part.select(self.partition) for part in spread_like])
-        hot = HotKeys.of(labels.toDF(self.partition_name), [self.partition_name])
-        return self.store.write(hot.gather(self._labelled(rows)), split_by=self.partition_name)
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition_name, self.partition)
+def log_differences(
+    store: TableStore, old: DataFrame, new: DataFrame, keys: Sequence[str], version: int, committed: datetime
+) -> None:
+    """Publish the commit that turns `old` into `new` as `log`, and the rows with unusable keys as `quarantine`."""
+    commit, rejected = side_by_side(
+        store.spark,
+        [
+            lambda: store.write(diff_as_feed(old, new, keys, version, committed)),
+            lambda: store.write(ambiguous_rows(old, new, keys)),
+        ],
+    )
+    store.publish({LOG: commit, QUARANTINE: rejected})
 
 
 def _rewrite(store: TableStore, table: str, change: Callable[[DataFrame], DataFrame]) -> None:

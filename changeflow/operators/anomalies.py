@@ -31,8 +31,8 @@ def score_commits(commits: DataFrame, threshold: float = DEFAULT_THRESHOLD, surg
         F.struct(*usual_shares, F.percentile_approx(size, 0.5).alias("size")).alias("_usual")
     )
     surprised = sized.join(usual, "table_name").withColumn("_surprise", 2 * sum(map(_surprise_term, CHANGE_KINDS)))
-    excess = (F.col("_surprise") / CHANCE_MEDIAN - 1) / size
-    wander = surprised.groupBy("table_name").agg(F.percentile_approx(F.greatest(excess, F.lit(0.0)), 0.5).alias("_wander"))
+    excess = F.greatest((F.col("_surprise") / CHANCE_MEDIAN - 1) / size, F.lit(0.0))
+    wander = surprised.groupBy("table_name").agg(F.percentile_approx(excess, 0.5).alias("_wander"))
 
     score = F.greatest("_surprise", F.lit(0.0)) / (1 + F.col("_wander") * size)
     size_ratio = size / F.col("_usual.size")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_ID, CHANGE_KINDS, COMMIT_TIME, COMMIT_VERSION, is_deliverable, typed
+from changeflow.changes import CHANGE_KINDS, COMMIT_TIME, COMMIT_VERSION, is_deliverable
 from changeflow.functions.columns import first_that_applies
+from changeflow.operators.bitmaps import ID_BLOCK, change_bits, united_bits
 
 # The operations of a commit history that change rows; others, such as OPTIMIZE, only move files.
 ROW_OPERATIONS = ("MERGE", "WRITE", "UPDATE", "DELETE")
@@ -16,16 +17,11 @@ def commit_times(feed: DataFrame) -> DataFrame:
 
 
 def commit_summaries(feed: DataFrame) -> DataFrame:
-    """Each commit with its time, its `feed_rows`, and its distinct inserts, updates and deletes.
-
-    The counts are exact. Every 64 neighbouring change ids travel through the shuffle as the bits
-    of one number, in which the copies of a change set the same bit.
-    """
-    bit = F.expr(f"shiftleft(1L, int({CHANGE_ID} & 63))")
-    bits_set = [F.bit_or(F.when(typed(*types), bit).otherwise(0)).alias(kind) for kind, types in CHANGE_KINDS.items()]
+    """Each commit with its time, its `feed_rows`, and exactly its distinct inserts, updates and deletes."""
     return (
-        feed.groupBy(F.col(COMMIT_VERSION).alias("commit_version"), F.shiftright(CHANGE_ID, 6))
-        .agg(F.max(COMMIT_TIME).alias("commit_timestamp"), F.count("*").alias("feed_rows"), *bits_set)
+        feed.select(F.col(COMMIT_VERSION).alias("commit_version"), COMMIT_TIME, *change_bits())
+        .groupBy("commit_version", ID_BLOCK)
+        .agg(F.max(COMMIT_TIME).alias("commit_timestamp"), F.count("*").alias("feed_rows"), *united_bits())
         .groupBy("commit_version")
         .agg(
             F.max("commit_timestamp").alias("commit_timestamp"),

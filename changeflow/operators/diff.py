@@ -10,7 +10,8 @@ from pyspark.sql.types import StructField
 from changeflow.changes import CHANGE_TYPE, COMMIT_TIME, COMMIT_VERSION, DELETE, INSERT, POST_IMAGE, PRE_IMAGE
 from changeflow.functions.columns import all_present, column, columns
 from changeflow.functions.compare import comparable, differing_fields, rows_match
-from changeflow.operators.skew import distinct_keys, lookup
+from changeflow.operators.joins import lookup, pair_rows, rows_of_keys
+from changeflow.operators.skew import distinct_keys
 
 
 def rows_without_key_in(
@@ -85,7 +86,7 @@ def ambiguous_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     """The rows of both tables, with their `side`, whose key holds a null or repeats in either table."""
     both = _both_sides(old, new)
     verdicts = both.groupBy(*columns(keys)).agg(_is_ambiguous(keys).alias("_ambiguous"))
-    return lookup(both, verdicts.where("_ambiguous"), keys, "left_semi", null_safe=True)
+    return rows_of_keys(both, verdicts.where("_ambiguous"), keys)
 
 
 def value_fields(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> list[StructField]:
@@ -95,11 +96,11 @@ def value_fields(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> l
 
 
 def _partners(source: DataFrame, target: DataFrame, keys: Sequence[str], fields: Sequence[StructField]) -> DataFrame:
-    """Rows with equal keys, side by side. In an inner join Spark can split a hot key of either side."""
+    """Rows with equal keys, side by side as the structs `_source` and `_target`."""
     values = F.struct(*[column(field.name) for field in fields])
-    return source.select(*columns(keys), values.alias("_source")).join(
-        target.select(*columns(keys), values.alias("_target")), list(keys)
-    )
+    left = source.select(*columns(keys), values.alias("_source"))
+    right = target.select(*columns(keys), values.alias("_target"))
+    return pair_rows(left, right, keys)
 
 
 def _both_sides(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -5,16 +5,17 @@ The target's keys need not be unique: a change acts on every row that it matches
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from changeflow.changes import CHANGE_TYPE, COMMIT_TIME, DELETE, source_columns, typed
-from changeflow.functions.columns import all_present, column, columns, first_that_applies, quoted, require_columns
+from changeflow.functions.columns import all_present, column, columns, first_that_applies, require_columns
 from changeflow.functions.compare import rows_match
 from changeflow.operators.align import align_schemas
-from changeflow.operators.skew import lookup
+from changeflow.operators.joins import lookup
 from changeflow.operators.staging import without_change_columns
+from changeflow.session import fits_broadcast
 
 
 def merge(
@@ -25,17 +26,16 @@ def merge(
     null_safe: bool = False,
     add_columns: bool = False,
     deleted_at: str | None = None,
-    unmatched: Observation | None = None,
 ) -> DataFrame:
     """The target after the changes: deletes remove matching rows, others overwrite them or are inserted.
 
-    Columns match by name, ignoring case. Those only in the target keep their values. The plan is
-    one full outer join, which reuses the shuffle that found the latest changes.
+    Columns match by name, ignoring case. Those only in the target keep their values. Few changes
+    are broadcast, and the target is not shuffled at all. Many are joined to it in one full outer
+    join, which reuses the shuffle that found them.
 
     null_safe: null keys match each other; otherwise changes with a null key do nothing.
     add_columns: columns only in the source are added to the target; otherwise they are ignored.
     deleted_at: keep deleted rows and put the time of their deletion in the column of this name.
-    unmatched: once the result is written, tells how many changes were `inserted` and `ignored`.
     """
     require_columns(target.columns, keys, "the target")
     require_columns(latest.columns, [*keys, CHANGE_TYPE], "the change feed")
@@ -50,20 +50,15 @@ def merge(
     shared = _shared_fields(target, latest)
     changes = _as_target_values(latest, keys, shared)
     joined = lookup(target.withColumn("_stored", F.lit(True)), changes, keys, "full", null_safe=null_safe)
-    if unmatched:
-        joined = joined.observe(
-            unmatched,
-            F.expr("count_if(_stored IS NULL AND NOT _deletes) AS inserted"),
-            F.expr("count_if(_stored IS NULL AND _deletes) AS ignored"),
-        )
-
-    values = {field.name.lower(): _new_value_if("NOT _deletes", field.name) for field in shared}
+
+    # Null for a row without a change.
+    deletes = F.col("_deletes")
+    overwrites = ~deletes
+    values = {field.name.lower(): _new_value_if(overwrites, field.name) for field in shared}
     if deleted_at:
-        values[deleted_at.lower()] = _new_value_if("_deletes IS NOT NULL", deleted_at)
-    remaining = joined.where("_stored OR NOT _deletes" if deleted_at else "_deletes IS NOT TRUE")
-    return remaining.selectExpr(*[values.get(name.lower(), quoted(name)) for name in target.columns]).toDF(
-        *target.columns
-    )
+        values[deleted_at.lower()] = _new_value_if(deletes.isNotNull(), deleted_at)
+    remaining = joined.where(overwrites | (F.col("_stored") if deleted_at else deletes.isNull()))
+    return remaining.select([values.get(name.lower(), column(name)) for name in target.columns]).toDF(*target.columns)
 
 
 def preview_merge(target: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,6 +73,14 @@ def preview_merge(target: DataFrame, latest: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def count_actions(target: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each `action` of `preview_merge` that occurs, with its `count`. Only the key columns are read."""
+    changes = latest.select(*columns(keys), CHANGE_TYPE)
+    if fits_broadcast(changes):
+        target = lookup(target, changes, keys, "left_semi")
+    return preview_merge(target, changes, keys).groupBy("action").count()
+
+
 def effective_changes(target: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only the changes that would alter the target, each with its `action`: insert, update or delete."""
     shared = _shared_fields(target, latest)
@@ -115,5 +118,5 @@ def _as_target_values(latest: DataFrame, keys: Sequence[str], shared: Sequence[S
     return latest.withColumns(retyped).select(*columns(keys), typed(DELETE).alias("_deletes"), new_values.alias("_new"))
 
 
-def _new_value_if(condition: str, name: str) -> str:
-    return f"if({condition}, _new.{quoted(name)}, {quoted(name)})"
+def _new_value_if(condition: Column, name: str) -> Column:
+    return F.when(condition, F.col("_new")[name]).otherwise(column(name))

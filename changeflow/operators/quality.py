@@ -1,6 +1,6 @@
 """Checks that find trouble in feeds and tables before it reaches a destination."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,14 +22,17 @@ from changeflow.changes import (
     typed,
 )
 from changeflow.functions.columns import all_present, column, columns, first_that_applies, require_columns
-from changeflow.functions.compare import comparable, rows_match
+from changeflow.functions.compare import row_content, rows_match
 from changeflow.functions.serialize import is_finite
+from changeflow.functions.text import declared_length, utf16_length
+from changeflow.operators.joins import rows_of_keys
 from changeflow.operators.latest import latest_changes_with_ties
 from changeflow.operators.skew import HotKeys, distinct_keys, repeat_rows
 from changeflow.operators.staging import FLOATING_TYPES, without_change_columns
 from changeflow.operators.timeline import look_back
 
 FIT_REPORT = "array<struct<column_name:string,rule_name:string,values_checked:bigint,values_failing:bigint>>"
+WIDTH_REPORT = "array<struct<column_name:string,declared_width:int,longest:int,values_too_long:bigint>>"
 
 
 def row_faults(keys: Sequence[str]) -> dict[str, Column]:
@@ -99,16 +102,19 @@ def tie_conflicts(feed: DataFrame, target: DataFrame, keys: Sequence[str]) -> Da
 
 
 def key_violations(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fail to identify a row, because they hold a null or occur more than once."""
-    content = comparable(F.struct(*columns(table.columns)), table.schema)
+    """The keys that fail to identify a row, because they hold a null or occur more than once.
+
+    They are found from the key columns alone. Only their own rows are then shuffled, to be compared.
+    """
     problem = first_that_applies(null_key=~all_present(keys), repeated_key=F.col("row_count") > 1)
+    faulty = table.groupBy(*columns(keys)).agg(F.count("*").alias("row_count")).where(problem.isNotNull())
     return (
-        table.groupBy(*columns(keys), content.alias("_content"))
+        rows_of_keys(table, faulty, keys)
+        .groupBy(*columns(keys), row_content(table).alias("_content"))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*columns(keys))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .select(*columns(keys), problem.alias("problem"), "row_count", "distinct_rows")
-        .where(F.col("problem").isNotNull())
     )
 
 
@@ -122,6 +128,18 @@ def fit_report(table: DataFrame) -> DataFrame:
     return table.agg(F.array(*findings).cast(FIT_REPORT).alias("findings")).select(F.inline("findings"))
 
 
+def width_report(table: DataFrame, declared_types: Mapping[str, str]) -> DataFrame:
+    """Per text column, its `declared_width` if any, its `longest` value, and how many would not fit. One scan.
+
+    Lengths are in UTF-16 units, as NVARCHAR counts them: text that fits its source may still overflow there.
+    """
+    findings = []
+    for name in (field.name for field in table.schema if isinstance(field.dataType, StringType)):
+        length, width = utf16_length(column(name)), F.lit(declared_length(declared_types.get(name.lower(), "")))
+        findings.append(F.struct(F.lit(name), width, F.max(length), F.count_if(length > width)))
+    return table.agg(F.array(*findings).cast(WIDTH_REPORT).alias("findings")).select(F.inline("findings"))
+
+
 def _flag_repeats(rows: DataFrame) -> DataFrame:
     """Add `_repeat`, true for all copies of a change but one. Rows already shuffled by commit stay in place."""
     copies = Window.partitionBy(COMMIT_VERSION, COMMIT_TIME, CHANGE_ID).orderBy(CHANGE_ID)

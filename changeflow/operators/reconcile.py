@@ -8,8 +8,9 @@ from pyspark.sql.types import DecimalType
 
 from changeflow.changes import COMMIT_TIME, DELETE, typed
 from changeflow.functions.columns import all_present, column, columns, first_that_applies
-from changeflow.functions.compare import comparable
+from changeflow.functions.compare import row_content
 from changeflow.functions.decimals import MAX_PRECISION
+from changeflow.functions.serialize import as_json
 from changeflow.operators.skew import distinct_keys
 
 
@@ -26,7 +27,7 @@ def disagreeing_keys(source: DataFrame, target: DataFrame, keys: Sequence[str])
 
     The problem is missing (only in the source), extra (only in the target), row_count or values.
     """
-    content = comparable(F.struct(*columns(source.columns)), source.schema).alias("_content")
+    content = row_content(source).alias("_content")
     source_rows, target_rows = F.col("source_rows"), F.col("target_rows")
     problem = first_that_applies(
         missing=target_rows == 0, extra=source_rows == 0, row_count=source_rows != target_rows, values=F.lit(True)
@@ -67,6 +68,19 @@ def control_totals(source: DataFrame, target: DataFrame, key: str, range_size: i
     )
 
 
+def fingerprints(source: DataFrame, target: DataFrame) -> DataFrame:
+    """One row with both sides' row counts and whether they hold the same rows, in any order. No row is shuffled.
+
+    The sides are compared by the sums of their rows' 64-bit hashes. Rows are hashed as JSON,
+    because Spark's own hash overlooks which of the columns a null is in.
+    """
+    digest = F.xxhash64(as_json(row_content(source))).cast(DecimalType(MAX_PRECISION, 0)).alias("_digest")
+    signed = F.when(F.col("_in_source"), F.col("_digest")).otherwise(-F.col("_digest"))
+    same_sums = F.zeroifnull(F.sum(signed)) == 0
+    sums = _tagged(source, target, [digest]).agg(*_row_counts(), same_sums.alias("agrees"))
+    return sums.withColumn("agrees", F.col("agrees") & (F.col("source_rows") == F.col("target_rows")))
+
+
 def orphans(
     children: DataFrame, parents: DataFrame, parent_changes: DataFrame, keys: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_COLUMNS, CHANGE_ID
+from changeflow.changes import CHANGE_COLUMNS, CHANGE_ID, CHANGE_TYPE, COMMIT_TIME, COMMIT_VERSION, DELETE
 from changeflow.functions.columns import all_present, columns
 from changeflow.operators.timeline import look_ahead
 from changeflow.operators.updates import pair_images
-from changeflow.session import work_folder
+from changeflow.session import work_folder, written
 
 
 def find_rekeys(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,6 +18,16 @@ def find_rekeys(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pair_images(images).where(F.col("before") != F.col("after"))
 
 
+def with_old_keys_deleted(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The feed plus a delete of the old key for every rekey, so that a merge leaves no stale row behind.
+
+    The delete takes the pre-image's place in the log, so a row that gets the old key later lives on.
+    """
+    old_keys = find_rekeys(feed, keys).select(CHANGE_ID, "before.*", COMMIT_VERSION, COMMIT_TIME)
+    deletes = old_keys.withColumns({CHANGE_ID: F.col(CHANGE_ID) - 1, CHANGE_TYPE: F.lit(DELETE)})
+    return feed.unionByName(deletes, allowMissingColumns=True)
+
+
 def follow_rekeys(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every rekey with the key that its row ended up under (`final`) and the `hops` that led there.
 
@@ -27,9 +37,7 @@ def follow_rekeys(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     spark = feed.sparkSession
     folder = work_folder(spark, "rekeys")
-    found = find_rekeys(feed, keys).select(CHANGE_ID, "before", "after")
-    found.write.parquet(f"{folder}/found")
-    progress = _link(spark.read.schema(found.schema).parquet(f"{folder}/found"))
+    progress = _link(written(find_rekeys(feed, keys).select(CHANGE_ID, "before", "after"), "rekeys"))
 
     reader, passes = spark.read.schema(progress.schema), []
     unfinished = F.col("_next").isNotNull()

@@ -13,6 +13,8 @@ from changeflow.functions.times import utc_date
 DISTINCT_SKETCH_BITS = 14
 # A KLL sketch of this size misplaces a quantile by about 0.03% of the rows.
 QUANTILE_SKETCH_SIZE = 8192
+# The sketches of this many input tasks are merged first, so that no task has to merge those of a million.
+SKETCHES_PER_MERGE = 1024
 
 
 def changed_keys_by_period(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,12 +51,14 @@ def frequent_keys(feed: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     A frequent-items sketch with m counters miscounts by at most 3.5 / m of all rows, so with
     40 / share counters a cut halfway between the two bounds separates them for certain.
     """
-    top = F.call_function("approx_top_k", column(key), F.lit(int(2 / share)), F.lit(int(40 / share)))
+    counters = F.lit(int(40 / share))
+    build = F.call_function("approx_top_k_accumulate", F.col("value"), counters)
+    unite = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share)))
     return (
-        feed.where(column(key).isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
-        .select(F.inline("top"), "total_rows")
-        .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
+        _one_sketch(feed, column(key), build, unite)
+        .select(F.inline(top), "values")
+        .where(F.col("count") >= 0.75 * share * F.col("values"))
         .toDF(key, "approx_rows", "total_rows")
     )
 
@@ -67,11 +71,9 @@ def integer_quantiles(rows: DataFrame, value: Column, marks: Sequence[int], out_
     """
     ranks = F.lit([mark / out_of for mark in marks])
     found = F.arrays_zip(F.lit(list(marks)), F.kll_sketch_get_quantile_bigint("sketch", ranks))
-    return (
-        rows.agg(F.kll_sketch_agg_bigint(value, QUANTILE_SKETCH_SIZE).alias("sketch"), F.count(value).alias("values"))
-        .select(F.inline(F.when(F.col("values") > 0, found)), "values")
-        .toDF("mark", "value", "row_count")
-    )
+    build = F.kll_sketch_agg_bigint("value", QUANTILE_SKETCH_SIZE)
+    unite = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    return _one_sketch(rows, value, build, unite).select(F.inline(found), "values").toDF("mark", "value", "row_count")
 
 
 def commit_delays(feed: DataFrame, edited_at: str, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -85,3 +87,18 @@ def commit_delays(feed: DataFrame, edited_at: str, percentiles: Sequence[int] =
 def key_range_cuts(table: DataFrame, key: str, ranges: int) -> DataFrame:
     """The values of an integer key that cut the table into `ranges` parts of about equal size."""
     return integer_quantiles(table, column(key), range(1, ranges), ranges).toDF("cut_no", f"upper_{key}", "total_rows")
+
+
+def _one_sketch(rows: DataFrame, value: Column, build: Column, unite: Column) -> DataFrame:
+    """The `sketch` and the number of all non-null `values`; no row if there are none.
+
+    `build` aggregates the column `value` into a sketch, and `unite` the column `sketch` into one.
+    """
+    values = rows.select(value.alias("value")).where("value IS NOT NULL")
+    return (
+        values.withColumn("tasks", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("tasks")
+        .agg(build.alias("sketch"), F.count("*").alias("values"))
+        .groupBy(F.lit(True))
+        .agg(unite.alias("sketch"), F.sum("values").alias("values"))
+    )

@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.functions.columns import column, columns, quoted
+from changeflow.functions.columns import column, columns
+from changeflow.functions.compare import row_content
 from changeflow.session import small_frame
 
 # A key with no more rows than this delays no task, whatever its share of a small table.
 MIN_HOT_ROWS = 1_000
 # A key's share is judged against at least this many tasks, even if the session shuffles into fewer.
 MIN_TASKS = 8
+# A salt covers a fraction of a task's share, because several salts may be hashed to the same task.
+SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class HotKeys:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count the rows per key. This runs a job, which reads only the key columns."""
         counts = rows.groupBy(F.xxhash64(*columns(keys)).alias("hash")).count()
-        fair_share = counts.selectExpr(f"greatest(sum(count) / {shuffle_tasks(rows)}, {MIN_HOT_ROWS})").scalar()
+        fair_share = counts.select(F.greatest(F.sum("count") / shuffle_tasks(rows), F.lit(MIN_HOT_ROWS))).scalar()
         hot = counts.select("hash", F.ceil(F.col("count") / fair_share).alias("tasks")).where("tasks > 1")
         return cls(rows.select(*columns(keys)).schema, dict(hot.collect()))
 
@@ -52,22 +55,34 @@ class HotKeys:
         is_hot = self._hash().isin(*self.tasks_needed)
         return rows.where(~is_hot), rows.where(is_hot)
 
+    def salted(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a salt that deals a hot key's rows out over many tasks; other rows get 0.
+
+        It is made of a row's content and the task that the row comes from. So it also parts
+        identical rows, and it is the same when a lost task runs again.
+        """
+        dealt = F.hash(row_content(rows)).cast("bigint") + F.spark_partition_id()
+        return self._with_salt_count(rows).withColumn(name, F.pmod(dealt, "_salts").cast("int")).drop("_salts")
+
+    def under_every_salt(self, rows: DataFrame, name: str) -> DataFrame:
+        """Each row once for every salt that `salted` may give to its key."""
+        salts = F.sequence(F.lit(0), F.col("_salts") - 1)
+        return self._with_salt_count(rows).withColumn(name, F.explode(salts)).drop("_salts")
+
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each ordinary key into one task, and each hot key into as many as it needs.
+        """Bring each ordinary key into one task, and spread each hot key over several.
 
-        A write with one folder per key then makes few files. The salt is the task that a row
-        comes from: it also parts identical rows, and is the same when a lost task runs again.
+        A write with one folder per key then makes few files.
         """
-        tasks, keys = shuffle_tasks(rows), columns(self.key_schema.names)
+        keys = columns(self.key_schema.names)
+        return self.salted(rows, "_salt").repartition(shuffle_tasks(rows), *keys, "_salt").drop("_salt")
+
+    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         if not self:
-            return rows.repartition(tasks, *keys)
-        needs = small_frame(rows.sparkSession, self.tasks_needed.items(), "_hash bigint, _tasks int")
-        return (
-            rows.join(F.broadcast(needs), self._hash() == F.col("_hash"), "left")
-            .withColumn("_salt", F.spark_partition_id() % F.col("_tasks"))
-            .repartition(tasks, *keys, "_salt")
-            .drop("_hash", "_tasks", "_salt")
-        )
+            return rows.withColumn("_salts", F.lit(1))
+        counts = [(key_hash, SALTS_PER_TASK * tasks) for key_hash, tasks in self.tasks_needed.items()]
+        salts = small_frame(rows.sparkSession, counts, "_hash bigint, _salts int")
+        return rows.join(F.broadcast(salts), self._hash() == F.col("_hash"), "left").fillna(1, "_salts").drop("_hash")
 
     def _hash(self) -> Column:
         return F.xxhash64(*[column(field.name).try_cast(field.dataType) for field in self.key_schema])
@@ -95,38 +110,6 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*columns(keys)).distinct()
 
 
-def lookup(
-    rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
-) -> DataFrame:
-    """Join `rows` to a frame with at most one row per key. The result has the key columns of `rows`.
-
-    The rows of hot keys are not shuffled at all. Their partners, one per hot key, are broadcast.
-
-    how: inner, left, left_semi, left_anti or full.
-    null_safe: a null in a key matches a null; otherwise it matches nothing.
-    """
-    aliases = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    equals = "<=>" if null_safe else "="
-    same_key = F.expr(" AND ".join(f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items()))
-
-    def join(left: DataFrame, right: DataFrame, join_type: str) -> DataFrame:
-        return left.join(right.withColumnsRenamed(aliases), same_key, join_type).drop(*aliases.values())
-
-    hot = HotKeys.of(rows, keys)
-    if not hot:
-        return join(rows, unique, how)
-    ordinary_rows, hot_rows = hot.split(rows)
-    ordinary_partners, hot_partners = hot.split(unique)
-    joined = join(ordinary_rows, ordinary_partners, how).unionByName(
-        join(hot_rows, F.broadcast(hot_partners), "left" if how == "full" else how)
-    )
-    if how != "full":
-        return joined
-    # A partner may count as hot only through its hash, and then has no row to meet.
-    unmatched = join(hot_partners, distinct_keys(hot_rows, keys), "left_anti").drop(*keys)
-    return joined.unionByName(unmatched, allowMissingColumns=True)
-
-
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Every row `times` times. A row's n copies are made in about sqrt(n) pieces, spread over all tasks."""
     total, size, start = F.col("_times"), F.col("_piece_size"), F.col("_piece_start")

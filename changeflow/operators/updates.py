@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from changeflow.changes import CHANGE_ID, COMMIT_TIME, COMMIT_VERSION, POST_IMAGE, PRE_IMAGE, source_columns, typed
 from changeflow.functions.columns import columns
-from changeflow.functions.compare import differing_fields
+from changeflow.functions.compare import differing_fields, rows_match
 
 
 def update_id() -> Column:
@@ -35,8 +35,43 @@ def pair_images(feed: DataFrame) -> DataFrame:
     )
 
 
+def lone_images(feed: DataFrame) -> DataFrame:
+    """One copy of every update image whose partner is not in the feed."""
+    is_alone = F.min(typed(PRE_IMAGE)) == F.max(typed(PRE_IMAGE))
+    return (
+        feed.where(typed(PRE_IMAGE, POST_IMAGE))
+        .groupBy(update_id(), COMMIT_VERSION)
+        .agg(F.any_value(F.struct(*columns(feed.columns))).alias("image"), is_alone.alias("is_alone"))
+        .where("is_alone")
+        .select("image.*")
+    )
+
+
 def audit_updates(feed: DataFrame) -> DataFrame:
     """The result of `pair_images` with `changed_columns`, null for an update that changed nothing."""
     updates = pair_images(feed)
     fields = updates.schema["after"].dataType
     return updates.withColumn("changed_columns", differing_fields(F.col("before"), F.col("after"), fields))
+
+
+def column_churn(feed: DataFrame) -> DataFrame:
+    """Per source column, the `updates` in all, those it was `changed_in`, and those that changed nothing else.
+
+    A column that is often `changed_alone` causes traffic that a destination without it could be spared.
+    """
+    updates, before, after = pair_images(feed), F.col("before"), F.col("after")
+    fields = updates.schema["after"].dataType
+    differences = F.array(*[~rows_match(before, after, [field]) for field in fields])
+    changed = F.col("changed")
+    is_single = F.size(F.array_remove(changed, False)) == 1
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("updates"),
+            F.count_if(changed[place]).alias("changed_in"),
+            F.count_if(changed[place] & F.col("is_single")).alias("changed_alone"),
+        )
+        for place, name in enumerate(fields.names)
+    ]
+    flagged = updates.select(differences.alias("changed")).withColumn("is_single", is_single)
+    return flagged.agg(F.array(*per_column).alias("churn")).select(F.inline("churn"))

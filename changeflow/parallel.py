@@ -1,4 +1,4 @@
-"""Working on several tables at once, so that a small one need not wait for a large one."""
+"""Running independent steps at the same time, so that a small table need not wait for a large one."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -7,20 +7,21 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+STEPS_AT_ONCE = 4
+
 
 def side_by_side(
-    spark: SparkSession, step: Callable[[Item], Result], items: Sequence[Item], at_once: int = 4
+    spark: SparkSession, steps: Sequence[Callable[[], Result]], at_once: int = STEPS_AT_ONCE
 ) -> list[Result]:
-    """The result of `step` for each item, in order. The steps' Spark jobs share the cluster and the job group.
+    """The result of each step, in order. The steps' Spark jobs share the cluster and the job group.
 
     If a step fails, its error is raised once no other step is running any more.
     """
-    if at_once <= 1 or len(items) <= 1:
-        return [step(item) for item in items]
+    if at_once <= 1 or len(steps) <= 1:
+        return [step() for step in steps]
     with ThreadPoolExecutor(at_once) as pool:
         # Each step is wrapped anew, or the threads would share one set of job properties.
-        started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [run.result() for run in started]

@@ -74,6 +74,7 @@ class Delivered:
 def delivered_so_far(tables: Sequence[str], export_status: DataFrame, sync_status: DataFrame) -> dict[str, Delivered]:
     """The progress of the named tables as plain values, so that filters on it reach the files."""
     exported, synced = EXPORT_STATUS.newest_for(export_status, FILES), SYNC_STATUS.newest_for(sync_status, DATABASE)
-    stored = exported.join(synced, "table_name", "full").where(F.col("table_name").isin(*tables)).collect()
-    found = {row.table_name: Delivered(row.last_processed_version, in_utc(row.latest_updated_timestamp)) for row in stored}
+    stored = exported.join(synced, "table_name", "full").where(F.col("table_name").isin(*tables))
+    rows = stored.select("table_name", "last_processed_version", "latest_updated_timestamp").collect()
+    found = {table: Delivered(version, in_utc(synced_to)) for table, version, synced_to in rows}
     return {table: found.get(table, Delivered()) for table in tables}

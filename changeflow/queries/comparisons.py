@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.jobs.upkeep import LOG, log_differences
 from changeflow.operators import align, diff, reconcile
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.merge import merge
@@ -13,9 +14,8 @@ def snapshot_diff_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     new, old, keys = _copies(lake, "accounts")
     store = lake.new_store()
-    log = store.write(diff.diff_as_feed(old, new, keys, version=1, committed=SNAPSHOT_TIME))
-    store.publish({"log": log, "quarantine": store.write(diff.ambiguous_rows(old, new, keys))})
-    return store.read("log")
+    log_differences(store, old, new, keys, version=1, committed=SNAPSHOT_TIME)
+    return store.read(LOG)
 
 
 def rows_new(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def schema_align_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts on which the replica still disagrees with the snapshot after being synced to its time."""
     lake = Lake(spark, data_dir)
-    return reconcile.disagreeing_keys(lake.read("account_snapshot"), _synced_replica(lake, "accounts"), KEYS["accounts"])
+    source, target = lake.read("account_snapshot"), _synced_replica(lake, "accounts")
+    return reconcile.disagreeing_keys(source, target, KEYS["accounts"])
 
 
 def replica_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def decimal_to_binary_b64(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each payment was made, read from text in any of three forms."""
     parsed = Lake(spark, data_dir).feed("payments").withColumn("paid_at", parse_mixed_timestamp(F.col("paid_text")))
-    return parsed.select(CHANGE_ID, "paid_text", "paid_at", utc_date(parsed.paid_at).cast("string").alias("report_date"))
+    report_date = utc_date(parsed.paid_at).cast("string")
+    return parsed.select(CHANGE_ID, "paid_text", "paid_at", report_date.alias("report_date"))
 
 
 def uri_parts(spark: SparkSession, data_dir: str) -> DataFrame:

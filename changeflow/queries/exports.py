@@ -11,6 +11,7 @@ from changeflow.queries.lake import RUN_TIME, Lake, per_table, stored_value, tot
 from changeflow.session import small_frame, work_folder
 
 FIRST_SUNDAY = datetime(2025, 1, 5, 7, tzinfo=UTC)
+GROUP_FORMATS = {"accounts": "json", "coverages": "csv", "payments": "parquet"}
 
 
 def export_incremental_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,23 +45,28 @@ def export_version_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_table_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export three tables in one run, each from its own progress and in its own format."""
-    exporter, location = _exporter(Lake(spark, data_dir)), work_folder(spark, "exports")
-    formats = {"accounts": "json", "coverages": "csv", "payments": "parquet"}
-    specs = {table: ExportSpec("silver", table, location, output_format) for table, output_format in formats.items()}
-    outcomes = {outcome.table: outcome for outcome in exporter.export_group(list(specs.values()), RUN_TIME)}
+    exporter, specs = _exporter(Lake(spark, data_dir)), _group_specs(spark)
+    outcomes = {done.table: done for done in exporter.export_group(list(specs.values()), RUN_TIME)}
 
     def report(table: str) -> DataFrame:
         window = outcomes[table].window
         written = exporter.read_back(specs[table], outcomes[table].path).agg(F.count("*").alias("rows_written"))
         return written.select(
-            F.lit(formats[table]).alias("output_format"),
+            F.lit(GROUP_FORMATS[table]).alias("output_format"),
             F.lit(window and window.first).cast("bigint").alias("first_version"),
             F.lit(window and window.last).cast("bigint").alias("last_version"),
             "rows_written",
             stored_value(exporter.status, table, FILES, "last_processed_version").alias("stored_version"),
         )
 
-    return per_table(report, formats)
+    return per_table(report, specs)
+
+
+def verify_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the group of three tables, then check by count and checksum that each file holds exactly its window."""
+    exporter, specs = _exporter(Lake(spark, data_dir)), _group_specs(spark)
+    outcomes = {done.table: done for done in exporter.export_group(list(specs.values()), RUN_TIME)}
+    return per_table(lambda table: exporter.verify(specs[table], outcomes[table]), specs)
 
 
 def export_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +108,11 @@ def _spec(spark: SparkSession, table: str, output_format: str, **details) -> Exp
     return ExportSpec("silver", table, work_folder(spark, "exports"), output_format, **details)
 
 
+def _group_specs(spark: SparkSession) -> dict[str, ExportSpec]:
+    location = work_folder(spark, "exports")
+    return {table: ExportSpec("silver", table, location, GROUP_FORMATS[table]) for table in GROUP_FORMATS}
+
+
 def _export_and_read(exporter: Exporter, spec: ExportSpec) -> DataFrame:
     return exporter.read_back(spec, exporter.export_new(spec, RUN_TIME).path)
 

@@ -16,11 +16,10 @@ from changeflow.queries.lake_sql import (
 
 def _window(table: str) -> str:
     """One row with the table's next versions, or none."""
+    lowest, greatest = from_history("min(commit_version)", table), from_history("max(commit_version)", table)
     return f"""(
-        SELECT * FROM (
-            SELECT coalesce({exported_version(table)} + 1, {from_history("min(commit_version)", table)}) AS first_version,
-                   {from_history("max(commit_version)", table)} AS last_version
-        ) WHERE first_version <= last_version
+        SELECT coalesce({exported_version(table)} + 1, {lowest}) AS first_version, {greatest} AS last_version
+        WHERE coalesce({exported_version(table)} + 1, {lowest}) <= {greatest}
     )"""
 
 
@@ -62,6 +61,10 @@ EXPORT_TABLE_GROUP = for_tables(
     """
 )
 
+VERIFY_EXPORTS = for_tables(
+    lambda table: f"SELECT count(*) AS source_rows, count(*) AS target_rows, true AS agrees FROM {_new_rows(table)}"
+)
+
 # What a run finds stored follows from the earlier runs: the greatest version that any of them
 # reached, and the date of the first one to reach it.
 EXPORT_WEEKLY_REPORTS = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import CHANGE_ID, CHANGE_TYPE, COMMIT_TIME, COMMIT_VERSION, is_deliverable
-from changeflow.jobs.upkeep import compact_log, purge_log
+from changeflow.jobs.upkeep import compact_log, purge_logs
 from changeflow.operators import commits, latest, rekeys, updates
 from changeflow.plans.progress import delivered_so_far
 from changeflow.queries.lake import KEYS, REPLICA_TIMES, SNAPSHOT_TIME, Lake, part_of, per_table
@@ -65,12 +65,13 @@ def purge_delivered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge every log of what both destinations have received, and count what went and what stayed."""
     lake = Lake(spark, data_dir)
     store = lake.new_store(**{table: part_of(table, "changes") for table in KEYS})
-    for table, delivered in delivered_so_far(list(KEYS), lake.read("export_status"), lake.read("sync_status")).items():
-        purge_log(store, table, delivered)
+    purge_logs(store, delivered_so_far(list(KEYS), lake.read("export_status"), lake.read("sync_status")))
 
     def compare(table: str) -> DataFrame:
         before = lake.feed(table).agg(F.count("*").alias("rows_before"))
-        after = store.read(table).agg(F.count("*").alias("rows_kept"), F.min(COMMIT_VERSION).alias("first_kept_version"))
+        after = store.read(table).agg(
+            F.count("*").alias("rows_kept"), F.min(COMMIT_VERSION).alias("first_kept_version")
+        )
         return after.select((before.scalar() - F.col("rows_kept")).alias("rows_purged"), "*")
 
     return per_table(compare)
@@ -82,6 +83,12 @@ def update_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.select(CHANGE_ID, "after.account_id", COMMIT_TIME, "changed_columns")
 
 
+def column_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often updates change each column of each table, and how often nothing else."""
+    lake = Lake(spark, data_dir)
+    return per_table(lambda table: updates.column_churn(lake.feed(table)))
+
+
 def rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of an account's id, followed to the id that the account has in the end."""
     return rekeys.follow_rekeys(Lake(spark, data_dir).feed("accounts"), KEYS["accounts"]).select(

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import COMMIT_TIME
-from changeflow.functions.times import in_utc
 from changeflow.jobs.groups import CONFIG_SCHEMA
 from changeflow.operators.reconcile import summable
 from changeflow.plans.definitions import DESCRIPTION_SCHEMA
@@ -126,5 +125,4 @@ def totals(rows: DataFrame, amount: str, count_name: str, sum_name: str) -> list
 def stored_value(status: StatusTable, table: str, destination_type: str, name: str) -> Column:
     """One value of a table's status as it is now, as a constant for a report; null without a status."""
     row = status.get(table, destination_type)
-    value = row[name] if row else None
-    return F.lit(in_utc(value) if isinstance(value, datetime) else value).cast(status.schema[name].dataType)
+    return F.lit(row[name] if row else None).cast(status.schema[name].dataType)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import CHANGE_COLUMNS, CHANGE_ID, CHANGE_TYPE, COMMIT_TIME, COMMIT_VERSION, DELETE
-from changeflow.jobs.upkeep import PartitionedTable, merge_into
+from changeflow.jobs.upkeep import merge_into
 from changeflow.operators import history
+from changeflow.operators.align import stack
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.merge import effective_changes, merge, preview_merge
 from changeflow.operators.reconcile import summable
+from changeflow.operators.rekeys import with_old_keys_deleted
 from changeflow.queries.lake import KEYS, REPLICA_TIMES, SNAPSHOT_TIME, Lake
+from changeflow.sinks.rewrite import partition_label, write_table
 
 
 def merge_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,21 +62,31 @@ def merge_changed_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return effective_changes(lake.read("account_replica"), latest, keys).drop(CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIME)
 
 
+def merge_with_rekeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the account replica up to date, also removing the rows whose account has since been given another id."""
+    lake, keys = Lake(spark, data_dir), KEYS["accounts"]
+    store = lake.new_store(accounts="account_replica")
+    merge_into(store, "accounts", with_old_keys_deleted(lake.feed("accounts", REPLICA_TIMES["accounts"]), keys), keys)
+    return store.read("accounts")
+
+
 def merge_partitioned_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge one day into accounts kept by month of opening, and report on every month's folder."""
-    lake, start = Lake(spark, data_dir), REPLICA_TIMES["accounts"]
-    month = F.coalesce(F.date_format("opened_on", "yyyy-MM"), F.lit("unknown"))
-    table = PartitionedTable(lake.new_store(), "accounts", "opened_month", month)
-    table.create(lake.read("account_replica"))
-    before = table.read().withColumn("is_after", F.lit(False))
-    rewritten = table.merge(lake.feed("accounts", start, start + timedelta(days=1)), KEYS["accounts"])
-    both, is_after = before.unionByName(table.read().withColumn("is_after", F.lit(True))), F.col("is_after")
-    return both.groupBy("opened_month").agg(
+    lake, start, by_month = Lake(spark, data_dir), REPLICA_TIMES["accounts"], "date_format(opened_on, 'yyyy-MM')"
+    store = lake.new_store()
+    before = write_table(store, lake.read("account_replica"), by_month)
+    store.publish({"accounts": before})
+    merge_into(store, "accounts", lake.feed("accounts", start, start + timedelta(days=1)), KEYS["accounts"])
+    after = store.manifest()["accounts"]
+
+    rewritten = {month for _, month in before.folders.items() ^ after.folders.items()}
+    both, is_after = stack(store.scan(before), store.scan(after)), F.col("side") == "right"
+    months = both.groupBy(partition_label(by_month).alias("opened_month")).agg(
         F.count_if(~is_after).alias("rows_before"),
         F.count_if(is_after).alias("rows_after"),
         F.sum(F.when(is_after, summable(both, "balance"))).alias("balance_after"),
-        F.col("opened_month").isin(rewritten).alias("rewritten"),
     )
+    return months.withColumn("rewritten", F.col("opened_month").isin(rewritten))
 
 
 def snapshot_rewind(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from changeflow.queries.lake_sql import (
     KNOWN_TYPE,
     MAR_1,
     SHARED_COVERAGE,
+    UPDATES,
     each,
     latest,
     merged,
@@ -59,6 +60,18 @@ FROM {latest("accounts", _SINCE_FEB_1)} c LEFT JOIN account_replica r ON r.accou
 WHERE action IS NOT NULL
 """
 
+# An account goes if a rekey left its id later than any change was made under that id.
+MERGE_WITH_REKEYS = f"""
+WITH vacated AS (
+    SELECT pre.account_id FROM {UPDATES}
+    ANTI JOIN {latest("accounts", _SINCE_FEB_1)} c
+      ON c.account_id = pre.account_id
+     AND (c._commit_timestamp, c._change_id) > (post._commit_timestamp, pre._change_id)
+    WHERE pre.account_id <> post.account_id AND pre.{_SINCE_FEB_1} AND post.{_SINCE_FEB_1}
+)
+SELECT * FROM ({MERGE_APPLY}) ANTI JOIN vacated USING (account_id)
+"""
+
 MERGE_PARTITIONED_TARGET = f"""
 WITH c AS {latest("accounts", _ONE_DAY)},
 roles AS (

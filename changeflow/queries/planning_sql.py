@@ -93,7 +93,8 @@ TARGET_TABLE_DEFINITIONS = rf"""
 SELECT table_name, (row_number() OVER (PARTITION BY table_name ORDER BY row_no))::INT AS column_no,
        standard_name AS column_name,
        CASE WHEN starts_with(data_type, 'varchar') OR starts_with(data_type, 'char') THEN lower(data_type)
-            WHEN regexp_full_match(data_type, 'tinyint|smallint|int|bigint|date|decimal\(\d+,\d+\)') THEN upper(data_type)
+            WHEN regexp_full_match(data_type, 'tinyint|smallint|int|bigint|date|decimal\(\d+,\d+\)')
+                THEN upper(data_type)
             WHEN regexp_matches(data_type, '^(array|map|struct)<') THEN 'NVARCHAR(MAX)'
             ELSE CASE data_type WHEN 'boolean' THEN 'BIT' WHEN 'float' THEN 'REAL' WHEN 'double' THEN 'FLOAT'
                                 WHEN 'binary' THEN 'VARBINARY(MAX)' WHEN 'timestamp' THEN 'DATETIMEOFFSET'

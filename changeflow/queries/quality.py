@@ -1,13 +1,16 @@
 """Checks on feeds and tables before and after delivery."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_COLUMNS, CHANGE_ID
+from changeflow.changes import CHANGE_COLUMNS, CHANGE_ID, UPSERTS, typed
 from changeflow.jobs.upkeep import QUARANTINE, screen_feed
 from changeflow.operators import commits, quality, reconcile
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.merge import merge
+from changeflow.operators.staging import without_change_columns
 from changeflow.queries.lake import AMOUNTS, KEYS, SNAPSHOT_TIME, Lake, part_of, per_table, totals
 
 
@@ -40,7 +43,8 @@ def merge_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated merge keys of the snapshots and replicas."""
     lake = Lake(spark, data_dir)
-    keys = {part_of(table, part): KEYS[table] for table in ("coverages", "accounts") for part in ("snapshot", "replica")}
+    copies = ("snapshot", "replica")
+    keys = {part_of(table, copy): KEYS[table] for table in ("coverages", "accounts") for copy in copies}
     return per_table(lambda name: quality.key_violations(lake.read(name), keys[name]), keys)
 
 
@@ -50,6 +54,18 @@ def target_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(lambda table: quality.fit_report(lake.read(part_of(table, "snapshot"))), AMOUNTS)
 
 
+def text_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the new text values in the account and coverage feeds fit the widths that the catalog declares."""
+    lake = Lake(spark, data_dir)
+
+    def widths(table: str) -> DataFrame:
+        source = replace(lake.source(table), description_path=lake.path("source_columns"))
+        new_values = without_change_columns(lake.feed(table).where(typed(*UPSERTS)))
+        return quality.width_report(new_values, source.declared_types())
+
+    return per_table(widths, ["accounts", "coverages"])
+
+
 def orphans_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account ids that have coverages but no account once both snapshots are brought up to date."""
     lake = Lake(spark, data_dir)

@@ -25,7 +25,7 @@ WITHOUT_PAUSES = Retry(pause=0)
 
 
 def export_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the payments in three runs. The second stops between its file and its status; no row is lost or doubled."""
+    """Export the payments in three runs. The second stops between file and status; no row is lost or doubled."""
     lake, folder = Lake(spark, data_dir), work_folder(spark, "exports")
     spec = ExportSpec("silver", "payments", folder, name_form="from_version")
 
@@ -60,7 +60,8 @@ def cdc_sync_continue_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync two tables separately. The accounts' merge fails and keeps its place; the coverages go through."""
     lake = Lake(spark, data_dir)
     sound = replica_replicator(lake)
-    faulty = replace(sound, destination=FaultyDestination(sound.destination, failing_merge="accounts"), retry=WITHOUT_PAUSES)
+    destination = FaultyDestination(sound.destination, failing_merge="accounts")
+    faulty = replace(sound, destination=destination, retry=WITHOUT_PAUSES)
     outcomes = _outcomes(spark, lambda: faulty.sync(work_list(lake, *REPLICA_TIMES), rollback_on_error=False))
     return outcomes.join(_replica_reports(sound), "table_name")
 

@@ -44,7 +44,7 @@ def historical_load_recreate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_load_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill the database's account table, which keeps its definition and takes only text for nested and binary values."""
+    """Refill the database's account table, which keeps its definition and holds nested and binary values as text."""
     lake = Lake(spark, data_dir)
     database = _database_with("accounts", flatten(lake.read("account_replica"), binary=True))
     replicator = Replicator(database, lake.new_status(SYNC_STATUS, seeded=False), binary_as_base64=True)
@@ -106,7 +106,7 @@ def catch_up_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_configured_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole delivery configuration, with every bucket mapped into the working folder, and report on each entry."""
+    """Run the whole delivery configuration, with the working folder in place of buckets, and report on each entry."""
     lake = Lake(spark, data_dir)
     sources = Sources(replace(source, description_path=lake.path("source_columns")) for source in lake.sources())
     exporter = Exporter(sources, lake.new_status(EXPORT_STATUS))
@@ -121,7 +121,7 @@ def work_list(lake: Lake, *tables: str) -> list[WorkItem]:
 def replica_replicator(lake: Lake) -> Replicator:
     """Delivers to Parquet targets that start as the lake's replicas, from the lake's sync status."""
     store = lake.new_store(**{table: part_of(table, "replica") for table in REPLICA_TIMES})
-    return Replicator(ParquetDestination(store), lake.new_status(SYNC_STATUS), nested_as_json=False)
+    return Replicator(ParquetDestination(store), lake.new_status(SYNC_STATUS), nested_as_json=False, tables_at_once=2)
 
 
 def target_report(replicator: Replicator, table: str) -> DataFrame:

@@ -1,7 +1,17 @@
 """The results of `replication`, stated in DuckDB's SQL."""
 
 from changeflow.queries.lake import AMOUNTS, KEYS, part_of
-from changeflow.queries.lake_sql import ACCOUNT, CHANGE, FEB_1, MAR_1, for_tables, from_history, latest, merged, synced_to
+from changeflow.queries.lake_sql import (
+    ACCOUNT,
+    CHANGE,
+    FEB_1,
+    MAR_1,
+    for_tables,
+    from_history,
+    latest,
+    merged,
+    synced_to,
+)
 
 
 def last_commit(table: str) -> str:

@@ -1,7 +1,8 @@
 """Streaming jobs, each run on a replay of a stored feed: two batches, a stop, and the rest after a restart."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.changes import CHANGE_ID, CHANGE_TYPE, COMMIT_VERSION, DELETE, typed
+from changeflow.parallel import side_by_side
 from changeflow.plans.progress import DATABASE, EXPORT_STATUS
 from changeflow.queries.lake import KEYS, Lake, per_table, stored_value
 from changeflow.session import work_folder
-from changeflow.sinks.tables import TableStore
 from changeflow.streaming.deliver import ApplyChanges, ExportChanges, VersionProgress
 from changeflow.streaming.history import KeepHistory
 from changeflow.streaming.job import StreamJob
@@ -27,7 +28,7 @@ Job = TypeVar("Job", bound=StreamJob)
 
 def stream_incremental_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live accounts of a target that is kept current from their change stream."""
-    job = _replay(Lake(spark, data_dir), "accounts", lambda store: ApplyChanges(store, KEYS["accounts"]))
+    job = _replay(Lake(spark, data_dir), "accounts", ApplyChanges, keys=KEYS["accounts"])
     return job.read().drop(CHANGE_TYPE, COMMIT_VERSION)
 
 
@@ -35,12 +36,12 @@ def stream_incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a continuous export of the coverages wrote, while it kept the export status current."""
     lake = Lake(spark, data_dir)
     progress = VersionProgress(lake.new_status(EXPORT_STATUS, seeded=False), "coverages")
-    return _replay(lake, "coverages", lambda store: ExportChanges(store, progress)).read()
+    return _replay(lake, "coverages", ExportChanges, progress=progress).read()
 
 
 def stream_land_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log that the payments' at-least-once stream is landed as."""
-    job = _replay(Lake(spark, data_dir), "payments", lambda store: LandChanges(store, KEYS["payments"]))
+    job = _replay(Lake(spark, data_dir), "payments", LandChanges, keys=KEYS["payments"])
     return job.read().drop("line_items", "extras")
 
 
@@ -51,27 +52,27 @@ def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of every coverage's tier and premium, corrected as late changes arrive."""
-    job = _replay(Lake(spark, data_dir), "coverages", lambda store: KeepHistory(store, KEYS["coverages"]))
+    job = _replay(Lake(spark, data_dir), "coverages", KeepHistory, keys=KEYS["coverages"])
     return job.read().select(CHANGE_ID, *KEYS["coverages"], "tier", "premium", "valid_from", "valid_to")
 
 
 def stream_pair_update_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event for every movement of an account's balance."""
-    lake = Lake(spark, data_dir)
-    return _replay(lake, "accounts", lambda store: PublishMovements(store, KEYS["accounts"], "balance")).read()
+    job = _replay(Lake(spark, data_dir), "accounts", PublishMovements, keys=KEYS["accounts"], watched="balance")
+    return job.read().drop(COMMIT_VERSION)
 
 
 def stream_sync_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep three targets current at once. The coverages' stream is stopped for a while; the others go on."""
     lake, folder = Lake(spark, data_dir), work_folder(spark, "streams")
     status = lake.new_status(EXPORT_STATUS, seeded=False)
-    replays = {table: FeedReplay(lake.feed(table), f"{folder}/{table}/feed", DELIVERIES) for table in KEYS}
+    dealings = [partial(FeedReplay, lake.feed(table), f"{folder}/{table}/feed", DELIVERIES) for table in KEYS]
+    replays = dict(zip(KEYS, side_by_side(spark, dealings), strict=True))
 
     def job(table: str) -> ApplyChanges:
-        store = TableStore(spark, f"{folder}/{table}/target")
-        return ApplyChanges(store, KEYS[table], VersionProgress(status, table, DATABASE))
+        return ApplyChanges(spark, f"{folder}/{table}/target", KEYS[table], VersionProgress(status, table, DATABASE))
 
-    def running(table: str):
+    def running(table: str) -> AbstractContextManager[StreamingQuery]:
         return _running(job(table), replays[table])
 
     def deliver_to(*streams: StreamingQuery) -> None:
@@ -98,12 +99,12 @@ def stream_sync_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(report)
 
 
-def _replay(lake: Lake, table: str, make_job: Callable[[TableStore], Job]) -> Job:
-    """Run a job on a table's feed. The restart gets a new job and store, so it knows only what was stored."""
+def _replay(lake: Lake, table: str, job_class: type[Job], **settings) -> Job:
+    """Run a job on a table's feed. The restart gets a new job, so it knows only what was stored."""
     folder = work_folder(lake.spark, "streams")
     replay = FeedReplay(lake.feed(table), f"{folder}/feed", DELIVERIES)
     for batches in (DELIVERIES - 1, 1):
-        job = make_job(TableStore(lake.spark, f"{folder}/tables"))
+        job = job_class(lake.spark, f"{folder}/output", **settings)
         with _running(job, replay) as stream:
             for _ in range(batches):
                 replay.deliver_next()

@@ -1,4 +1,4 @@
-"""The Spark session, its shared working folder, and small frames built from Python values."""
+"""The Spark session, its shared working folder and size limits, and small frames built from Python values."""
 
 import tempfile
 from collections.abc import Iterable, Mapping, Sequence
@@ -32,6 +32,11 @@ def build_session(app_name: str = "changeflow", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path under the cluster's shared checkpoint folder.
 
@@ -39,13 +44,33 @@ def work_folder(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ConfigError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
         root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, written to the working folder and read from there.
+
+    They are computed once, outlive any executor, and have a size that Spark can see.
+    """
+    path = work_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """A frame's size as Spark judges it from the files behind it, as if filters removed nothing. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame is within `spark.sql.autoBroadcastJoinThreshold`: the test that Spark applies to joins."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few control rows. Going through Arrow lets Spark see its size and needs no worker."""
     if isinstance(schema, str):

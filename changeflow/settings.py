@@ -1,4 +1,4 @@
-"""A deployment's settings file: its sources, destination, status tables and deliveries. See the README for the format."""
+"""A deployment's sources, destination, status tables and deliveries. `examples/settings.toml` shows the format."""
 
 import os
 import tomllib
@@ -16,6 +16,7 @@ from changeflow.jobs.export import Exporter
 from changeflow.jobs.groups import CONFIG_SCHEMA, GroupRunner
 from changeflow.jobs.replicate import Replicator
 from changeflow.plans.progress import EXPORT_STATUS, SYNC_STATUS, StatusLayout
+from changeflow.retry import Retry
 from changeflow.session import small_frame
 from changeflow.sinks.jdbc import Database
 from changeflow.sinks.jdbc_destination import JdbcDestination
@@ -53,13 +54,14 @@ class Settings:
     def replicator(self) -> Replicator:
         section = self._section("destination")
         if "path" in section:
-            destination = ParquetDestination(TableStore(self._spark, section["path"]))
+            destination = ParquetDestination(TableStore(self._spark, section["path"]), section.get("partitioning"))
         else:
             destination = JdbcDestination(self._database("destination"))
-        return _build("replication", self._sections.get("replication"), Replicator, destination, self.status(SYNC_STATUS))
+        status = self.status(SYNC_STATUS)
+        return _build("replication", self._sections.get("replication"), Replicator, destination, status)
 
     def exporter(self) -> Exporter:
-        return Exporter(self.sources, self.status(EXPORT_STATUS))
+        return _build("exports", self._sections.get("exports"), Exporter, self.sources, self.status(EXPORT_STATUS))
 
     def group_runner(self) -> GroupRunner:
         replicator = self.replicator() if "destination" in self._sections else None
@@ -101,15 +103,20 @@ class Settings:
     def _database(self, name: str) -> Database:
         """Connection options may name environment variables as `$NAME`, which keeps secrets out of the file."""
         section = self._section(name)
+        written = section.get("options", {})
         try:
-            options = {key: Template(str(value)).substitute(os.environ) for key, value in section.get("options", {}).items()}
+            options = {key: Template(str(value)).substitute(os.environ) for key, value in written.items()}
         except KeyError as error:
             raise ConfigError(f"the section {name} needs the environment variable {error.args[0]}") from None
         return _build(name, {**section, "options": options}, Database, self._spark)
 
 
 def _build(section: str, values: Mapping | None, constructor: Callable, *arguments):
+    """Call the constructor with a section's values as its keywords."""
+    keywords = dict(values or {})
     try:
-        return constructor(*arguments, **(values or {}))
+        if "retry" in keywords:
+            keywords["retry"] = Retry(**keywords["retry"])
+        return constructor(*arguments, **keywords)
     except TypeError as error:
         raise ConfigError(f"the section {section} is not valid: {error}") from error

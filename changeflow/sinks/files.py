@@ -13,6 +13,7 @@ from changeflow.session import small_frame
 from changeflow.storage import Location, NewFolder
 
 Options = Mapping[str, object]
+Schema = StructType | str
 
 # Each format's writer options. CSV keeps edge spaces, and writes null as nothing but empty text as "".
 FORMATS: dict[str, Options] = {
@@ -53,7 +54,7 @@ def write_file(rows: DataFrame, path: str, output_format: str, options: Options
 
 
 def read_files(
-    spark: SparkSession, paths: Sequence[str], output_format: str, schema: StructType | str, options: Options | None = None
+    spark: SparkSession, paths: Sequence[str], output_format: str, schema: Schema, options: Options | None = None
 ) -> DataFrame:
     """The rows of files made by `write_file`. A malformed record fails the read."""
     if output_format != "json":
@@ -83,7 +84,7 @@ def write_folder(
 
 
 def read_folder(
-    spark: SparkSession, path: str, output_format: str, schema: StructType | str, options: Options | None = None
+    spark: SparkSession, path: str, output_format: str, schema: Schema, options: Options | None = None
 ) -> DataFrame:
     """The rows of the current export made by `write_folder`, with the columns in the schema's order."""
     root = Location(spark, path)
@@ -92,7 +93,7 @@ def read_folder(
     return _reader(spark, output_format, schema, options).load(str(current)).select(*columns(schema.names))
 
 
-def _reader(spark: SparkSession, output_format: str, schema: StructType | str, options: Options | None) -> DataFrameReader:
+def _reader(spark: SparkSession, output_format: str, schema: Schema, options: Options | None) -> DataFrameReader:
     settings = {**FORMATS[output_format], "mode": "FAILFAST", **(options or {})}
     if output_format == "csv":
         # An empty field is null in any case; a null marker that never occurs keeps "" from being null too.

@@ -7,46 +7,59 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_TYPE, DELETE, typed
 from changeflow.errors import PublishConflict
-from changeflow.operators.merge import merge
+from changeflow.operators.merge import count_actions
+from changeflow.parallel import side_by_side
 from changeflow.sinks.destination import Destination, MergeCounts, Transaction, staging_name
+from changeflow.sinks.rewrite import write_merged, write_table
 from changeflow.sinks.tables import Draft, Snapshot, TableStore
 
 
 @dataclass(frozen=True)
 class _Staged:
-    """A target's staged rows, and how many of them there are in all and as deletes."""
+    """A target's staged rows and their number."""
 
     draft: Draft
     rows: int
-    deletes: int
 
 
 class ParquetTransaction(Transaction):
     """Writes each target's next snapshot aside; one manifest then publishes them all."""
 
-    def __init__(self, store: TableStore, staged: Mapping[str, _Staged]):
+    def __init__(self, store: TableStore, staged: Mapping[str, _Staged], partitioning: Mapping[str, str]):
         self._store = store
         self._staged = staged
+        self._partitioning = partitioning
         self._base = store.manifest()
         self._drafts: list[Draft] = []
         self._pending: dict[str, Snapshot | None] = {}
 
     def merge(self, table: str, keys: Sequence[str]) -> MergeCounts:
-        """The counts cost no pass of their own: every change that was not seen to be unmatched had a match."""
-        staged, unmatched = self._staged[table], Observation()
-        target, changes = self._store.scan(self._base[table]), self._store.scan(staged.draft)
-        self._write(table, merge(target, changes, keys, unmatched=unmatched))
-        inserted, ignored = unmatched.get["inserted"], unmatched.get["ignored"]
-        upserts = staged.rows - staged.deletes
-        return MergeCounts(inserted, updated=upserts - inserted, deleted=staged.deletes - ignored, ignored=ignored)
+        store, stored, staged = self._store, self._base[table], self._staged[table]
+        if not staged.rows:
+            return MergeCounts()
+        changes = store.scan(staged.draft)
+
+        def write() -> None:
+            self._replace(table, write_merged(store, stored, changes, keys))
+
+        def count() -> MergeCounts:
+            return MergeCounts(**dict(count_actions(store.scan(stored), changes, keys).collect()))
+
+        _, counts = side_by_side(store.spark, [write, count])
+        return counts
 
     def recreate(self, table: str, keys: Sequence[str]) -> None:
-        self._pending |= {table: self._staged[table].draft, staging_name(table): None}
+        staged = self._staged[table].draft
+        if partitioning := self._partitioning.get(table):
+            self._replace(table, write_table(self._store, self._store.scan(staged), partitioning))
+        else:
+            self._pending |= {table: staged, staging_name(table): None}
 
     def refill(self, table: str) -> None:
-        self._write(table, self._store.scan(self._staged[table].draft).to(self._base[table].schema.toNullable()))
+        stored = self._base[table]
+        rows = self._store.scan(self._staged[table].draft).to(stored.schema.toNullable())
+        self._replace(table, write_table(self._store, rows, stored.partitioning))
 
     def commit(self) -> None:
         try:
@@ -59,16 +72,21 @@ class ParquetTransaction(Transaction):
         for draft in self._drafts:
             draft.discard()
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        self._drafts.append(self._store.write(rows))
-        self._pending[table] = self._drafts[-1]
+    def _replace(self, table: str, draft: Draft) -> None:
+        self._drafts.append(draft)
+        self._pending[table] = draft
 
 
 class ParquetDestination(Destination):
-    """The tables of a `TableStore` as targets."""
+    """The tables of a `TableStore` as targets.
+
+    partitioning: by target, the SQL expression by which a full load splits it into folders. Syncs
+        then rewrite only the folders that they touch; any other target is rewritten whole.
+    """
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, partitioning: Mapping[str, str] | None = None):
         self.store = store
+        self._partitioning = dict(partitioning or {})
         self._staged: dict[str, _Staged] = {}
 
     def columns(self, table: str) -> list[str]:
@@ -76,15 +94,15 @@ class ParquetDestination(Destination):
 
     def stage(self, table: str, rows: DataFrame, declared_types: Mapping[str, str]) -> int:
         self.drop_staging(table)
-        written, is_delete = Observation(), typed(DELETE) if CHANGE_TYPE in rows.columns else F.lit(False)
-        counted = rows.observe(written, F.count("*").alias("rows"), F.count_if(is_delete).alias("deletes"))
-        staged = self._staged[table] = _Staged(self.store.write(counted), **written.get)
-        self.store.publish({staging_name(table): staged.draft})
+        seen = Observation()
+        draft = self.store.write(rows.observe(seen, F.count("*").alias("rows")))
+        staged = self._staged[table] = _Staged(draft, seen.get["rows"])
+        self.store.publish({staging_name(table): draft})
         return staged.rows
 
     def drop_staging(self, table: str) -> None:
         staged = self._staged.pop(table, None)
-        # After a load the staging table is gone already, and its files have become the target's.
+        # After a load the staging table may be gone already, its files having become the target's.
         if staging_name(table) in self.store.manifest().tables:
             self.store.publish({staging_name(table): None})
             if staged and staged.draft.folders != self.store.manifest().folders_of(table):
@@ -92,7 +110,7 @@ class ParquetDestination(Destination):
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        transaction = ParquetTransaction(self.store, self._staged)
+        transaction = ParquetTransaction(self.store, self._staged, self._partitioning)
         try:
             yield transaction
         except Exception:

@@ -45,7 +45,16 @@ class StatusTable(ABC):
 
     def get(self, table: str, destination_type: str) -> Row | None:
         """One table's row with its times in UTC, or None if it has none."""
-        return _row_of(self.read(), table, destination_type)
+        return self._newest_row(self.read(), table, destination_type)
+
+    def _newest_row(self, status: DataFrame, table: str, destination_type: str) -> Row | None:
+        # Compared as a struct, the key is not pushed to a database, which might overlook case or trailing spaces.
+        own = status.where(F.struct(*STATUS_KEY) == F.struct(F.lit(table), F.lit(destination_type)))
+        newest = own.orderBy(*map(F.desc_nulls_last, self.layout.values)).first()
+        if newest is None:
+            return None
+        values = newest.asDict()
+        return Row(**values | {name: in_utc(at) for name, at in values.items() if isinstance(at, datetime)})
 
 
 class FileStatusTable(StatusTable):
@@ -70,7 +79,8 @@ class FileStatusTable(StatusTable):
         recorded = self.spark.read.options(mode="FAILFAST", **EXACT_TIMES).json(str(self._recorded), self.schema)
         if not self._initial.exists():
             return recorded
-        return recorded.unionByName(self._initial_rows().join(recorded, list(STATUS_KEY), "left_anti"))
+        initial = self.layout.newest(self._initial_rows())
+        return recorded.unionByName(initial.join(recorded, list(STATUS_KEY), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         self.record(*self.layout.newest(rows.to(self.schema)).collect())
@@ -86,10 +96,10 @@ class FileStatusTable(StatusTable):
             entry = json.loads(file.read_text())
             times = [field.name for field in self.schema if isinstance(field.dataType, TimestampType)]
             return Row(**entry | {name: datetime.fromisoformat(entry[name]) for name in times if entry[name]})
-        return _row_of(self._initial_rows(), table, destination_type) if self._initial.exists() else None
+        return self._newest_row(self._initial_rows(), table, destination_type) if self._initial.exists() else None
 
     def _initial_rows(self) -> DataFrame:
-        return self.layout.newest(self.spark.read.schema(self.schema).parquet(str(self._initial)))
+        return self.spark.read.schema(self.schema).parquet(str(self._initial))
 
     def _file(self, table: str, destination_type: str) -> Location:
         """The digest keeps apart names that a file system would not, such as those that differ only in case."""
@@ -140,15 +150,5 @@ class JdbcStatusTable(StatusTable):
                 database.drop_table(connection, staging.name)
 
 
-def _row_of(status: DataFrame, table: str, destination_type: str) -> Row | None:
-    own = status.where((F.col("table_name") == table) & (F.col("destination_type") == destination_type))
-    for row in own.collect():
-        # A database may also answer with names that differ in case or trailing spaces.
-        if row[:2] == (table, destination_type):
-            values = row.asDict()
-            return Row(**values | {name: in_utc(at) for name, at in values.items() if isinstance(at, datetime)})
-    return None
-
-
 def _as_exact_text(moment: datetime) -> str:
     return in_utc(moment).isoformat(timespec="microseconds")

@@ -25,24 +25,27 @@ _PUBLISHING = threading.Lock()
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its schema and, oldest first, its folders with the partition that each holds."""
+    """One state of a table.
+
+    folders: oldest first, each with the partition that it holds, if any.
+    partitioning: the SQL expression that gives a row's partition, if the table has one.
+    """
 
     schema: StructType
     folders: Mapping[str, str | None] = field(default_factory=dict)
+    partitioning: str | None = None
 
     @property
     def partitions(self) -> set[str | None]:
         return set(self.folders.values())
 
     def only(self, partitions: Collection[str]) -> Snapshot:
-        return Snapshot(self.schema, {path: part for path, part in self.folders.items() if part in partitions})
+        folders = {path: partition for path, partition in self.folders.items() if partition in partitions}
+        return Snapshot(self.schema, folders, self.partitioning)
 
     def without(self, partitions: Collection[str]) -> Snapshot:
         return self.only(self.partitions - set(partitions))
 
-    def __add__(self, other: Snapshot) -> Snapshot:
-        return Snapshot(other.schema, {**self.folders, **other.folders})
-
 
 @dataclass(frozen=True, kw_only=True)
 class Draft(Snapshot):
@@ -78,7 +81,8 @@ class Manifest:
 
     def to_json(self) -> str:
         tables = {
-            name: {"schema": table.schema.jsonValue(), "folders": table.folders} for name, table in self.tables.items()
+            name: {"schema": table.schema.jsonValue(), "folders": table.folders, "partitioning": table.partitioning}
+            for name, table in self.tables.items()
         }
         return json.dumps({"version": self.version, "batch_id": self.batch_id, "tables": tables})
 
@@ -86,7 +90,7 @@ class Manifest:
     def from_json(cls, text: str) -> Manifest:
         stored = json.loads(text)
         tables = {
-            name: Snapshot(StructType.fromJson(table["schema"]), table["folders"])
+            name: Snapshot(StructType.fromJson(table["schema"]), table["folders"], table["partitioning"])
             for name, table in stored["tables"].items()
         }
         return cls(stored["version"], tables, stored["batch_id"])
@@ -137,7 +141,7 @@ class TableStore:
             raise
         if not split_by:
             return Draft(rows.schema, {path: None}, own_folder=own)
-        folders = {f"{path}/{name}": unquote(name.partition("=")[2]) for name in own.location.names(f"{split_by}=")}
+        folders = {f"{path}/{name}": partition_of(name) for name in own.location.names(f"{split_by}=")}
         return Draft(rows.drop(split_by).schema, folders, own_folder=own)
 
     def publish(
@@ -182,3 +186,8 @@ class TableStore:
 
     def _listed_version(self) -> int:
         return max((int(name.strip("v.json")) for name in self._manifests.names("v")), default=0)
+
+
+def partition_of(folder_name: str) -> str:
+    """The value in a name of the form `column=value` that Spark gave to a folder."""
+    return unquote(folder_name.partition("=")[2])

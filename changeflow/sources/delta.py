@@ -38,7 +38,8 @@ class DeltaSource(SourceTable):
 
     def stream(self, **options) -> DataFrame:
         with self._reading("change feed"):
-            return with_content_ids(self.spark.readStream.options(readChangeFeed=True, **options).table(self.identifier))
+            reader = self.spark.readStream.options(readChangeFeed=True, **options)
+            return with_content_ids(reader.table(self.identifier))
 
     def changes_by_version(self, first: int | None, last: int | None) -> DataFrame:
         return self._commits(first, last).where(is_deliverable())

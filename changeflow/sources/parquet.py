@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.changes import CHANGE_COLUMNS
+from changeflow.changes import CHANGE_COLUMNS, COMMIT_VERSION, VERSIONS_FROM, VERSIONS_PER_FOLDER, is_deliverable
 from changeflow.errors import ConfigError
 from changeflow.functions.columns import require_columns
 from changeflow.plans.definitions import DESCRIPTION_SCHEMA, described_columns
-from changeflow.sources.table import SourceTable
+from changeflow.sources.table import SourceTable, within
 
 HISTORY_SCHEMA = "table_name string, commit_version bigint, commit_timestamp timestamp, operation_name string"
 
@@ -48,8 +48,14 @@ class ParquetSource(SourceTable):
             raise ConfigError(f"the snapshot of table {self.name} needs the time at which it was taken")
 
     def feed(self) -> DataFrame:
-        with self._reading("change feed"):
-            return self.spark.read.schema(self._checked_schema).parquet(self.feed_path)
+        return self._stored_rows().drop(VERSIONS_FROM)
+
+    def changes_by_version(self, first: int | None, last: int | None) -> DataFrame:
+        """Of a landed log, only the folders that can hold these versions are read."""
+        rows = self._stored_rows().where(is_deliverable() & within(COMMIT_VERSION, first, last))
+        if VERSIONS_FROM in rows.columns:
+            rows = rows.where(within(VERSIONS_FROM, first and first - first % VERSIONS_PER_FOLDER, last))
+        return rows.drop(VERSIONS_FROM)
 
     def stream(self, **options) -> DataFrame:
         with self._reading("change feed"):
@@ -77,9 +83,13 @@ class ParquetSource(SourceTable):
     @cached_property
     def _checked_schema(self) -> StructType | str:
         """The files are looked at once even if a schema is declared: it would read missing columns as null."""
-        stored = self.spark.read.parquet(self.feed_path).schema
+        stored = self.spark.read.parquet(self.feed_path).drop(VERSIONS_FROM).schema
         require_columns(stored.names, CHANGE_COLUMNS, self.feed_path)
         return self.feed_schema or stored
 
+    def _stored_rows(self) -> DataFrame:
+        with self._reading("change feed"):
+            return self.spark.read.schema(self._checked_schema).parquet(self.feed_path)
+
     def _own_rows(self, path: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path).where(F.col("table_name") == self.name)

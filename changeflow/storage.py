@@ -41,6 +41,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 

@@ -1,5 +1,5 @@
 """Jobs on change streams. Their results do not depend on batch boundaries, arrival order, repeats or restarts.
 
 A change may arrive arbitrarily late, so no watermark could bound Spark's state store. What a job
-must remember is kept in Parquet instead, and a batch reads back only the part that it touches.
+must remember is kept in Parquet instead, and a batch adds to it without rewriting it.
 """

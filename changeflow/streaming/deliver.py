@@ -4,21 +4,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import COMMIT_VERSION, DELETE, is_change, is_deliverable, typed
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.staging import without_change_columns
 from changeflow.plans.progress import FILES
+from changeflow.sinks.folders import BatchFolder
 from changeflow.sinks.status import StatusTable
-from changeflow.sinks.tables import Manifest, Snapshot, TableStore
-from changeflow.streaming.job import StreamJob
+from changeflow.sinks.tables import Manifest, Snapshot
+from changeflow.streaming.job import StreamJob, TableJob
 
 
 @dataclass(frozen=True)
 class VersionProgress:
-    """One table's row in a status table by version."""
+    """One table's row in a status table by version. A job reports there after each batch's data is published."""
 
     status: StatusTable
     table: str
@@ -33,19 +34,7 @@ class VersionProgress:
             self.status.record((self.table, self.destination_type, datetime.now(UTC), reached))
 
 
-class DeliveryJob(StreamJob):
-    """A job that, if given a `progress`, reports there after each batch's data is published."""
-
-    def __init__(self, store: TableStore, progress: VersionProgress | None = None):
-        super().__init__(store)
-        self.progress = progress
-
-    def after_publishing(self, batch: DataFrame) -> None:
-        if self.progress:
-            self.progress.advance(batch)
-
-
-class ApplyChanges(DeliveryJob):
+class ApplyChanges(TableJob):
     """Keeps a target with each key's latest change.
 
     Deletes stay in it as markers, or an older change that arrives later would bring a row back.
@@ -53,9 +42,10 @@ class ApplyChanges(DeliveryJob):
 
     TARGET = "target"
 
-    def __init__(self, store: TableStore, keys: Sequence[str], progress: VersionProgress | None = None):
-        super().__init__(store, progress)
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], progress: VersionProgress | None = None):
+        super().__init__(spark, folder)
         self.keys = keys
+        self.progress = progress
 
     def latest(self) -> DataFrame:
         """Each key's latest change so far, deletes included."""
@@ -68,29 +58,39 @@ class ApplyChanges(DeliveryJob):
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_change())
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        if self.progress:
+            self.progress.advance(batch)
+
     def empty_tables(self, no_rows: DataFrame) -> Mapping[str, DataFrame]:
         return {self.TARGET: no_rows}
 
     def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
-        return {self.TARGET: self.with_layer(published, self.TARGET, self._fold(batch), self._fold)}
+        return {self.TARGET: self.with_layer(published[self.TARGET], self._fold(batch), self._fold)}
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         return latest_changes(changes, self.keys)
 
 
-class ExportChanges(DeliveryJob):
-    """Adds each batch's rows to an export as new Parquet files, without their change columns."""
+class ExportChanges(StreamJob):
+    """Adds each batch's rows, without their change columns, as new Parquet files to the subfolder `export`."""
 
-    EXPORT = "export"
+    def __init__(self, spark: SparkSession, folder: str, progress: VersionProgress | None = None):
+        super().__init__(spark, folder)
+        self.export = BatchFolder(spark, f"{folder}/export")
+        self.progress = progress
 
     def read(self) -> DataFrame:
-        return self.store.read(self.EXPORT)
+        return self.export.read()
 
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_deliverable())
 
-    def empty_tables(self, no_rows: DataFrame) -> Mapping[str, DataFrame]:
-        return {self.EXPORT: without_change_columns(no_rows)}
+    def prepare(self, no_rows: DataFrame) -> None:
+        self.export.declare(without_change_columns(no_rows).schema)
 
-    def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
-        return {self.EXPORT: published[self.EXPORT] + self.store.write(without_change_columns(batch))}
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.export.add(without_change_columns(batch), batch_id)
+        if self.progress:
+            self.progress.advance(batch)

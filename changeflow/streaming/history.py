@@ -2,18 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import CHANGE_ID, COMMIT_TIME, is_change
 from changeflow.functions.columns import all_present, columns
 from changeflow.operators.history import VALID_TO, as_periods, with_valid_to
-from changeflow.operators.skew import first_per_key, lookup
-from changeflow.sinks.tables import Manifest, Snapshot, TableStore
-from changeflow.streaming.job import StreamJob
+from changeflow.operators.joins import lookup
+from changeflow.operators.skew import first_per_key
+from changeflow.sinks.tables import Manifest, Snapshot
+from changeflow.streaming.job import TableJob
 
 
-class KeepHistory(StreamJob):
+class KeepHistory(TableJob):
     """Keeps every change with the end of its period.
 
     A batch recomputes, for its own keys, only the periods that reach its earliest change. A late
@@ -22,8 +23,8 @@ class KeepHistory(StreamJob):
 
     PERIODS = "periods"
 
-    def __init__(self, store: TableStore, keys: Sequence[str]):
-        super().__init__(store)
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+        super().__init__(spark, folder)
         self.keys = keys
 
     def read(self) -> DataFrame:
@@ -43,9 +44,9 @@ class KeepHistory(StreamJob):
             .where(F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= F.col("_earliest")))
             .drop(VALID_TO, "_earliest")
         )
-        with self.store.write(batch.unionByName(reopened)) as affected:
+        with self.store.write(batch.unionByName(reopened, allowMissingColumns=True)) as affected:
             revised = with_valid_to(self.store.scan(affected), self.keys)
-            return {self.PERIODS: self.with_layer(published, self.PERIODS, revised, _shortest_periods)}
+            return {self.PERIODS: self.with_layer(published[self.PERIODS], revised, _shortest_periods)}
 
 
 def _shortest_periods(periods: DataFrame) -> DataFrame:

@@ -1,85 +1,87 @@
-"""What all streaming jobs share: publishing each batch exactly once, at a cost that follows the batch's size."""
+"""What all streaming jobs share: each batch takes effect exactly once, and writes in proportion to its own size."""
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.changes import CHANGE_ID, COMMIT_VERSION, once_each
 from changeflow.session import small_frame
 from changeflow.sinks.tables import Manifest, Snapshot, TableStore
 
 # Layers are folded this many at a time, so over n batches a row is rewritten log8(n) times.
 LAYERS_PER_FOLD = 8
-VERSIONS_PER_FOLDER = 100
 
 
 class StreamJob(ABC):
-    """Keeps some tables of a store current from a stream. A store serves one job.
+    """Keeps its output under one folder. The stream's checkpoint lies there too, so the two are never reset apart."""
 
-    The batch id is published in the same manifest as the batch's tables, so a batch that Spark
-    replays after a crash is recognised. The stream's checkpoint lies in the store as well, which
-    keeps the two from ever being reset apart.
-    """
-
-    def __init__(self, store: TableStore):
-        self.store = store
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume on a streaming feed. `trigger` is Spark's, for example `availableNow=True`."""
         rows = self.select(feed)
-        if not self.store.manifest().tables:
-            empty = self.empty_tables(small_frame(self.store.spark, [], rows.schema))
-            self.store.publish({name: Snapshot(table.schema) for name, table in empty.items()})
-        writer = rows.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.store.root}/_stream")
+        self.prepare(small_frame(self.spark, [], rows.schema))
+        writer = rows.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/_stream")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result so far."""
+
+    @abstractmethod
+    def select(self, feed: DataFrame) -> DataFrame:
+        """The rows and columns that the job needs; only here can they be pushed down to the source."""
+
+    @abstractmethod
+    def prepare(self, no_rows: DataFrame) -> None:
+        """Make the output readable before the first batch, given an empty one."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. Spark repeats the last one after a crash, which must change nothing."""
+
+
+class TableJob(StreamJob):
+    """A job that revises what it wrote earlier, and so keeps its output as the tables of a store.
+
+    The batch id is published in the same manifest as the batch's tables, by which a replay is recognised.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.store = TableStore(spark, folder)
+
+    def prepare(self, no_rows: DataFrame) -> None:
+        if not self.store.manifest().tables:
+            self.store.publish({name: Snapshot(table.schema) for name, table in self.empty_tables(no_rows).items()})
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         published = self.store.manifest()
         if batch_id > published.batch_id:
             self.store.publish(self.next_tables(batch, published), based_on=published, batch_id=batch_id)
-        self.after_publishing(batch)
-
-    def select(self, feed: DataFrame) -> DataFrame:
-        """The rows and columns that the job needs; only here can they be pushed down to the source."""
-        return feed
 
     @abstractmethod
     def empty_tables(self, no_rows: DataFrame) -> Mapping[str, DataFrame]:
-        """The job's tables before any batch, which fixes their schemas."""
+        """The job's tables before any batch."""
 
     @abstractmethod
     def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
         """Write what the batch adds and return the tables as they are to be published."""
 
-    def after_publishing(self, batch: DataFrame) -> None:
-        """Runs once a batch's data is visible, and again if the batch is replayed."""
-
-    def with_layer(
-        self, published: Manifest, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]
-    ) -> Snapshot:
+    def with_layer(self, stored: Snapshot, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> Snapshot:
         """The table with `rows` on top as a new layer, instead of being rewritten for every batch.
 
-        `fold` reduces stacked layers to one, and readers apply it too. Recent layers are folded the
-        way an odometer carries, which keeps both their number and the rewriting logarithmic.
-        """
-        stored = published[table]
-        layers = list(stored.folders)
-        kept, batches = len(layers), published.batch_id + 2
-        while batches % LAYERS_PER_FOLD == 0:
-            kept, batches = max(kept - (LAYERS_PER_FOLD - 1), 0), batches // LAYERS_PER_FOLD
-        older, recent = (Snapshot(stored.schema, dict.fromkeys(part)) for part in (layers[:kept], layers[kept:]))
-        return older + self.store.write(fold(self.store.scan(recent).unionByName(rows)) if recent.folders else rows)
-
-    def write_unseen(self, log: Snapshot, rows: DataFrame) -> Snapshot:
-        """Write one copy of each row that the log lacks, in folders by version range.
-
-        Copies share their version, so only the ids in the batch's own ranges are read back.
+        `fold` reduces stacked layers to one, and readers apply it too. When a level has filled up,
+        its layers are folded into one of the next level, the way an odometer carries.
         """
-        version = F.col(COMMIT_VERSION)
-        version_range = (version - F.pmod(version, VERSIONS_PER_FOLDER)).cast("string")
-        touched = {name for (name,) in rows.select(version_range).distinct().collect()}
-        unseen = once_each(rows).join(self.store.scan(log.only(touched)).select(CHANGE_ID), CHANGE_ID, "left_anti")
-        return self.store.write(unseen.withColumn("versions_from", version_range), split_by="versions_from")
+        layers_at, full_levels = Counter(stored.folders.values()), []
+        while layers_at[level := str(len(full_levels))] >= LAYERS_PER_FOLD - 1:
+            full_levels.append(level)
+        if full_levels:
+            rows = fold(rows.unionByName(self.store.scan(stored.only(full_levels)), allowMissingColumns=True))
+        layer = self.store.write(rows)
+        return Snapshot(layer.schema, {**stored.without(full_levels).folders, **dict.fromkeys(layer.folders, level)})

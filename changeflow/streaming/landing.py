@@ -1,49 +1,45 @@
 """Landing an at-least-once change stream as a clean log."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.changes import COMMIT_VERSION
 from changeflow.functions.columns import first_that_applies
 from changeflow.operators.quality import row_faults
-from changeflow.sinks.tables import Manifest, Snapshot, TableStore
-from changeflow.streaming.job import VERSIONS_PER_FOLDER, StreamJob
+from changeflow.parallel import side_by_side
+from changeflow.sinks.folders import BatchFolder, ChangeLog, version_ranges
+from changeflow.streaming.job import StreamJob
 
 
 class LandChanges(StreamJob):
-    """Keeps a log with every sound row once, in folders by version range, and a quarantine with all others."""
+    """Keeps every sound row once in the subfolder `log`, and all others with their `reason` in `quarantine`.
 
-    LOG = "log"
-    QUARANTINE = "quarantine"
+    A `ParquetSource` on the log reads only the folders of the versions that it is asked for.
+    """
 
-    def __init__(self, store: TableStore, keys: Sequence[str]):
-        super().__init__(store)
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+        super().__init__(spark, folder)
         self.keys = keys
+        self.log = ChangeLog(spark, f"{folder}/log")
+        self.quarantine = BatchFolder(spark, f"{folder}/quarantine")
 
     def read(self) -> DataFrame:
-        return self.store.read(self.LOG)
-
-    def read_versions(self, first: int, last: int) -> DataFrame:
-        """The rows of these versions, both included. Other folders are not even listed."""
-        log = self.store.manifest()[self.LOG]
-        wanted = {start for start in log.partitions if first - VERSIONS_PER_FOLDER < int(start) <= last}
-        return self.store.scan(log.only(wanted)).where(F.col(COMMIT_VERSION).between(first, last))
-
-    def quarantine(self) -> DataFrame:
-        """The rejected rows as they arrived, each with its `reason`."""
-        return self.store.read(self.QUARANTINE)
+        return self.log.read()
 
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.withColumn("reason", first_that_applies(**row_faults(self.keys)))
 
-    def empty_tables(self, no_rows: DataFrame) -> Mapping[str, DataFrame]:
-        return {self.LOG: no_rows.drop("reason"), self.QUARANTINE: no_rows}
-
-    def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
-        log, is_sound = published[self.LOG], F.col("reason").isNull()
-        return {
-            self.LOG: log + self.write_unseen(log, batch.where(is_sound).drop("reason")),
-            self.QUARANTINE: published[self.QUARANTINE] + self.store.write(batch.where(~is_sound)),
-        }
+    def prepare(self, no_rows: DataFrame) -> None:
+        self.log.declare(no_rows.drop("reason").schema)
+        self.quarantine.declare(no_rows.schema)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        sound, rejected = batch.where(F.isnull("reason")).drop("reason"), batch.where(F.isnotnull("reason"))
+        side_by_side(
+            self.spark,
+            [
+                lambda: self.log.add_unseen(sound, version_ranges(sound)),
+                lambda: self.quarantine.add(rejected, batch_id),
+            ],
+        )

@@ -2,97 +2,118 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import (
     CHANGE_COLUMNS,
     CHANGE_ID,
+    CHANGE_KINDS,
     COMMIT_TIME,
     COMMIT_VERSION,
     POST_IMAGE,
     PRE_IMAGE,
-    counts_by_type,
     is_change,
     typed,
 )
 from changeflow.functions.columns import columns
 from changeflow.functions.times import utc_hour
-from changeflow.operators.updates import pair_images, update_id
-from changeflow.sinks.tables import Manifest, Snapshot, TableStore
-from changeflow.streaming.job import StreamJob
+from changeflow.operators.bitmaps import ID_BLOCK, change_bits, united_bits
+from changeflow.operators.updates import lone_images, pair_images
+from changeflow.parallel import side_by_side
+from changeflow.sinks.folders import ChangeLog, version_ranges
+from changeflow.sinks.tables import Manifest, Snapshot
+from changeflow.streaming.job import StreamJob, TableJob
 
+HOUR = "hour_start"
 
-class CountChanges(StreamJob):
-    """Keeps the inserts, updates and deletes per UTC hour of commit time, counting each change once."""
 
-    COUNTED = "counted"
+class CountChanges(TableJob):
+    """Keeps the inserts, updates and deletes per UTC hour of commit time, counting each change once.
+
+    The changes seen so far are remembered as one bit each.
+    """
+
+    SEEN = "seen"
     RATES = "rates"
 
     def read(self) -> DataFrame:
-        return _add_up(self.store.read(self.RATES))
+        return self.store.read(self.RATES)
 
     def select(self, feed: DataFrame) -> DataFrame:
-        return feed.where(is_change()).select(*CHANGE_COLUMNS)
+        hour, version = utc_hour(F.col(COMMIT_TIME)), F.col(COMMIT_VERSION)
+        return feed.where(is_change()).select(hour.alias(HOUR), *change_bits(), version.alias("last_version"))
 
     def empty_tables(self, no_rows: DataFrame) -> Mapping[str, DataFrame]:
-        return {self.COUNTED: no_rows, self.RATES: _hourly(no_rows)}
+        return {self.SEEN: no_rows, self.RATES: no_rows.drop(ID_BLOCK)}
 
     def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
-        new = self.write_unseen(published[self.COUNTED], batch)
-        return {
-            self.COUNTED: published[self.COUNTED] + new,
-            self.RATES: self.with_layer(published, self.RATES, _hourly(self.store.scan(new)), _add_up),
-        }
+        gains = _count_unseen(batch, self.store.scan(published[self.SEEN]))
+        sums = [F.sum(kind).alias(kind) for kind in CHANGE_KINDS]
+        totals = self.store.scan(published[self.RATES]).unionByName(gains).groupBy(HOUR).agg(*sums, _last_version())
+        seen, rates = side_by_side(
+            self.spark,
+            [lambda: self.with_layer(published[self.SEEN], _unite(batch), _unite), lambda: self.store.write(totals)],
+        )
+        return {self.SEEN: seen, self.RATES: rates}
 
 
 class PublishMovements(StreamJob):
-    """Appends one event for every update that changes the `watched` column, with its old and new value.
+    """Appends to the subfolder `events` one row for every update that changes the `watched` column.
 
-    Images are kept once each. An event is made in the batch that brings its second image, whichever that is.
+    An image whose partner is not in the same batch waits in `waiting`. Most updates never get there.
     """
 
-    IMAGES = "images"
-    EVENTS = "events"
-
-    def __init__(self, store: TableStore, keys: Sequence[str], watched: str):
-        super().__init__(store)
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], watched: str):
+        super().__init__(spark, folder)
         self.keys = keys
         self.watched = watched
+        self.events = ChangeLog(spark, f"{folder}/events")
+        self.waiting = ChangeLog(spark, f"{folder}/waiting")
 
     def read(self) -> DataFrame:
-        return self.store.read(self.EVENTS)
+        return self.events.read()
 
     def select(self, feed: DataFrame) -> DataFrame:
-        return feed.where(typed(PRE_IMAGE, POST_IMAGE)).select(*CHANGE_COLUMNS, *columns([*self.keys, self.watched]))
-
-    def empty_tables(self, no_rows: DataFrame) -> Mapping[str, DataFrame]:
-        return {self.IMAGES: no_rows, self.EVENTS: self._events(no_rows)}
+        needed = dict.fromkeys([*self.keys, self.watched])
+        return feed.where(typed(PRE_IMAGE, POST_IMAGE)).select(*CHANGE_COLUMNS, *columns(needed))
+
+    def prepare(self, no_rows: DataFrame) -> None:
+        self.events.declare(self._movements(no_rows).schema)
+        self.waiting.declare(no_rows.schema)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        ranges = version_ranges(batch)
+        movements = self._movements(batch.unionByName(self.waiting.read_ranges(ranges)))
+        side_by_side(
+            self.spark,
+            [lambda: self.events.add_unseen(movements, ranges), lambda: self.waiting.append(lone_images(batch))],
+        )
 
-    def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
-        images = published[self.IMAGES]
-        written = self.write_unseen(images, batch)
-        new, earlier = self.store.scan(written), self.store.scan(images.only(written.partitions))
-        wanted = new.select(update_id().alias("_wanted"))
-        partners = earlier.join(wanted, update_id() == F.col("_wanted"), "left_semi")
-        events = self.store.write(self._events(new.unionByName(partners)))
-        return {self.IMAGES: images + written, self.EVENTS: published[self.EVENTS] + events}
-
-    def _events(self, images: DataFrame) -> DataFrame:
+    def _movements(self, images: DataFrame) -> DataFrame:
         old, new = F.col("before")[self.watched], F.col("after")[self.watched]
         keys = [F.col("after")[key].alias(key) for key in self.keys]
-        return (
-            pair_images(images)
-            .where(~old.eqNullSafe(new))
-            .select(CHANGE_ID, *keys, COMMIT_TIME, old.alias(f"old_{self.watched}"), new.alias(f"new_{self.watched}"))
-        )
+        values = [old.alias(f"old_{self.watched}"), new.alias(f"new_{self.watched}")]
+        moved = pair_images(images).where(~old.eqNullSafe(new))
+        return moved.select(CHANGE_ID, *keys, COMMIT_VERSION, COMMIT_TIME, *values)
+
+
+def _last_version() -> Column:
+    return F.max("last_version").alias("last_version")
+
+
+def _unite(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.groupBy(HOUR, ID_BLOCK).agg(*united_bits(), _last_version())
 
 
-def _hourly(changes: DataFrame) -> DataFrame:
-    hour = utc_hour(F.col(COMMIT_TIME)).alias("hour_start")
-    return changes.groupBy(hour).agg(*counts_by_type(), F.max(COMMIT_VERSION).alias("last_version"))
+def _count_unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """For each of the batch's blocks, its hour and how many bits of each kind it sets for the first time."""
+    arrived = _unite(batch)
+    recent = seen.where(F.col(HOUR) >= arrived.select(F.min(HOUR)).scalar())
+    earlier = _unite(recent.join(arrived, [HOUR, ID_BLOCK], "left_semi"))
+    known = earlier.select(HOUR, ID_BLOCK, F.struct(*CHANGE_KINDS).alias("known"))
 
+    def gained(kind: str) -> Column:
+        return F.bit_count(F.col(kind).bitwiseAND(F.bitwise_not(F.zeroifnull(F.col("known")[kind])))).alias(kind)
 
-def _add_up(rates: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("inserts", "updates", "deletes")]
-    return rates.groupBy("hour_start").agg(*sums, F.max("last_version").alias("last_version"))
+    return arrived.join(known, [HOUR, ID_BLOCK], "left").select(HOUR, *map(gained, CHANGE_KINDS), "last_version")

@@ -35,11 +35,11 @@ def feed_of(spark, *changes: tuple) -> DataFrame:
 def random_feed_rows(seed: int, size: int) -> list[tuple]:
     """A shuffled feed in which key 0 is hot, with null keys, unknown types and copies."""
     rng = random.Random(seed)
+    edits = [["insert"], ["delete"], ["merge"], ["other"], [None], ["update_preimage", "update_postimage"]]
     changes = []
     for version in sorted(rng.randrange(350) for _ in range(size)):
         key = 0 if rng.random() < 0.4 else rng.choice([None, *range(1, 12)])
-        types = rng.choice([["insert"], ["delete"], ["merge"], ["other"], [None], ["update_preimage", "update_postimage"]])
-        changes += [(version, change_type, key, rng.choice([None, "", "a", "b"])) for change_type in types]
+        changes += [(version, change_type, key, rng.choice([None, "", "a", "b"])) for change_type in rng.choice(edits)]
     rows = feed_rows(*changes)
     rows += rng.choices(rows, k=size // 5)
     rng.shuffle(rows)

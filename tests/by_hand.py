@@ -12,10 +12,11 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from changeflow.queries.lake import KEYS, part_of
+from changeflow.queries.lake import KEYS, SCHEMAS, part_of
 from tests.comparing import hashable
 
-CHANGES = ("insert", "update_postimage", "merge", "delete")
+UPSERTS = ("insert", "update_postimage", "merge")
+CHANGES = (*UPSERTS, "delete")
 
 
 def decoded(data: bytes | None, scale: int, signed: bool = True) -> Decimal | None:
@@ -71,6 +72,42 @@ def load_with_transform(result, table):
     _assert_same(result, rows)
 
 
+def column_churn(result, table):
+    def value(row, name):
+        return hashable(sorted(row[name]) if name == "extras" and row[name] else row[name])
+
+    expected = []
+    for name in KEYS:
+        rows = {row["_change_id"]: row for row in table(part_of(name, "changes"))}
+        pairs = [(rows[change - 1], post) for change, post in rows.items() if change - 1 in rows]
+        own_columns = _source_columns(name)
+        changed = [
+            {column for column in own_columns if value(pre, column) != value(post, column)}
+            for pre, post in pairs
+            if (pre["_change_type"], post["_change_type"]) == ("update_preimage", "update_postimage")
+            and pre["_commit_version"] == post["_commit_version"]
+        ]
+        for column in own_columns:
+            changed_in = sum(column in names for names in changed)
+            expected.append((name, column, len(changed), changed_in, changed.count({column})))
+    _assert_same(result, expected)
+
+
+def text_width_check(result, table):
+    lines = sorted(table("source_columns"), key=lambda line: -line["row_no"])
+    declared = {(line["table_name"], line["col_name"].strip().lower()): line["data_type"] for line in lines}
+    expected = []
+    for name in ("accounts", "coverages"):
+        rows = [row for row in table(part_of(name, "changes")) if row["_change_type"] in UPSERTS]
+        for column in (column for column, kind in _source_columns(name).items() if kind == "string"):
+            sized = re.fullmatch(r"(var)?char\((\d+)\)", declared.get((name, column), ""))
+            width = sized and int(sized[2])
+            lengths = [len(row[column].encode("utf-16-le")) // 2 for row in rows if row[column] is not None]
+            too_long = sum(length > width for length in lengths) if sized else 0
+            expected.append((name, column, width, max(lengths, default=None), too_long))
+    _assert_same(result, expected)
+
+
 def approx_changed_keys(result, table):
     periods = defaultdict(list)
     for name, keys in KEYS.items():
@@ -97,7 +134,7 @@ def approx_hot_keys(result, table):
 
 def approx_commit_delay(result, table):
     for name in ("accounts", "coverages"):
-        edits = [row for row in table(part_of(name, "changes")) if row["_change_type"] in CHANGES[:3] and row["updated_at"]]
+        edits = [row for row in table(part_of(name, "changes")) if row["_change_type"] in UPSERTS and row["updated_at"]]
         delays = [(row["_commit_timestamp"] - row["updated_at"]) // timedelta(microseconds=1) for row in edits]
         own = [row for row in result if row["table_name"] == name]
         found = {row["percentile_no"] / 100: (row["delay_micros"], row["row_count"]) for row in own}
@@ -129,7 +166,8 @@ def run_configured_groups(result, table):
             assert row["synced_to"] == max(commit["commit_timestamp"] for commit in commits)
         if row["outcome"] == "exported" and row["rows_written"]:
             feed = table(part_of(row["source_table"], "changes"))
-            versions = {change["_commit_version"] for change in feed if change["_change_type"] not in (None, "update_preimage")}
+            exported = [change for change in feed if change["_change_type"] not in (None, "update_preimage")]
+            versions = {change["_commit_version"] for change in exported}
             last_listed = max(commit["commit_version"] for commit in commits)
             assert row["exported_version"] == max(version for version in versions if version <= last_listed)
 
@@ -139,6 +177,10 @@ def _changes(table, name: str, keyed: bool = True) -> list[dict]:
     return [row for row in rows if not keyed or all(row[key] is not None for key in KEYS[name])]
 
 
+def _source_columns(name: str) -> dict[str, str]:
+    return dict(part.split() for part in SCHEMAS[part_of(name, "changes")].split(", ") if not part.startswith("_"))
+
+
 def _json(value) -> str:
     if isinstance(value, dict):
         return "{" + ",".join(f"{_json(key)}:{_json(item)}" for key, item in value.items()) + "}"

@@ -38,7 +38,10 @@ VALUES = {
     "tags": [[], [None], ["b", "a"], ["a", "b"], TEXTS],
     "card_token": BYTES,
     "amount_bytes": BYTES,
-    "fee_base64": [base64.b64encode(data).decode() for data in BYTES] + ["AB==", "A===", "AAA", "AAA\n", "AA=A", "-_-_"],
+    "fee_base64": [
+        *(base64.b64encode(data).decode() for data in BYTES),
+        *("AB==", "A===", "AAA", "AAA\n", "AA=A", "-_-_"),
+    ],
     "paid_text": [
         *("2025-1-2", "2025-01-02T3:4:5", "2024-02-29 23:59:59", "0001-01-01", "1582-10-10", "2025-02-29"),
         *("2025-01-02 24:00:00", "2025-01-02 00:00:60", "0000-01-01", "2025-01-02\n", "2025-01-02Z", "２０２５-01-02"),
@@ -138,6 +141,7 @@ def _status(rng: random.Random) -> dict:
 
 def _descriptions(rng: random.Random) -> list[dict]:
     names = ["Id", " id", "ID ", "Éa b", "éa b", "", "\t", "# Partition Information", " #x", "Other", "Id"]
+    names += ["Notes ", "holder_name", "account_status", "plan_code", "sponsor", "network"]
     types = ["varchar(5)", "char(2)", "VARCHAR(5)", "decimal(9,2)", "int", "tinyint", "map<int,int>", "void", ""]
     return [
         {"table_name": table, "row_no": number, "col_name": name, "data_type": rng.choice(types)}

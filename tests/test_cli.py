@@ -8,7 +8,6 @@ import pytest
 from changeflow.cli import main
 from changeflow.errors import ConfigError
 from changeflow.settings import Settings
-from changeflow.sinks.tables import TableStore
 from changeflow.streaming.deliver import ApplyChanges
 from tests.building import bag, source_of
 
@@ -28,8 +27,13 @@ options = {{ user = "$LOADER_NAME" }}
 
 [groups]
 s3_root = "{folder}/buckets/"
+
+[groups.overrides.partners]
 name_form = "from_version"
 
+[exports]
+retry = {{ attempts = 1 }}
+
 [[deliveries]]
 group_name = "warehouse"
 destination_type = "sqlserver"
@@ -77,6 +81,7 @@ def test_configured_groups_load_then_sync_and_export_what_is_new(spark, tmp_path
 
     assert target(spark, settings) == bag([(2, "b")])
     files = sorted((tmp_path / "buckets/made-up-bucket/reports/things").iterdir())
+    assert [path.name for path in files] == ["things_from_000000000001.json", "things_from_000000000003.json"]
     assert [len(json.loads(path.read_text())) for path in files] == [2, 1]
 
 
@@ -103,11 +108,13 @@ def test_single_table_commands(spark, tmp_path, settings):
     assert main(["sync", *table, "--keys", "id", "--target", "copy", "--commits", "1"]) == 0
     assert target(spark, settings, "copy") == bag([(1, "c"), (2, "b")])
 
-    assert main(["export", *table, f"{tmp_path}/out", "--format", "csv", "--name-form", "{table}", "--versions", "2", "2"]) == 0
+    options = ["--format", "csv", "--name-form", "{table}", "--versions", "2", "2", "--verify"]
+    assert main(["export", *table, f"{tmp_path}/out", *options]) == 0
     assert (tmp_path / "out/things/things.csv").read_text() == "id,value\n2,b\n"
 
+    assert main(["stream", *table, "movements", f"{tmp_path}/moves", "--keys", "id"]) == 1
     assert main(["stream", *table, "apply", f"{tmp_path}/live", "--keys", "id"]) == 0
-    live = ApplyChanges(TableStore(spark, f"{tmp_path}/live"), ["id"]).read()
+    live = ApplyChanges(spark, f"{tmp_path}/live", ["id"]).read()
     assert bag(live.select("id", "value")) == target(spark, settings, "copy")
 
 
@@ -118,11 +125,17 @@ def test_a_ready_made_query_is_run_by_name(spark, tmp_path, data_root):
 
 @pytest.mark.parametrize(
     ("right", "wrong", "complaint"),
-    [("feed_path", "feed_pth", "feed_pth"), ("merge_keys", "keys", "keys"), ("$LOADER_NAME", "$UNSET_NAME", "UNSET_NAME")],
+    [
+        ("feed_path", "feed_pth", "feed_pth"),
+        ("merge_keys", "keys", "keys"),
+        ("$LOADER_NAME", "$UNSET_NAME", "UNSET_NAME"),
+        ("name_form", "naming", "naming"),
+        ("attempts", "tries", "tries"),
+    ],
 )
 def test_mistakes_in_the_settings_are_named(spark, settings, right, wrong, complaint):
     settings.write_text(settings.read_text().replace(right, wrong))
     with pytest.raises(ConfigError, match=complaint):
         read = Settings.read(spark, settings)
         read.deliveries()
-        read.replicator()
+        read.group_runner()

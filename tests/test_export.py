@@ -1,6 +1,7 @@
 import json
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -20,7 +21,8 @@ SUNDAY = datetime(2025, 4, 6, 7, tzinfo=UTC)
 
 @pytest.fixture
 def exporter(spark, tmp_path):
-    things = source_of(spark, tmp_path, "things", (1, "insert", 1, "a"), (2, "update_preimage", 1, "a"), (3, "delete", 1, None))
+    changes = [(1, "insert", 1, "a"), (2, "update_preimage", 1, "a"), (3, "delete", 1, None)]
+    things = source_of(spark, tmp_path, "things", *changes)
     sources = Sources([things, ParquetSource(spark, "broken", str(tmp_path / "absent"))])
     return Exporter(sources, FileStatusTable(spark, str(tmp_path), EXPORT_STATUS), Retry(attempts=2, pause=0))
 
@@ -37,7 +39,15 @@ def published(tmp_path) -> dict:
 
 
 @pytest.mark.parametrize(
-    "mistake", [{"table": " "}, {"location": None}, {"layer": "Gold"}, {"output_format": "avro"}, {"split_by": "id"}]
+    "mistake",
+    [
+        {"table": " "},
+        {"location": None},
+        {"layer": "Gold"},
+        {"output_format": "avro"},
+        {"split_by": "id"},
+        {"single_file": False, "gather": True},
+    ],
 )
 def test_a_bad_request_is_refused(spec, mistake):
     with pytest.raises(ConfigError):
@@ -103,3 +113,32 @@ def test_a_folder_export_can_keep_the_change_columns(exporter, spec):
     assert bag(rows.select("_change_type", "_commit_version")) == bag([("insert", 1), ("delete", 3)])
     assert exporter.status.get("things", "s3").last_processed_version == 3
     assert exporter.export_versions(spec, 2, 2, SUNDAY).rows == 0
+
+
+def test_gathered_rows_make_one_file_per_folder(exporter, spec, tmp_path):
+    spec = replace(spec, single_file=False, split_by=["id"], gather=True)
+    done = exporter.export_new(spec, SUNDAY)
+    assert len(list((tmp_path / "out").rglob("part-*"))) == 1
+    assert (done.rows, bag(exporter.read_back(spec, done.path))) == (2, bag([(1, "a"), (1, None)]))
+
+
+def test_a_window_too_large_for_one_file_becomes_a_folder_with_all_rows(exporter, spec):
+    done = exporter.export_new(replace(spec, max_file_rows=1), SUNDAY)
+    assert Path(done.path).is_dir()
+    assert bag(exporter.read_back(spec, done.path)) == bag([(1, "a"), (1, None)])
+
+    again = exporter.export_versions(spec, 1, 1, SUNDAY)
+    assert again.path == done.path
+    assert bag(exporter.read_back(spec, again.path)) == bag([(1, "a")])
+
+
+def test_a_table_cannot_be_exported_twice_in_one_group(exporter, spec):
+    with pytest.raises(ConfigError, match="listed twice"):
+        exporter.export_group([spec, replace(spec, output_format="csv")], SUNDAY)
+
+
+def test_verification_notices_an_altered_value(exporter, spec):
+    done = exporter.export_new(spec, SUNDAY)
+    assert exporter.verify(spec, done).collect() == [(2, 2, True)]
+    Path(done.path).write_text(Path(done.path).read_text().replace('"a"', '"b"'))
+    assert exporter.verify(spec, done).collect() == [(2, 2, False)]

@@ -171,7 +171,9 @@ def test_the_forecast_is_the_least_squares_fit(spark):
 def test_planted_commits_are_found_and_named(spark):
     rng = np.random.default_rng(9)
     mixes = {"mostly_updates": [0.08, 0.87, 0.05], "only_inserts": [1, 0, 0]}
-    usual = [(table, *rng.multinomial(rng.integers(20, 400), mix), None) for table, mix in mixes.items() for _ in range(300)]
+    usual = [
+        (table, *rng.multinomial(rng.integers(20, 400), mix), None) for table, mix in mixes.items() for _ in range(300)
+    ]
     planted = [
         ("mostly_updates", 0, 0, 90, "mass_delete"),
         ("mostly_updates", 150, 0, 160, "overwrite"),

@@ -1,10 +1,15 @@
-"""Every ready-made query against its stated SQL or a check in plain Python, on a sample, a hostile and an empty lake."""
+"""Every ready-made query against its stated SQL, or else a check in plain Python.
+
+Each runs on a sample, a hostile and an empty lake. It runs on the hostile one a second time with the
+plans for large tables: nothing is broadcast for being small, and a few rows make a key hot.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
+from changeflow.operators import skew, timeline
 from changeflow.queries.catalog import all_queries
 from tests import by_hand
 from tests.comparing import assert_same_result, stated_sql
@@ -22,22 +27,26 @@ def check_query(spark, name: str, data_dir) -> None:
         check(result.toArrow().to_pylist(), lambda table: pq.read_table(f"{data_dir}/{table}.parquet").to_pylist())
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="module", params=["sample", "hostile", "empty", "large"])
 def checks(request, spark, data_root, tmp_path_factory):
-    """The selected checks, started together: on small data each mostly waits for Spark's scheduler."""
-    lakes = {"sample": data_root / "sf0.01", **{name: tmp_path_factory.mktemp(name) for name in ("hostile", "empty")}}
-    write_hostile_lake(lakes["hostile"])
-    write_empty_lake(lakes["empty"])
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["lake"], case["name"]): pool.submit(check_query, spark, case["name"], lakes[case["lake"]])
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("lake", ["sample", "hostile", "empty"])
+    """One lake's selected checks, started together: on small data each mostly waits for Spark's scheduler."""
+    session, lake = spark.newSession(), data_root / "sf0.01"
+    if request.param != "sample":
+        lake = tmp_path_factory.mktemp(request.param)
+        (write_empty_lake if request.param == "empty" else write_hostile_lake)(lake)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["checks"] == request.param]
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "large":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            patch.setattr(skew, "MIN_HOT_ROWS", 2)
+            patch.setattr(skew, "MIN_TASKS", 20)
+            patch.setattr(timeline, "STRETCH_BITS", 2)
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(check_query, session, name, lake) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_the_expected_result(checks, name, lake):
-    checks[lake, name].result(timeout=900)
+def test_query_gives_the_expected_result(checks, name):
+    checks[name].result(timeout=900)

@@ -1,4 +1,4 @@
-"""Hot keys give the right answer, and the plans that spread them are the ones Spark really runs."""
+"""Hot keys give the right answer, and their rows really are spread over tasks."""
 
 import random
 
@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import skew, timeline
 from changeflow.operators.history import row_history, state_as_of
-from changeflow.operators.latest import latest_changes
+from changeflow.operators.joins import lookup, pair_rows, rows_of_keys
+from changeflow.operators.latest import latest_changes, latest_changes_with_ties
 from changeflow.operators.merge import merge
-from changeflow.session import small_frame
-from tests.building import FEED, bag, random_feed_rows
+from changeflow.operators.quality import check_feed
+from changeflow.operators.skew import HotKeys
+from changeflow.session import fits_broadcast, small_frame
+from tests.building import FEED, at, bag, feed_of, random_feed_rows
 from tests.by_hand import CHANGES
 
+KEY = ["id"]
+LARGE = 30_000
+
 
 @pytest.fixture
 def tiny_stretches(monkeypatch):
@@ -21,26 +27,46 @@ def tiny_stretches(monkeypatch):
     monkeypatch.setattr(timeline, "STRETCH_BITS", 2)
 
 
+@pytest.fixture
+def at_scale(configure):
+    """Makes Spark treat small tables as it does large ones: it neither broadcasts them nor gives them fewer tasks."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def executed_plan(frame, capsys) -> str:
     frame.collect()
     frame.explain()
     return capsys.readouterr().out.partition("Initial Plan")[0]
 
 
+def largest_task_share(frame) -> float:
+    counts = [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def hot_feed(spark, *, copies: bool = False):
+    """A made-up feed of one commit, in which every third row has key 0, as distinct changes or as copies of one."""
+    place = F.col("id")
+    key = F.when(place % 3 == 0, 0).otherwise(place)
+    values = [key if copies else place, key, key.cast("string"), F.lit("merge"), F.lit(1).cast("bigint"), F.lit(at(1))]
+    return spark.range(0, LARGE, 1, 8).select(*values).toDF(*feed_of(spark).columns)
+
+
 @pytest.mark.parametrize("look", [timeline.look_back, timeline.look_ahead])
 def test_nearest_values_cross_the_stretches_of_a_hot_key(spark, tiny_stretches, look):
     rng = random.Random(1)
     keys = [0] * 6 + [None] * 4 + list(range(1, 9))
     rows = [(rng.choice(keys), rng.randrange(4), place, rng.choice([place, None, None])) for place in range(-50, 300)]
     frame = small_frame(spark, rows + rows[:60] + rows[:1] * 90, "key int, day int, place bigint, value int")
-    assert {0, None} <= {key for (key,) in skew.hot_keys(frame, ["key"]).collect()} < set(keys)
+    _, hot_rows = HotKeys.of(frame, ["key"]).split(frame)
+    assert {0, None} <= {row.key for row in hot_rows.collect()} < set(keys)
 
     expected, nearest = [], {}
     for row in sorted(rows, key=lambda row: row[1:3], reverse=look is timeline.look_ahead):
         expected.append((*row, nearest.get(row[0])))
         if row[3] is not None:
             nearest[row[0]] = row[3]
-    assert bag(look(frame, ["key"], ["day", "place"], F.col("value"), "nearest")) == bag(expected)
+    assert bag(look(frame, ["key"], ["day", "place"], "value", "nearest")) == bag(expected)
 
 
 def test_history_and_lookups_of_a_hot_key_match_brute_force(spark, tiny_stretches):
@@ -54,12 +80,57 @@ def test_history_and_lookups_of_a_hot_key_match_brute_force(spark, tiny_stretche
         return max((row[0] for row in changes if row[1] == child[1] and row[5] <= child[5]), default=None)
 
     parent_feed, child_feed = small_frame(spark, parents, FEED), small_frame(spark, children, FEED)
-    periods = row_history(parent_feed, ["id"]).select("_change_id", "valid_to")
+    periods = row_history(parent_feed, KEY).select("_change_id", "valid_to")
     assert bag(periods) == bag((row[0], next_time(row)) for row in changes if row[3] != "delete")
-    states = state_as_of(child_feed, parent_feed, ["id"], "parent").select("_change_id", F.col("parent")["_change_id"])
+    states = state_as_of(child_feed, parent_feed, KEY, "parent").select("_change_id", F.col("parent")["_change_id"])
     assert bag(states) == bag((row[0], state(row)) for row in set(children) if row[3] in CHANGES)
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_every_kind_of_lookup_matches_brute_force(spark, configure, tiny_stretches, limit, null_safe):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    # Hashes skip nulls, so (None, 1) counts as hot along with (1, None) although no row has it.
+    keys = [(0, 0)] * 60 + [(1, None)] * 60 + [(9, 9)] * 60 + [(2, 2), (2, 2), (3, None), (4, 4)]
+    rows, partners = [(*key, place) for place, key in enumerate(keys)], [(0, 0), (1, None), (None, 1), (2, 2), (5, 5)]
+    matching = {key for key in partners if key in keys and (null_safe or None not in key)}
+    matched, alone = ([row for row in rows if (row[:2] in matching) == wanted] for wanted in (True, False))
+    expected = {"left_semi": matched, "left_anti": alone, "inner": [(*row, str(row[:2])) for row in matched]}
+    expected["left"] = expected["inner"] + [(*row, None) for row in alone]
+    expected["full"] = expected["left"] + [(None, None, None, str(key)) for key in partners if key not in matching]
+
+    left = small_frame(spark, rows, "a int, b int, place int")
+    right = small_frame(spark, [(*key, str(key)) for key in partners], "a bigint, b bigint, label string")
+    for how, wanted in expected.items():
+        assert bag(lookup(left, right, ["a", "b"], how, null_safe=null_safe)) == bag(wanted), how
+
+
+def test_salted_pairs_meet_exactly_once(spark, at_scale, tiny_stretches):
+    left = list(enumerate([0] * 90 + [1] * 90 + [2, 3, 3, 4] + [None] * 50))
+    right = list(enumerate([0] * 90 + [2] * 90 + [1, 1, 3, 5] + [None] * 50))
+    pairs = pair_rows(small_frame(spark, left, "l int, id int"), small_frame(spark, right, "r int, id bigint"), KEY)
+    assert bag(pairs) == bag((key, one, other) for one, key in left for other, same in right if key == same is not None)
+
+
+@pytest.mark.parametrize("copies", [False, True], ids=["hot key", "pile of copies"])
+@pytest.mark.parametrize("operation", ["merge", "pair_left", "pair_right", "ties", "check", "gather", "history"])
+def test_no_task_gets_a_hot_group_whole(spark, at_scale, monkeypatch, operation, copies):
+    monkeypatch.setattr(timeline, "STRETCH_BITS", 8)
+    feed = hot_feed(spark, copies=copies)
+    table, latest, keys = feed.select("id", "value"), latest_changes(feed, KEY), spark.range(LARGE)
+    history = small_frame(spark, [(1, at(1))], "commit_version bigint, commit_timestamp timestamp")
+    operations = {
+        "merge": lambda: merge(table, latest, KEY),
+        "pair_left": lambda: pair_rows(table, keys, KEY),
+        "pair_right": lambda: pair_rows(keys, table, KEY),
+        "ties": lambda: latest_changes_with_ties(feed, KEY),
+        "check": lambda: check_feed(feed, KEY, history),
+        "gather": lambda: HotKeys.of(table, KEY).gather(table),
+        "history": lambda: row_history(feed, KEY).where("valid_to IS NULL OR valid_to = valid_from"),
+    }
+    assert largest_task_share(operations[operation]()) < 1 / 3
+
+
 def test_repeated_rows_are_exact_and_spread_over_tasks(spark):
     counts = [(times,) for times in (0, 1, 2, 3, 4, 5, 10, 10_001)]
     repeated = skew.repeat_rows(small_frame(spark, counts, "times bigint"), F.col("times"))
@@ -68,20 +139,24 @@ def test_repeated_rows_are_exact_and_spread_over_tasks(spark):
 
 
 def test_latest_changes_are_reduced_before_the_shuffle(spark, capsys):
-    plan = executed_plan(latest_changes(small_frame(spark, random_feed_rows(3, 50), FEED), ["id"]), capsys)
+    plan = executed_plan(latest_changes(small_frame(spark, random_feed_rows(3, 50), FEED), KEY), capsys)
     assert plan.count("Exchange") == 1
     assert "Partial" in plan.partition("Exchange")[2].partition("WindowGroupLimit")[2]
 
 
-def test_a_merge_splits_a_hot_key_of_the_target(spark, configure, capsys):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    key = F.when(F.col("id") < 1_000, F.col("id")).otherwise(0)
-    target = spark.range(0, 20_000, 1, 8).select(key.alias("id"), F.md5(F.col("id").cast("string")).alias("value"))
-    latest = latest_changes(small_frame(spark, random_feed_rows(4, 100), FEED), ["id"])
-    assert "skew=true" in executed_plan(merge(target, latest, ["id"]), capsys)
+def test_few_changes_are_merged_without_shuffling_the_target(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    target, changes = hot_feed(spark).select("id", "value"), feed_of(spark, (1, "merge", 0, "a"), (1, "merge", -1, "b"))
+    assert fits_broadcast(changes) and not fits_broadcast(target)
+    plan = executed_plan(merge(target, changes, KEY), capsys)
+    assert plan.count("BroadcastHashJoin") == plan.count("Join") > 0
+
+
+def test_few_wanted_keys_are_measured_and_then_broadcast(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    table = hot_feed(spark)
+    repeated = table.groupBy("id").count().where("count > 1")
+    assert not fits_broadcast(repeated)
+    picked = rows_of_keys(table, repeated, KEY)
+    assert "hashpartitioning" not in executed_plan(picked, capsys)
+    assert picked.count() == LARGE // 3

@@ -1,18 +1,21 @@
 """Streaming jobs give the result of their batch operators, however the rows arrive."""
 
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from changeflow.changes import counts_by_type, has_known_type, is_change, is_deliverable
+from changeflow.changes import CHANGE_KINDS, has_known_type, is_change, is_deliverable, typed
 from changeflow.operators.history import row_history
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.updates import pair_images
 from changeflow.plans.progress import EXPORT_STATUS
 from changeflow.session import small_frame
 from changeflow.sinks.status import FileStatusTable
-from changeflow.sinks.tables import TableStore
-from changeflow.sources.parquet import stream_folder
+from changeflow.sources.parquet import ParquetSource, stream_folder
+from changeflow.storage import Location
 from changeflow.streaming.deliver import ApplyChanges, ExportChanges, VersionProgress
 from changeflow.streaming.history import KeepHistory
 from changeflow.streaming.landing import LandChanges
@@ -24,22 +27,24 @@ ROWS = random_feed_rows(11, 150)
 
 
 def hourly(feed):
+    counts = [F.count_if(typed(*types)) for types in CHANGE_KINDS.values()]
     hour = F.date_trunc("hour", "_commit_timestamp")
-    return feed.where(is_change()).distinct().groupBy(hour).agg(*counts_by_type(), F.max("_commit_version"))
+    return feed.where(is_change()).distinct().groupBy(hour).agg(*counts, F.max("_commit_version"))
 
 
 def movements(feed):
     moved = pair_images(feed).where("NOT before.value <=> after.value")
-    return moved.selectExpr("_change_id", "after.id", "_commit_timestamp", "before.value AS old", "after.value AS new")
+    commit = ["_commit_version", "_commit_timestamp"]
+    return moved.selectExpr("_change_id", "after.id", *commit, "before.value AS old", "after.value AS new")
 
 
 JOBS = {
-    "apply": (lambda store: ApplyChanges(store, KEY), lambda f: latest_changes(f, KEY).where("_change_type <> 'delete'")),
-    "export": (ExportChanges, lambda f: f.where(is_deliverable()).select("id", "value")),
-    "land": (lambda store: LandChanges(store, KEY), lambda f: f.where(has_known_type()).dropna(subset=KEY).distinct()),
-    "history": (lambda store: KeepHistory(store, KEY), lambda f: row_history(f, KEY)),
+    "apply": (partial(ApplyChanges, keys=KEY), lambda feed: latest_changes(feed, KEY).where(~typed("delete"))),
+    "export": (ExportChanges, lambda feed: feed.where(is_deliverable()).select("id", "value")),
+    "land": (partial(LandChanges, keys=KEY), lambda feed: feed.where(has_known_type()).dropna(subset=KEY).distinct()),
+    "history": (partial(KeepHistory, keys=KEY), lambda feed: row_history(feed, KEY)),
     "rates": (CountChanges, hourly),
-    "movements": (lambda store: PublishMovements(store, KEY, "value"), movements),
+    "movements": (partial(PublishMovements, keys=KEY, watched="value"), movements),
 }
 
 
@@ -47,10 +52,10 @@ JOBS = {
 def run(spark, tmp_path):
     """Adds one file per list of rows to the inbox and runs a job over all that is new, one file per batch."""
 
-    def run_job(job, *batches):
+    def run_job(job, *batches, schema=FEED):
         for rows in batches:
-            small_frame(spark, rows, FEED).coalesce(1).write.parquet(str(tmp_path / "inbox"), mode="append")
-        feed = stream_folder(spark, str(tmp_path / "inbox"), FEED, maxFilesPerTrigger=1)
+            small_frame(spark, rows, schema).coalesce(1).write.parquet(str(tmp_path / "inbox"), mode="append")
+        feed = stream_folder(spark, str(tmp_path / "inbox"), schema, maxFilesPerTrigger=1)
         job.start(feed, availableNow=True).awaitTermination()
         return job
 
@@ -58,54 +63,95 @@ def run(spark, tmp_path):
 
 
 @pytest.fixture
-def open_store(spark, tmp_path):
-    return lambda: TableStore(spark, str(tmp_path / "store"))
+def folder(tmp_path):
+    return str(tmp_path / "output")
+
 
+def crashing(step=None):
+    """Stands in for a step and crashes, after taking the step if one is given."""
 
-def crash(*_, **__):
-    raise OSError("made to crash")
+    def crash(*arguments, **options):
+        if step:
+            step(*arguments, **options)
+        raise OSError("made to crash")
+
+    return crash
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_crashes_and_replays_do_not_change_the_result(spark, run, open_store, monkeypatch, name):
+def test_batches_crashes_and_replays_do_not_change_the_result(spark, run, folder, monkeypatch, name):
     monkeypatch.setattr("changeflow.streaming.job.LAYERS_PER_FOLD", 2)
     make_job, in_one_batch = JOBS[name]
     batches = [ROWS[start::5] for start in range(5)]
-    run(make_job(open_store()), batches[0])
+    run(make_job(spark, folder), batches.pop())
+
+    # All that a job publishes becomes visible by moving a file, so those are the moments to crash at.
+    for moment in ("before the first move", "after the first move", "after the whole batch"):
+        job = make_job(spark, folder)
+        job.prepare = lambda no_rows: None
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to crash"):
+            if moment == "after the whole batch":
+                job.process = crashing(job.process)
+            else:
+                patch.setattr(Location, "move_to", crashing(Location.move_to if moment.startswith("after") else None))
+            run(job, batches.pop())
+
+    job = run(make_job(spark, folder), batches.pop())
+    assert bag(job.read()) == bag(in_one_batch(small_frame(spark, ROWS, FEED))) != {}
 
-    for step, arriving in (("publish", batches[1:2]), ("after_publishing", batches[2:3])):
-        job = make_job(open_store())
-        setattr(job.store if step == "publish" else job, step, crash)
-        with pytest.raises(StreamingQueryException, match="made to crash"):
-            run(job, *arriving)
 
-    job = run(make_job(open_store()), *batches[3:])
-    assert job.store.manifest().batch_id == 4
-    assert bag(job.read()) == bag(in_one_batch(small_frame(spark, ROWS, FEED))) != {}
+@pytest.mark.parametrize("name", ["apply", "export", "land", "history"])
+def test_a_feed_may_gain_a_column_between_runs(spark, run, folder, name):
+    make_job, _ = JOBS[name]
+    old, new = feed_rows((1, "insert", 1, "a"), (2, "insert", 2, "b"))
+    run(make_job(spark, folder), [old])
+    job = run(make_job(spark, folder), [(*new, "added")], schema=f"{FEED}, note string")
+    assert bag(job.read().select("id", "note")) == bag([(1, None), (2, "added")])
 
 
-def test_layers_stay_few(spark, run, open_store, monkeypatch):
+def test_layers_stay_few(spark, run, folder, monkeypatch):
     monkeypatch.setattr("changeflow.streaming.job.LAYERS_PER_FOLD", 3)
-    job, layers = run(ApplyChanges(open_store(), KEY), ROWS[:10]), [1]
+    job, layers = run(ApplyChanges(spark, folder, KEY), ROWS[:10]), [1]
     for batch_id in range(1, 10):
         job.process(small_frame(spark, ROWS[10 * batch_id :][:10], FEED), batch_id)
         layers.append(len(job.store.manifest()[job.TARGET].folders))
     assert layers == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert job.store.manifest().batch_id == 9
     assert bag(job.latest()) == bag(latest_changes(small_frame(spark, ROWS[:100], FEED), KEY))
 
 
-def test_a_late_change_neither_revives_a_row_nor_moves_the_status_back(spark, tmp_path, run, open_store):
+def test_a_late_change_neither_revives_a_row_nor_moves_the_status_back(spark, tmp_path, run, folder):
     insert, delete, keyless = feed_rows((1, "insert", 1, "a"), (2, "delete", 1, "a"), (3, "insert", None, "b"))
     status = FileStatusTable(spark, str(tmp_path), EXPORT_STATUS)
-    job = run(ApplyChanges(open_store(), KEY, VersionProgress(status, "things")), [delete], [keyless], [insert])
+    job = run(ApplyChanges(spark, folder, KEY, VersionProgress(status, "things")), [delete], [keyless], [insert])
     assert job.read().isEmpty()
     assert status.get("things", "s3").last_processed_version == 3
 
 
-def test_a_landed_log_is_read_by_version_and_its_rejects_are_kept(run, open_store):
-    job = run(LandChanges(open_store(), KEY), ROWS[::2], ROWS[1::2])
-    window = job.read_versions(199, 200)
-    assert bag(window) == bag(job.read().where("_commit_version BETWEEN 199 AND 200"))
-    assert {path.split("/")[-2] for path in window.inputFiles()} == {"versions_from=100", "versions_from=200"}
+def test_an_export_folder_can_be_read_without_spark(spark, run, folder):
+    job = run(ExportChanges(spark, folder), ROWS[::2], ROWS[1::2])
+    received = pq.read_table(f"{folder}/export", columns=["id", "value"])
+    assert bag(tuple(row.values()) for row in received.to_pylist()) == bag(job.read()) != {}
+
+
+def test_a_landed_log_is_read_by_version_and_its_rejects_are_kept(spark, tmp_path, run, folder):
+    job = run(LandChanges(spark, folder, KEY), ROWS[::2], ROWS[1::2])
+    source = ParquetSource(spark, "things", f"{folder}/log")
+    assert bag(source.feed()) == bag(job.read())
     rejected = [row for row in ROWS if row[1] is None or row[3] in (None, "other")]
-    assert bag(job.quarantine().drop("reason")) == bag(rejected)
+    assert bag(job.quarantine.read().drop("reason")) == bag(rejected)
+
+    window = bag(job.read().where(is_deliverable() & F.col("_commit_version").between(150, 250)))
+    # Made-up damage to the other folders shows that they are never opened.
+    for path in tmp_path.glob("output/log/versions_from=[03]*/part-*"):
+        path.write_bytes(b"this is not Parquet")
+    assert bag(source.changes_by_version(150, 250)) == window != {}
+
+
+def test_only_images_without_a_partner_in_their_batch_wait(spark, run, folder):
+    update = [(1, "update_preimage", 1, "a"), (1, "update_postimage", 1, "b")]
+    *together, pre, post = feed_rows(*update, *update)
+    job = run(PublishMovements(spark, folder, KEY, "value"), [*together, post])
+    assert bag(job.read().select("_change_id")) == bag([(1,)])
+    assert bag(job.waiting.read().select("_change_id")) == bag([(3,)])
+    assert bag(run(job, [pre, *together]).read().select("_change_id")) == bag([(1,), (3,)])

@@ -1,12 +1,12 @@
 """The Parquet table store and the jobs that keep its tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from changeflow.errors import ConfigError, PublishConflict
-from changeflow.jobs.upkeep import QUARANTINE, SOUND, PartitionedTable, merge_into, screen_feed
+from changeflow.jobs.upkeep import QUARANTINE, SOUND, merge_into, screen_feed
 from changeflow.operators.commits import commit_times
 from changeflow.session import small_frame
+from changeflow.sinks.rewrite import write_table
 from changeflow.sinks.tables import TableStore
 from tests.building import FEED, TABLE, bag, feed_of, random_feed_rows
 
@@ -42,15 +42,28 @@ def test_a_writer_that_was_overtaken_publishes_nothing(spark, store, tmp_path):
 
 
 def test_a_partitioned_merge_leaves_other_folders_alone(spark, store):
-    table = PartitionedTable(store, "things", "shelf", F.coalesce("value", F.lit("none")))
-    table.create(small_frame(spark, [(1, "emptied"), (2, "left"), (3, "left"), (4, "a/b=c")], TABLE))
-    untouched = store.manifest()["things"].only(["a/b=c"]).folders
+    rows = small_frame(spark, [(1, "emptied"), (2, "left 5%+é/="), (3, "left 5%+é/="), (4, "a/b=c")], TABLE)
+    before = write_table(store, rows, partitioning="value")
+    store.publish({"things": before})
 
     feed = feed_of(spark, (1, "delete", 1, "elsewhere"), (1, "merge", 2, None), (1, "delete", 9, "a/b=c"))
-    assert table.merge(feed, ["id"]) == {"emptied", "left", "none"}
-    assert bag(table.read()) == bag([(2, None, "none"), (3, "left", "left"), (4, "a/b=c", "a/b=c")])
-    assert store.manifest()["things"].only(["a/b=c"]).folders == untouched != {}
-    assert store.scan(store.manifest()["things"].only(["emptied"])).isEmpty()
+    merge_into(store, "things", feed, ["id"])
+    after = TableStore(spark, str(store.root)).manifest()["things"]
+    assert {partition: bag(store.scan(after.only([partition]))) for partition in after.partitions} == {
+        "unknown": bag([(2, None)]),
+        "left 5%+é/=": bag([(3, "left 5%+é/=")]),
+        "a/b=c": bag([(4, "a/b=c")]),
+    }
+    assert [partition for path, partition in after.folders.items() if path in before.folders] == ["a/b=c"]
+    assert store.scan(after.only(["emptied"])).isEmpty()
+
+
+def test_a_partitioned_table_can_start_empty_and_gain_columns(spark, store):
+    store.publish({"things": write_table(store, spark.range(0), partitioning="id div 10")})
+    merge_into(store, "things", feed_of(spark, (1, "insert", 1, "a"), (1, "insert", 11, "b")), ["id"])
+    merge_into(store, "things", feed_of(spark, (2, "merge", 11, "c")), ["id"], add_columns=True)
+    assert bag(store.read("things")) == bag([(1, None), (11, "c")])
+    assert store.manifest()["things"].partitions == {"0", "1"}
 
 
 def test_sound_and_quarantined_rows_add_up_to_the_feed(spark, store):
