@@ -24,9 +24,10 @@ def rows_without_key_in(
 def modified_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target has, but with no row that equals them in the shared columns."""
     values = F.struct(*[comparable(column(field.name), field.dataType) for field in value_fields(source, target, keys)])
-    whole_row = [*keys, "_values"]
-    known = lookup(source, distinct_keys(target, keys), keys, "left_semi").withColumn("_values", values)
-    return rows_without_key_in(known, target.withColumn("_values", values), whole_row, null_safe=True).drop("_values")
+    own, others = (table.withColumn("_values", values) for table in (source, target))
+    # Most rows have an equal in the target, so setting those aside first leaves little for the second join.
+    unequalled = rows_without_key_in(own, others, [*keys, "_values"], null_safe=True).drop("_values")
+    return lookup(unequalled, distinct_keys(target, keys), keys, "left_semi", drawn_from=source)
 
 
 def changed_columns(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

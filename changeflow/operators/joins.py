@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import all_of, all_present, column, columns
-from changeflow.operators.skew import HotKeys, distinct_keys
+from changeflow.operators.skew import HotKeys
 from changeflow.session import fits_broadcast, written
 
 
 def lookup(
-    rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
+    rows: DataFrame,
+    unique: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a frame with at most one row per key. The result has the key columns of `rows`.
 
@@ -25,11 +31,12 @@ def lookup(
 
     how: inner, left, left_semi, left_anti or full.
     null_safe: a null in a key matches a null; otherwise it matches nothing.
+    drawn_from: the table in which to look for hot keys, if `rows` are a costly selection from it.
     """
     join = _KeyJoin(keys, null_safe)
     if fits_broadcast(unique):
         return join.in_place(rows, unique, how)
-    hot = HotKeys.of(rows, keys)
+    hot = HotKeys.of(rows if drawn_from is None else drawn_from, keys)
     if not hot:
         return join.plain(rows, unique, how)
     (ordinary_rows, hot_rows), (ordinary_partners, hot_partners) = hot.split(rows), hot.split(unique)
@@ -80,6 +87,8 @@ class _KeyJoin:
         if how != "full":
             return self.plain(rows, F.broadcast(few), how)
         # No task can tell which broadcast rows met no row anywhere; a second pass over the keys does.
-        met = distinct_keys(self.plain(rows, F.broadcast(few), "left_semi"), self.keys)
+        met = rows.select(*columns(self.keys))
+        if not fits_broadcast(met):
+            met = self.plain(met, F.broadcast(few), "left_semi").distinct()
         unmet = self.plain(few, F.broadcast(met), "left_anti").drop(*self.keys)
         return self.plain(rows, F.broadcast(few), "left").unionByName(unmet, allowMissingColumns=True)

@@ -2,8 +2,7 @@
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,21 +25,21 @@ def backfill_windows(feeds: DataFrame, pieces: int) -> DataFrame:
         .sortWithinPartitions("table_name", COMMIT_VERSION)
     )
 
-    def number_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def number_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, window_no, filled = None, 0, 0
         for batch in batches:
-            numbers = np.empty(len(batch), np.int32)
-            for place, (name, rows, room) in enumerate(zip(batch["table_name"], batch["rows"], batch["budget"])):
-                if name != table:
-                    table, window_no, filled = name, 1, 0
-                elif filled + rows > room:
+            numbers = []
+            for commit in batch.to_pylist():
+                if commit["table_name"] != table:
+                    table, window_no, filled = commit["table_name"], 1, 0
+                elif filled + commit["rows"] > commit["budget"]:
                     window_no, filled = window_no + 1, 0
-                filled += rows
-                numbers[place] = window_no
-            yield batch.assign(window_no=numbers)
+                filled += commit["rows"]
+                numbers.append(window_no)
+            yield batch.append_column("window_no", pa.array(numbers, pa.int32()))
 
     return (
-        commits.mapInPandas(number_windows, commits.withColumn("window_no", F.lit(0)).schema)
+        commits.mapInArrow(number_windows, commits.withColumn("window_no", F.lit(0)).schema)
         .groupBy("table_name", "window_no")
         .agg(
             F.min(COMMIT_VERSION).alias("first_version"),

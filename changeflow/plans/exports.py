@@ -1,5 +1,6 @@
 """Planning file exports: which entries are sound, where they write, and which versions are due."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,6 +15,8 @@ from changeflow.plans.progress import EXPORT_STATUS, FILES
 from changeflow.sinks.files import DEFAULT_FORMAT, FORMATS
 from changeflow.sources.table import LAYERS
 
+log = logging.getLogger(__name__)
+
 # The ways in which a hand-written flag says yes.
 TRUE_WORDS = ("true", "1", "yes")
 
@@ -86,4 +89,7 @@ def next_version_window(history: DataFrame, progress: Row | None) -> VersionWind
     first = bounds.min_version if saved is None else saved + 1
     if bounds.max_version is None or first > bounds.max_version:
         return None
+    if first < bounds.min_version:
+        expired = (first, bounds.min_version - 1, progress.table_name)
+        log.warning("versions %d to %d of %s have left its history unexported; their rows may be gone", *expired)
     return VersionWindow(first, bounds.max_version, in_utc(last_run or bounds.min_ts).date())

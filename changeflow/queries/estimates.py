@@ -10,6 +10,7 @@ from changeflow.operators.anomalies import score_commits
 from changeflow.operators.commits import commit_summaries
 from changeflow.operators.forecast import forecast_daily_rows
 from changeflow.queries.lake import KEYS, Lake, per_table
+from changeflow.session import written
 
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def unusual_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     The history's operation name is shown beside the finding but plays no part in it.
     """
     lake = Lake(spark, data_dir)
-    scored = score_commits(per_table(lambda table: commit_summaries(lake.feed(table))))
+    scored = score_commits(written(per_table(lambda table: commit_summaries(lake.feed(table))), "commits"))
     operations = lake.read("commit_history").drop("commit_timestamp")
     flagged = scored.withColumn("is_unusual", F.col("finding").isNotNull())
     return flagged.join(operations, ["table_name", "commit_version"], "left")

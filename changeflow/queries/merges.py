@@ -14,7 +14,8 @@ from changeflow.operators.merge import effective_changes, merge, preview_merge
 from changeflow.operators.reconcile import summable
 from changeflow.operators.rekeys import with_old_keys_deleted
 from changeflow.queries.lake import KEYS, REPLICA_TIMES, SNAPSHOT_TIME, Lake
-from changeflow.sinks.rewrite import partition_label, write_table
+from changeflow.sinks.rewrite import write_table
+from changeflow.sinks.tables import Partitioning
 
 
 def merge_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +73,8 @@ def merge_with_rekeys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_partitioned_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge one day into accounts kept by month of opening, and report on every month's folder."""
-    lake, start, by_month = Lake(spark, data_dir), REPLICA_TIMES["accounts"], "date_format(opened_on, 'yyyy-MM')"
-    store = lake.new_store()
+    lake, start = Lake(spark, data_dir), REPLICA_TIMES["accounts"]
+    store, by_month = lake.new_store(), Partitioning("opened_month", "date_format(opened_on, 'yyyy-MM')")
     before = write_table(store, lake.read("account_replica"), by_month)
     store.publish({"accounts": before})
     merge_into(store, "accounts", lake.feed("accounts", start, start + timedelta(days=1)), KEYS["accounts"])
@@ -81,12 +82,12 @@ def merge_partitioned_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rewritten = {month for _, month in before.folders.items() ^ after.folders.items()}
     both, is_after = stack(store.scan(before), store.scan(after)), F.col("side") == "right"
-    months = both.groupBy(partition_label(by_month).alias("opened_month")).agg(
+    months = both.groupBy(by_month.label()).agg(
         F.count_if(~is_after).alias("rows_before"),
         F.count_if(is_after).alias("rows_after"),
         F.sum(F.when(is_after, summable(both, "balance"))).alias("balance_after"),
     )
-    return months.withColumn("rewritten", F.col("opened_month").isin(rewritten))
+    return months.withColumn("rewritten", F.col(by_month.name).isin(rewritten))
 
 
 def snapshot_rewind(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from changeflow.sinks.jdbc import Database
 from changeflow.sinks.jdbc_destination import JdbcDestination
 from changeflow.sinks.parquet_destination import ParquetDestination
 from changeflow.sinks.status import FileStatusTable, JdbcStatusTable, StatusTable
-from changeflow.sinks.tables import TableStore
+from changeflow.sinks.tables import Partitioning, TableStore
 from changeflow.sources.delta import DeltaSource
 from changeflow.sources.parquet import ParquetSource
 from changeflow.sources.table import Sources, SourceTable
@@ -54,7 +54,9 @@ class Settings:
     def replicator(self) -> Replicator:
         section = self._section("destination")
         if "path" in section:
-            destination = ParquetDestination(TableStore(self._spark, section["path"]), section.get("partitioning"))
+            listed = section.get("partitioning", {})
+            partitioning = {table: _build("destination", values, Partitioning) for table, values in listed.items()}
+            destination = ParquetDestination(TableStore(self._spark, section["path"]), partitioning)
         else:
             destination = JdbcDestination(self._database("destination"))
         status = self.status(SYNC_STATUS)

@@ -12,7 +12,7 @@ from changeflow.operators.merge import count_actions
 from changeflow.parallel import side_by_side
 from changeflow.sinks.destination import Destination, MergeCounts, Transaction, staging_name
 from changeflow.sinks.rewrite import write_merged, write_table
-from changeflow.sinks.tables import Draft, Snapshot, TableStore
+from changeflow.sinks.tables import Draft, Partitioning, Snapshot, TableStore
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class _Staged:
 class ParquetTransaction(Transaction):
     """Writes each target's next snapshot aside; one manifest then publishes them all."""
 
-    def __init__(self, store: TableStore, staged: Mapping[str, _Staged], partitioning: Mapping[str, str]):
+    def __init__(self, store: TableStore, staged: Mapping[str, _Staged], partitioning: Mapping[str, Partitioning]):
         self._store = store
         self._staged = staged
         self._partitioning = partitioning
@@ -80,11 +80,11 @@ class ParquetTransaction(Transaction):
 class ParquetDestination(Destination):
     """The tables of a `TableStore` as targets.
 
-    partitioning: by target, the SQL expression by which a full load splits it into folders. Syncs
-        then rewrite only the folders that they touch; any other target is rewritten whole.
+    partitioning: by target, how a full load splits it into folders. Syncs then rewrite only the
+        folders that they touch; any other target is rewritten whole.
     """
 
-    def __init__(self, store: TableStore, partitioning: Mapping[str, str] | None = None):
+    def __init__(self, store: TableStore, partitioning: Mapping[str, Partitioning] | None = None):
         self.store = store
         self._partitioning = dict(partitioning or {})
         self._staged: dict[str, _Staged] = {}

@@ -1,7 +1,7 @@
 """Writing a stored table's next snapshot. Of a partitioned table, a merge rewrites only the folders that it touches.
 
-A table's partitioning is a SQL expression over its columns, such as `date_format(opened_on, 'yyyy-MM')`
-or `account_id div 10000000`. The fewer of its values one window of changes hits, the cheaper a merge.
+The fewer partitions one window of changes hits, the cheaper the merge. Where mostly recent rows
+change, a month of creation or a range of growing ids, such as `account_id div 10000000`, does well.
 """
 
 from collections.abc import Sequence
@@ -9,29 +9,20 @@ from dataclasses import replace
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.changes import DELETE, typed
+from changeflow.errors import ConfigError
 from changeflow.functions.columns import columns
 from changeflow.operators.align import align_schemas
 from changeflow.operators.joins import lookup
 from changeflow.operators.merge import merge
 from changeflow.operators.skew import HotKeys
-from changeflow.sinks.tables import Draft, Snapshot, TableStore, partition_of
+from changeflow.sinks.tables import Draft, Partitioning, Snapshot, TableStore, partition_of
 
-# The partition of the rows for which the partitioning gives null or empty text.
-UNKNOWN_PARTITION = "unknown"
 
-_PARTITION = "table_partition"
-
-
-def partition_label(partitioning: str) -> Column:
-    """The name of the partition that a row belongs in."""
-    return F.coalesce(F.nullif(F.expr(partitioning).cast("string"), F.lit("")), F.lit(UNKNOWN_PARTITION))
-
-
-def write_table(store: TableStore, rows: DataFrame, partitioning: str | None = None) -> Draft:
+def write_table(store: TableStore, rows: DataFrame, partitioning: Partitioning | None = None) -> Draft:
     """Write the rows as a whole table, without publishing it."""
     return _write_partitions(store, rows, partitioning, spread_like=[rows]) if partitioning else store.write(rows)
 
@@ -61,12 +52,16 @@ def _partitions_holding(store: TableStore, stored: Snapshot, latest: DataFrame,
     return {partition_of(unquote(name)) for (name,) in matched.select("_folder").distinct().collect()}
 
 
-def _partitions_of(rows: DataFrame, partitioning: str) -> set[str]:
-    return {label for (label,) in rows.select(partition_label(partitioning)).distinct().collect()}
+def _partitions_of(rows: DataFrame, partitioning: Partitioning) -> set[str]:
+    return {label for (label,) in rows.select(partitioning.label()).distinct().collect()}
 
 
-def _write_partitions(store: TableStore, rows: DataFrame, partitioning: str, spread_like: Sequence[DataFrame]) -> Draft:
+def _write_partitions(
+    store: TableStore, rows: DataFrame, partitioning: Partitioning, spread_like: Sequence[DataFrame]
+) -> Draft:
     """Write few files per partition. Its size is judged from `spread_like`, which may be cheaper to count."""
-    label = partition_label(partitioning).alias(_PARTITION)
-    hot = HotKeys.of(reduce(DataFrame.union, [part.select(label) for part in spread_like]), [_PARTITION])
-    return replace(store.write(hot.gather(rows.select("*", label)), split_by=_PARTITION), partitioning=partitioning)
+    name, label = partitioning.name, partitioning.label()
+    if name.lower() in map(str.lower, rows.columns):
+        raise ConfigError(f"the partitioning {name} needs a name that no column has")
+    hot = HotKeys.of(reduce(DataFrame.union, [part.select(label) for part in spread_like]), [name])
+    return replace(store.write(hot.gather(rows.select("*", label)), split_by=name), partitioning=partitioning)

@@ -11,29 +11,42 @@ import json
 import threading
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.errors import ConfigError, PublishConflict
 from changeflow.session import small_frame
 from changeflow.storage import Location, NewFolder
 
+# The partition of the rows for which a partitioning gives null or empty text.
+UNKNOWN_PARTITION = "unknown"
+
 _PUBLISHING = threading.Lock()
 
 
+class Partitioning(NamedTuple):
+    """One folder `name=value` per value of a SQL expression over a table's columns. The name must not be a column's."""
+
+    name: str
+    expression: str
+
+    def label(self) -> Column:
+        """The partition that a row belongs in."""
+        value = F.nullif(F.expr(self.expression).cast("string"), F.lit(""))
+        return F.coalesce(value, F.lit(UNKNOWN_PARTITION)).alias(self.name)
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table.
-
-    folders: oldest first, each with the partition that it holds, if any.
-    partitioning: the SQL expression that gives a row's partition, if the table has one.
-    """
+    """One state of a table: its schema, and its folders with the partition that each holds, if any."""
 
     schema: StructType
     folders: Mapping[str, str | None] = field(default_factory=dict)
-    partitioning: str | None = None
+    partitioning: Partitioning | None = None
 
     @property
     def partitions(self) -> set[str | None]:
@@ -46,6 +59,14 @@ class Snapshot:
     def without(self, partitions: Collection[str]) -> Snapshot:
         return self.only(self.partitions - set(partitions))
 
+    def to_dict(self) -> dict:
+        return {"schema": self.schema.jsonValue(), "folders": self.folders, "partitioning": self.partitioning}
+
+    @staticmethod
+    def from_dict(stored: Mapping) -> Snapshot:
+        partitioning = stored["partitioning"] and Partitioning(*stored["partitioning"])
+        return Snapshot(StructType.fromJson(stored["schema"]), stored["folders"], partitioning)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Draft(Snapshot):
@@ -80,19 +101,13 @@ class Manifest:
         return self.tables[name].folders if name in self.tables else None
 
     def to_json(self) -> str:
-        tables = {
-            name: {"schema": table.schema.jsonValue(), "folders": table.folders, "partitioning": table.partitioning}
-            for name, table in self.tables.items()
-        }
+        tables = {name: table.to_dict() for name, table in self.tables.items()}
         return json.dumps({"version": self.version, "batch_id": self.batch_id, "tables": tables})
 
     @classmethod
     def from_json(cls, text: str) -> Manifest:
         stored = json.loads(text)
-        tables = {
-            name: Snapshot(StructType.fromJson(table["schema"]), table["folders"], table["partitioning"])
-            for name, table in stored["tables"].items()
-        }
+        tables = {name: Snapshot.from_dict(table) for name, table in stored["tables"].items()}
         return cls(stored["version"], tables, stored["batch_id"])
 
 

@@ -142,3 +142,9 @@ def test_verification_notices_an_altered_value(exporter, spec):
     assert exporter.verify(spec, done).collect() == [(2, 2, True)]
     Path(done.path).write_text(Path(done.path).read_text().replace('"a"', '"b"'))
     assert exporter.verify(spec, done).collect() == [(2, 2, False)]
+
+
+def test_an_export_that_has_fallen_behind_the_history_says_so(exporter, spec, caplog):
+    exporter.status.record(("things", "s3", SUNDAY, -1))
+    assert exporter.export_new(spec, SUNDAY).rows == 2
+    assert "versions 0 to 0 of things have left its history" in caplog.text

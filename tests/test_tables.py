@@ -7,7 +7,7 @@ from changeflow.jobs.upkeep import QUARANTINE, SOUND, merge_into, screen_feed
 from changeflow.operators.commits import commit_times
 from changeflow.session import small_frame
 from changeflow.sinks.rewrite import write_table
-from changeflow.sinks.tables import TableStore
+from changeflow.sinks.tables import Partitioning, TableStore
 from tests.building import FEED, TABLE, bag, feed_of, random_feed_rows
 
 
@@ -43,7 +43,7 @@ def test_a_writer_that_was_overtaken_publishes_nothing(spark, store, tmp_path):
 
 def test_a_partitioned_merge_leaves_other_folders_alone(spark, store):
     rows = small_frame(spark, [(1, "emptied"), (2, "left 5%+é/="), (3, "left 5%+é/="), (4, "a/b=c")], TABLE)
-    before = write_table(store, rows, partitioning="value")
+    before = write_table(store, rows, Partitioning("shelf", "value"))
     store.publish({"things": before})
 
     feed = feed_of(spark, (1, "delete", 1, "elsewhere"), (1, "merge", 2, None), (1, "delete", 9, "a/b=c"))
@@ -59,13 +59,18 @@ def test_a_partitioned_merge_leaves_other_folders_alone(spark, store):
 
 
 def test_a_partitioned_table_can_start_empty_and_gain_columns(spark, store):
-    store.publish({"things": write_table(store, spark.range(0), partitioning="id div 10")})
+    store.publish({"things": write_table(store, spark.range(0), Partitioning("tens", "id div 10"))})
     merge_into(store, "things", feed_of(spark, (1, "insert", 1, "a"), (1, "insert", 11, "b")), ["id"])
     merge_into(store, "things", feed_of(spark, (2, "merge", 11, "c")), ["id"], add_columns=True)
     assert bag(store.read("things")) == bag([(1, None), (11, "c")])
     assert store.manifest()["things"].partitions == {"0", "1"}
 
 
+def test_a_partitioning_cannot_be_named_like_a_column(spark, store):
+    with pytest.raises(ConfigError, match="ID"):
+        write_table(store, spark.range(1), Partitioning("ID", "id"))
+
+
 def test_sound_and_quarantined_rows_add_up_to_the_feed(spark, store):
     rows = random_feed_rows(10, 80)
     feed = small_frame(spark, rows + rows[:1] * 50, FEED)
