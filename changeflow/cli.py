@@ -35,9 +35,9 @@ STREAM_JOBS = {
 }
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> None:
+def run(args: argparse.Namespace) -> None:
     """Run the configured groups: load, sync or export every table that is due."""
-    settings = Settings.read(spark, args.settings)
+    settings = Settings.read(_session(), args.settings)
     runner, deliveries = settings.group_runner(), settings.deliveries()
     if args.plan_only:
         plan = runner.plan(deliveries, settings.history(), args.group)
@@ -49,24 +49,24 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ChangeflowError(f"{undelivered} entries were not delivered")
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
+def load(args: argparse.Namespace) -> None:
     """Load one table in full."""
-    settings = Settings.read(spark, args.settings)
+    settings = Settings.read(_session(), args.settings)
     item = WorkItem(settings.sources.table(args.table), args.keys, args.target)
     settings.replicator().load([item], recreate=not args.keep_definition)
 
 
-def sync(spark: SparkSession, args: argparse.Namespace) -> None:
+def sync(args: argparse.Namespace) -> None:
     """Merge one table's changes since its last sync into its target."""
-    settings = Settings.read(spark, args.settings)
+    settings = Settings.read(_session(), args.settings)
     replicator, item = settings.replicator(), WorkItem(settings.sources.table(args.table), args.keys, args.target)
     for done in replicator.catch_up(item, args.commits) if args.commits else replicator.sync([item]):
         print(f"{done.table} is synced to {done.synced_to}: {done.counts}")
 
 
-def export(spark: SparkSession, args: argparse.Namespace) -> None:
+def export(args: argparse.Namespace) -> None:
     """Export one table's new commits, or a chosen range of versions."""
-    settings = Settings.read(spark, args.settings)
+    settings = Settings.read(_session(), args.settings)
     spec = ExportSpec(
         args.layer or settings.sources.table(args.table).layer,
         args.table,
@@ -85,27 +85,33 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ChangeflowError(f"{done.path} does not read back as the rows of its window")
 
 
-def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def stream(args: argparse.Namespace) -> None:
     """Run a streaming job on one table's feed, resuming where it last stopped."""
     job_class, needed = STREAM_JOBS[args.job]
     options = {name: getattr(args, name) for name in needed}
     if not all(options.values()):
         raise ConfigError(f"the job {args.job} needs {' and '.join(f'--{name}' for name in needed)}")
-    source = Settings.read(spark, args.settings).sources.table(args.table)
-    job = job_class(spark, args.folder, **options)
+    source = Settings.read(_session(), args.settings).sources.table(args.table)
+    job = job_class(_session(), args.folder, **options)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(source.stream(maxBytesPerTrigger=args.batch_bytes), **trigger).awaitTermination()
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
+def query(args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a folder of the insurer's tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    result = all_queries()[args.name](_session(), args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def queries(args: argparse.Namespace) -> None:
+    """List the ready-made queries and what each does."""
+    for name, function in all_queries().items():
+        print(f"{name:<28} {function.__doc__.splitlines()[0]}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="changeflow", description="Change-data-capture delivery on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -153,6 +159,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--batch-bytes", type=int, default=2**36, help="the most input to take into one batch")
     option("--every", metavar="INTERVAL", help='keep running, for example every "5 minutes"')
 
+    command(queries)
+
     option = command(query)
     option("name", choices=all_queries(), metavar="name")
     option("data_dir")
@@ -165,13 +173,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("changeflow").setLevel(logging.INFO)
     try:
-        args.action(SparkSession.getActiveSession() or build_session(), args)
+        args.action(args)
     except ChangeflowError as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _print_entries(entries: DataFrame) -> None:
     print(*entries.columns, sep="\t")
     for entry in sorted(entries.collect(), key=lambda entry: entry.entry_id):

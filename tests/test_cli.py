@@ -118,7 +118,18 @@ def test_single_table_commands(spark, tmp_path, settings):
     assert bag(live.select("id", "value")) == target(spark, settings, "copy")
 
 
-def test_a_ready_made_query_is_run_by_name(spark, tmp_path, data_root):
+def test_parquet_targets_are_partitioned_as_the_settings_say(spark, tmp_path, settings):
+    before, _, rest = settings.read_text().partition("[destination]\n")
+    in_parquet = f'path = "{tmp_path}/targets"\npartitioning.things = {{ name = "parity", expression = "id % 2" }}\n'
+    settings.write_text(f"{before}[destination]\n{in_parquet}{rest[rest.index('[groups]') :]}")
+    assert main(["load", str(settings), "things", "--keys", "id"]) == 0
+    assert sorted(path.name for path in tmp_path.glob("targets/data/*/parity=*")) == ["parity=0", "parity=1"]
+    assert target(spark, settings) == bag([(1, "a"), (2, "b")])
+
+
+def test_a_ready_made_query_is_listed_and_run_by_name(spark, tmp_path, data_root, capsys):
+    assert main(["queries"]) == 0
+    assert "How far each destination is behind" in capsys.readouterr().out
     assert main(["query", "delivery_backlog", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6
 
