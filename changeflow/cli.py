@@ -77,6 +77,7 @@ def export(args: argparse.Namespace) -> None:
         single_file=not (args.folder or args.split_by),
         split_by=args.split_by,
         keep_change_columns=args.keep_change_columns,
+        options=dict(args.option),
     )
     exporter, now = settings.exporter(), datetime.now(UTC)
     done = exporter.export_versions(spec, *args.versions, now) if args.versions else exporter.export_new(spec, now)
@@ -149,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--folder", action="store_true", help="write many files instead of one")
     option("--split-by", nargs="+", default=[], metavar="COLUMN", help="write one folder per value")
     option("--keep-change-columns", action="store_true", help="keep each row's change type and commit")
+    option("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for Spark's writer")
     option("--verify", action="store_true", help="read the export back and compare it with the feed")
 
     option = command(stream, "settings", "table")

@@ -16,9 +16,9 @@ EXACT_TIMES = {
 }
 
 
-def as_json(value: Column, *, keep_nulls: bool = True) -> Column:
-    """An array, map or struct as compact JSON."""
-    return F.to_json(value, {**EXACT_TIMES, "ignoreNullFields": str(not keep_nulls).lower()})
+def as_json(value: Column) -> Column:
+    """An array, map or struct as compact JSON, with null fields written out."""
+    return F.to_json(value, {**EXACT_TIMES, "ignoreNullFields": "false"})
 
 
 def as_base64(data: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
+SECONDS_PER_DAY = 86_400
 
 # Year-month-day, alone or followed by "T" or a space and hour:minute:second.
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
@@ -23,7 +24,8 @@ def utc_clock(instant: Column) -> Column:
 
 
 def utc_date(instant: Column) -> Column:
-    return utc_clock(instant).cast("date")
+    """The UTC date that holds the instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour(instant: Column) -> Column:

@@ -43,7 +43,7 @@ class ExportSpec:
     gather: shuffle by those columns first, so that each of their values gets few files.
     keep_change_columns: keep each row's type and commit, and write every change once. Without
         them a receiver cannot tell a delete from an upsert.
-    options: writer options that override the format's own, such as a CSV `sep`.
+    options: writer options that override the format's own, such as a CSV `sep` or a `compression`.
     """
 
     layer: str
@@ -207,4 +207,5 @@ def _path(spec: ExportSpec, window: VersionWindow, run_time: datetime) -> str:
         first_version=window.first,
         environment=spec.environment,
     )
-    return f"{spec.location.rstrip('/')}/{spec.table}/{stem}.{spec.output_format}"
+    ending = files.file_ending(spec.output_format, spec.options if spec.single_file else None)
+    return f"{spec.location.rstrip('/')}/{spec.table}/{stem}{ending}"

@@ -23,8 +23,8 @@ from changeflow.session import small_frame
 MIN_HOT_ROWS = 1_000
 # A key's share is judged against at least this many tasks, even if the session shuffles into fewer.
 MIN_TASKS = 8
-# A salt covers a fraction of a task's share, because several salts may be hashed to the same task.
-SALTS_PER_TASK = 4
+# Hot keys are cut into pieces well below a task's share, because several may be hashed to the same task.
+PIECES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.tasks_needed)
 
+    @property
+    def pieces(self) -> int:
+        """Into how many pieces the rows of all hot keys together should be cut."""
+        return PIECES_PER_TASK * sum(self.tasks_needed.values())
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with an ordinary key and those with a hot one, of any table that has the key columns."""
         is_hot = self._hash().isin(*self.tasks_needed)
@@ -80,7 +85,7 @@ class HotKeys:
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         if not self:
             return rows.withColumn("_salts", F.lit(1))
-        counts = [(key_hash, SALTS_PER_TASK * tasks) for key_hash, tasks in self.tasks_needed.items()]
+        counts = [(key_hash, PIECES_PER_TASK * tasks) for key_hash, tasks in self.tasks_needed.items()]
         salts = small_frame(rows.sparkSession, counts, "_hash bigint, _salts int")
         return rows.join(F.broadcast(salts), self._hash() == F.col("_hash"), "left").fillna(1, "_salts").drop("_hash")
 

@@ -1,8 +1,9 @@
 """Looking back and ahead along each key's rows without sorting a hot key in one task.
 
-Each ordinary key is one window. A hot key's rows are cut into stretches of neighbouring log
-positions, and each stretch is a window of its own. To carry values across the cuts, every stretch
-is given one more row: the nearest one with a value outside it, found from a summary of the stretches.
+Each ordinary key is one window. The rows of hot keys are cut into stretches of about equal size by
+range partitioning, and each stretch is a window of its own. To carry values across the cuts, every
+stretch is given one more row: the nearest one with a value outside it, found from a summary of the
+stretches. Their number follows that of the shuffle tasks, so the summary does not grow with the data.
 """
 
 from collections.abc import Sequence
@@ -13,16 +14,13 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.columns import column, columns
 from changeflow.operators.skew import HotKeys, first_per_key
-
-# A stretch spans at most 2 ** STRETCH_BITS log positions, which bounds its rows.
-STRETCH_BITS = 16
+from changeflow.session import written
 
 
 def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the column `name`: the nearest non-null entry of the column `value` among the key's earlier rows.
 
-    `order` must end in an integer log position. Rows of a key that are equal in `order` are
-    copies; one of them is kept.
+    Rows of a key that are equal in `order` are copies; one of them is kept.
     """
     return _Walk(keys, order, value, ascending=True).with_nearest(rows, name)
 
@@ -46,17 +44,22 @@ class _Walk:
         if not hot:
             return self._within(rows, self.keys, name)
         ordinary_rows, hot_rows = hot.split(rows)
-        *leading, log_position = self.order
-        block = F.shiftright(column(log_position), STRETCH_BITS).alias("_block")
-        stretched = hot_rows.withColumn("_stretch", F.struct(*columns(leading), block))
-        # Copies share their stretch, so they must go before it is brought into one task.
-        once_each = first_per_key(stretched, [*self.keys, *self.order], columns(self.order))
-        everything = ordinary_rows.unionByName(once_each, allowMissingColumns=True).unionByName(
+        stretched = self._in_stretches(hot_rows, hot.pieces)
+        everything = ordinary_rows.unionByName(stretched, allowMissingColumns=True).unionByName(
             self._carried_in(stretched), allowMissingColumns=True
         )
         walked = self._within(everything, [*self.keys, "_stretch"], name)
         return walked.where("_carried IS NULL").drop("_stretch", "_carried")
 
+    def _in_stretches(self, rows: DataFrame, stretches: int) -> DataFrame:
+        """One copy of each row, with the number of its `_stretch`."""
+        position = [*self.keys, *self.order]
+        # No range can part copies, so they must go first.
+        once_each = first_per_key(rows, position, columns(self.order))
+        in_ranges = once_each.repartitionByRange(stretches, *columns(position))
+        # Spark may choose other ranges each time, so the numbers are written down before they are used twice.
+        return written(in_ranges.withColumn("_stretch", F.spark_partition_id()), "stretches")
+
     def _within(self, rows: DataFrame, partition: Sequence[str], name: str) -> DataFrame:
         window, position = self._window(partition, self.order), F.struct(*columns(self.order))
         is_copy = position.eqNullSafe(F.lag(position).over(window))

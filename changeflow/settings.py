@@ -46,10 +46,12 @@ class Settings:
             raise ConfigError(f"cannot read the settings in {path}: {error}") from error
 
     def status(self, layout: StatusLayout) -> StatusTable:
-        section = self._section("status")
+        """A new status table takes over the rows of the catalog table that `initial_status` names for it, if any."""
+        section, earlier = self._section("status"), self._sections.get("initial_status", {}).get(layout.name)
+        initial = self._spark.read.table(earlier) if earlier else None
         if "path" in section:
-            return FileStatusTable(self._spark, section["path"], layout)
-        return JdbcStatusTable(self._database("status"), layout)
+            return FileStatusTable(self._spark, section["path"], layout, initial)
+        return JdbcStatusTable(self._database("status"), layout, initial)
 
     def replicator(self) -> Replicator:
         section = self._section("destination")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changeflow.errors import ConfigError
 from changeflow.functions.columns import columns
-from changeflow.functions.serialize import EXACT_TIMES, as_json
+from changeflow.functions.serialize import EXACT_TIMES
 from changeflow.session import small_frame
 from changeflow.storage import Location, NewFolder
 
@@ -34,6 +35,9 @@ FORMATS: dict[str, Options] = {
 }
 DEFAULT_FORMAT = "parquet"
 
+# The endings of compressed CSV files. With these codecs, parts that are joined end to end are one valid file.
+CSV_CODEC_ENDINGS = {"gzip": ".gz", "bzip2": ".bz2"}
+
 # The file in an export folder that names its current subfolder.
 CURRENT_MARKER = "_CURRENT"
 
@@ -41,6 +45,16 @@ _JSON_INDENT = "  "
 _JSON_SEPARATOR = ",\n"
 
 
+def file_ending(output_format: str, options: Options | None = None) -> str:
+    """The ending that a file made by `write_file` needs, such as `.csv.gz`: readers go by it to decompress."""
+    codec = str((options or {}).get("compression") or "none").lower()
+    if output_format == "parquet" or codec in ("none", "uncompressed"):
+        return f".{output_format}"
+    if output_format != "csv" or codec not in CSV_CODEC_ENDINGS:
+        raise ConfigError(f"a single {output_format} file cannot be compressed with {codec}; a folder can")
+    return f".csv{CSV_CODEC_ENDINGS[codec]}"
+
+
 def write_file(rows: DataFrame, path: str, output_format: str, options: Options | None = None) -> None:
     """Write the rows as one file that appears whole, replacing any of that name. JSON is one array.
 
@@ -60,7 +74,7 @@ def read_files(
     if output_format != "json":
         return _reader(spark, output_format, schema, options).load(list(paths))
     line = F.col("value")
-    record = F.from_json(F.rtrim(line, F.lit(",")), schema, {**EXACT_TIMES, "mode": "FAILFAST"})
+    record = F.from_json(F.rtrim(line, F.lit(",")), schema, _read_options(output_format, options))
     return spark.read.text(list(paths)).where(line.startswith(_JSON_INDENT)).select(F.inline(F.array(record)))
 
 
@@ -94,11 +108,15 @@ def read_folder(
 
 
 def _reader(spark: SparkSession, output_format: str, schema: Schema, options: Options | None) -> DataFrameReader:
+    return spark.read.format(output_format).schema(schema).options(**_read_options(output_format, options))
+
+
+def _read_options(output_format: str, options: Options | None) -> Options:
     settings = {**FORMATS[output_format], "mode": "FAILFAST", **(options or {})}
     if output_format == "csv":
         # An empty field is null in any case; a null marker that never occurs keeps "" from being null too.
         settings |= {"multiLine": True, "nullValue": settings["nullValue"] or uuid4().hex}
-    return spark.read.format(output_format).schema(schema).options(**settings)
+    return settings
 
 
 def _parts(folder: Location) -> list[Location]:
@@ -121,7 +139,7 @@ def _csv_file(rows: DataFrame, folder: Location, options: Options) -> Location:
 
 
 def _json_file(rows: DataFrame, folder: Location, options: Options) -> Location:
-    record = as_json(F.struct(*columns(rows.columns)), keep_nulls=not options["ignoreNullFields"])
+    record = F.to_json(F.struct(*columns(rows.columns)), options)
     rows.select(F.concat(F.lit(_JSON_INDENT), record)).write.text(str(folder), "none", lineSep=_JSON_SEPARATOR)
     parts = _parts(folder)
     if not parts:

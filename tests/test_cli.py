@@ -7,9 +7,11 @@ import pytest
 
 from changeflow.cli import main
 from changeflow.errors import ConfigError
+from changeflow.plans.progress import EXPORT_STATUS
+from changeflow.session import small_frame
 from changeflow.settings import Settings
 from changeflow.streaming.deliver import ApplyChanges
-from tests.building import bag, source_of
+from tests.building import at, bag, source_of
 
 # The bucket names and the login are made up for the test.
 SETTINGS = """
@@ -118,6 +120,14 @@ def test_single_table_commands(spark, tmp_path, settings):
     assert bag(live.select("id", "value")) == target(spark, settings, "copy")
 
 
+def test_exports_go_on_from_the_progress_of_an_earlier_pipeline(spark, tmp_path, settings):
+    small_frame(spark, [("things", "s3", at(1), 1)], EXPORT_STATUS.schema).createOrReplaceTempView("old_progress")
+    settings.write_text(settings.read_text() + '\n[initial_status]\nexport_status = "old_progress"\n')
+    options = ["--format", "csv", "--name-form", "{table}", "--option", "header", "false"]
+    assert main(["export", str(settings), "things", f"{tmp_path}/out", *options]) == 0
+    assert (tmp_path / "out/things/things.csv").read_text() == "2,b\n"
+
+
 def test_parquet_targets_are_partitioned_as_the_settings_say(spark, tmp_path, settings):
     before, _, rest = settings.read_text().partition("[destination]\n")
     in_parquet = f'path = "{tmp_path}/targets"\npartitioning.things = {{ name = "parity", expression = "id % 2" }}\n'

@@ -1,3 +1,5 @@
+import bz2
+import gzip
 import json
 from dataclasses import replace
 from datetime import UTC, date, datetime
@@ -148,3 +150,17 @@ def test_an_export_that_has_fallen_behind_the_history_says_so(exporter, spec, ca
     exporter.status.record(("things", "s3", SUNDAY, -1))
     assert exporter.export_new(spec, SUNDAY).rows == 2
     assert "versions 0 to 0 of things have left its history" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("codec", "ending", "unpack"), [("gzip", "gz", gzip.decompress), ("bzip2", "bz2", bz2.decompress)]
+)
+def test_a_csv_file_can_be_compressed_but_a_json_array_cannot(exporter, spec, codec, ending, unpack):
+    packed = replace(spec, output_format="csv", options={"compression": codec, "sep": ";"})
+    done = exporter.export_new(packed, SUNDAY)
+    assert done.path.endswith(f".csv.{ending}")
+    header, *records = unpack(Path(done.path).read_bytes()).decode().splitlines()
+    assert (header, sorted(records)) == ("id;value", ["1;", "1;a"])
+    assert exporter.verify(packed, done).first().agrees
+    with pytest.raises(ConfigError, match="a folder can"):
+        exporter.export_versions(replace(spec, options={"compression": codec}), 1, 3, SUNDAY)

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
-from changeflow.operators import skew, timeline
+from changeflow.operators import skew
 from changeflow.queries.catalog import all_queries
 from tests import by_hand
 from tests.comparing import assert_same_result, stated_sql
@@ -41,7 +41,6 @@ def checks(request, spark, data_root, tmp_path_factory):
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
             patch.setattr(skew, "MIN_HOT_ROWS", 2)
             patch.setattr(skew, "MIN_TASKS", 20)
-            patch.setattr(timeline, "STRETCH_BITS", 2)
         pool = ThreadPoolExecutor(6)
         yield {name: pool.submit(check_query, session, name, lake) for name in names}
         pool.shutdown(cancel_futures=True)

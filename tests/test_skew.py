@@ -21,10 +21,9 @@ LARGE = 30_000
 
 
 @pytest.fixture
-def tiny_stretches(monkeypatch):
-    """Lets a few dozen rows count as a hot key, cut into stretches of four log positions."""
+def small_hot_keys(monkeypatch):
+    """Lets a few dozen rows count as a hot key."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 40)
-    monkeypatch.setattr(timeline, "STRETCH_BITS", 2)
 
 
 @pytest.fixture
@@ -53,7 +52,7 @@ def hot_feed(spark, *, copies: bool = False):
 
 
 @pytest.mark.parametrize("look", [timeline.look_back, timeline.look_ahead])
-def test_nearest_values_cross_the_stretches_of_a_hot_key(spark, tiny_stretches, look):
+def test_nearest_values_cross_the_stretches_of_a_hot_key(spark, small_hot_keys, look):
     rng = random.Random(1)
     keys = [0] * 6 + [None] * 4 + list(range(1, 9))
     rows = [(rng.choice(keys), rng.randrange(4), place, rng.choice([place, None, None])) for place in range(-50, 300)]
@@ -69,7 +68,7 @@ def test_nearest_values_cross_the_stretches_of_a_hot_key(spark, tiny_stretches,
     assert bag(look(frame, ["key"], ["day", "place"], "value", "nearest")) == bag(expected)
 
 
-def test_history_and_lookups_of_a_hot_key_match_brute_force(spark, tiny_stretches):
+def test_history_and_lookups_of_a_hot_key_match_brute_force(spark, small_hot_keys):
     parents, children = random_feed_rows(1, 300), random_feed_rows(2, 100)
     changes = sorted({row for row in parents if row[3] in CHANGES and row[1] is not None})
 
@@ -88,7 +87,7 @@ def test_history_and_lookups_of_a_hot_key_match_brute_force(spark, tiny_stretche
 
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("limit", ["10m", "-1"], ids=["broadcast", "shuffled"])
-def test_every_kind_of_lookup_matches_brute_force(spark, configure, tiny_stretches, limit, null_safe):
+def test_every_kind_of_lookup_matches_brute_force(spark, configure, small_hot_keys, limit, null_safe):
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     # Hashes skip nulls, so (None, 1) counts as hot along with (1, None) although no row has it.
     keys = [(0, 0)] * 60 + [(1, None)] * 60 + [(9, 9)] * 60 + [(2, 2), (2, 2), (3, None), (4, 4)]
@@ -105,7 +104,7 @@ def test_every_kind_of_lookup_matches_brute_force(spark, configure, tiny_stretch
         assert bag(lookup(left, right, ["a", "b"], how, null_safe=null_safe)) == bag(wanted), how
 
 
-def test_salted_pairs_meet_exactly_once(spark, at_scale, tiny_stretches):
+def test_salted_pairs_meet_exactly_once(spark, at_scale, small_hot_keys):
     left = list(enumerate([0] * 90 + [1] * 90 + [2, 3, 3, 4] + [None] * 50))
     right = list(enumerate([0] * 90 + [2] * 90 + [1, 1, 3, 5] + [None] * 50))
     pairs = pair_rows(small_frame(spark, left, "l int, id int"), small_frame(spark, right, "r int, id bigint"), KEY)
@@ -114,8 +113,7 @@ def test_salted_pairs_meet_exactly_once(spark, at_scale, tiny_stretches):
 
 @pytest.mark.parametrize("copies", [False, True], ids=["hot key", "pile of copies"])
 @pytest.mark.parametrize("operation", ["merge", "pair_left", "pair_right", "ties", "check", "gather", "history"])
-def test_no_task_gets_a_hot_group_whole(spark, at_scale, monkeypatch, operation, copies):
-    monkeypatch.setattr(timeline, "STRETCH_BITS", 8)
+def test_no_task_gets_a_hot_group_whole(spark, at_scale, operation, copies):
     feed = hot_feed(spark, copies=copies)
     table, latest, keys = feed.select("id", "value"), latest_changes(feed, KEY), spark.range(LARGE)
     history = small_frame(spark, [(1, at(1))], "commit_version bigint, commit_timestamp timestamp")
