@@ -1,17 +1,22 @@
-"""The command line. Every command exits with 1 if anything that it was asked to deliver failed."""
+"""The command line. A command exits with 1 if any of its deliveries or checks failed."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.errors import ChangeflowError, ConfigError
 from changeflow.jobs.export import ExportSpec
-from changeflow.jobs.groups import GOOD_OUTCOMES
+from changeflow.jobs.groups import ENTRY_COLUMNS, GOOD_OUTCOMES
 from changeflow.jobs.naming import DEFAULT_NAME_FORM, NAME_FORMS
 from changeflow.jobs.replicate import WorkItem
+from changeflow.operators.commits import backlog
+from changeflow.operators.health import feed_findings
+from changeflow.plans.progress import EXPORT_STATUS, SYNC_STATUS, delivered_so_far
 from changeflow.queries.catalog import all_queries
 from changeflow.session import build_session
 from changeflow.settings import Settings
@@ -35,38 +40,57 @@ STREAM_JOBS = {
 }
 
 
+def status(args: argparse.Namespace) -> None:
+    """Show how many rows and commits of each source have yet to reach each kind of destination."""
+    settings = _settings(args)
+    names = [source.name for source in settings.sources]
+    delivered = delivered_so_far(names, settings.status(EXPORT_STATUS).read(), settings.status(SYNC_STATUS).read())
+    backlogs = [
+        backlog(source.feed(), **delivered[source.name].pending()).select(F.lit(source.name).alias("table_name"), "*")
+        for source in settings.sources
+    ]
+    _print_report(reduce(DataFrame.union, backlogs), "table_name", "destination_type")
+
+
+def check(args: argparse.Namespace) -> None:
+    """Count the faulty rows, doubtful commits and broken sequences of one table's feed, and fail if there are any."""
+    source = _settings(args).sources.table(args.table)
+    if _print_report(feed_findings(source.feed(), args.keys, source.history()), "subject", "problem"):
+        raise ChangeflowError(f"the feed of {source.name} is not sound")
+
+
 def run(args: argparse.Namespace) -> None:
     """Run the configured groups: load, sync or export every table that is due."""
-    settings = Settings.read(_session(), args.settings)
+    settings = _settings(args)
     runner, deliveries = settings.group_runner(), settings.deliveries()
     if args.plan_only:
         plan = runner.plan(deliveries, settings.history(), args.group)
-        _print_entries(plan.select("entry_id", "group_name", "destination_type", "source_table", "action", "problem"))
+        _print_report(plan.select(*ENTRY_COLUMNS, "action", "problem"), "entry_id")
         return
-    report = runner.run(deliveries, settings.history(), datetime.now(UTC), args.group)
-    _print_entries(report)
-    if undelivered := report.where(~report.outcome.isin(*GOOD_OUTCOMES)).count():
+    entries = _print_report(runner.run(deliveries, settings.history(), datetime.now(UTC), args.group), "entry_id")
+    if undelivered := sum(entry.outcome not in GOOD_OUTCOMES for entry in entries):
         raise ChangeflowError(f"{undelivered} entries were not delivered")
 
 
 def load(args: argparse.Namespace) -> None:
     """Load one table in full."""
-    settings = Settings.read(_session(), args.settings)
+    settings = _settings(args)
     item = WorkItem(settings.sources.table(args.table), args.keys, args.target)
     settings.replicator().load([item], recreate=not args.keep_definition)
 
 
 def sync(args: argparse.Namespace) -> None:
     """Merge one table's changes since its last sync into its target."""
-    settings = Settings.read(_session(), args.settings)
-    replicator, item = settings.replicator(), WorkItem(settings.sources.table(args.table), args.keys, args.target)
+    settings = _settings(args)
+    replicator = settings.replicator()
+    item = WorkItem(settings.sources.table(args.table), args.keys, args.target, delete_old_keys=args.delete_old_keys)
     for done in replicator.catch_up(item, args.commits) if args.commits else replicator.sync([item]):
         print(f"{done.table} is synced to {done.synced_to}: {done.counts}")
 
 
 def export(args: argparse.Namespace) -> None:
     """Export one table's new commits, or a chosen range of versions."""
-    settings = Settings.read(_session(), args.settings)
+    settings = _settings(args)
     spec = ExportSpec(
         args.layer or settings.sources.table(args.table).layer,
         args.table,
@@ -92,7 +116,7 @@ def stream(args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in needed}
     if not all(options.values()):
         raise ConfigError(f"the job {args.job} needs {' and '.join(f'--{name}' for name in needed)}")
-    source = Settings.read(_session(), args.settings).sources.table(args.table)
+    source = _settings(args).sources.table(args.table)
     job = job_class(_session(), args.folder, **options)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(source.stream(maxBytesPerTrigger=args.batch_bytes), **trigger).awaitTermination()
@@ -127,6 +151,11 @@ def build_parser() -> argparse.ArgumentParser:
     keys = {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "the merge keys"}
     target = {"help": "the target table, if its name is not the source's"}
 
+    command(status, "settings")
+
+    option = command(check, "settings", "table")
+    option("--keys", required=True, **keys)
+
     option = command(run, "settings")
     option("--group", action="append", default=[], help="run only this group; may be repeated")
     option("--plan-only", action="store_true", help="show what is due and deliver nothing")
@@ -140,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--keys", required=True, **keys)
     option("--target", **target)
     option("--commits", type=int, help="catch up in windows of this many commits")
+    option("--delete-old-keys", action="store_true", help="when an update changes a key, delete the old one")
 
     option = command(export, "settings", "table", "location")
     option("--layer", choices=LAYERS)
@@ -186,7 +216,13 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _print_entries(entries: DataFrame) -> None:
-    print(*entries.columns, sep="\t")
-    for entry in sorted(entries.collect(), key=lambda entry: entry.entry_id):
-        print(*("" if value is None else value for value in entry), sep="\t")
+def _settings(args: argparse.Namespace) -> Settings:
+    return Settings.read(_session(), args.settings)
+
+
+def _print_report(report: DataFrame, *order: str) -> list[Row]:
+    """Print a report of a few rows per table, separated by tabs, and return those rows."""
+    rows = sorted(report.collect(), key=lambda row: [row[name] for name in order])
+    for values in [report.columns, *rows]:
+        print(*("" if value is None else value for value in values), sep="\t")
+    return rows

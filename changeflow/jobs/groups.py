@@ -32,8 +32,8 @@ DEFAULT_KEYWORD = "data-lake"
 GOOD_OUTCOMES = ("loaded", "synced", "exported", "up_to_date")
 # The settings of a `GroupRunner` that a group may have for itself.
 GROUP_SETTINGS = {"buckets", "name_form", "environment", "rollback_on_error", "recreate"}
+ENTRY_COLUMNS = ("entry_id", "group_name", "destination_type", "source_table")
 
-_ENTRY_COLUMNS = ("entry_id", "group_name", "destination_type", "source_table")
 _RESULT_SCHEMA = "entry_id bigint, outcome string, detail string, rows_written bigint"
 
 
@@ -105,8 +105,8 @@ class GroupRunner:
         """Run all groups, or the named ones, and return a report with one row per entry.
 
         The `outcome` is loaded, synced, exported, up_to_date, invalid, unavailable (its source,
-        destination or bucket is not known) or failed. No entry stops another group. The progress
-        is read back from the status tables.
+        destination or bucket cannot be found) or failed. No entry stops another group. The
+        progress is read back from the status tables.
         """
         by_group = defaultdict(list)
         for entry in sorted(self.plan(config, history, groups).collect(), key=lambda entry: entry.entry_id):
@@ -124,7 +124,7 @@ class GroupRunner:
         return (
             config.join(small_frame(config.sparkSession, results, _RESULT_SCHEMA), "entry_id")
             .join(reached, ["source_table", "destination_type"], "left")
-            .select(*_ENTRY_COLUMNS, "outcome", "detail", "rows_written", "synced_to", "exported_version")
+            .select(*ENTRY_COLUMNS, "outcome", "detail", "rows_written", "synced_to", "exported_version")
         )
 
     def _run_group(self, entries: Sequence[Row], run_time: datetime) -> list[_Result]:
@@ -154,6 +154,8 @@ class GroupRunner:
             return "invalid", entry.problem
         if entry.source_table not in self.exporter.sources:
             return "unavailable", "no_source"
+        if not self.exporter.sources.table(entry.source_table).has_readable_history():
+            return "unavailable", "unreadable_history"
         if entry.destination_type == DATABASE and not self.replicator:
             return "unavailable", "no_destination"
         if entry.action == "skip":

@@ -27,6 +27,6 @@ def file_stem(
         fields["environment"] = environment
     try:
         return (form if "{" in form else NAME_FORMS[form.lower()]).format(**fields)
-    except (LookupError, TypeError, ValueError) as error:
+    except (AttributeError, LookupError, TypeError, ValueError) as error:
         log.warning("name form %r is not usable (%r); using the default name", form, error)
         return NAME_FORMS[DEFAULT_NAME_FORM].format(**fields)

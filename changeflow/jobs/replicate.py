@@ -9,13 +9,15 @@ from functools import partial
 from operator import methodcaller
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_TYPE, source_columns
+from changeflow.changes import CHANGE_TYPE, COMMIT_TIME, source_columns
 from changeflow.errors import ConfigError, TransformError
 from changeflow.functions.columns import columns, require_columns
 from changeflow.jobs.outcomes import raise_if_any_failed
 from changeflow.operators.align import destination_name, with_destination_names
 from changeflow.operators.latest import latest_changes
+from changeflow.operators.rekeys import with_old_keys_deleted
 from changeflow.operators.staging import flatten
 from changeflow.parallel import side_by_side
 from changeflow.plans.progress import DATABASE
@@ -23,7 +25,7 @@ from changeflow.plans.syncs import next_window_end
 from changeflow.retry import Retry
 from changeflow.sinks.destination import Destination, MergeCounts, Transaction, staging_name
 from changeflow.sinks.status import StatusTable
-from changeflow.sources.table import SourceTable
+from changeflow.sources.table import SourceTable, within
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ class WorkItem:
     window: the first and last commit time to sync, instead of those from the status and history.
     transform: applied to the rows before they are written. In a sync it must keep `_change_type`
         and one row per key.
+    delete_old_keys: when an update changes a merge key, a sync also deletes the row with the old one.
     """
 
     source: SourceTable
@@ -43,6 +46,7 @@ class WorkItem:
     target_table: str | None = None
     window: tuple[datetime | None, datetime | None] | None = None
     transform: Callable[[DataFrame], DataFrame] | None = None
+    delete_old_keys: bool = False
 
     @property
     def target(self) -> str:
@@ -93,6 +97,7 @@ class Replicator:
     order. If any failed, the report comes in a `RunFailed`.
 
     nested_as_json, binary_as_base64: whether such columns are delivered as text.
+    add_columns: a sync adds the source's new columns to the target, instead of leaving them out.
     tables_at_once: how many tables are worked on at the same time. Within a transaction they are
         always merged in the order of the work list.
     """
@@ -101,6 +106,7 @@ class Replicator:
     status: StatusTable
     nested_as_json: bool = True
     binary_as_base64: bool = False
+    add_columns: bool = False
     tables_at_once: int = 1
     retry: Retry = Retry()
 
@@ -113,7 +119,7 @@ class Replicator:
         return self._run(items, self._load_units(items, recreate))
 
     def sync(self, items: Sequence[WorkItem], *, rollback_on_error: bool = True) -> list[TableOutcome]:
-        """Merge each key's latest change since the last sync into the targets, on the columns they share.
+        """Merge each key's latest change since the last sync into the targets.
 
         With `rollback_on_error` all tables are committed together or not at all; otherwise each on its own.
         """
@@ -206,19 +212,16 @@ class Replicator:
         return _Delivery(item, "loaded", rows, methodcaller("refill", item.target), taken)
 
     def _prepare_sync(self, item: WorkItem) -> _Delivery:
-        if not item.merge_keys:
-            raise ConfigError(f"table {item.source.name} has no merge keys")
         start, end = self._window(item)
-        changes = item.source.changes_by_time(start, end)
-        require_columns(changes.columns, item.merge_keys, f"the change feed of {item.source.name}")
+        rows = self._as_delivered(item, _latest_in_window(item, start, end))
+        require_columns(rows.columns, [CHANGE_TYPE, *item.target_keys], f"the transformed feed of {item.source.name}")
         accepted = [CHANGE_TYPE, *map(destination_name, self.destination.columns(item.target))]
         require_columns(accepted, item.target_keys, f"target {item.target}")
-
-        latest = latest_changes(changes if end else changes.limit(0), item.merge_keys)
-        rows = self._as_delivered(item, latest.select(*columns(source_columns(latest)), CHANGE_TYPE))
-        require_columns(rows.columns, [CHANGE_TYPE, *item.target_keys], f"the transformed feed of {item.source.name}")
-        shared = rows.select(*columns(name for name in rows.columns if name in accepted))
-        return _Delivery(item, "synced", shared, methodcaller("merge", item.target, item.target_keys), end)
+        new_columns = [name for name in rows.columns if name not in accepted]
+        if new_columns and not self.add_columns:
+            log.warning("target %s lacks the column(s) %s, which are left out", item.target, ", ".join(new_columns))
+            rows = rows.drop(*new_columns)
+        return _Delivery(item, "synced", rows, methodcaller("merge", item.target, item.target_keys), end)
 
     def _as_delivered(self, item: WorkItem, rows: DataFrame) -> DataFrame:
         if item.transform:
@@ -229,6 +232,19 @@ class Replicator:
         return with_destination_names(flatten(rows, nested=self.nested_as_json, binary=self.binary_as_base64))
 
 
+def _latest_in_window(item: WorkItem, start: datetime | None, end: datetime | None) -> DataFrame:
+    """Each key's latest values with their `_change_type`. A window without an end is empty."""
+    if not item.merge_keys:
+        raise ConfigError(f"table {item.source.name} has no merge keys")
+    changes = item.source.changes_by_time(start, end)
+    require_columns(changes.columns, item.merge_keys, f"the change feed of {item.source.name}")
+    if item.delete_old_keys:
+        with_pre_images = item.source.feed().where(within(COMMIT_TIME, start, end))
+        changes = with_old_keys_deleted(with_pre_images, item.merge_keys)
+    latest = latest_changes(changes if end else changes.where(F.lit(False)), item.merge_keys)
+    return latest.select(*columns(source_columns(latest)), CHANGE_TYPE)
+
+
 def _refuse_shared_names(items: Sequence[WorkItem]) -> None:
     if len({item.source.name for item in items}) < len(items):
         raise ConfigError("a source is listed twice, and its targets would share one progress record")

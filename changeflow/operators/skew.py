@@ -95,8 +95,10 @@ class HotKeys:
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks among which a shuffle shares its rows."""
-    configured = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    tasks = int(configured) if configured.isdigit() else rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = before_coalescing or spark.conf.get("spark.sql.shuffle.partitions")
+    tasks = int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
     return max(tasks, MIN_TASKS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.changes import CHANGE_COLUMNS, CHANGE_ID, UPSERTS, typed
 from changeflow.jobs.upkeep import QUARANTINE, screen_feed
-from changeflow.operators import commits, quality, reconcile
+from changeflow.operators import commits, health, quality, reconcile
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.merge import merge
 from changeflow.operators.staging import without_change_columns
@@ -34,6 +34,12 @@ def change_sequence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sequence_breaks(Lake(spark, data_dir).feed("accounts"), KEYS["accounts"])
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many faulty rows, doubtful commits and broken sequences each feed has, by kind of problem."""
+    lake = Lake(spark, data_dir)
+    return per_table(lambda table: health.feed_findings(lake.feed(table), KEYS[table], lake.source(table).history()))
+
+
 def merge_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with several changes at their last commit time."""
     lake = Lake(spark, data_dir)

@@ -1,23 +1,70 @@
 """The results of `quality`, stated in DuckDB's SQL."""
 
-from changeflow.queries.lake_sql import ACCOUNT, ALL_FEEDS, CHANGE, KNOWN_TYPE, MAR_1, for_tables, latest, merged, same
-
-VALIDATE_CHANGE_FEED = f"""
-WITH changes AS (
-    SELECT _change_id, account_id, _change_type, _commit_version, _commit_timestamp, count(*) AS copies
-    FROM account_changes GROUP BY ALL
+from changeflow.queries.lake import KEYS
+from changeflow.queries.lake_sql import (
+    ACCOUNT,
+    ALL_FEEDS,
+    CHANGE,
+    COVERAGE,
+    FEEDS,
+    FLAT_PAYMENT,
+    KNOWN_TYPE,
+    MAR_1,
+    each,
+    for_tables,
+    latest,
+    merged,
+    same,
 )
-SELECT _change_id, 'repeat' AS reason, copies - 1 AS row_count FROM changes WHERE copies > 1
-UNION ALL
-SELECT _change_id,
-       CASE WHEN ({KNOWN_TYPE}) IS NOT TRUE THEN 'unknown_type'
-            WHEN account_id IS NULL THEN 'null_key'
-            WHEN table_name IS NULL THEN 'unknown_commit' END AS reason,
-       1
-FROM changes LEFT JOIN commit_history
-  ON table_name = 'accounts' AND commit_version = _commit_version AND commit_timestamp = _commit_timestamp
-WHERE reason IS NOT NULL
-"""
+
+
+def _quarantined(table: str) -> str:
+    keys = ", ".join(KEYS[table])
+    return f"""
+    WITH changes AS (
+        SELECT _change_id, {keys}, _change_type, _commit_version, _commit_timestamp, count(*) AS copies
+        FROM {FEEDS[table]} GROUP BY ALL
+    )
+    SELECT _change_id, 'repeat' AS reason, copies - 1 AS row_count FROM changes WHERE copies > 1
+    UNION ALL
+    SELECT _change_id,
+           CASE WHEN ({KNOWN_TYPE}) IS NOT TRUE THEN 'unknown_type'
+                WHEN {each(keys, "{} IS NULL", " OR ")} THEN 'null_key'
+                WHEN table_name IS NULL THEN 'unknown_commit' END AS reason,
+           1
+    FROM changes LEFT JOIN commit_history
+      ON table_name = '{table}' AND commit_version = _commit_version AND commit_timestamp = _commit_timestamp
+    WHERE reason IS NOT NULL
+    """
+
+
+def _sequence_breaks(table: str) -> str:
+    keys = ", ".join(KEYS[table])
+    same_extras = each("c, p", "list_sort(map_entries({}.extras))", " IS NOT DISTINCT FROM ")
+    same_values = {
+        "accounts": same(ACCOUNT, "c", "p"),
+        "coverages": same(COVERAGE, "c", "p"),
+        "payments": same(f"{FLAT_PAYMENT}, line_items", "c", "p") + f" AND {same_extras}",
+    }
+    return f"""
+    WITH placed AS (
+        SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _commit_timestamp, _change_id) AS place
+        FROM (SELECT DISTINCT * FROM {FEEDS[table]} WHERE {KNOWN_TYPE} AND {each(keys, "{} IS NOT NULL", " AND ")})
+    )
+    SELECT c._change_id, {each(keys, "c.{}")}, p._change_id AS previous_change_id,
+           CASE WHEN p._change_type = 'update_preimage' AND c._change_type <> 'update_postimage'
+                    THEN 'missing_postimage'
+                WHEN p._change_type <> 'update_preimage' AND c._change_type = 'update_postimage' THEN 'missing_preimage'
+                WHEN p._change_type <> 'delete' AND c._change_type = 'insert' THEN 'insert_on_live'
+                WHEN c._change_type NOT IN ('update_preimage', 'delete') THEN NULL
+                WHEN p._change_type = 'delete' THEN 'change_after_delete'
+                WHEN NOT ({same_values[table]}) THEN 'stale_image' END AS problem
+    FROM placed c JOIN placed p ON {same(keys, "c", "p")} AND p.place = c.place - 1
+    WHERE problem IS NOT NULL
+    """
+
+
+VALIDATE_CHANGE_FEED = _quarantined("accounts")
 
 FEED_HISTORY_GAPS = f"""
 SELECT table_name, commit_version,
@@ -32,21 +79,15 @@ FULL JOIN (SELECT * FROM commit_history WHERE table_name IN ('accounts', 'covera
 GROUP BY 1, 2 HAVING problem IS NOT NULL
 """
 
-CHANGE_SEQUENCE_BREAKS = f"""
-WITH placed AS (
-    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY _commit_timestamp, _change_id) AS place
-    FROM (SELECT DISTINCT * FROM account_changes WHERE {KNOWN_TYPE} AND account_id IS NOT NULL)
+CHANGE_SEQUENCE_BREAKS = _sequence_breaks("accounts")
+
+FEED_HEALTH = for_tables(
+    lambda table: f"""
+    SELECT 'rows' AS subject, reason AS problem, sum(row_count)::BIGINT AS cases FROM ({_quarantined(table)}) GROUP BY 2
+    UNION ALL SELECT 'commits', problem, count(*) FROM ({FEED_HISTORY_GAPS}) WHERE table_name = '{table}' GROUP BY 2
+    UNION ALL SELECT 'sequences', problem, count(*) FROM ({_sequence_breaks(table)}) GROUP BY 2
+    """
 )
-SELECT c._change_id, c.account_id, p._change_id AS previous_change_id,
-       CASE WHEN p._change_type = 'update_preimage' AND c._change_type <> 'update_postimage' THEN 'missing_postimage'
-            WHEN p._change_type <> 'update_preimage' AND c._change_type = 'update_postimage' THEN 'missing_preimage'
-            WHEN p._change_type <> 'delete' AND c._change_type = 'insert' THEN 'insert_on_live'
-            WHEN c._change_type NOT IN ('update_preimage', 'delete') THEN NULL
-            WHEN p._change_type = 'delete' THEN 'change_after_delete'
-            WHEN NOT {same(ACCOUNT, "c", "p")} THEN 'stale_image' END AS problem
-FROM placed c JOIN placed p ON p.account_id = c.account_id AND p.place = c.place - 1
-WHERE problem IS NOT NULL
-"""
 
 MERGE_TIE_CONFLICTS = f"""
 SELECT account_id, _commit_timestamp AS commit_timestamp, count(*) AS tied_rows,

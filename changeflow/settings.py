@@ -24,7 +24,7 @@ from changeflow.sinks.parquet_destination import ParquetDestination
 from changeflow.sinks.status import FileStatusTable, JdbcStatusTable, StatusTable
 from changeflow.sinks.tables import Partitioning, TableStore
 from changeflow.sources.delta import DeltaSource
-from changeflow.sources.parquet import ParquetSource
+from changeflow.sources.parquet import HISTORY_SCHEMA, ParquetSource
 from changeflow.sources.table import Sources, SourceTable
 
 SOURCE_FORMATS = {"parquet": ParquetSource, "delta": DeltaSource}
@@ -85,12 +85,13 @@ class Settings:
         return small_frame(self._spark, [[entry.get(name) for name in schema.names] for entry in entries], schema)
 
     def history(self) -> DataFrame:
-        """The commits of all sources, by `table_name`."""
+        """The commits of all sources that can be read, by `table_name`."""
         histories = [
-            source.history().select(F.lit(source.name).alias("table_name"), "commit_version", "commit_timestamp")
+            source.history().withColumn("table_name", F.lit(source.name))
             for source in self.sources
+            if source.has_readable_history()
         ]
-        return reduce(DataFrame.unionByName, histories)
+        return reduce(DataFrame.unionByName, histories, small_frame(self._spark, [], HISTORY_SCHEMA))
 
     def _section(self, name: str):
         if not self._sections.get(name):

@@ -33,7 +33,7 @@ class Transaction(ABC):
 
     @abstractmethod
     def merge(self, table: str, keys: Sequence[str]) -> MergeCounts:
-        """Apply the staged changes, one per key, to the target."""
+        """Apply the staged changes, one per key, to the target, which gains any staged column that it lacks."""
 
     @abstractmethod
     def recreate(self, table: str, keys: Sequence[str]) -> None:

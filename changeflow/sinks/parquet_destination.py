@@ -41,7 +41,7 @@ class ParquetTransaction(Transaction):
         changes = store.scan(staged.draft)
 
         def write() -> None:
-            self._replace(table, write_merged(store, stored, changes, keys))
+            self._replace(table, write_merged(store, stored, changes, keys, add_columns=True))
 
         def count() -> MergeCounts:
             return MergeCounts(**dict(count_actions(store.scan(stored), changes, keys).collect()))

@@ -1,5 +1,6 @@
 """What every source table offers, whatever format it is kept in."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from changeflow.functions.times import in_utc
 from changeflow.operators.commits import commit_times, history_bounds
 from changeflow.operators.latest import current_rows
 
+log = logging.getLogger(__name__)
+
 # The layers of a lake, from raw to refined.
 LAYERS = ("bronze", "silver", "gold")
 
@@ -36,8 +39,8 @@ class SourceTable(ABC):
         """The change feed as a stream. Reader options such as `maxBytesPerTrigger` bound its batches."""
 
     def history(self) -> DataFrame:
-        """One row per commit, with `commit_version` and `commit_timestamp`."""
-        return commit_times(self.feed())
+        """One row per commit, with `commit_version`, `commit_timestamp` and, where known, `operation_name`."""
+        return commit_times(self.feed()).withColumn("operation_name", F.lit(None).cast("string"))
 
     def snapshot(self, keys: Sequence[str]) -> tuple[DataFrame, datetime | None]:
         """All rows of the table and the time of the last commit they reflect. By default the feed is replayed."""
@@ -59,6 +62,14 @@ class SourceTable(ABC):
     def last_commit_time(self) -> datetime | None:
         return in_utc(history_bounds(self.history()).first().max_ts)
 
+    def has_readable_history(self) -> bool:
+        try:
+            self.history()
+        except FeedError as error:
+            log.warning("%s", error)
+            return False
+        return True
+
     @contextmanager
     def _reading(self, what: str) -> Iterator[None]:
         try:

@@ -89,8 +89,9 @@ def test_configured_groups_load_then_sync_and_export_what_is_new(spark, tmp_path
 
 def test_bad_entries_fail_the_run_but_stop_no_others(settings, capsys):
     entry = '\n[[deliveries]]\ndestination_type = "{}"\nsource_table = "{}"\nlayer = "silver"\n'
-    extras = [("ftp", "things"), ("s3", "things"), ("s3", "unheard_of"), ("sqlserver", "things")]
-    settings.write_text(settings.read_text() + "".join(entry.format(*extra) for extra in extras))
+    extras = [("ftp", "things"), ("s3", "things"), ("s3", "unheard_of"), ("sqlserver", "things"), ("s3", "lost")]
+    lost = f'\n[[sources]]\nname = "lost"\nfeed_path = "{settings.parent}/absent"\n'
+    settings.write_text(settings.read_text() + lost + "".join(entry.format(*extra) for extra in extras))
     assert main(["run", str(settings)]) == 1
     assert outcomes(capsys) == [
         ["loaded", ""],
@@ -99,9 +100,24 @@ def test_bad_entries_fail_the_run_but_stop_no_others(settings, capsys):
         ["invalid", "listed_twice"],
         ["unavailable", "no_source"],
         ["invalid", "no_keys"],
+        ["unavailable", "unreadable_history"],
     ]
 
 
+def test_the_status_shows_what_is_still_to_be_delivered(settings, capsys):
+    assert main(["load", str(settings), "things", "--keys", "id"]) == main(["status", str(settings)]) == 0
+    shown = [line.split("\t")[:4] for line in capsys.readouterr().out.splitlines()[1:]]
+    assert shown == [["things", "s3", "2", "2"], ["things", "sqlserver", "0", "0"]]
+
+
+def test_a_check_fails_once_the_feed_has_a_fault(spark, tmp_path, settings, capsys):
+    check = ["check", str(settings), "things", "--keys", "id"]
+    assert main(check) == 0
+    source_of(spark, tmp_path, "things", (1, "insert", 1, "a"))
+    assert main(check) == 1
+    assert capsys.readouterr().out.endswith("cases\nrows\trepeat\t1\n")
+
+
 def test_single_table_commands(spark, tmp_path, settings):
     table = [str(settings), "things"]
     assert main(["sync", *table, "--keys", "id", "--target", "copy"]) == 1
