@@ -100,6 +100,7 @@ def export(args: argparse.Namespace) -> None:
         args.environment,
         single_file=not (args.folder or args.split_by),
         split_by=args.split_by,
+        gather=args.gather,
         keep_change_columns=args.keep_change_columns,
         options=dict(args.option),
     )
@@ -131,7 +132,7 @@ def query(args: argparse.Namespace) -> None:
         result.show()
 
 
-def queries(args: argparse.Namespace) -> None:
+def queries(_: argparse.Namespace) -> None:
     """List the ready-made queries and what each does."""
     for name, function in all_queries().items():
         print(f"{name:<28} {function.__doc__.splitlines()[0]}")
@@ -179,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--versions", nargs=2, type=int, metavar=("FIRST", "LAST"))
     option("--folder", action="store_true", help="write many files instead of one")
     option("--split-by", nargs="+", default=[], metavar="COLUMN", help="write one folder per value")
+    option("--gather", action="store_true", help="shuffle first, so that each of those folders gets few files")
     option("--keep-change-columns", action="store_true", help="keep each row's change type and commit")
     option("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for Spark's writer")
     option("--verify", action="store_true", help="read the export back and compare it with the feed")
@@ -188,7 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("folder", help="for the job's output and checkpoint")
     option("--keys", **keys)
     option("--watched", metavar="COLUMN", help="the column whose movements are published")
-    option("--batch-bytes", type=int, default=2**36, help="the most input to take into one batch")
+    option("--batch-bytes", type=int, default=64 * 2**30, help="the most input to take into one batch")
     option("--every", metavar="INTERVAL", help='keep running, for example every "5 minutes"')
 
     command(queries)

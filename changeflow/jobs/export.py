@@ -123,7 +123,7 @@ class Exporter:
     def export_versions(
         self, spec: ExportSpec, first: int | None, last: int | None, run_time: datetime
     ) -> ExportOutcome:
-        """Export these versions, where None is no bound, whatever the status says. It follows, even backwards."""
+        """Export these versions, where None is no bound. The status moves to the last one written, even backwards."""
         return self._export(spec, VersionWindow(first, last, in_utc(run_time).date()), run_time)
 
     def export_group(self, specs: Sequence[ExportSpec], run_time: datetime) -> list[ExportOutcome]:
@@ -188,10 +188,11 @@ def _as_exported(spec: ExportSpec, changes: DataFrame) -> DataFrame:
 
 
 def _suits_one_file(rows: DataFrame, path: str, max_rows: int) -> bool:
-    """An export that replaces an earlier one takes its form. A feed of under `max_rows` bytes is not even counted."""
+    """Whether to write one file rather than a folder. An export that replaces an earlier one takes its form."""
     earlier = Location(rows.sparkSession, path)
     if earlier.exists():
         return not earlier.is_folder()
+    # A row takes about a byte at the very least, so a small feed need not be counted.
     if estimated_bytes(rows) <= max_rows or rows.count() <= max_rows:
         return True
     log.warning("%s is written as a folder, because it has more than %d rows", path, max_rows)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from changeflow.errors import ConfigError
@@ -53,7 +53,8 @@ class GroupRunner:
     replicator: may be left out if there are only exports.
     buckets: the location for each bucket keyword.
     s3_root: what stands for `s3://` in configured addresses, such as `s3a://` or a folder for trials.
-    rollback_on_error, recreate: as for `Replicator`. A rollback undoes only the failing table's group.
+    rollback_on_error, recreate: as for `Replicator`. A rollback undoes only the failing table's group,
+        none of whose tables is even tried if one of them is invalid or unavailable.
     overrides: by group name, other values for any of `GROUP_SETTINGS`.
     """
 
@@ -75,7 +76,8 @@ class GroupRunner:
         """Every entry with its `action` (load, sync, export or skip), or the `problem` that bars it.
 
         `history` lists the commits of all tables. Of several sound entries for one table and
-        destination type only the first runs, because they would share one progress record.
+        destination type only the first runs, because they would share one progress record. The same
+        goes for entries that would write to one target table.
         """
         kind = F.col("load_kind")
         syncs = sync_work_list(config, self._sync_status(), history).withColumns(
@@ -93,10 +95,9 @@ class GroupRunner:
         entries = syncs.unionByName(exports, allowMissingColumns=True).unionByName(
             others.withColumn("problem", F.lit("bad_destination")), allowMissingColumns=True
         )
-        first_listed = F.min("entry_id").over(Window.partitionBy("destination_type", "source_table", "problem"))
-        problem = F.coalesce("problem", F.when(F.col("entry_id") > first_listed, "listed_twice"))
         return (
-            entries.withColumn("problem", problem)
+            entries.withColumn("problem", _unless_first_with(F.col("source_table"), "listed_twice"))
+            .withColumn("problem", _unless_first_with(F.lower("staging_table"), "shared_target"))
             .withColumn("action", F.when(F.isnull("problem"), F.col("action")))
             .where(F.col("group_name").isin(*groups) if groups else F.lit(True))
         )
@@ -111,6 +112,8 @@ class GroupRunner:
         by_group = defaultdict(list)
         for entry in sorted(self.plan(config, history, groups).collect(), key=lambda entry: entry.entry_id):
             by_group[entry.group_name].append(entry)
+        if unknown := set(groups) - set(by_group):
+            raise ConfigError(f"there is no group {', '.join(sorted(unknown))}")
         results = []
         for group, entries in by_group.items():
             results += replace(self, **self.overrides.get(group, {}))._run_group(entries, run_time)
@@ -128,25 +131,36 @@ class GroupRunner:
         )
 
     def _run_group(self, entries: Sequence[Row], run_time: datetime) -> list[_Result]:
-        held_back, ready = [], {DATABASE: [], FILES: []}
-        for entry in entries:
-            if obstacle := self._obstacle(entry):
-                held_back.append(_Result(entry.entry_id, *obstacle))
-            else:
-                ready[entry.destination_type].append(entry)
-        return held_back + self._replicate(ready[DATABASE]) + self._export(ready[FILES], run_time)
+        tables = [entry for entry in entries if entry.destination_type == DATABASE]
+        others = [entry for entry in entries if entry.destination_type != DATABASE]
+        return self._replicate(tables) + self._export(others, run_time)
 
     def _replicate(self, entries: Sequence[Row]) -> list[_Result]:
-        if not entries:
-            return []
-        items = [self._work_item(entry) for entry in entries]
+        ready, held_back = self._sort_out(entries)
+        if not ready:
+            return held_back
+        if self.rollback_on_error and any(result.outcome not in GOOD_OUTCOMES for result in held_back):
+            return held_back + [_Result(entry.entry_id, "failed", "incomplete_group") for entry in ready]
+        items = [self._work_item(entry) for entry in ready]
         options = {"recreate": self.recreate, "rollback_on_error": self.rollback_on_error}
         outcomes = all_outcomes(lambda: self.replicator.load_or_sync(items, **options))
-        return list(map(_result, entries, outcomes))
+        return [*held_back, *map(_result, ready, outcomes)]
 
     def _export(self, entries: Sequence[Row], run_time: datetime) -> list[_Result]:
-        specs = [self._export_spec(entry) for entry in entries]
-        return list(map(_result, entries, all_outcomes(lambda: self.exporter.export_group(specs, run_time))))
+        ready, held_back = self._sort_out(entries)
+        specs = [self._export_spec(entry) for entry in ready]
+        outcomes = all_outcomes(lambda: self.exporter.export_group(specs, run_time))
+        return [*held_back, *map(_result, ready, outcomes)]
+
+    def _sort_out(self, entries: Sequence[Row]) -> tuple[list[Row], list[_Result]]:
+        """The entries that are to be run, and the results of those that are not."""
+        ready, held_back = [], []
+        for entry in entries:
+            if obstacle := self._obstacle(entry):
+                held_back.append(_Result(entry.entry_id, *obstacle))
+            else:
+                ready.append(entry)
+        return ready, held_back
 
     def _obstacle(self, entry: Row) -> tuple[str, str | None] | None:
         """The outcome and detail of an entry that is not to be run."""
@@ -182,6 +196,12 @@ class GroupRunner:
         return small_frame(self.exporter.status.spark, [], SYNC_STATUS.schema)
 
 
+def _unless_first_with(value: Column, problem: str) -> Column:
+    """An entry's own problem, or else the given one if an earlier sound entry of its kind has the same value."""
+    first_listed = F.min("entry_id").over(Window.partitionBy("destination_type", "problem", value))
+    return F.coalesce("problem", F.when(value.isNotNull() & (F.col("entry_id") > first_listed), problem))
+
+
 def _result(entry: Row, done: TableOutcome | ExportOutcome) -> _Result:
     detail = done.error and f"{type(done.error).__name__}: {done.error}".splitlines()[0]
     return _Result(entry.entry_id, done.outcome, detail, done.rows)

@@ -20,7 +20,8 @@ def file_stem(
     """The file name without its extension. A form that is unknown or cannot be filled gives the default name.
 
     `from_version` makes an export exactly-once: a run that repeats a window whose status was
-    never stored starts at the same version, and so replaces the earlier file.
+    never stored starts at the same version, and so replaces the earlier file. Any other form must
+    give each run a name of its own; `weekly_report` does so only for one run a day.
     """
     fields = {"table": table, "run_time": run_time, "start_date": start_date, "first_version": first_version}
     if environment:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.changes import CHANGE_KINDS, COMMIT_TIME, COMMIT_VERSION, is_deliverable
-from changeflow.functions.columns import first_that_applies
+from changeflow.functions.columns import any_of, first_that_applies
 from changeflow.operators.bitmaps import ID_BLOCK, change_bits, united_bits
 
 # The operations of a commit history that change rows; others, such as OPTIMIZE, only move files.
@@ -63,8 +63,10 @@ def backlog(feed: DataFrame, **pending: Column) -> DataFrame:
     """One row per destination, named by keyword, with the rows and commits it has yet to receive.
 
     Each condition says from a row's commit version and time whether it is still due there.
+    They are pushed down, so files that have been delivered everywhere are skipped.
     """
-    commits = feed.where(is_deliverable()).groupBy(COMMIT_VERSION, COMMIT_TIME).agg(F.count("*").alias("_rows"))
+    undelivered = feed.where(is_deliverable() & any_of(pending.values()))
+    commits = undelivered.groupBy(COMMIT_VERSION, COMMIT_TIME).agg(F.count("*").alias("_rows"))
     per_destination = [
         F.struct(
             F.lit(destination).alias("destination_type"),

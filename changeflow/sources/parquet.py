@@ -28,7 +28,7 @@ class ParquetSource(SourceTable):
     """A table read from Parquet. Version and time windows are pushed down to the files.
 
     feed_schema: the feed's declared schema as DDL. Declare it if older files lack later columns.
-    history_path: commits by `table_name`; without it the history is derived from the feed.
+    history_path: commits by `table_name`; without it every run scans the feed's commit columns.
     snapshot_path, snapshot_time: a full copy and the time it was taken, for full loads.
     description_path: catalog descriptions by `table_name`, for declared text lengths.
     """
