@@ -1,5 +1,6 @@
 """The SQL that each database is sent, and the guards around JDBC."""
 
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import DataType
 
 from changeflow.errors import ConfigError, WriteError
+from changeflow.parallel import side_by_side
 from changeflow.retry import Retry
 from changeflow.session import small_frame
 from changeflow.sinks.destination import staging_name
@@ -80,6 +82,12 @@ def test_rows_doubled_by_a_repeated_task_are_noticed(spark, monkeypatch):
         embedded_database(spark, "gold").write_anew("things", spark.range(5), {"id": "BIGINT"})
 
 
+def test_tables_can_be_written_side_by_side_into_a_new_schema(spark):
+    database = embedded_database(spark, "gold")
+    writes = [partial(database.write_anew, f"table_{rows}", spark.range(rows), {"id": "BIGINT"}) for rows in range(4)]
+    assert side_by_side(spark, writes) == [0, 1, 2, 3]
+
+
 def test_a_table_is_read_by_several_tasks_without_losing_null_keys(spark):
     database, rows = embedded_database(spark, "gold"), [(None,), *[(number,) for number in range(-50, 50)]]
     database.write_anew("things", small_frame(spark, rows, "id int"), {"id": "INTEGER"})
