@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from changeflow.functions.columns import all_of, columns
+from changeflow.functions.serialize import as_json
 
 
 def comparable(value: Column, data_type: DataType) -> Column:
@@ -23,10 +24,15 @@ def comparable(value: Column, data_type: DataType) -> Column:
 
 
 def row_content(rows: DataFrame) -> Column:
-    """A whole row of the frame as one value that can be compared, hashed and grouped by."""
+    """A whole row of the frame as one value that can be compared and grouped by."""
     return comparable(F.struct(*columns(rows.columns)), rows.schema)
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A 64-bit hash of a whole row. It is taken of JSON, because Spark's own overlooks which column a null is in."""
+    return F.xxhash64(as_json(row_content(rows)))
+
+
 def rows_match(left: Column, right: Column, fields: Iterable[StructField], *, null_safe: bool = True) -> Column:
     """Whether two rows agree in all the fields. NaN equals NaN; nested values compare by content.
 

@@ -8,9 +8,8 @@ from pyspark.sql.types import DecimalType
 
 from changeflow.changes import COMMIT_TIME, DELETE, typed
 from changeflow.functions.columns import all_present, column, columns, first_that_applies
-from changeflow.functions.compare import row_content
+from changeflow.functions.compare import row_content, row_digest
 from changeflow.functions.decimals import MAX_PRECISION
-from changeflow.functions.serialize import as_json
 from changeflow.operators.skew import distinct_keys
 
 
@@ -71,10 +70,9 @@ def control_totals(source: DataFrame, target: DataFrame, key: str, range_size: i
 def fingerprints(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row with both sides' row counts and whether they hold the same rows, in any order. No row is shuffled.
 
-    The sides are compared by the sums of their rows' 64-bit hashes. Rows are hashed as JSON,
-    because Spark's own hash overlooks which of the columns a null is in.
+    The sides are compared by the sums of their rows' 64-bit digests.
     """
-    digest = F.xxhash64(as_json(row_content(source))).cast(DecimalType(MAX_PRECISION, 0)).alias("_digest")
+    digest = row_digest(source).cast(DecimalType(MAX_PRECISION, 0)).alias("_digest")
     signed = F.when(F.col("_in_source"), F.col("_digest")).otherwise(-F.col("_digest"))
     same_sums = F.zeroifnull(F.sum(signed)) == 0
     sums = _tagged(source, target, [digest]).agg(*_row_counts(), same_sums.alias("agrees"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.functions.columns import column, columns
-from changeflow.functions.compare import row_content
+from changeflow.functions.compare import row_digest
 from changeflow.session import small_frame
 
 # A key with no more rows than this delays no task, whatever its share of a small table.
@@ -63,11 +63,15 @@ class HotKeys:
     def salted(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a salt that deals a hot key's rows out over many tasks; other rows get 0.
 
-        It is made of a row's content and the task that the row comes from. So it also parts
-        identical rows, and it is the same when a lost task runs again.
+        Rows are dealt in turn, which also parts identical ones. Each task first orders its rows by
+        their content, so that it deals the same way if it is lost and runs again.
         """
-        dealt = F.hash(row_content(rows)).cast("bigint") + F.spark_partition_id()
-        return self._with_salt_count(rows).withColumn(name, F.pmod(dealt, "_salts").cast("int")).drop("_salts")
+        if not self:
+            return rows.withColumn(name, F.lit(0))
+        content = F.when(F.col("_salts") > 1, row_digest(rows))
+        in_order = self._with_salt_count(rows).withColumn("_digest", content).sortWithinPartitions("_digest")
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        return in_order.withColumn(name, F.pmod(turn, "_salts").cast("int")).drop("_salts", "_digest")
 
     def under_every_salt(self, rows: DataFrame, name: str) -> DataFrame:
         """Each row once for every salt that `salted` may give to its key."""

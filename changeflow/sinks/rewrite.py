@@ -6,7 +6,6 @@ change, a month of creation or a range of growing ids, such as `account_id div 1
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -23,8 +22,17 @@ from changeflow.sinks.tables import Draft, Partitioning, Snapshot, TableStore, p
 
 
 def write_table(store: TableStore, rows: DataFrame, partitioning: Partitioning | None = None) -> Draft:
-    """Write the rows as a whole table, without publishing it."""
-    return _write_partitions(store, rows, partitioning, spread_like=[rows]) if partitioning else store.write(rows)
+    """Write the rows as a table, with few files per partition, without publishing it.
+
+    With a partitioning, the rows are first counted per partition, so that a large one gets many writers.
+    """
+    if not partitioning:
+        return store.write(rows)
+    name = partitioning.name
+    if name.lower() in map(str.lower, rows.columns):
+        raise ConfigError(f"the partitioning {name} needs a name that no column has")
+    labelled = rows.select("*", partitioning.label())
+    return replace(store.write(HotKeys.of(labelled, [name]).gather(labelled), split_by=name), partitioning=partitioning)
 
 
 def write_merged(store: TableStore, stored: Snapshot, latest: DataFrame, keys: Sequence[str], **options) -> Draft:
@@ -36,9 +44,8 @@ def write_merged(store: TableStore, stored: Snapshot, latest: DataFrame, keys: S
         return store.write(merge(store.scan(stored), latest, keys, **options))
     _, arriving = align_schemas(store.scan(stored.only([])), latest.where(~typed(DELETE)))
     touched = _partitions_holding(store, stored, latest, keys) | _partitions_of(arriving, stored.partitioning)
-    affected = store.scan(stored.only(touched))
-    merged = merge(affected, latest, keys, **options)
-    rewritten = _write_partitions(store, merged, stored.partitioning, spread_like=[affected, arriving])
+    merged = merge(store.scan(stored.only(touched)), latest, keys, **options)
+    rewritten = write_table(store, merged, stored.partitioning)
     return replace(rewritten, folders={**stored.without(touched).folders, **rewritten.folders})
 
 
@@ -54,14 +61,3 @@ def _partitions_holding(store: TableStore, stored: Snapshot, latest: DataFrame,
 
 def _partitions_of(rows: DataFrame, partitioning: Partitioning) -> set[str]:
     return {label for (label,) in rows.select(partitioning.label()).distinct().collect()}
-
-
-def _write_partitions(
-    store: TableStore, rows: DataFrame, partitioning: Partitioning, spread_like: Sequence[DataFrame]
-) -> Draft:
-    """Write few files per partition. Its size is judged from `spread_like`, which may be cheaper to count."""
-    name, label = partitioning.name, partitioning.label()
-    if name.lower() in map(str.lower, rows.columns):
-        raise ConfigError(f"the partitioning {name} needs a name that no column has")
-    hot = HotKeys.of(reduce(DataFrame.union, [part.select(label) for part in spread_like]), [name])
-    return replace(store.write(hot.gather(rows.select("*", label)), split_by=name), partitioning=partitioning)

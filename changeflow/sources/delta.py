@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import CHANGE_ID, UPSERTS, is_deliverable, typed
-from changeflow.functions.columns import columns, quoted
-from changeflow.functions.serialize import as_json
+from changeflow.functions.columns import quoted
+from changeflow.functions.compare import row_digest
 from changeflow.functions.times import in_utc
 from changeflow.operators.align import destination_name
 from changeflow.operators.commits import history_bounds
@@ -81,6 +81,6 @@ class DeltaSource(SourceTable):
 
 def with_content_ids(feed: DataFrame) -> DataFrame:
     """Add a `_change_id` that ranks new values above deletes, so a row overwritten in one commit lives on."""
-    content = F.shiftrightunsigned(F.xxhash64(as_json(F.struct(*columns(feed.columns)))), 2)
+    content = F.shiftrightunsigned(row_digest(feed), 2)
     rank = F.when(typed(*UPSERTS), 1 << 62).otherwise(0)
     return feed.select((rank + content).alias(CHANGE_ID), "*")

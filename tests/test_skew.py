@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.jobs.upkeep import merge_into
 from changeflow.operators import skew, timeline
 from changeflow.operators.history import row_history, state_as_of
 from changeflow.operators.joins import lookup, pair_rows, rows_of_keys
@@ -13,6 +14,8 @@ from changeflow.operators.merge import merge
 from changeflow.operators.quality import check_feed
 from changeflow.operators.skew import HotKeys
 from changeflow.session import fits_broadcast, small_frame
+from changeflow.sinks.rewrite import write_table
+from changeflow.sinks.tables import Partitioning, TableStore
 from tests.building import FEED, at, bag, feed_of, random_feed_rows
 from tests.by_hand import CHANGES
 
@@ -129,6 +132,25 @@ def test_no_task_gets_a_hot_group_whole(spark, at_scale, operation, copies):
     assert largest_task_share(operations[operation]()) < 1 / 3
 
 
+def test_salts_part_the_copies_of_one_task_and_do_not_depend_on_their_order(spark, small_hot_keys):
+    rows = [(0, "a", None)] * 500 + [(0, None, "a")] * 7 + [(key % 50, str(key), None) for key in range(200)]
+    frames = [small_frame(spark, order, "id int, x string, y string").coalesce(1) for order in (rows, rows[::-1])]
+    hot = HotKeys.of(frames[0], KEY)
+    one_way, other_way = (hot.salted(frame, "salt") for frame in frames)
+    assert bag(one_way.repartition("salt")) == bag(other_way.repartition("salt"))
+    assert one_way.where("x = 'a'").select("salt").distinct().count() == hot.pieces
+
+
+def test_a_hot_key_that_moves_to_a_quiet_partition_is_written_by_many_tasks(spark, at_scale, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    by_length = Partitioning("width", "length(value)")
+    store.publish({"things": write_table(store, hot_feed(spark).select("id", "value"), by_length)})
+    merge_into(store, "things", feed_of(spark, (2, "merge", 0, "far longer")), KEY)
+    files = store.read("things").where("id = 0").groupBy("_metadata.file_path").count().collect()
+    assert sum(rows for _, rows in files) == LARGE // 3
+    assert len(files) > 1
+
+
 def test_repeated_rows_are_exact_and_spread_over_tasks(spark):
     counts = [(times,) for times in (0, 1, 2, 3, 4, 5, 10, 10_001)]
     repeated = skew.repeat_rows(small_frame(spark, counts, "times bigint"), F.col("times"))
