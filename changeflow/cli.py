@@ -55,7 +55,7 @@ def status(args: argparse.Namespace) -> None:
 def check(args: argparse.Namespace) -> None:
     """Count the faulty rows, doubtful commits and broken sequences of one table's feed, and fail if there are any."""
     source = _settings(args).sources.table(args.table)
-    if _print_report(feed_findings(source.feed(), args.keys, source.history()), "subject", "problem"):
+    if _print_report(feed_findings(source.ordered_feed(), args.keys, source.history()), "subject", "problem"):
         raise ChangeflowError(f"the feed of {source.name} is not sound")
 
 

@@ -239,7 +239,7 @@ def _latest_in_window(item: WorkItem, start: datetime | None, end: datetime | No
     changes = item.source.changes_by_time(start, end)
     require_columns(changes.columns, item.merge_keys, f"the change feed of {item.source.name}")
     if item.delete_old_keys:
-        with_pre_images = item.source.feed().where(within(COMMIT_TIME, start, end))
+        with_pre_images = item.source.ordered_feed().where(within(COMMIT_TIME, start, end))
         changes = with_old_keys_deleted(with_pre_images, item.merge_keys)
     latest = latest_changes(changes if end else changes.where(F.lit(False)), item.merge_keys)
     return latest.select(*columns(source_columns(latest)), CHANGE_TYPE)

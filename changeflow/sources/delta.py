@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import CHANGE_ID, UPSERTS, is_deliverable, typed
+from changeflow.errors import ConfigError
 from changeflow.functions.columns import quoted
 from changeflow.functions.compare import row_digest
 from changeflow.functions.times import in_utc
@@ -36,6 +37,9 @@ class DeltaSource(SourceTable):
     def feed(self) -> DataFrame:
         return self._commits(None, None)
 
+    def ordered_feed(self) -> DataFrame:
+        raise ConfigError(f"the rows of a commit to the Delta table {self.name} have no order")
+
     def stream(self, **options) -> DataFrame:
         with self._reading("change feed"):
             reader = self.spark.readStream.options(readChangeFeed=True, **options)

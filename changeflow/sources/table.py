@@ -38,6 +38,10 @@ class SourceTable(ABC):
     def stream(self, **options) -> DataFrame:
         """The change feed as a stream. Reader options such as `maxBytesPerTrigger` bound its batches."""
 
+    def ordered_feed(self) -> DataFrame:
+        """The feed, for work that relies on the order of rows within a commit, such as pairing update images."""
+        return self.feed()
+
     def history(self) -> DataFrame:
         """One row per commit, with `commit_version`, `commit_timestamp` and, where known, `operation_name`."""
         return commit_times(self.feed()).withColumn("operation_name", F.lit(None).cast("string"))

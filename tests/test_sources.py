@@ -76,6 +76,11 @@ def test_a_row_overwritten_in_one_delta_commit_lives_on(delta):
     assert taken == at(6)
 
 
+def test_delta_refuses_work_that_needs_the_order_within_a_commit(delta):
+    with pytest.raises(ConfigError, match="no order"):
+        delta.ordered_feed()
+
+
 def test_working_folders_lie_under_the_shared_checkpoint_folder():
     session = Mock(conf={CHECKPOINT_SETTING: "hdfs://shared/checkpoints/"})
     assert work_folder(session, "job").startswith("hdfs://shared/checkpoints/job-")
