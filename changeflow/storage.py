@@ -19,9 +19,9 @@ class Location:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._is_local = file_system.getClass().getSimpleName().endswith("LocalFileSystem")
+        is_local = file_system.getClass().getSimpleName().endswith("LocalFileSystem")
         # The raw local file system leaves no checksum files beside what is delivered.
-        self._fs = file_system.getRawFileSystem() if self._is_local else file_system
+        self._fs = file_system.getRawFileSystem() if is_local else file_system
         self._path = self._fs.makeQualified(given)
 
     def __str__(self) -> str:
@@ -71,13 +71,15 @@ class Location:
 
     def move_to(self, target: Location, *, replace: bool = False) -> None:
         """Rename this file in one step. Without `replace`, an existing target is a `FileExistsError`."""
-        taken = target.exists()
-        if taken and not replace:
+        if target.exists() and not replace:
             raise FileExistsError(str(target))
-        if taken and not self._is_local:
-            self._move_over(target)
-        elif not self._fs.rename(self._path, target._path):
-            raise FileExistsError(str(target)) if target.exists() else OSError(f"cannot move {self} to {target}")
+        if self._renamed(target):
+            return
+        if not target.exists():
+            raise OSError(f"cannot move {self} to {target}")
+        if not replace:
+            raise FileExistsError(str(target))
+        self._move_over(target)
 
     def join_from(self, pieces: Sequence[Location]) -> Location:
         """Create this file from pieces in the same folder, which may be used up.
@@ -108,14 +110,28 @@ class Location:
                     streams.copyLarge(stream, joined, 0, length)
         return self
 
+    def _renamed(self, target: Location) -> bool:
+        """Some file systems rename over an existing file. Others, such as HDFS and S3, decline or raise."""
+        try:
+            return self._fs.rename(self._path, target._path)
+        except Py4JJavaError as error:
+            if _java_name(error) != "FileAlreadyExistsException":
+                raise
+            return False
+
     def _move_over(self, target: Location) -> None:
-        jvm = self._spark._jvm
-        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        """Overwrite through Hadoop's newer interface. Without that, the old file is first set aside, and kept."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        option = getattr(hadoop, "Options$Rename")
         try:
-            context.rename(self._path, target._path, self._java_array(option, [option.OVERWRITE]))
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         except Py4JJavaError as error:
-            raise OSError(f"cannot move {self} to {target}") from error
+            if _java_name(error) != "UnsupportedFileSystemException":
+                raise
+            target.move_to(target.parent / f".{uuid4().hex}.replaced")
+            self.move_to(target)
+        else:
+            context.rename(self._path, target._path, self._java_array(option, [option.OVERWRITE]))
 
     def _java_array(self, element_class, elements: Sequence):
         array = self._spark.sparkContext._gateway.new_array(element_class, len(elements))
@@ -146,3 +162,7 @@ class NewFolder:
 
     def __exit__(self, *_) -> None:
         self.remove()
+
+
+def _java_name(error: Py4JJavaError) -> str:
+    return error.java_exception.getClass().getSimpleName()
