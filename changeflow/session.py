@@ -1,8 +1,13 @@
 """The Spark session, its shared working folder and size limits, and small frames built from Python values."""
 
+import io
 import tempfile
+import threading
+import zipfile
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from changeflow.errors import ConfigError
+from changeflow.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,6 +35,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_shipped_to = WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(app_name: str = "changeflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that the jobs are tuned for, plus the caller's own."""
@@ -55,6 +64,21 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers, once per application."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        # A package that is not a folder came in an archive, which Spark has handed out already.
+        if context in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(Location(spark, f"{work_folder(spark, package.name)}.zip").write_bytes(content.getvalue())))
+        _shipped_to.add(context)
+
+
 def written(rows: DataFrame, label: str) -> DataFrame:
     """The rows, written to the working folder and read from there.
 

@@ -60,9 +60,12 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> Location:
+        return self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> Location:
         """Create this file. An existing one is never written over."""
         with closing(self._fs.create(self._path, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         return self
 
     def publish_text(self, text: str, *, replace: bool = False) -> None:
