@@ -9,10 +9,3 @@ Documents are frames with a long `doc_id` and a string `text`. All operators tre
   rows that share an id they take the greatest.
 * An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from changeflow.errors import ConfigError
 from changeflow.llm import arrays
 from changeflow.llm.components import connected_components, local_roots, with_component
-from changeflow.llm.frames import Scratch, map_groups, one_row_per_id
+from changeflow.llm.frames import Scratch, map_batches, map_groups, one_row_per_id
 from changeflow.llm.tiles import block_among, into_tiles
 from changeflow.session import written
 
@@ -73,7 +73,7 @@ def near_duplicate_vectors(
         vertices = scratch.store(rows.toDF("id", "embedding").join(classes.join_side().drop("digest"), "id")).rows
         signs = SignTables.sized_for(classes.count, min_cosine, miss_rate, seed)
 
-        keyed = scratch.store(vertices.mapInArrow(partial(_hash, signs), "id long, dimensions int, keys array<long>"))
+        keyed = scratch.store(map_batches(vertices, partial(_hash, signs), "id long, dimensions int, keys array<long>"))
         members = keyed.rows.select("id", "dimensions", F.posexplode("keys").alias("table", "key")).select(
             F.xxhash64("dimensions", "table", "key").alias("bucket"), "table", "id"
         )

@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import column, columns
-from changeflow.session import estimated_bytes, work_folder
+from changeflow.session import estimated_bytes, ship_library, work_folder
 from changeflow.storage import Location, NewFolder
 
 # A table is broadcast only if it was measured to be within both limits. The session may set the second.
@@ -40,12 +41,24 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(whole, F.struct(*comparable)).alias("row")).select("row.*")
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Hand a model of bounded size to the executors, with the code that it needs."""
+    ship_library(spark)
+    return spark.sparkContext.broadcast(model)
+
+
+def map_batches(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` for a function of this package."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
+
 def map_groups(rows: DataFrame, order: Sequence[str], task: Callable, schema: str) -> DataFrame:
     """Run an Arrow function over rows that are dealt out by the first ordering column and sorted by all.
 
     Unlike `applyInArrow`, this hands over many small groups at once.
     """
-    return rows.repartition(order[0]).sortWithinPartitions(*order).mapInArrow(task, schema)
+    return map_batches(rows.repartition(order[0]).sortWithinPartitions(*order), task, schema)
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm import arrays
-from changeflow.llm.frames import Scratch, Table
+from changeflow.llm.frames import Scratch, Table, map_batches
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -177,7 +177,7 @@ def _count(texts: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
 
     tables = []
     for wave in np.array_split(np.arange(shards), waves):
-        blocks = texts.mapInArrow(partial(_deal, shards, range(wave[0], wave[-1] + 1)), _BLOCK_SCHEMA)
+        blocks = map_batches(texts, partial(_deal, shards, range(wave[0], wave[-1] + 1)), _BLOCK_SCHEMA)
         gathered = blocks.repartitionById(len(wave), "shard").groupBy("shard")
         tables.append(scratch.store(gathered.applyInArrow(tally, schema)).rows)
     return reduce(DataFrame.union, tables)

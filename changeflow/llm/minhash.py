@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from changeflow.errors import ConfigError
 from changeflow.llm import arrays
 from changeflow.llm.components import connected_components, local_roots, with_component
-from changeflow.llm.frames import Scratch, Table, map_groups, one_row_per_id, without_documents
+from changeflow.llm.frames import Scratch, Table, map_batches, map_groups, one_row_per_id, without_documents
 from changeflow.llm.tiles import block_among, into_tiles
 from changeflow.session import written
 
@@ -75,7 +75,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     with Scratch(docs.sparkSession, "minhash") as scratch:
         schema = "doc_id long, n_shingles long, digest binary, signature binary"
-        signed = scratch.store(texts.mapInArrow(partial(_sign, settings), schema)).rows
+        signed = scratch.store(map_batches(texts, partial(_sign, settings), schema)).rows
         firsts = scratch.store(
             signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")).where("copies > 1")
         )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm import arrays
-from changeflow.llm.frames import Scratch, Table
+from changeflow.llm.frames import Scratch, Table, map_batches, share
 from changeflow.llm.pii_rules import IDENTIFIER, TELLTALE, Span, mentions
 
 Batches = Iterator[pa.RecordBatch]
@@ -52,7 +52,7 @@ def learn_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> dict[s
     """The trusted patterns of a corpus and their confidence. Instances count once, so copies of a text add no evidence."""
     texts = docs.select("text")
     with Scratch(docs.sparkSession, "pii") as scratch:
-        seen = texts.mapInArrow(_sightings, "pattern string, instance string, seed boolean")
+        seen = map_batches(texts, _sightings, "pattern string, instance string, seed boolean")
         # Instances are stored as hashes, so that no personal data lies in the working folder.
         graph = scratch.store(
             seen.groupBy("pattern", F.xxhash64("instance").alias("instance")).agg(
@@ -76,7 +76,7 @@ def find_pii(docs: DataFrame, patterns: dict[str, float]) -> DataFrame:
 
     The seeds' kinds are email, ip, card and phone, and may overlap. What the patterns add has kind `identifier`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frozenset(patterns))
+    shared = share(docs.sparkSession, frozenset(patterns))
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def personal_spans(texts: pa.Array) -> pa.Array:
@@ -91,7 +91,7 @@ def redact_pii(docs: DataFrame, patterns: dict[str, float]) -> DataFrame:
 
     Spans that overlap get the first one's tag.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frozenset(patterns))
+    shared = share(docs.sparkSession, frozenset(patterns))
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
@@ -130,7 +130,7 @@ def _occurrences(texts: DataFrame, patterns: list[str]) -> list[int]:
     words = arrays.word_hashes(pa.array(patterns), arrays.NOT_BLANK)
     first, last = words.values[words.offsets[:-1]], words.values[words.offsets[1:] - 1]
     phrases = np.where(words.sizes() == 1, first, arrays.combine(first, last))
-    counts = texts.mapInArrow(partial(_count_phrases, arrays.distinct(phrases)), "phrase long, count long")
+    counts = map_batches(texts, partial(_count_phrases, arrays.distinct(phrases)), "phrase long, count long")
     totals = dict(counts.groupBy("phrase").agg(F.sum("count")).collect())
     return [totals.get(phrase, 0) for phrase in phrases.view(np.int64).tolist()]
 

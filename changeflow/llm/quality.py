@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changeflow.errors import ConfigError
 from changeflow.llm import arrays
-from changeflow.llm.frames import Scratch, one_row_per_id
+from changeflow.llm.frames import Scratch, map_batches, one_row_per_id, share
 from changeflow.llm.kneser_ney import WEIGHT_UNIT, LanguageModel, padded_words, text_grams
 from changeflow.session import written
 
@@ -69,8 +69,8 @@ def judge_quality(
         step = F.ceil(F.col("entropy") * _QUANTILE_STEPS)
         histogram = scored.dropna(subset="entropy").groupBy("language", step.alias("step")).count()
         language = Window.partitionBy("language")
-        share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-        reached = histogram.withColumn("share", share).where(F.col("share") >= keep_share)
+        quantile = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
+        reached = histogram.withColumn("quantile", quantile).where(F.col("quantile") >= keep_share)
         limits = scratch.store(reached.groupBy("language").agg(F.min("step").alias("last_step")))
         judged = limits.attach_to(scored, "language", "left").select(
             "doc_id",
@@ -85,13 +85,13 @@ def judge_quality(
 
 def _weight_sums(texts: DataFrame, model: LanguageModel, common_grams: int, scratch: Scratch) -> DataFrame:
     """Each document's n_words and the summed weight of its n-grams. Documents meet the model's shards in waves."""
-    summary = texts.sparkSession.sparkContext.broadcast(_summarise(model, common_grams))
+    summary = share(texts.sparkSession, _summarise(model, common_grams))
     weights = model.grams.select("gram", "weight").join_side()
     waves, tables = 1 if model.grams.is_small() else _WAVES, []
     for wave in range(waves):
         own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
         asked = scratch.store(
-            own.mapInArrow(partial(_look_up, summary), "doc_id long, n_words long, weight long, grams array<long>")
+            map_batches(own, partial(_look_up, summary), "doc_id long, n_words long, weight long, grams array<long>")
         )
         answers = asked.rows.select("doc_id", F.explode("grams").alias("gram")).join(weights, "gram")
         parts = asked.rows.drop("grams").unionByName(answers.drop("gram"), allowMissingColumns=True)

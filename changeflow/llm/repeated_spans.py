@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 
 from changeflow.errors import ConfigError
 from changeflow.llm import arrays
-from changeflow.llm.frames import Scratch, Table, map_groups, one_row_per_id
+from changeflow.llm.frames import Scratch, Table, map_batches, map_groups, one_row_per_id
 from changeflow.llm.run_length_index import RunLengthIndex
 
 Batches = Iterator[pa.RecordBatch]
 
 _SPANS = "array<struct<start:int,stop:int>>"
+_RUN_SCHEMA = "anchor long, piece long, first int, windows int, twice boolean"
+_PASSAGE_SCHEMA = "shard long, doc_id long, start int, stop int, text binary"
 _STRETCH_BITS = 13
+_LONGEST_RUN = 512
 _FEW_OCCURRENCES = 16
 _INDEX_BYTES = 1 << 16
 _ANCHOR_SLICE_BYTES = 1 << 15
@@ -60,8 +63,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
         search = _Search(min_bytes, shard_bytes, scratch)
         whole = texts.select(F.col("doc_id").alias("piece"), "doc_id", F.lit(0).alias("start"), "text")
         marks = _marks(whole, max(min_bytes // 2, 1), search)
-        per_document = marks.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-        spans = Scratch(docs.sparkSession, "repeated-spans").store(per_document.withColumn("spans", _merged(F.col("spans"))))
+        spans = Scratch(docs.sparkSession, "repeated-spans").store(_merged(marks))
     marked = texts.join(spans.join_side(), "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _outside_spans().alias("kept"))
 
@@ -98,9 +100,7 @@ def _passages(pieces: DataFrame, anchor_bytes: int, search: _Search) -> Table:
     """The stretches whose windows may be repeated, each with its shard. Every such window lies in exactly one."""
     scratch = search.scratch
     find_anchors = partial(_anchor_runs, search.min_bytes, anchor_bytes)
-    runs = scratch.store(
-        pieces.select("piece", "text").mapInArrow(find_anchors, "anchor long, piece long, first int, windows int, twice boolean")
-    )
+    runs = scratch.store(map_batches(pieces.select("piece", "text"), find_anchors, _RUN_SCHEMA))
     home = F.shiftleft(F.shiftright(F.xxhash64("piece"), 20), 20) + F.shiftright("first", _STRETCH_BITS)
     anchors = runs.rows.groupBy("anchor").agg(F.sum(1 + F.col("twice").cast("int")).alias("count"), F.min(home).alias("home"))
     shard = F.when(F.col("count") <= _FEW_OCCURRENCES, F.col("home")).otherwise(F.col("anchor"))
@@ -111,9 +111,7 @@ def _passages(pieces: DataFrame, anchor_bytes: int, search: _Search) -> Table:
         .agg(F.sort_array(F.collect_list(F.struct("first", "windows", "shard"))).alias("runs"))
     )
     runs.remove()
-    cut = pieces.join(routes.join_side(), "piece").mapInArrow(
-        partial(_cut, search.min_bytes), "shard long, doc_id long, start int, stop int, text binary"
-    )
+    cut = map_batches(pieces.join(routes.join_side(), "piece"), partial(_cut, search.min_bytes), _PASSAGE_SCHEMA)
     return scratch.store(cut.withColumn("digest", F.unhex(F.md5("text"))))
 
 
@@ -145,7 +143,11 @@ def _anchor_runs(min_bytes: int, anchor_bytes: int, batches: Batches) -> Batches
         bounds = arrays.distinct(np.concatenate((arrays.run_bounds(anchors), offsets, limits)))
         owners = np.searchsorted(offsets, bounds[:-1], side="right") - 1
         inside = bounds[:-1] < limits[owners]
-        owners, firsts, stops = owners[inside], bounds[:-1][inside], bounds[1:][inside]
+        # Periodic text keeps one anchor for ever. Cut into equal runs, it becomes a few passages with many copies.
+        parts = arrays.Ragged(bounds, arrays.offsets_of(inside * -(-np.diff(bounds) // _LONGEST_RUN)))
+        runs = parts.owners()
+        firsts = bounds[runs] + _LONGEST_RUN * (np.arange(len(runs)) - parts.offsets[runs])
+        owners, stops = owners[runs], np.minimum(firsts + _LONGEST_RUN, bounds[runs + 1])
         yield pa.record_batch(
             {
                 "anchor": anchors[firsts].view(np.int64),
@@ -172,7 +174,7 @@ def _cut(min_bytes: int, batches: Batches) -> Batches:
         owners = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
         firsts, windows, shards = (field.to_numpy() for field in batch["runs"].flatten().flatten())
         skipped = firsts - arrays.offsets_of(windows)[:-1]
-        bounds = arrays.run_bounds(owners, shards, skipped)
+        bounds = arrays.run_bounds(owners, shards, skipped, np.where(windows == _LONGEST_RUN, firsts, -1))
         heads, tails = bounds[:-1], bounds[1:] - 1
         owners, starts, stops = owners[heads], firsts[heads], firsts[tails] + windows[tails] + (min_bytes - 1)
         texts = [data[start:stop].tobytes() for start, stop in zip(offsets[owners] + starts, offsets[owners] + stops)]
@@ -212,15 +214,17 @@ def _match(min_bytes: int, batches: Batches) -> Batches:
             )
 
 
-def _merged(spans: Column) -> Column:
-    """Maximal runs from sorted spans whose stops ascend with their starts."""
-    starts = F.filter(spans, lambda span, at: F.coalesce(F.get(spans, at - 1)["stop"] < span["start"], F.lit(True)))
-    stops = F.filter(spans, lambda span, at: F.coalesce(span["stop"] < F.get(spans, at + 1)["start"], F.lit(True)))
-    return F.zip_with(starts, stops, lambda first, last: F.struct(first["start"].alias("start"), last["stop"].alias("stop")))
+def _merged(marks: DataFrame) -> DataFrame:
+    """Each document's maximal runs. With starts and stops sorted apart, a run ends where a stop precedes the next start."""
+    edges = marks.groupBy("doc_id").agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "stop")))
+    starts = F.filter("starts", lambda start, at: F.coalesce(F.get("stops", at - 1) < start, F.lit(True)))
+    stops = F.filter("stops", lambda stop, at: F.coalesce(stop < F.get("starts", at + 1), F.lit(True)))
+    return edges.select("doc_id", F.arrays_zip(starts, stops).cast(_SPANS).alias("spans"))
 
 
 def _outside_spans() -> Column:
     starts = F.array_prepend(F.col("spans.stop"), 0)
     stops = F.array_append(F.col("spans.start"), F.length("text"))
     gaps = F.zip_with(starts, stops, lambda start, stop: F.substring("text", start + 1, stop - start))
-    return F.aggregate(gaps, F.lit(b""), lambda kept, gap: F.concat(kept, gap))
+    # Casts between binary and string keep the bytes as they are.
+    return F.array_join(gaps.cast("array<string>"), "").cast("binary")

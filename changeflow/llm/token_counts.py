@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from changeflow.errors import ConfigError
 from changeflow.llm import arrays
+from changeflow.llm.frames import share
 
 # The last UTF-8 bytes of all white space and control characters, and of the mark that stands for a space in pieces.
 _BLANK_ENDINGS = {*range(0x21), *range(0x7F, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
@@ -52,7 +53,7 @@ class Vocabulary:
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row, with `n_tokens` of its whole text: no special tokens added, nothing cut. Null and empty count 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm import arrays
-from changeflow.llm.frames import Scratch
+from changeflow.llm.frames import Scratch, share
+from changeflow.session import ship_library
 
 PAIR_DISTANCES = (1, 2, 3)
 REJECT_FROM = 0.5
@@ -36,17 +37,17 @@ class Training:
     max_weights: int = 200_000
     shard_bytes: int = 4 << 20
     min_examples_per_feature: int = 3
-    epochs: int = 8
+    epochs: int = 20
     batch_size: int = 8
-    rate: float = 1.0
+    rate: float = 3.0
     smoothing: float = 1.0
-    l1: float = 0.1
+    l1: float = 0.17
     l2: float = 0.1
 
     def penalty(self, examples: float) -> float:
         return self.l1 * self.epochs * math.sqrt(examples)
 
-    def weights(self, z: np.ndarray, n: np.ndarray, penalty: float) -> np.ndarray:
+    def weights(self, z: np.ndarray, n: np.ndarray, penalty: np.ndarray) -> np.ndarray:
         """The proximal step: weights from adjusted gradient sums `z` and sums of squared gradients `n`."""
         shrunk = np.clip(z, -penalty, penalty) - z
         return shrunk / ((self.smoothing + np.sqrt(n)) / self.rate + self.l2)
@@ -72,9 +73,9 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the documents that `labels` (doc_id, toxic) marks with 0 or 1. Other labels are ignored.
 
-    The sample is chosen by a hash of the id. Each shard runs FTRL by itself, Spark averages the accumulators, and the
-    proximal step on the averages leaves only the features on which the shards agree. A repeated row is one more
-    example. Without any example, the model rejects nothing.
+    The sample is chosen by a hash of the id. Each shard runs FTRL by itself and Spark averages their sparse weights,
+    which also evens out what a shard has learned from wrong labels. A repeated row is one more example. Without any
+    example, the model rejects nothing.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     chosen = marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(training.max_examples)
@@ -85,21 +86,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
             return ToxicityModel(_BIAS, np.array([-np.inf]))
         text_bytes = sample.rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         shards = min(math.ceil(text_bytes / training.shard_bytes), sample.count)
-        penalty = training.penalty(sample.count / shards)
 
         def learn(shard: pa.Table) -> pa.Table:
-            return _learn(shard, training, penalty)
-
-        dealt = sample.rows.withColumn("shard", F.pmod("turn", F.lit(shards))).repartition(shards, "shard")
-        states = dealt.groupBy("shard").applyInArrow(learn, "feature long, z double, n double")
-        means = states.groupBy("feature").agg(*((F.sum(name) / shards).alias(name) for name in "zn"))
-        is_bias = F.col("feature") == 0
-        active = means.where(is_bias | (F.abs("z") > penalty))
-        state = active.orderBy(is_bias.desc(), F.abs("z").desc(), "feature").limit(training.max_weights).toArrow()
-    features = state["feature"].to_numpy().view(np.uint64)
-    weights = training.weights(state["z"].to_numpy(), state["n"].to_numpy(), penalty * (features != _BIAS))
+            return _learn(shard, training)
+
+        ship_library(docs.sparkSession)
+        dealt = sample.rows.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+        learned = dealt.groupBy("shard").applyInArrow(learn, "feature long, weight double")
+        mean = F.round(F.sum("weight") / sample.count, 6).alias("weight")
+        means = learned.groupBy("feature").agg(mean)
+        model = means.orderBy(F.abs("weight").desc(), "feature").limit(training.max_weights).toArrow()
+    features = model["feature"].to_numpy().view(np.uint64)
     order = np.argsort(features)
-    return ToxicityModel(features[order], weights[order])
+    return ToxicityModel(features[order], model["weight"].to_numpy()[order])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -114,7 +113,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _scorer(docs: DataFrame, model: ToxicityModel):
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -142,8 +141,8 @@ def _occurring(known: np.ndarray, owners: np.ndarray, features: np.ndarray) -> t
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _learn(shard: pa.Table, training: Training, penalty: float) -> pa.Table:
-    """The FTRL accumulators after all epochs over one shard."""
+def _learn(shard: pa.Table, training: Training) -> pa.Table:
+    """The weights that are not zero after all epochs over one shard, times its examples. The bias has no L1 penalty."""
     shard = shard.sort_by([("turn", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
     labels = shard["toxic"].to_numpy()
     owners, features = _features(shard["text"].combine_chunks())
@@ -160,11 +159,13 @@ def _learn(shard: pa.Table, training: Training, penalty: float) -> pa.Table:
         steps.append((labels[first : first + training.batch_size], owners[batch] - first, touched, slots))
 
     z, n = np.zeros(len(known)), np.zeros(len(known))
+    penalty = training.penalty(len(labels)) * (known != _BIAS)
     for truth, examples, touched, slots in steps * training.epochs:
         before = n[touched]
-        weights = training.weights(z[touched], before, penalty * (touched != 0))
+        weights = training.weights(z[touched], before, penalty[touched])
         errors = arrays.sigmoid(np.bincount(examples, weights[slots])) - truth
         gradient = np.bincount(slots, errors[examples])
         n[touched] = after = before + gradient**2
         z[touched] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.rate * weights
-    return pa.table({"feature": known.view(np.int64), "z": z, "n": n}).filter(n > 0)
+    weights = training.weights(z, n, penalty)
+    return pa.table({"feature": known.view(np.int64), "weight": weights * len(labels)}).filter(weights != 0)

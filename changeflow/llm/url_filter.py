@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changeflow.errors import ConfigError
 from changeflow.llm import arrays
-from changeflow.llm.frames import ascii_lower
+from changeflow.llm.frames import ascii_lower, map_batches, share
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -94,7 +94,7 @@ def train_url_model(examples: DataFrame, order: int = 5, min_count: int = 3, max
         raise ConfigError(f"order must lie between 0 and {_LONGEST_CONTEXT}")
     labelled = examples.select("url", (F.col("verdict") == BLOCK).alias("rejected")).dropna(subset="rejected")
     held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    partial_counts = labelled.where(~held_out).mapInArrow(partial(_count, order), "gram long, accepted long, rejected long")
+    partial_counts = map_batches(labelled.where(~held_out), partial(_count, order), "gram long, accepted long, rejected long")
     counts = partial_counts.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
     tree = counts.groupBy(F.shiftright("gram", _SYMBOL_BITS).alias("context")).agg(
         F.sum(F.col("accepted") + F.col("rejected")).alias("total"),
@@ -130,7 +130,7 @@ def _fits(rule: Rule) -> Column:
 
 
 def _ratio(pages: DataFrame, model: UrlModel) -> Column:
-    shared = pages.sparkSession.sparkContext.broadcast(model)
+    shared = share(pages.sparkSession, model)
 
     @F.arrow_udf("double")
     def likelihood_ratio(urls: pa.Array) -> pa.Array:
