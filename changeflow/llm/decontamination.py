@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.frames import Scratch, Table, ascii_lower, one_row_per_id, without_documents
-from changeflow.session import written
 
 # A word: a run of digits, lower-case ASCII letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -30,7 +29,7 @@ def find_contamination(
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
     worded = docs.select("doc_id", _words("text").alias("words"))
-    with Scratch(docs.sparkSession, "contamination") as scratch:
+    with Scratch(docs, "contamination") as scratch:
         windows = scratch.store(_windows(benchmark, window_words))
         widths = sorted(row.width for row in windows.rows.select("width").distinct().collect()) or [SHINGLE_WORDS]
         prefixes = scratch.store(_prefixes(windows.rows, _shingles(worded, widths), scratch))
@@ -43,7 +42,7 @@ def find_contamination(
         n_hit = F.col("n_hit")
         contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
         judged = found.withColumn("n_hit", _covered(F.col("spans"))).withColumn("contaminated", contaminated)
-        return written(judged, "contamination")
+        return scratch.keep(judged).rows
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:

@@ -21,7 +21,6 @@ from changeflow.llm import arrays
 from changeflow.llm.components import connected_components, local_roots, with_component
 from changeflow.llm.frames import Scratch, map_batches, map_groups, one_row_per_id
 from changeflow.llm.tiles import block_among, into_tiles
-from changeflow.session import written
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -65,7 +64,7 @@ def near_duplicate_vectors(
         raise ConfigError("min_cosine and miss_rate must lie between 0 and 1")
     rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id")
     digest = F.when(_has_direction(F.col("embedding")), F.unhex(F.md5(F.col("embedding").cast("string"))))
-    with Scratch(rows.sparkSession, "vectors") as scratch:
+    with Scratch(rows, "vectors") as scratch:
         digests = scratch.store(rows.select("vec_id", digest.alias("digest"))).rows
         classes = scratch.store(
             digests.dropna().groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
@@ -95,7 +94,7 @@ def near_duplicate_vectors(
             root.alias("component_id"),
             (root == F.col("vec_id")).alias("kept"),
         )
-        return written(result, "near-vectors")
+        return scratch.keep(result).rows
 
 
 def _has_direction(vector: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import column, columns
+from changeflow.operators.skew import shuffle_tasks
 from changeflow.session import estimated_bytes, ship_library, work_folder
 from changeflow.storage import Location, NewFolder
 
@@ -19,6 +20,7 @@ BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 16 << 20
 BROADCAST_SETTING = "spark.changeflow.llm.broadcastBytes"
 
+_SOURCE_BYTES_PER_FILE = 4 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -87,8 +89,7 @@ class Table:
         """
         if self.is_small():
             return rows.join(F.broadcast(self.rows), key, how)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_tasks(rows))))
         asked = salted.select(key, "salt").distinct().join(self.rows, key)
         return salted.join(asked.repartition(key, "salt"), [key, "salt"], how).drop("salt")
 
@@ -97,11 +98,15 @@ class Table:
 
 
 class Scratch:
-    """The intermediate tables of one operator call. They outlive any executor, and go when the `with` block ends."""
+    """The intermediate tables of one operator call. They outlive any executor, and go when the `with` block ends.
 
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self._folder = NewFolder(Location(spark, work_folder(spark, label)).parent, f"{label}-")
+    `source` is the operator's input. If that is small for the session's shuffles, tables are written as few files.
+    """
+
+    def __init__(self, source: DataFrame, label: str):
+        self._spark, self._label = source.sparkSession, label
+        self._files = estimated_bytes(source) // _SOURCE_BYTES_PER_FILE + 1
+        self._folder = self._new_folder()
 
     def __enter__(self) -> Self:
         return self
@@ -111,7 +116,19 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> Table:
         """Compute the rows once and cut their lineage. The shuffle files that led to them are released at once."""
-        folder, seen = NewFolder(self._folder.location), Observation()
+        return self._write(rows, NewFolder(self._folder.location))
+
+    def keep(self, rows: DataFrame) -> Table:
+        """As `store`, for a result that is read after the block has ended."""
+        return self._write(rows, self._new_folder())
+
+    def _new_folder(self) -> NewFolder:
+        return NewFolder(Location(self._spark, work_folder(self._spark, self._label)).parent, f"{self._label}-")
+
+    def _write(self, rows: DataFrame, folder: NewFolder) -> Table:
+        seen = Observation()
+        if self._files < shuffle_tasks(rows):
+            rows = rows.repartition(self._files)
         with _releasing_shuffles(self._spark):
             rows.observe(seen, F.count("*").alias("rows")).write.parquet(str(folder.location))
         stored = self._spark.read.schema(rows.schema).parquet(str(folder.location))
@@ -130,5 +147,5 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose id is not among the unwanted. While those are few, no text is shuffled."""
-    ids = Scratch(docs.sparkSession, "unwanted").store(unwanted.select("doc_id"))
+    ids = Scratch(unwanted, "unwanted").keep(unwanted.select("doc_id"))
     return docs.join(ids.join_side(), "doc_id", "left_anti").select(columns(docs.columns))

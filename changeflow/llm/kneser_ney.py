@@ -75,7 +75,7 @@ def train_language_model(trusted: DataFrame, home: Scratch, min_count: int = 2)
     goes to the back-off. Without any text the model is empty and gives every text the same perplexity.
     """
     texts = trusted.select("text")
-    with Scratch(trusted.sparkSession, "n-grams") as scratch:
+    with Scratch(trusted, "n-grams") as scratch:
         counts = _count(texts, min_count, scratch)
         sums = [F.sum(name).alias(name) for name in ("count", "seen", *_FOLLOWERS)]
         words = scratch.store(counts.where("length = 1").groupBy("word").agg(*sums)).rows

@@ -26,7 +26,6 @@ from changeflow.llm import arrays
 from changeflow.llm.components import connected_components, local_roots, with_component
 from changeflow.llm.frames import Scratch, Table, map_batches, map_groups, one_row_per_id, without_documents
 from changeflow.llm.tiles import block_among, into_tiles
-from changeflow.session import written
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -73,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     shorter than a shingle is one shingle. Null, empty and blank texts have none and are linked with nothing.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    with Scratch(docs.sparkSession, "minhash") as scratch:
+    with Scratch(docs, "minhash") as scratch:
         schema = "doc_id long, n_shingles long, digest binary, signature binary"
         signed = scratch.store(map_batches(texts, partial(_sign, settings), schema)).rows
         firsts = scratch.store(
@@ -90,7 +89,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
         result = with_component(folded, components).select(
             "doc_id", "n_shingles", root.alias("component_id"), (root == F.col("doc_id")).alias("kept")
         )
-        return written(result, "near-duplicates")
+        return scratch.keep(result).rows
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.errors import ConfigError
 from changeflow.llm.frames import Scratch, one_row_per_id
-from changeflow.session import small_frame, written
+from changeflow.session import small_frame
 
 _SHARD_SEQUENCES = 1_000_000
 _MIN_SHARDS, _MAX_SHARDS = 256, 16_384
@@ -38,7 +38,7 @@ def pack_into_batches(lengths: DataFrame, batching: Batching = Batching()) -> Da
     A document with a null, zero or negative count gets one row of no tokens, outside any bucket and batch.
     """
     spark = lengths.sparkSession
-    with Scratch(spark, "packing") as scratch:
+    with Scratch(lengths, "packing") as scratch:
         counted = one_row_per_id(scratch.store(lengths.select("doc_id", "n_tokens")).rows)
         sequences = _sequences(counted, batching.max_length)
         filled = sequences.where("n_tokens > 0")
@@ -64,7 +64,7 @@ def pack_into_batches(lengths: DataFrame, batching: Batching = Batching()) -> Da
             F.expr("first_batch + place DIV batch_size").alias("batch_id"),
             (F.col("place") % F.col("batch_size")).alias("slot"),
         )
-        return written(batched.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True), "batches")
+        return scratch.keep(batched.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)).rows
 
 
 def optimal_limits(histogram: dict[int, int], buckets: int) -> list[int]:

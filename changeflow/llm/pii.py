@@ -51,7 +51,7 @@ class Bootstrap:
 def learn_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> dict[str, float]:
     """The trusted patterns of a corpus and their confidence. Instances count once, so copies of a text add no evidence."""
     texts = docs.select("text")
-    with Scratch(docs.sparkSession, "pii") as scratch:
+    with Scratch(docs, "pii") as scratch:
         seen = map_batches(texts, _sightings, "pattern string, instance string, seed boolean")
         # Instances are stored as hashes, so that no personal data lies in the working folder.
         graph = scratch.store(

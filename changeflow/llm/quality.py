@@ -14,7 +14,6 @@ from changeflow.errors import ConfigError
 from changeflow.llm import arrays
 from changeflow.llm.frames import Scratch, map_batches, one_row_per_id, share
 from changeflow.llm.kneser_ney import WEIGHT_UNIT, LanguageModel, padded_words, text_grams
-from changeflow.session import written
 
 _WAVES = 2
 _MAX_FILTER_BITS = 21
@@ -53,7 +52,7 @@ def judge_quality(
     if not 0 < keep_share <= 1:
         raise ConfigError("keep_share must lie between 0 and 1")
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text", "lang"))
-    with Scratch(docs.sparkSession, "quality") as scratch:
+    with Scratch(docs, "quality") as scratch:
         sums = _weight_sums(docs.select("doc_id", "text"), model, common_grams, scratch)
         entropy = -model.unknown - F.col("weight") * WEIGHT_UNIT / (F.col("n_words") + 1)
         scored = scratch.store(
@@ -80,7 +79,7 @@ def judge_quality(
             F.exp(F.col("last_step") / _QUANTILE_STEPS).alias("threshold"),
             F.coalesce(step <= F.col("last_step"), F.lit(False)).alias("kept"),
         )
-        return written(judged, "quality")
+        return scratch.keep(judged).rows
 
 
 def _weight_sums(texts: DataFrame, model: LanguageModel, common_grams: int, scratch: Scratch) -> DataFrame:

@@ -85,7 +85,7 @@ def length_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's perplexity under a model of all documents labelled as good, and whether it is kept."""
     docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark, "language-model") as home:
+    with Scratch(docs, "language-model") as home:
         good = home.store(read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id"))
         return judge_quality(docs, train_language_model(docs.join(good.join_side(), "doc_id", "left_semi"), home))
 

@@ -59,11 +59,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
         raise ConfigError("min_bytes must be positive")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), content))
-    with Scratch(docs.sparkSession, "repeats") as scratch:
+    with Scratch(docs, "repeats") as scratch:
         search = _Search(min_bytes, shard_bytes, scratch)
         whole = texts.select(F.col("doc_id").alias("piece"), "doc_id", F.lit(0).alias("start"), "text")
         marks = _marks(whole, max(min_bytes // 2, 1), search)
-        spans = Scratch(docs.sparkSession, "repeated-spans").store(_merged(marks))
+        spans = scratch.keep(_merged(marks))
     marked = texts.join(spans.join_side(), "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _outside_spans().alias("kept"))
 

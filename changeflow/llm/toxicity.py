@@ -80,7 +80,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     chosen = marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(training.max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    with Scratch(docs.sparkSession, "toxicity") as scratch:
+    with Scratch(docs, "toxicity") as scratch:
         sample = scratch.store(examples.select(F.xxhash64("doc_id").alias("turn"), "text", "toxic"))
         if not sample.count:
             return ToxicityModel(_BIAS, np.array([-np.inf]))
