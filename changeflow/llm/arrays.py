@@ -143,7 +143,7 @@ def word_hashes(texts: pa.Array, word_bytes: bytes) -> Ragged:
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches that are sorted by an integer key so that none splits a group. Each comes with its groups' offsets."""
+    """Recut batches, sorted by an integer key, so that none splits a group. Each comes with its groups' offsets."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.concat_batches([*waiting, batch])

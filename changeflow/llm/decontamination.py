@@ -36,7 +36,9 @@ def find_contamination(
         candidates = _candidates(worded, widths, prefixes)
         verified = candidates.join(windows.join_side().select("phrase", "item_ids"), "phrase", "left")
         found = verified.groupBy("doc_id", "n_words").agg(
-            F.array_sort(F.collect_set(F.when(F.col("item_ids").isNotNull(), F.struct("start", "length")))).alias("spans"),
+            F.array_sort(
+                F.collect_set(F.when(F.col("item_ids").isNotNull(), F.struct("start", "length")))
+            ).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
         n_hit = F.col("n_hit")
@@ -117,7 +119,9 @@ def _candidates(worded: DataFrame, widths: list[int], prefixes: Table) -> DataFr
         places = probed.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places"))
         placed = worded.join(places, "doc_id", "left").select("doc_id", "words", F.inline_outer("places"))
     phrase = F.when(F.col("start").isNotNull(), _phrase()).otherwise(F.concat(F.lit("#"), "doc_id"))
-    return placed.select("doc_id", F.size("words").cast("long").alias("n_words"), "start", "length", phrase.alias("phrase"))
+    return placed.select(
+        "doc_id", F.size("words").cast("long").alias("n_words"), "start", "length", phrase.alias("phrase")
+    )
 
 
 def _covered(spans: Column) -> Column:

@@ -39,7 +39,7 @@ _BLOCK_SCHEMA = "shard int, left_pairs binary, lefts binary, right_pairs binary,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`grams` holds (gram, seen, weight). Each predicted word also adds `unknown`, the log-probability of a new word."""
+    """`grams` holds (gram, seen, weight). Each prediction also adds `unknown`, the log-probability of a new word."""
 
     grams: Table
     unknown: float
@@ -150,7 +150,9 @@ def _weights(
         )
     ).rows
 
-    triples = counts.where("length = 3").select("length", "pair", "word", "seen", (discounted(3) / freed(3)).alias("share"))
+    triples = counts.where("length = 3").select(
+        "length", "pair", "word", "seen", (discounted(3) / freed(3)).alias("share")
+    )
     suffixes = bigrams.select(F.col("pair").alias("suffix"), "lower")
     trigrams = triples.withColumn("suffix", F.shiftleft("pair", 32).bitwiseOR(F.col("word"))).join(suffixes, "suffix")
     return (
@@ -240,7 +242,9 @@ def _rows(length: int, **given: np.ndarray) -> pa.Table:
 
 
 def _spectrum(length: int, counts: np.ndarray) -> pa.Table:
-    return _rows(0, pair=np.full(4, length), word=np.arange(1, 5), count=np.bincount(counts[counts < 5], minlength=5)[1:])
+    return _rows(
+        0, pair=np.full(4, length), word=np.arange(1, 5), count=np.bincount(counts[counts < 5], minlength=5)[1:]
+    )
 
 
 def _tally(blocks: pa.Table, min_count: int) -> pa.Table:
@@ -249,7 +253,9 @@ def _tally(blocks: pa.Table, min_count: int) -> pa.Table:
     def field(name: str, kind: type) -> np.ndarray:
         return arrays.text_bytes(blocks[name].combine_chunks()).values.view(kind)
 
-    contexts, thirds, counts = _summed(field("right_pairs", np.uint64), field("rights", np.uint32), field("counts", np.uint32))
+    contexts, thirds, counts = _summed(
+        field("right_pairs", np.uint64), field("rights", np.uint32), field("counts", np.uint32)
+    )
     lefts = field("lefts", np.uint32)
     suffixes = _summed(field("left_pairs", np.uint64), lefts, np.ones(len(lefts), np.uint8))[0]
     pairs = arrays.distinct(np.concatenate((contexts, suffixes)))

@@ -82,7 +82,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
         vertex = F.when(F.col("n_shingles") > 0, F.col("id"))
         folded = scratch.store(folded.select("doc_id", "n_shingles", F.coalesce(vertex, "doc_id").alias("id"))).rows
         own = folded.where("id = doc_id AND n_shingles > 0").select("doc_id")
-        vertices = scratch.store(signed.join(own, "doc_id").select(F.col("doc_id").alias("id"), "n_shingles", "signature"))
+        vertices = scratch.store(
+            signed.join(own, "doc_id").select(F.col("doc_id").alias("id"), "n_shingles", "signature")
+        )
 
         components = _components(vertices.rows, texts.withColumnRenamed("doc_id", "id"), settings, scratch)
         root = F.col("root")
@@ -151,14 +153,18 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words_left = np.repeat(words.offsets[1:], words.sizes()) - np.arange(len(words.values))
     shingles = words.values.copy()
     for step in range(1, width):
-        np.copyto(shingles[:-step], arrays.combine(shingles[:-step], words.values[step:]), where=words_left[:-step] > step)
+        np.copyto(
+            shingles[:-step], arrays.combine(shingles[:-step], words.values[step:]), where=words_left[:-step] > step
+        )
     per_text = arrays.Ragged(shingles, words.offsets).lists()
     return [arrays.distinct(hashes[: max(len(hashes) - width + 1, 1)]) for hashes in per_text]
 
 
 def _sign(settings: MinHash, batches: Batches) -> Batches:
     """Minima under multiply-add-shift hashing, a universal family. Sixteen bits of each are kept."""
-    factors, addends = np.random.default_rng(settings.seed).integers(1 << 64, size=(2, settings.minima), dtype=np.uint64)
+    factors, addends = np.random.default_rng(settings.seed).integers(
+        1 << 64, size=(2, settings.minima), dtype=np.uint64
+    )
     for batch in arrays.small_batches(batches):
         sets = _shingle_sets(batch["text"], settings.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
@@ -211,7 +217,9 @@ def _confirm(settings: MinHash, batches: Batches) -> Batches:
     """Compare the full sets in each tile, and link each member to the first that it can reach there."""
     for batch, bounds in arrays.whole_groups(batches, "tile"):
         texts, ids = batch["text"], batch["id"].to_numpy()
-        sets = (found for rows in arrays.byte_slices(texts) for found in _shingle_sets(texts[rows], settings.shingle_words))
+        sets = (
+            found for rows in arrays.byte_slices(texts) for found in _shingle_sets(texts[rows], settings.shingle_words)
+        )
         roots = np.empty_like(ids)
         for start, stop in pairwise(bounds):
             members = [next(sets) for _ in range(start, stop)]

@@ -56,7 +56,9 @@ def pack_into_batches(lengths: DataFrame, batching: Batching = Batching()) -> Da
             "bucket int, shard long, padded_length long, batch_size long, first_batch long, first_place long",
         )
         in_shard = F.row_number().over(Window.partitionBy("bucket", "shard").orderBy(turn, "doc_id", "piece"))
-        placed = dealt.join(F.broadcast(layout), ["bucket", "shard"]).withColumn("place", F.col("first_place") + in_shard - 1)
+        placed = dealt.join(F.broadcast(layout), ["bucket", "shard"]).withColumn(
+            "place", F.col("first_place") + in_shard - 1
+        )
         batched = placed.select(
             *sequences.columns,
             "bucket",

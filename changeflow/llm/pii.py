@@ -49,7 +49,7 @@ class Bootstrap:
 
 
 def learn_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> dict[str, float]:
-    """The trusted patterns of a corpus and their confidence. Instances count once, so copies of a text add no evidence."""
+    """A corpus's trusted patterns and their confidence. Instances count once, so copied texts add no evidence."""
     texts = docs.select("text")
     with Scratch(docs, "pii") as scratch:
         seen = map_batches(texts, _sightings, "pattern string, instance string, seed boolean")
@@ -109,7 +109,9 @@ def _trusted_patterns(edges: DataFrame, settings: Bootstrap) -> DataFrame:
     )
     count, believed, square = F.col("instances"), F.col("believed"), _Z_SCORE**2
     spread = _Z_SCORE * F.sqrt(believed * (count - believed) / count + square / 4)
-    scored = totals.select("pattern", "mentions", ((believed + square / 2 - spread) / (count + square)).alias("confidence"))
+    scored = totals.select(
+        "pattern", "mentions", ((believed + square / 2 - spread) / (count + square)).alias("confidence")
+    )
     return scored.where(F.col("confidence") >= settings.min_confidence)
 
 

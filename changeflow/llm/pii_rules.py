@@ -37,7 +37,10 @@ def _is_phone(match: str) -> bool:
 # The form of each kind, and the test that a match must pass. A match may start only at the start of a run of its
 # characters or where the last one ended; that changes no result and keeps the search linear on long runs.
 _FORMS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
-    "email": (regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"), bool),
+    "email": (
+        regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+        bool,
+    ),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),

@@ -136,5 +136,9 @@ def _look_up(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         np.add.at(weights, owners[found], summary.weights[places])
         owners, grams = np.delete(owners, found), np.delete(grams, found)
         offsets = arrays.offsets_of(np.bincount(owners, minlength=len(batch)))
-        rest = pa.ListArray.from_arrays(offsets.astype(np.int32), grams[np.argsort(owners, kind="stable")].view(np.int64))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.sizes() - 3, "weight": weights, "grams": rest})
+        rest = pa.ListArray.from_arrays(
+            offsets.astype(np.int32), grams[np.argsort(owners, kind="stable")].view(np.int64)
+        )
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "n_words": words.sizes() - 3, "weight": weights, "grams": rest}
+        )

@@ -37,7 +37,9 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """A model fitted to the folder's labelled documents, less the fifth that is held out for evaluation."""
-    return train_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~_held_out()))
+    return train_toxicity(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~_held_out())
+    )
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,7 +76,9 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds the context length."""
     counted = count_tokens(read_table(spark, sf_dir, "documents"), Vocabulary.load(VOCABULARY_FILE))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+    return counted.select(
+        "doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    )
 
 
 def length_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +112,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     docs = read_table(spark, sf_dir, "documents")
     return find_pii(docs, learn_patterns(docs)).select(

@@ -64,8 +64,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
         whole = texts.select(F.col("doc_id").alias("piece"), "doc_id", F.lit(0).alias("start"), "text")
         marks = _marks(whole, max(min_bytes // 2, 1), search)
         spans = scratch.keep(_merged(marks))
-    marked = texts.join(spans.join_side(), "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-    return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _outside_spans().alias("kept"))
+    marked = texts.join(spans.join_side(), "doc_id", "left").withColumn(
+        "spans", F.coalesce("spans", F.array().cast(_SPANS))
+    )
+    return marked.select(
+        "doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _outside_spans().alias("kept")
+    )
 
 
 def _marks(pieces: DataFrame, anchor_bytes: int, search: _Search) -> DataFrame:
@@ -79,7 +83,9 @@ def _marks(pieces: DataFrame, anchor_bytes: int, search: _Search) -> DataFrame:
         )
     ).rows
     copied = scratch.store(entries.where("copies > 1").select("digest", "first"))
-    copies = copied.attach_to(passages.select("digest", "doc_id", "start", "stop"), "digest").select("doc_id", "start", "stop")
+    copies = copied.attach_to(
+        passages.select("digest", "doc_id", "start", "stop"), "digest"
+    ).select("doc_id", "start", "stop")
     dictionary = copied.attach_to(passages, "digest", "left").where(F.col("first").isNull() | (F.col("first") == place))
     dictionary = dictionary.select("shard", "doc_id", "start", "text")
 
@@ -102,7 +108,9 @@ def _passages(pieces: DataFrame, anchor_bytes: int, search: _Search) -> Table:
     find_anchors = partial(_anchor_runs, search.min_bytes, anchor_bytes)
     runs = scratch.store(map_batches(pieces.select("piece", "text"), find_anchors, _RUN_SCHEMA))
     home = F.shiftleft(F.shiftright(F.xxhash64("piece"), 20), 20) + F.shiftright("first", _STRETCH_BITS)
-    anchors = runs.rows.groupBy("anchor").agg(F.sum(1 + F.col("twice").cast("int")).alias("count"), F.min(home).alias("home"))
+    anchors = runs.rows.groupBy("anchor").agg(
+        F.sum(1 + F.col("twice").cast("int")).alias("count"), F.min(home).alias("home")
+    )
     shard = F.when(F.col("count") <= _FEW_OCCURRENCES, F.col("home")).otherwise(F.col("anchor"))
     shards = scratch.store(anchors.where("count > 1").select("anchor", shard.alias("shard")))
     routes = scratch.store(
@@ -215,8 +223,10 @@ def _match(min_bytes: int, batches: Batches) -> Batches:
 
 
 def _merged(marks: DataFrame) -> DataFrame:
-    """Each document's maximal runs. With starts and stops sorted apart, a run ends where a stop precedes the next start."""
-    edges = marks.groupBy("doc_id").agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "stop")))
+    """Each document's maximal runs. With starts and stops sorted apart, a gap is a stop before the next start."""
+    edges = marks.groupBy("doc_id").agg(
+        *(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "stop"))
+    )
     starts = F.filter("starts", lambda start, at: F.coalesce(F.get("stops", at - 1) < start, F.lit(True)))
     stops = F.filter("stops", lambda stop, at: F.coalesce(stop < F.get("starts", at + 1), F.lit(True)))
     return edges.select("doc_id", F.arrays_zip(starts, stops).cast(_SPANS).alias("spans"))

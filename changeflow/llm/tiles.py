@@ -19,6 +19,8 @@ def into_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame
     Adds `tile` and `side`, which is 0 in a tile of one block and otherwise -1 or 1.
     """
     own, other = F.col("own_block"), F.col("other_block")
-    paired = members.select("*", block.alias("own_block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other_block"))
+    paired = members.select(
+        "*", block.alias("own_block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other_block")
+    )
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     return paired.select(*members.columns, tile.alias("tile"), F.signum(own - other).cast("byte").alias("side"))

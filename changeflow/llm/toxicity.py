@@ -91,7 +91,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
             return _learn(shard, training)
 
         ship_library(docs.sparkSession)
-        dealt = sample.rows.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+        dealt = sample.rows.withColumn(
+            "shard", F.pmod("turn", F.lit(shards)).cast("int")
+        ).repartitionById(shards, "shard")
         learned = dealt.groupBy("shard").applyInArrow(learn, "feature long, weight double")
         mean = F.round(F.sum("weight") / sample.count, 6).alias("weight")
         means = learned.groupBy("feature").agg(mean)

@@ -71,7 +71,8 @@ class UrlModel:
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every row, with the `host` and `path` of its `url`, the `rule` that fits and that rule's `verdict`, else nulls.
 
-    The longest rule wins; of equally long ones, the first. A URL that is null or lacks `://` has an empty host and path.
+    The longest rule wins; of equally long ones, the first. A URL that is null or lacks `://` has an empty host and
+    path.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ConfigError(f"a rule must allow or block, not {unknown}")
@@ -94,8 +95,12 @@ def train_url_model(examples: DataFrame, order: int = 5, min_count: int = 3, max
         raise ConfigError(f"order must lie between 0 and {_LONGEST_CONTEXT}")
     labelled = examples.select("url", (F.col("verdict") == BLOCK).alias("rejected")).dropna(subset="rejected")
     held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    partial_counts = map_batches(labelled.where(~held_out), partial(_count, order), "gram long, accepted long, rejected long")
-    counts = partial_counts.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+    partial_counts = map_batches(
+        labelled.where(~held_out), partial(_count, order), "gram long, accepted long, rejected long"
+    )
+    counts = partial_counts.groupBy("gram").agg(
+        F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")
+    )
     tree = counts.groupBy(F.shiftright("gram", _SYMBOL_BITS).alias("context")).agg(
         F.sum(F.col("accepted") + F.col("rejected")).alias("total"),
         F.sort_array(F.collect_list(F.struct("gram", "accepted", "rejected"))).alias("successors"),
@@ -104,7 +109,9 @@ def train_url_model(examples: DataFrame, order: int = 5, min_count: int = 3, max
     model = _smoothed(pruned.toArrow().sort_by("context"), order)
 
     scored = labelled.where(held_out).select(F.round(_ratio(examples, model), 2).alias("ratio"), "rejected")
-    histogram = scored.groupBy("ratio", "rejected").count().toArrow().sort_by([("ratio", "ascending"), ("rejected", "ascending")])
+    histogram = scored.groupBy("ratio", "rejected").count().toArrow().sort_by(
+        [("ratio", "ascending"), ("rejected", "ascending")]
+    )
     slope, intercept = _platt(*(values.to_numpy() for values in histogram.columns))
     return replace(model, slope=slope, intercept=intercept)
 

@@ -102,7 +102,9 @@ def seed_spans(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    found = [(kind, *m.span()) for kind, (form, good) in forms.items() for m in re.finditer(form, text or "") if good(m[0])]
+    found = [
+        (kind, *m.span()) for kind, (form, good) in forms.items() for m in re.finditer(form, text or "") if good(m[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 

@@ -5,11 +5,13 @@ from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from changeflow.llm import queries
+from changeflow.llm.kneser_ney import padded_words
 from changeflow.llm.pii_rules import KINDS
 from tests.llm import brute_force
 from tests.llm.corpora import by_id
@@ -37,7 +39,9 @@ def digest(content: str | bytes) -> str:
 def test_toxicity_is_predicted_for_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     predicted = by_id(queries.toxicity_scores(spark, folder).where("held_out"), "predicted")
-    pairs = np.array([(label, predicted[doc]) for doc, label in column_of(folder, "labels", "toxic").items() if doc in predicted])
+    pairs = np.array(
+        [(label, predicted[doc]) for doc, label in column_of(folder, "labels", "toxic").items() if doc in predicted]
+    )
     assert np.mean(pairs[:, 0] == pairs[:, 1]) > 0.94
     assert pairs[pairs[:, 1] == 1, 0].mean() > 0.85
 
@@ -72,6 +76,9 @@ def test_token_counts(spark, folder, texts):
 
 
 def test_perplexity(spark, folder, texts):
+    # The model knows words by 32-bit ids, which a few of so many words share.
+    ids = padded_words(pa.array(texts.values())).lists()
+    texts = {doc: " ".join(map(str, words[2:-1])) for doc, words in zip(texts, ids)}
     good = [texts[doc] for doc, label in column_of(folder, "labels", "quality").items() if label == 1]
     model = brute_force.KneserNey(good, min_count=2)
     expected = {doc: model.perplexity(text) for doc, text in texts.items()}
