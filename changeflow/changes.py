@@ -2,6 +2,9 @@
 
 `_change_id` is a row's place in the log, so rows that share one are copies of a single change.
 An update is two rows of one commit: its pre-image, then its post-image with the next id.
+
+Some sources have no such column: they deliver every row exactly once, and the rows of a commit have no order.
+They are given a stand-in id, which serves for ranking changes but neither for finding copies nor for pairing images.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,9 @@ COMMIT_TIME = "_commit_timestamp"
 CHANGE_COLUMNS = (CHANGE_ID, CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIME)
 LOG_ORDER = (COMMIT_TIME, CHANGE_ID)
 
+# The column metadata that marks a `_change_id` as a stand-in.
+STAND_IN = {"stand_in": True}
+
 # The values of `_change_type`. A merge carries new values and has no pre-image.
 INSERT = "insert"
 PRE_IMAGE = "update_preimage"
@@ -63,6 +69,11 @@ def source_columns(feed: DataFrame) -> list[str]:
     return [name for name in feed.columns if name not in CHANGE_COLUMNS]
 
 
+def has_log_order(feed: DataFrame) -> bool:
+    """Whether the feed's change ids are places in a log, and not stand-ins."""
+    return not STAND_IN.items() <= feed.schema[CHANGE_ID].metadata.items()
+
+
 def once_each(feed: DataFrame) -> DataFrame:
     """One copy of every row that was delivered several times. Copies collapse before the shuffle."""
-    return feed.dropDuplicates([CHANGE_ID])
+    return feed.dropDuplicates([CHANGE_ID]) if has_log_order(feed) else feed

@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.errors import ChangeflowError, ConfigError
-from changeflow.jobs.export import ExportSpec
+from changeflow.jobs.export import DEFAULT_WRITE_MODE, WRITE_MODES, ExportSpec
 from changeflow.jobs.groups import ENTRY_COLUMNS, GOOD_OUTCOMES
 from changeflow.jobs.naming import DEFAULT_NAME_FORM, NAME_FORMS
 from changeflow.jobs.replicate import WorkItem
@@ -18,9 +19,10 @@ from changeflow.operators.commits import backlog
 from changeflow.operators.health import feed_findings
 from changeflow.plans.progress import EXPORT_STATUS, SYNC_STATUS, delivered_so_far
 from changeflow.queries.catalog import all_queries
-from changeflow.session import build_session
+from changeflow.session import build_session, temporary_work
 from changeflow.settings import Settings
 from changeflow.sinks.files import DEFAULT_FORMAT, FORMATS
+from changeflow.sinks.tables import Partitioning
 from changeflow.sources.table import LAYERS
 from changeflow.streaming.deliver import ApplyChanges, ExportChanges
 from changeflow.streaming.history import KeepHistory
@@ -42,63 +44,75 @@ STREAM_JOBS = {
 
 def status(args: argparse.Namespace) -> None:
     """Show how many rows and commits of each source have yet to reach each kind of destination."""
-    settings = _settings(args)
-    names = [source.name for source in settings.sources]
-    delivered = delivered_so_far(names, settings.status(EXPORT_STATUS).read(), settings.status(SYNC_STATUS).read())
-    backlogs = [
-        backlog(source.feed(), **delivered[source.name].pending()).select(F.lit(source.name).alias("table_name"), "*")
-        for source in settings.sources
-    ]
-    _print_report(reduce(DataFrame.union, backlogs), "table_name", "destination_type")
+    backlogs = []
+    for settings in _settings(args).by_layer():
+        names = [source.name for source in settings.sources]
+        delivered = delivered_so_far(names, settings.status(EXPORT_STATUS).read(), settings.status(SYNC_STATUS).read())
+        for source in settings.sources:
+            behind = backlog(source.feed(), **delivered[source.name].pending())
+            backlogs.append(
+                behind.select(F.lit(source.name).alias("table_name"), "*", F.lit(source.layer).alias("layer"))
+            )
+    _print_report(reduce(DataFrame.union, backlogs), "table_name", "layer", "destination_type")
 
 
 def check(args: argparse.Namespace) -> None:
     """Count the faulty rows, doubtful commits and broken sequences of one table's feed, and fail if there are any."""
-    source = _settings(args).sources.table(args.table)
+    _, source = _settings(args).for_table(args.table)
     if _print_report(feed_findings(source.ordered_feed(), args.keys, source.history()), "subject", "problem"):
         raise ChangeflowError(f"the feed of {source.name} is not sound")
 
 
 def run(args: argparse.Namespace) -> None:
     """Run the configured groups: load, sync or export every table that is due."""
-    settings = _settings(args)
-    runner, deliveries = settings.group_runner(), settings.deliveries()
+    parts = [(part.group_runner(), part.deliveries(), part.history()) for part in _settings(args).by_layer()]
     if args.plan_only:
-        plan = runner.plan(deliveries, settings.history(), args.group)
-        _print_report(plan.select(*ENTRY_COLUMNS, "action", "problem"), "entry_id")
+        plans = [runner.plan(deliveries, history, args.group) for runner, deliveries, history in parts]
+        _print_report(reduce(DataFrame.union, plans).select(*ENTRY_COLUMNS, "action", "problem"), "entry_id")
         return
-    entries = _print_report(runner.run(deliveries, settings.history(), datetime.now(UTC), args.group), "entry_id")
+    groups_of_parts = [{name for (name,) in deliveries.select("group_name").collect()} for _, deliveries, _ in parts]
+    if unknown := set(args.group).difference(*groups_of_parts):
+        raise ConfigError(f"there is no group {', '.join(sorted(unknown))}")
+    reports = [
+        runner.run(deliveries, history, datetime.now(UTC), sorted(groups.intersection(args.group)))
+        for (runner, deliveries, history), groups in zip(parts, groups_of_parts, strict=True)
+        if not args.group or groups.intersection(args.group)
+    ]
+    entries = _print_report(reduce(DataFrame.union, reports), "entry_id")
     if undelivered := sum(entry.outcome not in GOOD_OUTCOMES for entry in entries):
         raise ChangeflowError(f"{undelivered} entries were not delivered")
 
 
 def load(args: argparse.Namespace) -> None:
     """Load one table in full."""
-    settings = _settings(args)
-    item = WorkItem(settings.sources.table(args.table), args.keys, args.target)
+    settings, source = _settings(args).for_table(args.table)
+    item = WorkItem(source, args.keys, args.target)
     settings.replicator().load([item], recreate=not args.keep_definition)
 
 
 def sync(args: argparse.Namespace) -> None:
     """Merge one table's changes since its last sync into its target."""
-    settings = _settings(args)
+    settings, source = _settings(args).for_table(args.table)
     replicator = settings.replicator()
-    item = WorkItem(settings.sources.table(args.table), args.keys, args.target, delete_old_keys=args.delete_old_keys)
+    item = WorkItem(source, args.keys, args.target, delete_old_keys=args.delete_old_keys)
     for done in replicator.catch_up(item, args.commits) if args.commits else replicator.sync([item]):
         print(f"{done.table} is synced to {done.synced_to}: {done.counts}")
+        if done.conflicts:
+            print(f"{done.conflicts} keys have conflicting changes, which are in quarantine")
 
 
 def export(args: argparse.Namespace) -> None:
     """Export one table's new commits, or a chosen range of versions."""
-    settings = _settings(args)
+    settings, source = _settings(args).for_table(args.table)
     spec = ExportSpec(
-        args.layer or settings.sources.table(args.table).layer,
-        args.table,
+        args.layer or source.layer,
+        source.name,
         args.location,
         args.format,
         args.name_form,
         args.environment,
         single_file=not (args.folder or args.split_by),
+        write_mode=args.mode,
         split_by=args.split_by,
         gather=args.gather,
         keep_change_columns=args.keep_change_columns,
@@ -106,9 +120,9 @@ def export(args: argparse.Namespace) -> None:
     )
     exporter, now = settings.exporter(), datetime.now(UTC)
     done = exporter.export_versions(spec, *args.versions, now) if args.versions else exporter.export_new(spec, now)
-    print(f"{done.rows} rows in {done.path}" if done.path else "nothing new")
-    if args.verify and not exporter.verify(spec, done).first().agrees:
-        raise ChangeflowError(f"{done.path} does not read back as the rows of its window")
+    print(f"{done.rows} rows in {done.path}" if done.path else "the name is taken" if done.window else "nothing new")
+    if args.verify and (reason := exporter.verify(spec, done).first().reason):
+        raise ChangeflowError(f"{done.path} does not read back as the rows of its window: {reason}")
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -117,7 +131,11 @@ def stream(args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in needed}
     if not all(options.values()):
         raise ConfigError(f"the job {args.job} needs {' and '.join(f'--{name}' for name in needed)}")
-    source = _settings(args).sources.table(args.table)
+    if args.partition_by:
+        if job_class not in (ApplyChanges, KeepHistory):
+            raise ConfigError(f"the job {args.job} takes no --partition-by")
+        options["partitioning"] = Partitioning("key_range", args.partition_by)
+    _, source = _settings(args).for_table(args.table)
     job = job_class(_session(), args.folder, **options)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(source.stream(maxBytesPerTrigger=args.batch_bytes), **trigger).awaitTermination()
@@ -178,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--name-form", default=DEFAULT_NAME_FORM, help=f"{', '.join(NAME_FORMS)} or a template")
     option("--environment", help="for name forms that hold one")
     option("--versions", nargs=2, type=int, metavar=("FIRST", "LAST"))
+    option("--mode", choices=WRITE_MODES, default=DEFAULT_WRITE_MODE, help="what to do if the name is taken")
     option("--folder", action="store_true", help="write many files instead of one")
     option("--split-by", nargs="+", default=[], metavar="COLUMN", help="write one folder per value")
     option("--gather", action="store_true", help="shuffle first, so that each of those folders gets few files")
@@ -189,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("job", choices=STREAM_JOBS)
     option("folder", help="for the job's output and checkpoint")
     option("--keys", **keys)
+    option("--partition-by", metavar="SQL", help='an expression of the keys, such as "id div 10000000"')
     option("--watched", metavar="COLUMN", help="the column whose movements are published")
     option("--batch-bytes", type=int, default=64 * 2**30, help="the most input to take into one batch")
     option("--every", metavar="INTERVAL", help='keep running, for example every "5 minutes"')
@@ -207,7 +227,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("changeflow").setLevel(logging.INFO)
     try:
-        args.action(args)
+        with nullcontext() if args.action is queries else temporary_work(_session()):
+            args.action(args)
     except ChangeflowError as error:
         log.error("%s", error)
         return 1

@@ -15,6 +15,10 @@ class FeedError(ChangeflowError):
     """A source table, its change feed or its history cannot be read."""
 
 
+class ExpiredError(FeedError):
+    """Commits that were never delivered have left a table's history. Only a full load can mend that."""
+
+
 class TransformError(ChangeflowError):
     """A caller's own transformation failed."""
 
@@ -23,6 +27,10 @@ class WriteError(ChangeflowError):
     """A write did not reach its destination intact; it is safe to try again."""
 
 
+class NameTaken(ConfigError):
+    """An export was told not to replace a file, and there is one."""
+
+
 class PublishConflict(WriteError):
     """Another writer published first, so this writer's result rests on outdated data."""
 

@@ -1,16 +1,18 @@
 """Exporting a table's new commits to files, and remembering how far each export got."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import COMMIT_VERSION, is_change, once_each
-from changeflow.errors import ConfigError
+from changeflow.errors import ConfigError, NameTaken
 from changeflow.functions.times import in_utc
 from changeflow.jobs.naming import DEFAULT_NAME_FORM, file_stem
 from changeflow.jobs.outcomes import raise_if_any_failed
@@ -21,7 +23,7 @@ from changeflow.parallel import STEPS_AT_ONCE, side_by_side
 from changeflow.plans.exports import VersionWindow, next_version_window
 from changeflow.plans.progress import FILES
 from changeflow.retry import Retry
-from changeflow.session import estimated_bytes, small_frame
+from changeflow.session import small_frame
 from changeflow.sinks import files
 from changeflow.sinks.files import DEFAULT_FORMAT, FORMATS, Options
 from changeflow.sinks.status import StatusTable
@@ -30,15 +32,20 @@ from changeflow.storage import Location
 
 log = logging.getLogger(__name__)
 
+WRITE_MODES = ("overwrite", "append", "ignore", "error")
+DEFAULT_WRITE_MODE = "overwrite"
+
+_VERDICT_SCHEMA = "source_rows bigint, target_rows bigint, agrees boolean, reason string"
+
 
 @dataclass
 class ExportSpec:
     """What to export and how. The export goes to `location/table/<name>.<format>`.
 
     name_form, environment: see `file_stem`.
-    single_file: one file; otherwise a folder of files, which suits windows of any size.
-    max_file_rows: a larger window becomes a folder under the file's name even so, because all
-        bytes of a single file have to pass through one machine.
+    single_file: one file, whatever its size; otherwise a folder of files, which all tasks write in parallel.
+    write_mode: what to do if the name is taken: overwrite, append, ignore (write nothing) or error. A repeated append
+        adds its rows again, so a failed one is not retried.
     split_by: columns that split such a folder, as a list or comma-separated text.
     gather: shuffle by those columns first, so that each of their values gets few files.
     keep_change_columns: keep each row's type and commit, and write every change once. Without
@@ -53,7 +60,7 @@ class ExportSpec:
     name_form: str = DEFAULT_NAME_FORM
     environment: str | None = None
     single_file: bool = True
-    max_file_rows: int = 50_000_000
+    write_mode: str = DEFAULT_WRITE_MODE
     split_by: Sequence[str] | str = ()
     gather: bool = False
     keep_change_columns: bool = False
@@ -70,6 +77,8 @@ class ExportSpec:
             raise ConfigError(f"the layer must be one of {', '.join(LAYERS)}, not {self.layer!r}")
         if self.output_format not in FORMATS:
             raise ConfigError(f"the format must be one of {', '.join(FORMATS)}, not {self.output_format!r}")
+        if self.write_mode not in WRITE_MODES:
+            raise ConfigError(f"the write mode must be one of {', '.join(WRITE_MODES)}, not {self.write_mode!r}")
         if self.split_by and self.single_file:
             raise ConfigError("a single file cannot be split by columns")
         if self.gather and not self.split_by:
@@ -78,7 +87,7 @@ class ExportSpec:
 
 @dataclass(frozen=True)
 class ExportOutcome:
-    """What one export did. Without a `window` there was nothing new, and nothing was written."""
+    """What one export did. Without a `window` there was nothing new; without a `path`, nothing was written."""
 
     table: str
     window: VersionWindow | None = None
@@ -91,18 +100,33 @@ class ExportOutcome:
     def outcome(self) -> str:
         if self.error:
             return "failed"
-        return "exported" if self.window else "up_to_date"
+        if not self.window:
+            return "up_to_date"
+        return "exported" if self.path else "skipped"
 
 
 @dataclass(frozen=True)
 class Exporter:
-    """Exports source tables and keeps each one's last exported version in `status`."""
+    """Exports source tables and keeps each one's last exported version in `status`.
+
+    `status` is one table for all sources, or one per layer. Tables of the same name need the latter.
+    """
 
     sources: Sources
-    status: StatusTable
+    status: StatusTable | Mapping[str, StatusTable]
     retry: Retry = Retry(attempts=2)
     tables_at_once: int = STEPS_AT_ONCE
 
+    def status_of(self, table: str, layer: str) -> StatusTable:
+        """The status table that holds this table's progress."""
+        if isinstance(self.status, StatusTable):
+            if len(self.sources.layers_of(table)) > 1:
+                raise ConfigError(f"several layers have a table {table}, so each needs a status table of its own")
+            return self.status
+        if layer not in self.status:
+            raise ConfigError(f"layer {layer} has no status table")
+        return self.status[layer]
+
     def export_new(
         self,
         spec: ExportSpec,
@@ -114,7 +138,7 @@ class Exporter:
         """Export the commits after the stored version, optionally only up to a version or a commit time."""
         visible = within("commit_version", None, until_version) & within("commit_timestamp", None, until_time)
         history = self.sources.table(spec.table, spec.layer).history().where(visible)
-        window = next_version_window(history, self.status.get(spec.table, FILES))
+        window = next_version_window(history, self.status_of(spec.table, spec.layer).get(spec.table, FILES))
         if window is None:
             log.info("table %s has no new commits", spec.table)
             return ExportOutcome(spec.table)
@@ -126,24 +150,29 @@ class Exporter:
         """Export these versions, where None is no bound. The status moves to the last one written, even backwards."""
         return self._export(spec, VersionWindow(first, last, in_utc(run_time).date()), run_time)
 
-    def export_group(self, specs: Sequence[ExportSpec], run_time: datetime) -> list[ExportOutcome]:
+    def export_group(
+        self, specs: Sequence[ExportSpec], run_time: datetime, *, until_time: datetime | None = None
+    ) -> list[ExportOutcome]:
         """`export_new` for several tables. One that keeps failing stops no other, but ends the run in `RunFailed`."""
 
         def attempt(spec: ExportSpec) -> ExportOutcome:
+            retry = Retry(attempts=1) if spec.write_mode == "append" else self.retry
             try:
-                return self.retry.run(self.export_new, spec, run_time)
+                return retry.run(partial(self.export_new, until_time=until_time), spec, run_time)
             except Exception as error:
                 log.error("export of %s failed: %s", spec.table, error)
                 return ExportOutcome(spec.table, error=error)
 
-        if len({spec.table for spec in specs}) < len(specs):
+        if len({(spec.layer, spec.table) for spec in specs}) < len(specs):
             raise ConfigError("a table is listed twice, and its exports would share one progress record")
+        if len({(spec.location.rstrip("/"), spec.table) for spec in specs}) < len(specs):
+            raise ConfigError("tables of the same name need different locations, or they would share a file")
         steps = [partial(attempt, spec) for spec in specs]
-        return raise_if_any_failed(side_by_side(self.status.spark, steps, self.tables_at_once))
+        return raise_if_any_failed(side_by_side(self._spark, steps, self.tables_at_once))
 
     def read_back(self, spec: ExportSpec, *paths: str | None) -> DataFrame:
         """The rows of the given exports, under the table's schema. A path of None adds no rows."""
-        spark = self.status.spark
+        spark = self._spark
         schema = _as_exported(spec, self.sources.table(spec.table, spec.layer).feed()).schema
         layout = (spec.output_format, schema, spec.options)
         folders = [path for path in paths if path and Location(spark, path).is_folder()]
@@ -153,10 +182,29 @@ class Exporter:
         return reduce(DataFrame.unionByName, parts) if parts else small_frame(spark, [], schema)
 
     def verify(self, spec: ExportSpec, done: ExportOutcome) -> DataFrame:
-        """One row that says whether an export still holds exactly its window's rows; see `fingerprints`."""
-        delivered = self.read_back(spec, done.path)
-        due = _as_exported(spec, self._changes(spec, done.window)) if done.window else delivered
-        return fingerprints(due, delivered)
+        """One row that says whether an export still holds exactly its window's rows, by count and checksum.
+
+        If it does not, the `reason` is missing, cut_short, broken_array, unreadable or rows_differ. Damage never
+        raises.
+        """
+        if not done.path:
+            return small_frame(self._spark, [(0, 0, True, None)], _VERDICT_SCHEMA)
+        due, export = _as_exported(spec, self._changes(spec, done.window)), Location(self._spark, done.path)
+        fault = None if export.exists() else "missing"
+        if not fault and not export.is_folder():
+            fault = files.framing_fault(self._spark, done.path, spec.output_format, spec.options)
+        if not fault:
+            try:
+                *counts, agrees = fingerprints(due, self.read_back(spec, done.path)).first()
+                return small_frame(self._spark, [(*counts, agrees, None if agrees else "rows_differ")], _VERDICT_SCHEMA)
+            except (PySparkException, Py4JJavaError) as error:
+                # If it was the feed that could not be read, counting its rows below raises.
+                log.error("%s cannot be compared with its feed: %s", done.path, error)
+        return small_frame(self._spark, [(due.count(), None, False, fault or "unreadable")], _VERDICT_SCHEMA)
+
+    @property
+    def _spark(self) -> SparkSession:
+        return (self.status if isinstance(self.status, StatusTable) else next(iter(self.status.values()))).spark
 
     def _changes(self, spec: ExportSpec, window: VersionWindow) -> DataFrame:
         changes = self.sources.table(spec.table, spec.layer).changes_by_version(window.first, window.last)
@@ -165,20 +213,29 @@ class Exporter:
     def _export(self, spec: ExportSpec, window: VersionWindow, run_time: datetime) -> ExportOutcome:
         """The feed's values are read once: the row count and the last version are observed during the write."""
         changes, path = self._changes(spec, window), _path(spec, window, in_utc(run_time))
-        as_one_file = spec.single_file and _suits_one_file(changes, path, spec.max_file_rows)
+        status = self.status_of(spec.table, spec.layer)
+        mode = spec.write_mode if Location(self._spark, path).exists() else DEFAULT_WRITE_MODE
+        if mode == "error":
+            raise NameTaken(f"{path} exists already")
+        if mode == "ignore":
+            log.warning("%s exists already; versions %s to %s stay due", path, window.first, window.last)
+            return ExportOutcome(spec.table, window)
         if spec.gather:
             changes = HotKeys.of(changes, spec.split_by).gather(changes)
         # Observing after the last shuffle keeps the figures exact if tasks run twice or a stage is empty.
         written = Observation()
         changes = changes.observe(written, F.count("*").alias("rows"), F.max(COMMIT_VERSION).alias("last_version"))
-        if as_one_file:
-            files.write_file(_as_exported(spec, changes), path, spec.output_format, spec.options)
-        else:
-            files.write_folder(_as_exported(spec, changes), path, spec.output_format, spec.split_by, spec.options)
+        rows = _as_exported(spec, changes)
+        if mode == "append":
+            rows = self.read_back(spec, path).unionByName(rows)
+        if spec.single_file:
+            files.write_file(rows, path, spec.output_format, spec.options)
+        elif replaced := files.write_folder(rows, path, spec.output_format, spec.split_by, spec.options):
+            log.info("the export that %s replaces was set aside as %s", path, replaced)
 
         outcome = ExportOutcome(spec.table, window, path, **written.get)
         if outcome.rows:
-            self.status.record((spec.table, FILES, in_utc(run_time), outcome.last_version))
+            status.record((spec.table, FILES, in_utc(run_time), outcome.last_version))
         log.info("wrote %d rows of versions %s to %s to %s", outcome.rows, window.first, window.last, path)
         return outcome
 
@@ -187,18 +244,6 @@ def _as_exported(spec: ExportSpec, changes: DataFrame) -> DataFrame:
     return changes if spec.keep_change_columns else without_change_columns(changes)
 
 
-def _suits_one_file(rows: DataFrame, path: str, max_rows: int) -> bool:
-    """Whether to write one file rather than a folder. An export that replaces an earlier one takes its form."""
-    earlier = Location(rows.sparkSession, path)
-    if earlier.exists():
-        return not earlier.is_folder()
-    # A row takes about a byte at the very least, so a small feed need not be counted.
-    if estimated_bytes(rows) <= max_rows or rows.count() <= max_rows:
-        return True
-    log.warning("%s is written as a folder, because it has more than %d rows", path, max_rows)
-    return False
-
-
 def _path(spec: ExportSpec, window: VersionWindow, run_time: datetime) -> str:
     stem = file_stem(
         spec.name_form,

@@ -204,4 +204,6 @@ def _unless_first_with(value: Column, problem: str) -> Column:
 
 def _result(entry: Row, done: TableOutcome | ExportOutcome) -> _Result:
     detail = done.error and f"{type(done.error).__name__}: {done.error}".splitlines()[0]
+    if isinstance(done, TableOutcome) and done.conflicts:
+        detail = f"{done.conflicts} keys in conflict"
     return _Result(entry.entry_id, done.outcome, detail, done.rows)

@@ -11,13 +11,14 @@ from operator import methodcaller
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_TYPE, COMMIT_TIME, source_columns
-from changeflow.errors import ConfigError, TransformError
+from changeflow.changes import CHANGE_ID, CHANGE_TYPE, COMMIT_TIME, COMMIT_VERSION, has_log_order, source_columns
+from changeflow.errors import ConfigError, FeedError, TransformError
 from changeflow.functions.columns import columns, require_columns
 from changeflow.jobs.outcomes import raise_if_any_failed
 from changeflow.operators.align import destination_name, with_destination_names
-from changeflow.operators.latest import latest_changes
+from changeflow.operators.latest import latest_changes, settle_unordered
 from changeflow.operators.rekeys import with_old_keys_deleted
+from changeflow.operators.skew import distinct_keys
 from changeflow.operators.staging import flatten
 from changeflow.parallel import side_by_side
 from changeflow.plans.progress import DATABASE
@@ -25,6 +26,7 @@ from changeflow.plans.syncs import next_window_end
 from changeflow.retry import Retry
 from changeflow.sinks.destination import Destination, MergeCounts, Transaction, staging_name
 from changeflow.sinks.status import StatusTable
+from changeflow.sinks.tables import Snapshot, TableStore
 from changeflow.sources.table import SourceTable, within
 
 log = logging.getLogger(__name__)
@@ -36,8 +38,8 @@ class WorkItem:
 
     target_table: the target's name, if it differs from the source's.
     window: the first and last commit time to sync, instead of those from the status and history.
-    transform: applied to the rows before they are written. In a sync it must keep `_change_type`
-        and one row per key.
+    transform: applied to the rows before they are written. In a sync it also sees each change's commit
+        version and time, and must keep `_change_type` and one row per key.
     delete_old_keys: when an update changes a merge key, a sync also deletes the row with the old one.
     """
 
@@ -59,7 +61,10 @@ class WorkItem:
 
 @dataclass(frozen=True)
 class TableOutcome:
-    """What became of one table: it was loaded or synced, or it failed. `rows` were staged for it."""
+    """What became of one table: it was loaded or synced, or it failed. `rows` were staged for it.
+
+    `conflicts` counts the keys that were left as they were, because their changes could not be ordered.
+    """
 
     table: str
     outcome: str
@@ -67,6 +72,7 @@ class TableOutcome:
     counts: MergeCounts | None = None
     synced_to: datetime | None = None
     error: Exception | None = None
+    conflicts: int = 0
 
 
 @dataclass(frozen=True)
@@ -79,6 +85,7 @@ class _Delivery:
     apply: Callable[[Transaction], MergeCounts | None]
     reaches: datetime | None
     declared_types: Mapping[str, str] = field(default_factory=dict)
+    conflicts: int = 0
 
 
 @dataclass(frozen=True)
@@ -100,6 +107,8 @@ class Replicator:
     add_columns: a sync adds the source's new columns to the target, instead of leaving them out.
     tables_at_once: how many tables are worked on at the same time. Within a transaction they are
         always merged in the order of the work list.
+    quarantine: takes, in a table named after the target, the conflicting changes of a feed without `_change_id`;
+        see `settle_unordered`. Without a quarantine, a conflict fails the sync.
     """
 
     destination: Destination
@@ -109,6 +118,7 @@ class Replicator:
     add_columns: bool = False
     tables_at_once: int = 1
     retry: Retry = Retry()
+    quarantine: TableStore | None = None
 
     def load(self, items: Sequence[WorkItem], *, recreate: bool = True) -> list[TableOutcome]:
         """Replace each target's rows by its source's snapshot. A failed load leaves its target as it was.
@@ -186,8 +196,8 @@ class Replicator:
             staged_rows = self._for_each(self._stage, deliveries)
             merge_counts = self.retry.run(self._commit, deliveries)
         outcomes = [
-            TableOutcome(delivery.item.source.name, delivery.outcome, rows, counts, delivery.reaches)
-            for delivery, rows, counts in zip(deliveries, staged_rows, merge_counts, strict=True)
+            TableOutcome(sent.item.source.name, sent.outcome, rows, counts, sent.reaches, conflicts=sent.conflicts)
+            for sent, rows, counts in zip(deliveries, staged_rows, merge_counts, strict=True)
         ]
         self.status.record(*[(done.table, DATABASE, done.synced_to) for done in outcomes if done.synced_to])
         for done in outcomes:
@@ -213,7 +223,14 @@ class Replicator:
 
     def _prepare_sync(self, item: WorkItem) -> _Delivery:
         start, end = self._window(item)
-        rows = self._as_delivered(item, _latest_in_window(item, start, end))
+        changes, conflicts = _changes_in_window(item, start, end), 0
+        if has_log_order(changes):
+            latest = latest_changes(changes, item.merge_keys)
+        else:
+            latest, conflicting = settle_unordered(changes, item.merge_keys)
+            conflicts = self._set_aside(item, conflicting, f"{start} to {end}")
+        latest = latest.select(*columns(source_columns(latest)), CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIME)
+        rows = self._as_delivered(item, latest).drop(COMMIT_VERSION, COMMIT_TIME)
         require_columns(rows.columns, [CHANGE_TYPE, *item.target_keys], f"the transformed feed of {item.source.name}")
         accepted = [CHANGE_TYPE, *map(destination_name, self.destination.columns(item.target))]
         require_columns(accepted, item.target_keys, f"target {item.target}")
@@ -221,7 +238,23 @@ class Replicator:
         if new_columns and not self.add_columns:
             log.warning("target %s lacks the column(s) %s, which are left out", item.target, ", ".join(new_columns))
             rows = rows.drop(*new_columns)
-        return _Delivery(item, "synced", rows, methodcaller("merge", item.target, item.target_keys), end)
+        merge = methodcaller("merge", item.target, item.target_keys)
+        return _Delivery(item, "synced", rows, merge, end, conflicts=conflicts)
+
+    def _set_aside(self, item: WorkItem, conflicting: DataFrame, window: str) -> int:
+        """Quarantine a window's conflicting changes, in place of any from an earlier try, and count their keys."""
+        conflicts = distinct_keys(conflicting, item.merge_keys).count()
+        if conflicts:
+            if not self.quarantine:
+                raise FeedError(
+                    f"{conflicts} keys of {item.source.name} have conflicting changes, and no quarantine is set"
+                )
+            base, added = self.quarantine.manifest(), self.quarantine.write(conflicting.drop(CHANGE_ID))
+            added = replace(added, folders=dict.fromkeys(added.folders, window))
+            earlier = base.tables.get(item.target, Snapshot(added.schema))
+            self.quarantine.publish({item.target: added.over(earlier, [window])}, based_on=base)
+            log.warning("%d keys of %s have conflicting changes, which are in quarantine", conflicts, item.source.name)
+        return conflicts
 
     def _as_delivered(self, item: WorkItem, rows: DataFrame) -> DataFrame:
         if item.transform:
@@ -232,17 +265,16 @@ class Replicator:
         return with_destination_names(flatten(rows, nested=self.nested_as_json, binary=self.binary_as_base64))
 
 
-def _latest_in_window(item: WorkItem, start: datetime | None, end: datetime | None) -> DataFrame:
-    """Each key's latest values with their `_change_type`. A window without an end is empty."""
+def _changes_in_window(item: WorkItem, start: datetime | None, end: datetime | None) -> DataFrame:
+    """A window without an end is empty."""
     if not item.merge_keys:
         raise ConfigError(f"table {item.source.name} has no merge keys")
-    changes = item.source.changes_by_time(start, end)
+    changes = item.source.changes_by_time(start if end else None, end)
     require_columns(changes.columns, item.merge_keys, f"the change feed of {item.source.name}")
     if item.delete_old_keys:
         with_pre_images = item.source.ordered_feed().where(within(COMMIT_TIME, start, end))
         changes = with_old_keys_deleted(with_pre_images, item.merge_keys)
-    latest = latest_changes(changes if end else changes.where(F.lit(False)), item.merge_keys)
-    return latest.select(*columns(source_columns(latest)), CHANGE_TYPE)
+    return changes if end else changes.where(F.lit(False))
 
 
 def _refuse_shared_names(items: Sequence[WorkItem]) -> None:

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.diff import ambiguous_rows, diff_as_feed
 from changeflow.operators.latest import compact, latest_changes
 from changeflow.operators.quality import check_feed
 from changeflow.parallel import side_by_side
@@ -15,7 +14,6 @@ from changeflow.plans.progress import Delivered
 from changeflow.sinks.rewrite import write_merged
 from changeflow.sinks.tables import Snapshot, TableStore
 
-LOG = "log"
 SOUND = "sound"
 QUARANTINE = "quarantine"
 
@@ -54,20 +52,6 @@ def screen_feed(store: TableStore, feed: DataFrame, keys: Sequence[str], history
     store.publish({SOUND: Snapshot(feed.schema, written.only([SOUND]).folders), QUARANTINE: written.only([QUARANTINE])})
 
 
-def log_differences(
-    store: TableStore, old: DataFrame, new: DataFrame, keys: Sequence[str], version: int, committed: datetime
-) -> None:
-    """Publish the commit that turns `old` into `new` as `log`, and the rows with unusable keys as `quarantine`."""
-    commit, rejected = side_by_side(
-        store.spark,
-        [
-            lambda: store.write(diff_as_feed(old, new, keys, version, committed)),
-            lambda: store.write(ambiguous_rows(old, new, keys)),
-        ],
-    )
-    store.publish({LOG: commit, QUARANTINE: rejected})
-
-
 def _rewrite(store: TableStore, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
     base = store.manifest()
     store.publish({table: store.write(change(store.scan(base[table])))}, based_on=base)

@@ -12,11 +12,19 @@ from changeflow.changes import CHANGE_ID, CHANGE_KINDS, typed
 ID_BLOCK = "id_block"
 
 
+def id_block(change_id: Column) -> Column:
+    return F.shiftright(change_id, 6).alias(ID_BLOCK)
+
+
+def id_bit(change_id: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), change_id.bitwiseAND(63).cast("int"))
+
+
 def change_bits() -> list[Column]:
     """A feed row as its `id_block`, and its bit under `inserts`, `updates` or `deletes`."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(CHANGE_ID).bitwiseAND(63).cast("int"))
+    bit = id_bit(F.col(CHANGE_ID))
     kinds = [F.when(typed(*types), bit).otherwise(0).alias(kind) for kind, types in CHANGE_KINDS.items()]
-    return [F.shiftright(CHANGE_ID, 6).alias(ID_BLOCK), *kinds]
+    return [id_block(F.col(CHANGE_ID)), *kinds]
 
 
 def united_bits() -> list[Column]:

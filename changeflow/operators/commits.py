@@ -41,10 +41,14 @@ def history_bounds(history: DataFrame) -> DataFrame:
     )
 
 
-def history_gaps(feed: DataFrame, history: DataFrame) -> DataFrame:
-    """The commits on which a feed and its table's history disagree, each with its `problem`."""
+def history_gaps(feed: DataFrame, history: DataFrame, weight: str | None = None) -> DataFrame:
+    """The commits on which a feed and its table's history disagree, each with its `problem`.
+
+    For a feed that has been summarised, `weight` names the column that says how many rows each stands for.
+    """
+    rows = F.sum(weight) if weight else F.count("*")
     seen = feed.groupBy(F.col(COMMIT_VERSION).alias("commit_version")).agg(
-        F.count("*").alias("feed_rows"), F.min(COMMIT_TIME).alias("_earliest"), F.max(COMMIT_TIME).alias("_latest")
+        rows.alias("feed_rows"), F.min(COMMIT_TIME).alias("_earliest"), F.max(COMMIT_TIME).alias("_latest")
     )
     listed_time = F.col("commit_timestamp")
     problem = first_that_applies(

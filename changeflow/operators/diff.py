@@ -3,16 +3,29 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from changeflow.changes import CHANGE_TYPE, COMMIT_TIME, COMMIT_VERSION, DELETE, INSERT, POST_IMAGE, PRE_IMAGE
+from changeflow.changes import (
+    CHANGE_ID,
+    CHANGE_TYPE,
+    COMMIT_TIME,
+    COMMIT_VERSION,
+    DELETE,
+    INSERT,
+    POST_IMAGE,
+    PRE_IMAGE,
+    typed,
+)
 from changeflow.functions.columns import all_present, column, columns
 from changeflow.functions.compare import comparable, differing_fields, rows_match
 from changeflow.operators.joins import lookup, pair_rows, rows_of_keys
 from changeflow.operators.skew import distinct_keys
 
+_ID_SHARDS = 1 << 14
+_IDS_PER_COMMIT = 1 << 38
+
 
 def rows_without_key_in(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_safe: bool = False
@@ -83,6 +96,17 @@ def diff_as_feed(old: DataFrame, new: DataFrame, keys: Sequence[str], version: i
     )
 
 
+def with_change_ids(commit: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The result of `diff_as_feed` with a `_change_id` that is the same in every run and grows with the version.
+
+    Keys are numbered within hash shards, so no task sorts the whole commit. Each gets two ids, one per image.
+    """
+    shard = F.pmod(F.xxhash64(*columns(keys)), F.lit(_ID_SHARDS))
+    key_no = F.dense_rank().over(Window.partitionBy(shard).orderBy(*columns(keys))).cast("bigint") * _ID_SHARDS + shard
+    change_id = F.col(COMMIT_VERSION) * _IDS_PER_COMMIT + 2 * key_no + typed(POST_IMAGE).cast("int")
+    return commit.select(change_id.alias(CHANGE_ID), "*")
+
+
 def ambiguous_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of both tables, with their `side`, whose key holds a null or repeats in either table."""
     both = _both_sides(old, new)

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_COLUMNS
-from changeflow.functions.columns import columns, require_columns
+from changeflow.changes import CHANGE_COLUMNS, CHANGE_ID, COMMIT_TIME, COMMIT_VERSION
+from changeflow.functions.columns import first_that_applies, require_columns
 from changeflow.operators.commits import history_gaps
-from changeflow.operators.quality import check_feed, sequence_breaks
+from changeflow.operators.quality import row_faults, sequence_breaks
+from changeflow.session import written
 
 
 def feed_findings(feed: DataFrame, keys: Sequence[str], history: DataFrame) -> DataFrame:
@@ -19,10 +20,20 @@ def feed_findings(feed: DataFrame, keys: Sequence[str], history: DataFrame) -> D
     and sequences in `sequence_breaks`.
     """
     require_columns(feed.columns, [*keys, *CHANGE_COLUMNS], "the change feed")
+    commit, fault = [COMMIT_VERSION, COMMIT_TIME], first_that_applies(**row_faults(keys)).alias("fault")
+    changes = feed.groupBy(CHANGE_ID, *commit, fault).count()
+    # One pass leaves a few rows per commit, from which all findings about rows and commits follow.
+    summary = changes.groupBy(*commit, "fault").agg(F.count("*").alias("changes"), F.sum("count").alias("rows"))
+    summary = written(summary, "feed-summary")
+
+    listed = history.select("commit_version", "commit_timestamp", F.lit(True)).toDF(*commit, "listed")
+    reason = F.coalesce("fault", F.when(F.isnull("listed"), "unknown_commit"))
+    copies_and_firsts = F.stack(F.lit(2), F.lit("repeat"), F.col("rows") - F.col("changes"), reason, "changes")
     problems = {
-        "rows": check_feed(feed.select(*CHANGE_COLUMNS, *columns(keys)), keys, history).select("reason").dropna(),
-        "commits": history_gaps(feed, history).select("problem"),
-        "sequences": sequence_breaks(feed, keys).select("problem"),
+        "rows": summary.join(listed, commit, "left").select(copies_and_firsts),
+        "commits": history_gaps(summary, history, weight="rows").select("problem", F.lit(1)),
+        "sequences": sequence_breaks(feed, keys).select("problem", F.lit(1)),
     }
-    labelled = [found.select(F.lit(subject), "*").toDF("subject", "problem") for subject, found in problems.items()]
-    return reduce(DataFrame.union, labelled).groupBy("subject", "problem").agg(F.count("*").alias("cases"))
+    labelled = [found.toDF("problem", "cases").withColumn("subject", F.lit(name)) for name, found in problems.items()]
+    occurring = reduce(DataFrame.union, labelled).where("problem IS NOT NULL AND cases > 0")
+    return occurring.groupBy("subject", "problem").agg(F.sum("cases").alias("cases"))

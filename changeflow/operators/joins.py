@@ -39,6 +39,10 @@ def lookup(
     hot = HotKeys.of(rows if drawn_from is None else drawn_from, keys)
     if not hot:
         return join.plain(rows, unique, how)
+    # The partners are needed for both kinds of key. Written down, they are computed once and may prove small.
+    unique = written(unique, "partners")
+    if fits_broadcast(unique):
+        return join.in_place(rows, unique, how)
     (ordinary_rows, hot_rows), (ordinary_partners, hot_partners) = hot.split(rows), hot.split(unique)
     return join.plain(ordinary_rows, ordinary_partners, how).unionByName(join.in_place(hot_rows, hot_partners, how))
 

@@ -13,6 +13,7 @@ from changeflow.changes import (
     DELETE,
     INSERT,
     LOG_ORDER,
+    UPSERTS,
     is_change,
     is_deliverable,
     once_each,
@@ -20,7 +21,10 @@ from changeflow.changes import (
     typed,
 )
 from changeflow.functions.columns import all_present, columns
+from changeflow.functions.compare import row_content
+from changeflow.operators.joins import lookup
 from changeflow.operators.skew import HotKeys, first_per_key
+from changeflow.session import written
 
 
 def latest_changes(feed: DataFrame, keys: Sequence[str], *, keep_null_keys: bool = False) -> DataFrame:
@@ -42,24 +46,32 @@ def last_commit_times(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_changes_with_ties(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every change made at its key's last commit time, copies included, plus `max_commit_timestamp`.
 
-    Rows of unknown type can set that time but are not returned. Ordinary keys are ranked, which
-    drops most rows before the shuffle. Ties have no bound, so the rows of a hot key stay where
-    they are and are compared with its last time, which is broadcast.
+    Rows of unknown type can set that time but are not returned. Ranking drops most rows before the
+    shuffle. Ties have no bound, so the pass that counts the keys also finds the hot ones' last
+    times; their ties are then known at once, and are salted. The values are read in one scan.
     """
-    candidates = feed.where(is_deliverable() & all_present(keys))
-    place = F.rank().over(Window.partitionBy(*columns(keys)).orderBy(F.desc(COMMIT_TIME)))
-
-    def ranked_first(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
-
-    if hot := HotKeys.of(candidates, keys):
-        ordinary_rows, hot_rows = hot.split(candidates)
-        last = last_commit_times(hot_rows, keys).withColumnRenamed("max_commit_timestamp", COMMIT_TIME)
-        hot_ties = hot_rows.join(F.broadcast(last), [*keys, COMMIT_TIME], "left_semi")
-        tied = ranked_first(ordinary_rows).unionByName(hot_ties)
-    else:
-        tied = ranked_first(candidates)
-    return tied.where(is_change()).withColumn("max_commit_timestamp", F.col(COMMIT_TIME))
+    rows, group = feed.where(is_deliverable() & all_present(keys)), columns(keys)
+    hot, last_times = HotKeys.summarised(rows, keys, F.max(COMMIT_TIME).alias("_last"))
+    if hot:
+        timed = rows.join(F.broadcast(last_times), list(keys), "left")
+        rows = hot.salted(timed.where(F.isnull("_last") | (F.col("_last") == F.col(COMMIT_TIME))), "_salt")
+        group.append("_salt")
+    place = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(COMMIT_TIME)))
+    tied = rows.withColumn("_place", place).where((F.col("_place") == 1) & is_change())
+    return tied.select(*columns(feed.columns), F.col(COMMIT_TIME).alias("max_commit_timestamp"))
+
+
+def settle_unordered(feed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """For a feed whose commits have no inner order: the latest change per key, and the changes that cannot be ordered.
+
+    At a key's last commit time, new values beat deletes. If they disagree with each other, the key is in conflict: it
+    gets no latest change, and all its changes of that time are in the second frame.
+    """
+    tied = written(latest_changes_with_ties(feed.where(is_change()), keys).drop("max_commit_timestamp"), "ties")
+    new_values = F.when(typed(*UPSERTS), row_content(tied.drop(*CHANGE_COLUMNS)))
+    verdicts = tied.groupBy(*columns(keys)).agg((F.min(new_values) != F.max(new_values)).alias("_conflict"))
+    conflicts = written(verdicts.where("_conflict").drop("_conflict"), "conflicts")
+    return latest_changes(lookup(tied, conflicts, keys, "left_anti"), keys), lookup(tied, conflicts, keys, "left_semi")
 
 
 def net_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,8 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_COLUMNS, CHANGE_ID, CHANGE_TYPE, COMMIT_TIME, COMMIT_VERSION, DELETE
+from changeflow.changes import (
+    CHANGE_COLUMNS,
+    CHANGE_ID,
+    CHANGE_TYPE,
+    COMMIT_TIME,
+    COMMIT_VERSION,
+    DELETE,
+    INSERT,
+    UPSERTS,
+    has_known_type,
+    typed,
+)
 from changeflow.functions.columns import all_present, columns
+from changeflow.functions.compare import row_content
+from changeflow.operators.joins import lookup, rows_of_keys
+from changeflow.operators.skew import distinct_keys, first_per_key
+from changeflow.operators.staging import without_change_columns
 from changeflow.operators.timeline import look_ahead
 from changeflow.operators.updates import pair_images
 from changeflow.session import work_folder, written
@@ -21,11 +36,25 @@ def find_rekeys(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_old_keys_deleted(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The feed plus a delete of the old key for every rekey, so that a merge leaves no stale row behind.
 
-    The delete takes the pre-image's place in the log, so a row that gets the old key later lives on.
+    The delete takes the pre-image's place in the log, so a row that gets the old key later lives on. So does one
+    that got it earlier in the same commit, as when keys are swapped or shifted: then its values take that place.
+    Rows are told apart by their values, so two that agree in every other column count as one row that moved twice.
     """
-    old_keys = find_rekeys(feed, keys).select(CHANGE_ID, "before.*", COMMIT_VERSION, COMMIT_TIME)
-    deletes = old_keys.withColumns({CHANGE_ID: F.col(CHANGE_ID) - 1, CHANGE_TYPE: F.lit(DELETE)})
-    return feed.unionByName(deletes, allowMissingColumns=True)
+    place = [*keys, COMMIT_VERSION]
+    rekeys = written(find_rekeys(feed, keys), "rekeys")
+    vacated = rekeys.select((F.col(CHANGE_ID) - 1).alias(CHANGE_ID), "before.*", COMMIT_VERSION, COMMIT_TIME)
+    there = written(rows_of_keys(feed.where(has_known_type()), distinct_keys(vacated, place), place), "rekeys")
+    entered = rekeys.select("after.*", COMMIT_VERSION).union(there.where(typed(INSERT)).select(*columns(place)))
+    contested = lookup(there, entered.distinct(), place, "left_semi")
+    left_behind = lookup(vacated, _staying(contested, place), place).fillna({CHANGE_TYPE: DELETE})
+    return feed.unionByName(left_behind)
+
+
+def _staying(rows: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Per key and commit, the last new values that no later pre-image or delete takes away again."""
+    values, last_first = without_change_columns(rows), [F.desc(CHANGE_ID)]
+    sightings = first_per_key(rows.withColumn("_values", row_content(values)), ["_values", COMMIT_VERSION], last_first)
+    return first_per_key(sightings.where(typed(*UPSERTS)), place, last_first).drop("_values", CHANGE_ID, COMMIT_TIME)
 
 
 def follow_rekeys(feed: DataFrame, keys: Sequence[str]) -> DataFrame:

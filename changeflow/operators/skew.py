@@ -42,10 +42,18 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count the rows per key. This runs a job, which reads only the key columns."""
-        counts = rows.groupBy(F.xxhash64(*columns(keys)).alias("hash")).count()
-        fair_share = counts.select(F.greatest(F.sum("count") / shuffle_tasks(rows), F.lit(MIN_HOT_ROWS))).scalar()
-        hot = counts.select("hash", F.ceil(F.col("count") / fair_share).alias("tasks")).where("tasks > 1")
-        return cls(rows.select(*columns(keys)).schema, dict(hot.collect()))
+        counts = rows.groupBy(F.xxhash64(*columns(keys)).alias("hash")).agg(F.count("*").alias("_rows"))
+        return cls(rows.select(*columns(keys)).schema, dict(_above_fair_share(counts).collect()))
+
+    @classmethod
+    def summarised(cls, rows: DataFrame, keys: Sequence[str], *measures: Column) -> tuple[HotKeys, DataFrame]:
+        """As `of`, and from the same pass a small frame with each hot key and the given aggregates of its rows."""
+        counts = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"), *measures)
+        hot = _above_fair_share(counts).withColumn("_hash", F.xxhash64(*columns(keys)))
+        found = hot.toArrow()
+        tasks_needed = dict(zip(found["_hash"].to_pylist(), found["_tasks"].to_pylist(), strict=True))
+        summary = rows.sparkSession.createDataFrame(found, hot.schema).drop("_hash", "_tasks")
+        return cls(rows.select(*columns(keys)).schema, tasks_needed), summary
 
     def __bool__(self) -> bool:
         return bool(self.tasks_needed)
@@ -97,6 +105,11 @@ class HotKeys:
         return F.xxhash64(*[column(field.name).try_cast(field.dataType) for field in self.key_schema])
 
 
+def _above_fair_share(counts: DataFrame) -> DataFrame:
+    fair_share = counts.select(F.greatest(F.sum("_rows") / shuffle_tasks(counts), F.lit(MIN_HOT_ROWS))).scalar()
+    return counts.withColumn("_tasks", F.ceil(F.col("_rows") / fair_share)).where("_tasks > 1").drop("_rows")
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks among which a shuffle shares its rows."""
     spark = rows.sparkSession

@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.jobs.upkeep import LOG, log_differences
+from changeflow.changes import CHANGE_ID
+from changeflow.jobs.snapshots import SnapshotLog
 from changeflow.operators import align, diff, reconcile
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.merge import merge
 from changeflow.queries.lake import KEYS, REPLICA_TIMES, SNAPSHOT_TIME, Lake, part_of
+from changeflow.session import work_folder
 
 
 def snapshot_diff_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the commit that turns the account replica into the snapshot, setting rows with bad keys aside."""
-    lake = Lake(spark, data_dir)
-    new, old, keys = _copies(lake, "accounts")
-    store = lake.new_store()
-    log_differences(store, old, new, keys, version=1, committed=SNAPSHOT_TIME)
-    return store.read(LOG)
+    new, old, keys = _copies(Lake(spark, data_dir), "accounts")
+    derived = SnapshotLog(spark, work_folder(spark, "snapshots"), "accounts", keys)
+    derived.take_differences(old, new, version=1, committed=SNAPSHOT_TIME)
+    return derived.source().feed().drop(CHANGE_ID)
 
 
 def rows_new(spark: SparkSession, data_dir: str) -> DataFrame:

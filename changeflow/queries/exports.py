@@ -1,14 +1,23 @@
 """Exports to files. Each result is read back from what was written."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.jobs.export import Exporter, ExportSpec
+from changeflow.changes import once_each
+from changeflow.errors import NameTaken
+from changeflow.functions.columns import all_present
+from changeflow.jobs.export import WRITE_MODES, Exporter, ExportOutcome, ExportSpec
+from changeflow.parallel import side_by_side
 from changeflow.plans.progress import EXPORT_STATUS, FILES
-from changeflow.queries.lake import RUN_TIME, Lake, per_table, stored_value, totals, union_all
+from changeflow.queries.lake import KEYS, RUN_TIME, Lake, per_table, stored_value, totals, union_all
 from changeflow.session import small_frame, work_folder
+from changeflow.sinks.status import CatalogStatusTable
+from changeflow.sources.table import Sources
 
 FIRST_SUNDAY = datetime(2025, 1, 5, 7, tzinfo=UTC)
 GROUP_FORMATS = {"accounts": "json", "coverages": "csv", "payments": "parquet"}
@@ -100,6 +109,60 @@ def export_with_change_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export_whole_feed(Lake(spark, data_dir), spec)
 
 
+def export_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the coverages twice under one file name, in each write mode, and report what file and status then hold."""
+    lake = Lake(spark, data_dir)
+
+    def two_runs(mode: str) -> DataFrame:
+        exporter = _exporter(lake, seeded=False)
+        spec = _spec(spark, "coverages", "json", name_form="{table}", write_mode=mode)
+        path = exporter.export_versions(spec, None, 179, RUN_TIME).path
+        try:
+            second = exporter.export_versions(spec, 180, None, RUN_TIME)
+            outcome = ("appended" if mode == "append" else "replaced") if second.path else second.outcome
+        except NameTaken:
+            outcome = "refused"
+        rows = exporter.read_back(spec, path)
+        return rows.agg(
+            F.lit(mode).alias("write_mode"),
+            F.lit(outcome).alias("outcome"),
+            *totals(rows, "premium", "file_rows", "premium_total"),
+            stored_value(exporter.status, spec.table, FILES, "last_processed_version").alias("stored_version"),
+        )
+
+    return union_all(side_by_side(spark, [partial(two_runs, mode) for mode in WRITE_MODES]))
+
+
+def export_across_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw and the cleaned accounts in two runs, with each layer's progress in its own catalog table."""
+    lake, folder = Lake(spark, data_dir), work_folder(spark, "layers")
+    once_each(lake.feed("accounts").where(all_present(KEYS["accounts"]))).write.parquet(f"{folder}/silver/accounts")
+    bronze = replace(lake.source("accounts"), layer="bronze")
+    silver = replace(bronze, layer="silver", feed_path=f"{folder}/silver/accounts")
+    status, run_name = {}, f"run_{uuid4().hex}"
+    for layer, initial in (("bronze", None), ("silver", lake.read(EXPORT_STATUS.name))):
+        spark.sql(f"CREATE SCHEMA {run_name}_{layer} LOCATION {{home}}", home=f"{folder}/{layer}/catalog")
+        status[layer] = CatalogStatusTable(spark, f"{run_name}_{layer}", EXPORT_STATUS, initial)
+    exporter = Exporter(Sources([bronze, silver]), status)
+    specs = [ExportSpec(layer, "accounts", f"{folder}/{layer}/exports") for layer in status]
+
+    def report(run_time: datetime, spec: ExportSpec, done: ExportOutcome) -> DataFrame:
+        stored = partial(stored_value, status[spec.layer], spec.table, FILES)
+        return exporter.read_back(spec, done.path).agg(
+            F.lit(run_time.date()).alias("run_date"),
+            F.lit(spec.layer).alias("layer"),
+            F.count("*").alias("rows_written"),
+            stored("last_processed_version").alias("stored_version"),
+            stored("last_run_time").alias("stored_run_time"),
+        )
+
+    return union_all(
+        report(run_time, spec, done)
+        for run_time in (RUN_TIME - timedelta(weeks=5), RUN_TIME)
+        for spec, done in zip(specs, exporter.export_group(specs, run_time, until_time=run_time), strict=True)
+    )
+
+
 def _exporter(lake: Lake, *, seeded: bool = True) -> Exporter:
     return Exporter(lake.sources(), lake.new_status(EXPORT_STATUS, seeded=seeded))
 

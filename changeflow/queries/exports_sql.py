@@ -62,7 +62,10 @@ EXPORT_TABLE_GROUP = for_tables(
 )
 
 VERIFY_EXPORTS = for_tables(
-    lambda table: f"SELECT count(*) AS source_rows, count(*) AS target_rows, true AS agrees FROM {_new_rows(table)}"
+    lambda table: f"""
+    SELECT count(*) AS source_rows, count(*) AS target_rows, true AS agrees, NULL::VARCHAR AS reason
+    FROM {_new_rows(table)}
+    """
 )
 
 # What a run finds stored follows from the earlier runs: the greatest version that any of them
@@ -97,3 +100,46 @@ FROM account_changes WHERE {DELIVERABLE} GROUP BY 1
 """
 
 EXPORT_WITH_CHANGE_TYPE = f"SELECT DISTINCT * FROM coverage_changes WHERE {CHANGE}"
+
+EXPORT_WRITE_MODES = f"""
+SELECT write_mode, outcome, count(_commit_version) AS file_rows, sum(premium) AS premium_total,
+       coalesce(max(_commit_version), (
+           SELECT max(_commit_version) FROM coverage_changes WHERE {DELIVERABLE} AND _commit_version <= 179
+       )) AS stored_version
+FROM (VALUES ('overwrite', 'replaced', false, true), ('append', 'appended', true, true),
+             ('ignore', 'skipped', true, false), ('error', 'refused', true, false)
+) modes(write_mode, outcome, holds_first, holds_second)
+LEFT JOIN coverage_changes ON {DELIVERABLE} AND if(_commit_version <= 179, holds_first, holds_second)
+GROUP BY write_mode, outcome
+"""
+
+
+def _layer_runs(layer: str, feed: str, status: str) -> str:
+    """Each run starts from the stored version and time that the one before it left."""
+
+    def run(time: str, earlier: str) -> str:
+        seen = f"FROM commit_history WHERE table_name = 'accounts' AND commit_timestamp <= {time}"
+        saved = f"(SELECT stored_version FROM {earlier})"
+        return f"""(
+            SELECT ({time})::DATE AS run_date, '{layer}' AS layer, count(*) AS rows_written,
+                   coalesce(max(_commit_version), {saved}) AS stored_version,
+                   coalesce(max({time}), (SELECT stored_run_time FROM {earlier})) AS stored_run_time
+            FROM {feed} WHERE {DELIVERABLE} AND _commit_version
+            BETWEEN coalesce({saved} + 1, (SELECT min(commit_version) {seen})) AND (SELECT max(commit_version) {seen})
+        )"""
+
+    return f"""(
+        WITH initial AS (
+            SELECT last_processed_version AS stored_version, last_run_time AS stored_run_time FROM export_status
+            WHERE {status} ORDER BY last_run_time DESC NULLS LAST, last_processed_version DESC NULLS LAST LIMIT 1
+        ), march AS {run("TIMESTAMPTZ '2025-03-02 07:00:00+00'", "initial")}
+        FROM march UNION ALL FROM {run(RUN_TIME, "march")}
+    )"""
+
+
+_CLEAN_ACCOUNTS = "(SELECT DISTINCT COLUMNS('^_') FROM account_changes WHERE account_id IS NOT NULL)"
+
+EXPORT_ACROSS_LAYERS = f"""
+{_layer_runs("bronze", "account_changes", "false")}
+UNION ALL {_layer_runs("silver", _CLEAN_ACCOUNTS, "table_name = 'accounts' AND destination_type = 's3'")}
+"""

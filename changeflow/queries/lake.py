@@ -1,21 +1,24 @@
 """The insurer's tables: their schemas and keys, and the times at which its copies were taken."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import COMMIT_TIME
 from changeflow.jobs.groups import CONFIG_SCHEMA
+from changeflow.operators.align import stack
 from changeflow.operators.reconcile import summable
+from changeflow.parallel import side_by_side
 from changeflow.plans.definitions import DESCRIPTION_SCHEMA
 from changeflow.plans.progress import EXPORT_STATUS, SYNC_STATUS, StatusLayout
 from changeflow.session import work_folder
+from changeflow.sinks.rewrite import write_table
 from changeflow.sinks.status import FileStatusTable, StatusTable
-from changeflow.sinks.tables import TableStore
+from changeflow.sinks.tables import NO_VALUE_PARTITION, Partitioning, Snapshot, TableStore
 from changeflow.sources.parquet import HISTORY_SCHEMA, ParquetSource
 from changeflow.sources.table import Sources, within
 
@@ -58,6 +61,11 @@ SCHEMAS = {
 }
 
 
+def id_ranges(table: str) -> Partitioning:
+    """Folders of ten million ids. New rows get high ids, so recent changes touch few folders."""
+    return Partitioning("id_range", f"{KEYS[table][0]} div 10000000")
+
+
 def part_of(table: str, part: str) -> str:
     """The stored name of a source's changes, snapshot or replica, such as account_changes."""
     return f"{table.removesuffix('s')}_{part}"
@@ -90,6 +98,7 @@ class Lake:
             history_path=self.path("commit_history"),
             snapshot_path=self.path(snapshot) if snapshot in SCHEMAS else None,
             snapshot_time=SNAPSHOT_TIME,
+            feed_outlives_history=True,
         )
 
     def sources(self) -> Sources:
@@ -102,6 +111,15 @@ class Lake:
             store.adopt(table, self.path(name), self.read(name).schema)
         return store
 
+    def new_replicas(self, partitioning: Mapping[str, Partitioning]) -> TableStore:
+        """A store in the working folder with a partitioned copy of each named table's replica."""
+        store = self.new_store()
+        copies = [
+            partial(write_table, store, self.read(part_of(table, "replica")), by) for table, by in partitioning.items()
+        ]
+        store.publish(dict(zip(partitioning, side_by_side(self.spark, copies), strict=True)))
+        return store
+
     def new_status(self, layout: StatusLayout, *, seeded: bool = True) -> FileStatusTable:
         """A status table in the working folder that starts from the lake's, or empty."""
         initial = self.read(layout.name) if seeded else None
@@ -122,6 +140,21 @@ def totals(rows: DataFrame, amount: str, count_name: str, sum_name: str) -> list
     return [F.count("*").alias(count_name), F.sum(summable(rows, amount)).alias(sum_name)]
 
 
+def folder_report(store: TableStore, before: Snapshot, after: Snapshot, amount: str) -> DataFrame:
+    """Per folder of a partitioned table: its rows in two snapshots, its later amount, and whether its files changed."""
+    rewritten = {partition for _, partition in before.folders.items() ^ after.folders.items()}
+    both, is_after = stack(store.scan(before), store.scan(after)), F.col("side") == "right"
+    folders = both.groupBy(before.partitioning.label().alias("folder")).agg(
+        F.count_if(~is_after).alias("rows_before"),
+        F.count_if(is_after).alias("rows_after"),
+        F.sum(F.when(is_after, summable(both, amount))).alias("amount_after"),
+    )
+    folder = F.col("folder")
+    return folders.withColumns(
+        {"rewritten": folder.isin(rewritten), "folder": F.nullif(folder, F.lit(NO_VALUE_PARTITION))}
+    )
+
+
 def stored_value(status: StatusTable, table: str, destination_type: str, name: str) -> Column:
     """One value of a table's status as it is now, as a constant for a report; null without a status."""
     row = status.get(table, destination_type)

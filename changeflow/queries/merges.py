@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from changeflow.changes import CHANGE_COLUMNS, CHANGE_ID, CHANGE_TYPE, COMMIT_TIME, COMMIT_VERSION, DELETE
 from changeflow.jobs.upkeep import merge_into
 from changeflow.operators import history
-from changeflow.operators.align import stack
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.merge import effective_changes, merge, preview_merge
-from changeflow.operators.reconcile import summable
 from changeflow.operators.rekeys import with_old_keys_deleted
-from changeflow.queries.lake import KEYS, REPLICA_TIMES, SNAPSHOT_TIME, Lake
-from changeflow.sinks.rewrite import write_table
+from changeflow.queries.lake import KEYS, REPLICA_TIMES, SNAPSHOT_TIME, Lake, folder_report
 from changeflow.sinks.tables import Partitioning
 
 
@@ -74,20 +71,11 @@ def merge_with_rekeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_partitioned_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge one day into accounts kept by month of opening, and report on every month's folder."""
     lake, start = Lake(spark, data_dir), REPLICA_TIMES["accounts"]
-    store, by_month = lake.new_store(), Partitioning("opened_month", "date_format(opened_on, 'yyyy-MM')")
-    before = write_table(store, lake.read("account_replica"), by_month)
-    store.publish({"accounts": before})
+    store = lake.new_replicas({"accounts": Partitioning("opened_month", "date_format(opened_on, 'yyyy-MM')")})
+    before = store.manifest()["accounts"]
     merge_into(store, "accounts", lake.feed("accounts", start, start + timedelta(days=1)), KEYS["accounts"])
-    after = store.manifest()["accounts"]
-
-    rewritten = {month for _, month in before.folders.items() ^ after.folders.items()}
-    both, is_after = stack(store.scan(before), store.scan(after)), F.col("side") == "right"
-    months = both.groupBy(by_month.label()).agg(
-        F.count_if(~is_after).alias("rows_before"),
-        F.count_if(is_after).alias("rows_after"),
-        F.sum(F.when(is_after, summable(both, "balance"))).alias("balance_after"),
-    )
-    return months.withColumn("rewritten", F.col(by_month.name).isin(rewritten))
+    months = folder_report(store, before, store.manifest()["accounts"], "balance").fillna({"folder": "unknown"})
+    return months.withColumnsRenamed({"folder": "opened_month", "amount_after": "balance_after"})
 
 
 def snapshot_rewind(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,16 +60,26 @@ FROM {latest("accounts", _SINCE_FEB_1)} c LEFT JOIN account_replica r ON r.accou
 WHERE action IS NOT NULL
 """
 
-# An account goes if a rekey left its id later than any change was made under that id.
+# In its pre-image's place, a rekey leaves a delete, or the row that took the old id in that commit and kept it.
 MERGE_WITH_REKEYS = f"""
-WITH vacated AS (
-    SELECT pre.account_id FROM {UPDATES}
-    ANTI JOIN {latest("accounts", _SINCE_FEB_1)} c
-      ON c.account_id = pre.account_id
-     AND (c._commit_timestamp, c._change_id) > (post._commit_timestamp, pre._change_id)
-    WHERE pre.account_id <> post.account_id AND pre.{_SINCE_FEB_1} AND post.{_SINCE_FEB_1}
+WITH feed AS (SELECT DISTINCT * FROM account_changes WHERE {KNOWN_TYPE} AND {_SINCE_FEB_1}),
+moves AS (
+    SELECT pre._change_id, pre.account_id, post.account_id AS new_id, post._commit_version, post._commit_timestamp
+    FROM {UPDATES} WHERE pre.account_id <> post.account_id AND pre.{_SINCE_FEB_1} AND post.{_SINCE_FEB_1}
+), entered AS (
+    SELECT new_id AS account_id, _commit_version FROM moves
+    UNION SELECT account_id, _commit_version FROM feed WHERE _change_type = 'insert'
+), sightings AS (
+    FROM feed SEMI JOIN entered USING (account_id, _commit_version)
+    QUALIFY _change_id = max(_change_id) OVER (PARTITION BY {ACCOUNT}, _commit_version)
+), staying AS (
+    SELECT * EXCLUDE (_change_id, _commit_timestamp) FROM sightings WHERE {CHANGE} AND _change_type <> 'delete'
+    QUALIFY _change_id = max(_change_id) OVER (PARTITION BY account_id, _commit_version)
+), left_behind AS (FROM moves LEFT JOIN staying USING (account_id, _commit_version)),
+amended AS (
+    FROM feed UNION ALL BY NAME SELECT * REPLACE (coalesce(_change_type, 'delete') AS _change_type) FROM left_behind
 )
-SELECT * FROM ({MERGE_APPLY}) ANTI JOIN vacated USING (account_id)
+FROM ({MERGE_APPLY.replace("account_changes", "amended")})
 """
 
 MERGE_PARTITIONED_TARGET = f"""

@@ -61,7 +61,7 @@ def target_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the new text values in the account and coverage feeds fit the widths that the catalog declares."""
+    """Whether the new text values in the feeds fit the widths that the catalog declares."""
     lake = Lake(spark, data_dir)
 
     def widths(table: str) -> DataFrame:
@@ -69,7 +69,7 @@ def text_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
         new_values = without_change_columns(lake.feed(table).where(typed(*UPSERTS)))
         return quality.width_report(new_values, source.declared_types())
 
-    return per_table(widths, ["accounts", "coverages"])
+    return per_table(widths)
 
 
 def orphans_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:

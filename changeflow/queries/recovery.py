@@ -3,25 +3,43 @@
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from changeflow.jobs.export import Exporter, ExportSpec
+from changeflow.errors import ExpiredError
+from changeflow.functions.times import in_utc
+from changeflow.jobs.export import Exporter, ExportOutcome, ExportSpec
 from changeflow.jobs.faults import FaultyDestination, Stopped, StopsBeforeStoring
 from changeflow.jobs.outcomes import all_outcomes
-from changeflow.jobs.replicate import Replicator, WorkItem
-from changeflow.plans.progress import EXPORT_STATUS, SYNC_STATUS
-from changeflow.queries.lake import REPLICA_TIMES, RUN_TIME, Lake, per_table, union_all
+from changeflow.jobs.replicate import Replicator, TableOutcome, WorkItem
+from changeflow.operators.commits import history_bounds
+from changeflow.plans.progress import DATABASE, EXPORT_STATUS, FILES, SYNC_STATUS
+from changeflow.queries.lake import (
+    AMOUNTS,
+    KEYS,
+    REPLICA_TIMES,
+    RUN_TIME,
+    Lake,
+    per_table,
+    stored_value,
+    totals,
+    union_all,
+)
 from changeflow.queries.replication import replica_replicator, target_report, work_list
 from changeflow.retry import Retry
 from changeflow.session import small_frame, work_folder
 from changeflow.sinks.parquet_destination import ParquetDestination
-from changeflow.sinks.status import FileStatusTable
-from changeflow.sinks.tables import TableStore
+from changeflow.sinks.status import FileStatusTable, StatusTable
+from changeflow.sinks.tables import Snapshot, TableStore
+from changeflow.sources.table import Sources, SourceTable
 from changeflow.storage import Location
 
 WITHOUT_PAUSES = Retry(pause=0)
+RETAINED_FROM = datetime(2025, 2, 12, tzinfo=UTC)
 
 
 def export_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +70,49 @@ def historical_load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = FaultyDestination(ParquetDestination(store), failing_write=archive.target)
     replicator = Replicator(destination, lake.new_status(SYNC_STATUS, seeded=False), retry=WITHOUT_PAUSES)
     outcomes = _outcomes(spark, lambda: replicator.load([accounts, archive, coverages]))
-    targets = per_table(lambda table: target_report(replicator, table), store.manifest().tables)
-    return outcomes.join(targets, "table_name", "left").fillna({"target_rows": 0})
+
+    def report(table: str) -> DataFrame:
+        amount = AMOUNTS[table.removesuffix("_archive")]
+        rows = store.scan(store.manifest().tables.get(table, Snapshot(StructType.fromDDL(f"{amount} decimal(38,2)"))))
+        synced_to = stored_value(replicator.status, table, DATABASE, "latest_updated_timestamp")
+        return rows.agg(*totals(rows, amount, "target_rows", "amount_total"), synced_to.alias("synced_to"))
+
+    return outcomes.join(per_table(report, [item.target for item in (accounts, archive, coverages)]), "table_name")
+
+
+def deliver_after_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export and sync two tables whose early commits have expired. A delivery that would have to skip some fails."""
+    lake, folder = Lake(spark, data_dir), work_folder(spark, "expiry")
+    lake.read("commit_history").where(F.col("commit_timestamp") >= RETAINED_FROM).write.parquet(f"{folder}/history")
+    retained = {"history_path": f"{folder}/history", "feed_outlives_history": False}
+    sources = [replace(lake.source(table), **retained) for table in REPLICA_TIMES]
+    exporter, replicator = Exporter(Sources(sources), lake.new_status(EXPORT_STATUS)), replica_replicator(lake)
+
+    def due(source: SourceTable) -> WorkItem:
+        item, commits = WorkItem(source, KEYS[source.name]), history_bounds(source.history()).first()
+        start, end = replicator.synced_to(item) or in_utc(commits.min_ts), in_utc(commits.max_ts)
+        return replace(item, window=(start, end if end and start <= end else None))
+
+    def deliver(destination: str, status: StatusTable, job: Callable[[], list]) -> list[tuple]:
+        before = {source.name: status.get(source.name, destination) for source in sources}
+        return [
+            (
+                done.table,
+                destination,
+                _after_expiry(done),
+                done.rows,
+                status.get(done.table, destination) != before[done.table],
+            )
+            for done in all_outcomes(job)
+        ]
+
+    export = partial(
+        exporter.export_group, [ExportSpec(source.layer, source.name, folder) for source in sources], RUN_TIME
+    )
+    sync = partial(replicator.sync, list(map(due, sources)), rollback_on_error=False)
+    rows = deliver(FILES, exporter.status, export) + deliver(DATABASE, replicator.status, sync)
+    schema = "table_name string, destination_type string, outcome string, delivered_rows bigint, status_moved boolean"
+    return small_frame(spark, rows, schema)
 
 
 def cdc_sync_continue_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +159,14 @@ def cdc_sync_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     return stored_target().read("coverages")
 
 
+def _after_expiry(done: ExportOutcome | TableOutcome) -> str:
+    if isinstance(done.error, ExpiredError):
+        return "expired"
+    if done.error:
+        raise done.error
+    return "delivered" if (done.path if isinstance(done, ExportOutcome) else done.synced_to) else "idle"
+
+
 def _outcomes(spark: SparkSession, job: Callable[[], list]) -> DataFrame:
     rows = [(done.table, done.outcome) for done in all_outcomes(job)]
     return small_frame(spark, rows, "table_name string, outcome string")

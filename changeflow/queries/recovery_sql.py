@@ -2,7 +2,18 @@
 
 from changeflow.queries.exports_sql import RETAINED_PAYMENTS
 from changeflow.queries.lake import AMOUNTS
-from changeflow.queries.lake_sql import FLAT_PAYMENT, MAR_1, SHARED_COVERAGE, for_tables, merged
+from changeflow.queries.lake_sql import (
+    DELIVERABLE,
+    FEEDS,
+    FLAT_PAYMENT,
+    MAR_1,
+    SHARED_COVERAGE,
+    exported_version,
+    for_tables,
+    latest,
+    merged,
+    synced_to,
+)
 from changeflow.queries.replication_sql import replica_report, sync_window
 
 EXPORT_RESTART_AFTER_STOP = f"SELECT {FLAT_PAYMENT} FROM {RETAINED_PAYMENTS}"
@@ -30,3 +41,32 @@ SELECT 2, * FROM ({for_tables(lambda table: replica_report(table, synced=True),
 CDC_SYNC_RESTART_AFTER_STOP = f"""
 SELECT * FROM {merged("coverage_replica", "coverages", sync_window("coverages"), SHARED_COVERAGE)}
 """
+
+
+def _after_expiry(table: str) -> str:
+    def delivery(destination: str, by: str, stored_start: str, rows: str, moves: str) -> str:
+        return f"""(
+            WITH bounds AS (
+                SELECT coalesce(any_value(stored), min({by})) AS low, max({by}) AS high,
+                       CASE WHEN (low <= high) IS NOT TRUE THEN 'idle'
+                            WHEN low < min({by}) AND min(commit_version) <> 0 THEN 'expired'
+                            ELSE 'delivered' END AS outcome
+                FROM (SELECT *, {stored_start} AS stored FROM commit_history)
+                WHERE table_name = '{table}' AND commit_timestamp >= TIMESTAMPTZ '2025-02-12 00:00:00+00'
+            ), counted AS (
+                SELECT *, if(outcome = 'delivered', (SELECT count(*) FROM {rows}), 0) AS delivered_rows FROM bounds
+            )
+            SELECT '{destination}' AS destination_type, outcome, delivered_rows,
+                   outcome = 'delivered' AND {moves} AS status_moved
+            FROM counted
+        )"""
+
+    within = "BETWEEN (SELECT low FROM bounds) AND (SELECT high FROM bounds)"
+    exported = f"{FEEDS[table]} WHERE {DELIVERABLE} AND _commit_version {within}"
+    export = delivery("s3", "commit_version", f"{exported_version(table)} + 1", exported, "delivered_rows > 0")
+    synced, start = latest(table, f"_commit_timestamp {within}"), synced_to(table)
+    sync = delivery("sqlserver", "commit_timestamp", start, synced, f"high IS DISTINCT FROM {start}")
+    return f"{export} UNION ALL {sync}"
+
+
+DELIVER_AFTER_EXPIRY = for_tables(_after_expiry, AMOUNTS)

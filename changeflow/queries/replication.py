@@ -6,34 +6,47 @@ deliver to Parquet tables and run on any cluster.
 
 from collections.abc import Mapping
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.changes import CHANGE_ID, CHANGE_TYPE, COMMIT_VERSION
 from changeflow.functions.decimals import binary_to_decimal
-from changeflow.jobs.export import Exporter
+from changeflow.jobs.export import Exporter, ExportSpec
 from changeflow.jobs.groups import GroupRunner
 from changeflow.jobs.replicate import Replicator, WorkItem
-from changeflow.operators.staging import flatten
+from changeflow.jobs.snapshots import SnapshotLog
+from changeflow.operators.staging import flatten, without_change_columns
+from changeflow.parallel import side_by_side
 from changeflow.plans.progress import DATABASE, EXPORT_STATUS, SYNC_STATUS
 from changeflow.queries.lake import (
     AMOUNTS,
     KEYS,
     REPLICA_TIMES,
     RUN_TIME,
+    SNAPSHOT_TIME,
     Lake,
+    folder_report,
+    id_ranges,
     part_of,
     per_table,
     stored_value,
     totals,
-    union_all,
 )
 from changeflow.session import small_frame, work_folder
 from changeflow.sinks.jdbc import embedded_database
 from changeflow.sinks.jdbc_destination import JdbcDestination
 from changeflow.sinks.parquet_destination import ParquetDestination
+from changeflow.sinks.tables import Partitioning, Snapshot, TableStore
+from changeflow.sources.parquet import ParquetSource
 from changeflow.sources.table import Sources
 
+FOLDER_RULES = {
+    "accounts": Partitioning("opened_month", "date_format(opened_on, 'yyyy-MM')"),
+    "coverages": Partitioning("plan", "plan_code"),
+}
+
 
 def historical_load_recreate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the database's outdated coverage table, definition and all, by the snapshot."""
@@ -93,16 +106,59 @@ def load_with_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the account replica up a hundred commits at a time, and report its state after each window."""
     lake = Lake(spark, data_dir)
-    destination = ParquetDestination(lake.new_store(accounts="account_replica"))
-    replicator = Replicator(destination, lake.new_status(SYNC_STATUS, seeded=False), nested_as_json=False)
+    store = lake.new_replicas({"accounts": id_ranges("accounts")})
+    replicator = Replicator(ParquetDestination(store), lake.new_status(SYNC_STATUS, seeded=False), nested_as_json=False)
     replicator.status.record(("accounts", DATABASE, REPLICA_TIMES["accounts"]))
-    schema = "round_no int, window_end timestamp, changed_keys bigint, target_rows bigint, balance_total decimal(38,2)"
-    states = [small_frame(spark, [], schema)]
+    states = []
     for number, done in enumerate(replicator.catch_up(*work_list(lake, "accounts"), commits_per_window=100), 1):
-        target = destination.read("accounts")
-        state = target.agg(*map(F.lit, (number, done.synced_to, done.rows)), *totals(target, "balance", "rows", "sum"))
-        states.append(state.toDF(*states[0].columns))
-    return union_all(states)
+        target = store.read("accounts")
+        states.append(
+            (number, done.synced_to, done.rows, *target.agg(*totals(target, "balance", "rows", "sum")).first())
+        )
+        store.expire()
+    schema = "round_no int, window_end timestamp, changed_keys bigint, target_rows bigint, balance_total decimal(38,2)"
+    return small_frame(spark, states, schema)
+
+
+def sync_partitioned_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync accounts kept by month and coverages kept by plan in one transaction, and report on each folder."""
+    lake = Lake(spark, data_dir)
+    store = lake.new_replicas(FOLDER_RULES)
+    before = store.manifest()
+    replica_replicator(lake, store).sync(work_list(lake, *FOLDER_RULES))
+    after = store.manifest()
+    return per_table(lambda table: folder_report(store, before[table], after[table], AMOUNTS[table]), FOLDER_RULES)
+
+
+def deliver_feed_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export and sync coverages from a feed without change ids. Keys whose last changes conflict stay as they were."""
+    lake, folder = Lake(spark, data_dir), work_folder(spark, "unordered")
+    lake.feed("coverages").drop(CHANGE_ID).write.parquet(f"{folder}/feed")
+    source = ParquetSource(spark, "coverages", f"{folder}/feed")
+    exporter = Exporter(Sources([source]), lake.new_status(EXPORT_STATUS, seeded=False))
+    destination = ParquetDestination(lake.new_store(coverages="coverage_snapshot"))
+    replicator = Replicator(destination, lake.new_status(SYNC_STATUS, seeded=False), quarantine=lake.new_store())
+    replicator.status.record((source.name, DATABASE, SNAPSHOT_TIME))
+    export = partial(exporter.export_versions, ExportSpec(source.layer, source.name, folder), None, None, RUN_TIME)
+    side_by_side(spark, [export, partial(replicator.sync, [WorkItem(source, KEYS[source.name])])])
+    return destination.read(source.name)
+
+
+def replicate_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the differences between two full copies of the accounts, then sync an empty target from that log."""
+    lake, keys = Lake(spark, data_dir), KEYS["accounts"]
+    derived = SnapshotLog(spark, work_folder(spark, "snapshots"), "accounts", keys)
+    derived.take_copy(lake.read("account_replica"), 1, REPLICA_TIMES["accounts"])
+    derived.take_copy(lake.read("account_snapshot"), 2, SNAPSHOT_TIME)
+
+    def with_origin(changes: DataFrame) -> DataFrame:
+        return changes.withColumns({"source_version": F.col(COMMIT_VERSION), "last_change": F.col(CHANGE_TYPE)})
+
+    source, store = derived.source(), lake.new_store()
+    store.publish({"accounts": Snapshot(without_change_columns(with_origin(source.feed())).schema)})
+    replicator = Replicator(ParquetDestination(store), lake.new_status(SYNC_STATUS, seeded=False), nested_as_json=False)
+    replicator.sync([WorkItem(source, keys, transform=with_origin)])
+    return store.read("accounts")
 
 
 def run_configured_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +174,9 @@ def work_list(lake: Lake, *tables: str) -> list[WorkItem]:
     return [WorkItem(lake.source(table), KEYS[table]) for table in tables]
 
 
-def replica_replicator(lake: Lake) -> Replicator:
+def replica_replicator(lake: Lake, store: TableStore | None = None) -> Replicator:
     """Delivers to Parquet targets that start as the lake's replicas, from the lake's sync status."""
-    store = lake.new_store(**{table: part_of(table, "replica") for table in REPLICA_TIMES})
+    store = store or lake.new_store(**{table: part_of(table, "replica") for table in REPLICA_TIMES})
     return Replicator(ParquetDestination(store), lake.new_status(SYNC_STATUS), nested_as_json=False, tables_at_once=2)
 
 

@@ -4,12 +4,15 @@ from changeflow.queries.lake import AMOUNTS, KEYS, part_of
 from changeflow.queries.lake_sql import (
     ACCOUNT,
     CHANGE,
+    COVERAGE,
     FEB_1,
     MAR_1,
+    each,
     for_tables,
     from_history,
     latest,
     merged,
+    same,
     synced_to,
 )
 
@@ -98,3 +101,50 @@ SELECT round_no, window_end,
        (SELECT sum(balance) FROM targets t WHERE t.round_no = w.round_no) AS balance_total
 FROM windows w
 """
+
+
+def _folder_report(table: str) -> str:
+    replica, amount, keys = part_of(table, "replica"), AMOUNTS[table], ", ".join(KEYS[table])
+    basis, folder = ("opened_on", "strftime(opened_on, '%Y-%m')") if table == "accounts" else ("plan_code", "plan_code")
+    return f"""
+    WITH c AS {latest(table, sync_window(table))},
+    roles AS (
+        SELECT {basis}, {amount}, 'before' AS role FROM {replica}
+        UNION ALL SELECT *, 'after' FROM {merged(replica, table, sync_window(table), f"{basis}, {amount}")}
+        UNION ALL SELECT {basis}, {amount}, 'touched' FROM {replica} SEMI JOIN c USING ({keys})
+        UNION ALL SELECT {basis}, {amount}, 'touched' FROM c WHERE _change_type <> 'delete'
+    )
+    SELECT nullif({folder}, '') AS folder,
+           count(*) FILTER (role = 'before') AS rows_before, count(*) FILTER (role = 'after') AS rows_after,
+           sum({amount}) FILTER (role = 'after') AS amount_after, bool_or(role = 'touched') AS rewritten
+    FROM roles GROUP BY 1
+    """
+
+
+SYNC_PARTITIONED_TARGETS = for_tables(_folder_report, AMOUNTS)
+
+DELIVER_FEED_WITHOUT_IDS = f"""
+WITH tied AS (
+    FROM coverage_changes
+    WHERE {CHANGE} AND _commit_timestamp >= {MAR_1} AND account_id IS NOT NULL AND plan_code IS NOT NULL
+    QUALIFY _commit_timestamp = max(_commit_timestamp) OVER (PARTITION BY account_id, plan_code)
+), versions AS (
+    SELECT *, count(*) OVER (PARTITION BY account_id, plan_code) AS rivals
+    FROM (SELECT DISTINCT {COVERAGE} FROM tied WHERE _change_type <> 'delete')
+), applied AS (FROM tied ANTI JOIN (FROM versions WHERE rivals > 1) USING (account_id, plan_code))
+SELECT {COVERAGE} FROM coverage_snapshot ANTI JOIN applied USING (account_id, plan_code)
+UNION ALL
+SELECT {each(COVERAGE, "v.{}")}
+FROM versions v LEFT JOIN coverage_snapshot USING (account_id, plan_code) WHERE rivals = 1
+"""
+
+REPLICATE_FROM_SNAPSHOTS = f"""
+WITH earlier AS (FROM account_replica QUALIFY count(account_id) OVER (PARTITION BY account_id) = 1),
+later AS (FROM account_snapshot QUALIFY count(account_id) OVER (PARTITION BY account_id) = 1),
+changed AS (
+    SELECT l.*, 2::BIGINT AS source_version, if(e.account_id IS NULL, 'insert', 'update_postimage') AS last_change
+    FROM later l LEFT JOIN earlier e ON l.account_id = e.account_id WHERE NOT {same(ACCOUNT, "l", "e")}
+)
+FROM changed UNION ALL
+SELECT *, 1, 'insert' FROM earlier SEMI JOIN account_snapshot USING (account_id) ANTI JOIN changed USING (account_id)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changeflow.changes import CHANGE_ID, CHANGE_TYPE, COMMIT_VERSION, DELETE, typed
 from changeflow.parallel import side_by_side
 from changeflow.plans.progress import DATABASE, EXPORT_STATUS
-from changeflow.queries.lake import KEYS, Lake, per_table, stored_value
+from changeflow.queries.lake import KEYS, Lake, id_ranges, per_table, stored_value
 from changeflow.session import work_folder
 from changeflow.streaming.deliver import ApplyChanges, ExportChanges, VersionProgress
 from changeflow.streaming.history import KeepHistory
@@ -28,7 +28,9 @@ Job = TypeVar("Job", bound=StreamJob)
 
 def stream_incremental_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live accounts of a target that is kept current from their change stream."""
-    job = _replay(Lake(spark, data_dir), "accounts", ApplyChanges, keys=KEYS["accounts"])
+    job = _replay(
+        Lake(spark, data_dir), "accounts", ApplyChanges, keys=KEYS["accounts"], partitioning=id_ranges("accounts")
+    )
     return job.read().drop(CHANGE_TYPE, COMMIT_VERSION)
 
 
@@ -52,7 +54,9 @@ def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of every coverage's tier and premium, corrected as late changes arrive."""
-    job = _replay(Lake(spark, data_dir), "coverages", KeepHistory, keys=KEYS["coverages"])
+    job = _replay(
+        Lake(spark, data_dir), "coverages", KeepHistory, keys=KEYS["coverages"], partitioning=id_ranges("coverages")
+    )
     return job.read().select(CHANGE_ID, *KEYS["coverages"], "tier", "premium", "valid_from", "valid_to")
 
 
@@ -70,7 +74,8 @@ def stream_sync_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     replays = dict(zip(KEYS, side_by_side(spark, dealings), strict=True))
 
     def job(table: str) -> ApplyChanges:
-        return ApplyChanges(spark, f"{folder}/{table}/target", KEYS[table], VersionProgress(status, table, DATABASE))
+        progress = VersionProgress(status, table, DATABASE)
+        return ApplyChanges(spark, f"{folder}/{table}/target", KEYS[table], progress, id_ranges(table))
 
     def running(table: str) -> AbstractContextManager[StreamingQuery]:
         return _running(job(table), replays[table])

@@ -8,7 +8,7 @@ from typing import TypeVar
 
 from pyspark import errors as spark_errors
 
-from changeflow.errors import ConfigError, TransformError
+from changeflow.errors import ConfigError, ExpiredError, TransformError
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ class Retry:
         for failures in range(self.attempts - 1):
             try:
                 return step(*arguments)
-            except (ConfigError, TransformError, *QUERY_ERRORS):
+            except (ConfigError, ExpiredError, TransformError, *QUERY_ERRORS):
                 raise
             except Exception as error:
                 log.warning("attempt %d of %d failed: %s", failures + 1, self.attempts, error)

@@ -4,7 +4,8 @@ import io
 import tempfile
 import threading
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakSet
@@ -15,9 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from changeflow.errors import ConfigError
-from changeflow.storage import Location
+from changeflow.storage import Location, NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.changeflow.runFolder"
 
 SESSION_DEFAULTS = {
     # Recording where each expression was built takes a dozen calls to the JVM per expression.
@@ -50,18 +52,35 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A new path under the cluster's shared checkpoint folder.
-
-    Only a local session may leave `spark.checkpoint.dir` unset; it then gets a temporary folder.
-    """
+def _shared_root(spark: SparkSession) -> str:
+    """Only a local session may leave `spark.checkpoint.dir` unset; it then gets a temporary folder."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise ConfigError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
         root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
+    return root.rstrip("/")
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new path under the cluster's shared checkpoint folder."""
+    return f"{spark.conf.get(_RUN_FOLDER_SETTING, None) or _shared_root(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Keep all working folders of the block in one new folder, and remove that at the end.
+
+    Frames that operators return may read from there, so write or collect them inside the block.
+    """
+    outer = spark.conf.get(_RUN_FOLDER_SETTING, "")
+    with NewFolder(Location(spark, _shared_root(spark)), "run-") as folder:
+        spark.conf.set(_RUN_FOLDER_SETTING, str(folder))
+        try:
+            yield
+        finally:
+            spark.conf.set(_RUN_FOLDER_SETTING, outer)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -75,7 +94,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.write(source, source.relative_to(package.parent))
-        context.addPyFile(str(Location(spark, f"{work_folder(spark, package.name)}.zip").write_bytes(content.getvalue())))
+        file = Location(spark, _shared_root(spark)) / f"{package.name}-{uuid4().hex}.zip"
+        context.addPyFile(str(file.write_bytes(content.getvalue())))
         _shipped_to.add(context)
 
 

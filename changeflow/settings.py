@@ -15,28 +15,40 @@ from changeflow.errors import ConfigError
 from changeflow.jobs.export import Exporter
 from changeflow.jobs.groups import CONFIG_SCHEMA, GroupRunner
 from changeflow.jobs.replicate import Replicator
-from changeflow.plans.progress import EXPORT_STATUS, SYNC_STATUS, StatusLayout
+from changeflow.plans.progress import DATABASE, EXPORT_STATUS, SYNC_STATUS, StatusLayout
 from changeflow.retry import Retry
 from changeflow.session import small_frame
 from changeflow.sinks.jdbc import Database
 from changeflow.sinks.jdbc_destination import JdbcDestination
 from changeflow.sinks.parquet_destination import ParquetDestination
-from changeflow.sinks.status import FileStatusTable, JdbcStatusTable, StatusTable
+from changeflow.sinks.status import CatalogStatusTable, FileStatusTable, JdbcStatusTable, StatusTable
 from changeflow.sinks.tables import Partitioning, TableStore
 from changeflow.sources.delta import DeltaSource
 from changeflow.sources.parquet import HISTORY_SCHEMA, ParquetSource
-from changeflow.sources.table import Sources, SourceTable
+from changeflow.sources.table import LAYERS, Sources, SourceTable
 
 SOURCE_FORMATS = {"parquet": ParquetSource, "delta": DeltaSource}
+# In the place of the status or of the destination, this stands for the layer of the table at hand.
+LAYER_FIELD = "{layer}"
 
 
 class Settings:
-    """Builds the jobs that a settings file describes. A section is needed only by the jobs that use it."""
+    """Builds the jobs that a settings file describes. A section is needed only by the jobs that use it.
 
-    def __init__(self, spark: SparkSession, sections: Mapping):
+    With a `layer`, only that layer's sources and deliveries count.
+    """
+
+    def __init__(self, spark: SparkSession, sections: Mapping, layer: str | None = None):
         self._spark = spark
         self._sections = sections
-        self.sources = Sources(map(self._source, self._section("sources")))
+        self._layer = layer
+        self._all_sources = Sources(map(self._source, self._section("sources")))
+        self.sources = Sources(source for source in self._all_sources if layer in (None, source.layer))
+        self._status_per_layer = LAYER_FIELD in str(sections.get("status"))
+        if not self._status_per_layer and any(len(self.sources.layers_of(table.name)) > 1 for table in self.sources):
+            raise ConfigError(
+                f"sources in several layers share a name, so the place of the status must hold {LAYER_FIELD}"
+            )
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Settings":
@@ -45,24 +57,43 @@ class Settings:
         except (OSError, tomllib.TOMLDecodeError) as error:
             raise ConfigError(f"cannot read the settings in {path}: {error}") from error
 
+    def by_layer(self) -> list["Settings"]:
+        """The parts of the deployment that have a status of their own: one per layer, or else the whole."""
+        if not self._status_per_layer:
+            return [self]
+        return [Settings(self._spark, self._sections, layer) for layer in dict.fromkeys(s.layer for s in self.sources)]
+
+    def for_table(self, name: str) -> tuple["Settings", SourceTable]:
+        """The source that is named as `table` or `layer.table`, and the part of the deployment that holds it."""
+        layer, _, table = name.partition(".")
+        source = self.sources.table(table, layer) if table and layer in LAYERS else self.sources.table(name)
+        return (Settings(self._spark, self._sections, source.layer) if self._status_per_layer else self), source
+
     def status(self, layout: StatusLayout) -> StatusTable:
         """A new status table takes over the rows of the catalog table that `initial_status` names for it, if any."""
-        section, earlier = self._section("status"), self._sections.get("initial_status", {}).get(layout.name)
+        if self._status_per_layer and not self._layer:
+            raise ConfigError("each layer has its own status; take the settings of one from by_layer or for_table")
+        section = self._in_layer(self._section("status"))
+        earlier = self._in_layer(self._sections.get("initial_status", {})).get(layout.name)
         initial = self._spark.read.table(earlier) if earlier else None
         if "path" in section:
             return FileStatusTable(self._spark, section["path"], layout, initial)
+        if "catalog_schema" in section:
+            return CatalogStatusTable(self._spark, section["catalog_schema"], layout, initial)
         return JdbcStatusTable(self._database("status"), layout, initial)
 
     def replicator(self) -> Replicator:
-        section = self._section("destination")
+        section = self._in_layer(self._section("destination"))
         if "path" in section:
             listed = section.get("partitioning", {})
             partitioning = {table: _build("destination", values, Partitioning) for table, values in listed.items()}
             destination = ParquetDestination(TableStore(self._spark, section["path"]), partitioning)
         else:
             destination = JdbcDestination(self._database("destination"))
-        status = self.status(SYNC_STATUS)
-        return _build("replication", self._sections.get("replication"), Replicator, destination, status)
+        values = self._in_layer(self._sections.get("replication", {}))
+        if "quarantine" in values:
+            values["quarantine"] = TableStore(self._spark, values["quarantine"])
+        return _build("replication", values, Replicator, destination, self.status(SYNC_STATUS))
 
     def exporter(self) -> Exporter:
         return _build("exports", self._sections.get("exports"), Exporter, self.sources, self.status(EXPORT_STATUS))
@@ -72,7 +103,23 @@ class Settings:
         return _build("groups", self._sections.get("groups"), GroupRunner, self.exporter(), replicator)
 
     def deliveries(self) -> DataFrame:
-        """The delivery configuration: a Parquet table, or the entries listed in the file, numbered from 1."""
+        """The delivery configuration. An entry that names none of the layers belongs to that of its source."""
+        entries = self._all_deliveries()
+        if not self._layer:
+            return entries
+        sources = list(self._all_sources)
+        named = F.when(F.col("layer").isin([source.layer for source in sources]), F.col("layer"))
+        implied = [F.when(F.col("source_table") == source.name, source.layer) for source in sources]
+        layer = F.coalesce(named, *implied, F.lit(sources[0].layer))
+        if LAYER_FIELD not in str(self._sections.get("destination")):
+            target = F.lower(F.coalesce(F.nullif(F.col("target_table"), F.lit("")), "source_table"))
+            writers = entries.where(F.col("destination_type") == DATABASE).groupBy(target).agg(F.count_distinct(layer))
+            if shared := sorted(name for name, layers in writers.collect() if name and layers > 1):
+                raise ConfigError(f"several layers would write to the target(s) {', '.join(shared)}")
+        return entries.where(layer == self._layer)
+
+    def _all_deliveries(self) -> DataFrame:
+        """A Parquet table, or the entries listed in the file, numbered from 1."""
         section, schema = self._section("deliveries"), StructType.fromDDL(CONFIG_SCHEMA)
         if isinstance(section, Mapping):
             return self._spark.read.schema(schema).parquet(section["path"])
@@ -98,6 +145,10 @@ class Settings:
             raise ConfigError(f"the settings lack the section {name}")
         return self._sections[name]
 
+    def _in_layer(self, section: Mapping) -> dict:
+        texts = {name: value for name, value in section.items() if isinstance(value, str) and self._layer}
+        return {**section, **{name: value.replace(LAYER_FIELD, self._layer) for name, value in texts.items()}}
+
     def _source(self, entry: Mapping) -> SourceTable:
         values = dict(entry)
         source_format = values.pop("format", "parquet")
@@ -107,7 +158,7 @@ class Settings:
 
     def _database(self, name: str) -> Database:
         """Connection options may name environment variables as `$NAME`, which keeps secrets out of the file."""
-        section = self._section(name)
+        section = self._in_layer(self._section(name))
         written = section.get("options", {})
         try:
             options = {key: Template(str(value)).substitute(os.environ) for key, value in written.items()}

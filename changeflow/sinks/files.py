@@ -1,11 +1,14 @@
-"""Exports as one named file, or as a folder of files where one would be too large."""
+"""Exports as one named file or as a folder of files, as the caller chooses."""
 
+import bz2
+import gzip
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from changeflow.errors import ConfigError
 from changeflow.functions.columns import columns
@@ -38,17 +41,26 @@ DEFAULT_FORMAT = "parquet"
 # The endings of compressed CSV files. With these codecs, parts that are joined end to end are one valid file.
 CSV_CODEC_ENDINGS = {"gzip": ".gz", "bzip2": ".bz2"}
 
-# The file in an export folder that names its current subfolder.
-CURRENT_MARKER = "_CURRENT"
-
 _JSON_INDENT = "  "
-_JSON_SEPARATOR = ",\n"
+_UNSPLIT = {"maxRecordsPerFile": 0}
+
+
+class _Frame(NamedTuple):
+    """What a text file has before, between and after its records, and what it holds if there are none."""
+
+    opening: str
+    separator: str
+    closing: str
+    empty: str
+
+
+_JSON_ARRAY = _Frame("[\n", ",\n", "\n]\n", "[]")
 
 
 def file_ending(output_format: str, options: Options | None = None) -> str:
     """The ending that a file made by `write_file` needs, such as `.csv.gz`: readers go by it to decompress."""
-    codec = str((options or {}).get("compression") or "none").lower()
-    if output_format == "parquet" or codec in ("none", "uncompressed"):
+    codec = _codec(options)
+    if output_format == "parquet" or codec == "none":
         return f".{output_format}"
     if output_format != "csv" or codec not in CSV_CODEC_ENDINGS:
         raise ConfigError(f"a single {output_format} file cannot be compressed with {codec}; a folder can")
@@ -56,55 +68,85 @@ def file_ending(output_format: str, options: Options | None = None) -> str:
 
 
 def write_file(rows: DataFrame, path: str, output_format: str, options: Options | None = None) -> None:
-    """Write the rows as one file that appears whole, replacing any of that name. JSON is one array.
+    """Write the rows as one file of any size that appears whole, replacing any of that name. JSON is one array.
 
-    All tasks encode their rows in parallel, without a shuffle. Their parts are then joined as
-    bytes, without being decoded again. No rows still give a readable file.
+    All tasks encode their rows in parallel, without a shuffle. The store then links their parts if it can; otherwise
+    one task streams them into the file. No rows still give a readable file.
     """
     target = Location(rows.sparkSession, path)
+    if target.is_folder():
+        raise ConfigError(f"{path} is a folder, which a single file does not replace")
     build = {"parquet": _parquet_file, "csv": _csv_file, "json": _json_file}[output_format]
     with NewFolder(target.parent, "_temporary-") as folder:
-        build(rows, folder, {**FORMATS[output_format], **(options or {})}).move_to(target, replace=True)
+        build(rows, folder, {**FORMATS[output_format], **(options or {}), **_UNSPLIT}).move_to(target, replace=True)
 
 
 def read_files(
     spark: SparkSession, paths: Sequence[str], output_format: str, schema: Schema, options: Options | None = None
 ) -> DataFrame:
-    """The rows of files made by `write_file`. A malformed record fails the read."""
+    """The rows of files made by `write_file`. A malformed record or any stray line fails the read."""
     if output_format != "json":
         return _reader(spark, output_format, schema, options).load(list(paths))
+    # Parsed as an array, a line cannot hide anything behind its first object.
+    listed = F.concat(F.lit("["), F.regexp_replace("value", r",\z", ""), F.lit("]"))
+    records = F.from_json(listed, ArrayType(_as_struct(schema)), _read_options(output_format, options))
+    return spark.read.text(list(paths)).where(~_is_bracket()).select(F.inline(records))
+
+
+def framing_fault(spark: SparkSession, path: str, output_format: str, options: Options | None = None) -> str | None:
+    """What is wrong around the records of a file made by `write_file`, if anything. Reading them would not show it."""
+    file = Location(spark, path)
+    if output_format == "parquet":
+        return None if file.is_framed_by(b"PAR1", b"PAR1") else "cut_short"
+    if output_format == "csv" and _codec(options) == "none" and _is_utf8(options):
+        return None if file.is_framed_by(b"", str((options or {}).get("lineSep", "\n")).encode()) else "cut_short"
+    if output_format != "json" or (file.size() == len(_JSON_ARRAY.empty) and file.read_text() == _JSON_ARRAY.empty):
+        return None
+    if not file.is_framed_by(_JSON_ARRAY.opening.encode(), f"}}{_JSON_ARRAY.closing}".encode()):
+        return "cut_short"
     line = F.col("value")
-    record = F.from_json(F.rtrim(line, F.lit(",")), schema, _read_options(output_format, options))
-    return spark.read.text(list(paths)).where(line.startswith(_JSON_INDENT)).select(F.inline(F.array(record)))
+    others = spark.read.text(path).where(~(line.startswith(f"{_JSON_INDENT}{{") & line.endswith("},")))
+    # Only the two brackets and the last record go without a comma.
+    return None if others.count() == 3 else "broken_array"
 
 
 def write_folder(
     rows: DataFrame, path: str, output_format: str, split_by: Sequence[str] = (), options: Options | None = None
-) -> None:
+) -> str | None:
     """Write the rows as many files, with one folder per value of the `split_by` columns. JSON is one object per line.
 
-    Each export goes to a new subfolder, and replaces the earlier one only when complete, by naming
-    itself in the marker file.
+    The export is written to a hidden sibling and takes the path only when complete, so that any reader finds just
+    its rows there. An earlier export is set aside under a hidden name, which is returned; it is never deleted here.
     """
-    root = Location(rows.sparkSession, path)
-    export = NewFolder(root, "export-")
+    target = Location(rows.sparkSession, path)
     writer = rows.write.format(output_format).options(**{**FORMATS[output_format], **(options or {})})
-    try:
-        writer.partitionBy(*split_by).save(str(export.location))
-    except Exception:
-        export.remove()
-        raise
-    (root / CURRENT_MARKER).publish_text(export.location.name, replace=True)
+    with NewFolder(target.parent, "_temporary-") as folder:
+        writer.partitionBy(*split_by).save(str(folder / "export"))
+        replaced = target.swap_in(folder / "export")
+    return replaced and str(replaced)
 
 
 def read_folder(
     spark: SparkSession, path: str, output_format: str, schema: Schema, options: Options | None = None
 ) -> DataFrame:
-    """The rows of the current export made by `write_folder`, with the columns in the schema's order."""
-    root = Location(spark, path)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    current = root / (root / CURRENT_MARKER).read_text()
-    return _reader(spark, output_format, schema, options).load(str(current)).select(*columns(schema.names))
+    """The rows of an export made by `write_folder`, with the columns in the schema's order."""
+    return _reader(spark, output_format, schema, options).load(path).select(*columns(_as_struct(schema).names))
+
+
+def _as_struct(schema: Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _codec(options: Options | None) -> str:
+    return str((options or {}).get("compression") or "none").lower().replace("uncompressed", "none")
+
+
+def _is_utf8(options: Options | None) -> bool:
+    return str((options or {}).get("encoding", "UTF-8")).upper() in ("UTF-8", "UTF8")
+
+
+def _is_bracket() -> Column:
+    return F.col("value").isin("[", "]", _JSON_ARRAY.empty)
 
 
 def _reader(spark: SparkSession, output_format: str, schema: Schema, options: Options | None) -> DataFrameReader:
@@ -115,7 +157,7 @@ def _read_options(output_format: str, options: Options | None) -> Options:
     settings = {**FORMATS[output_format], "mode": "FAILFAST", **(options or {})}
     if output_format == "csv":
         # An empty field is null in any case; a null marker that never occurs keeps "" from being null too.
-        settings |= {"multiLine": True, "nullValue": settings["nullValue"] or uuid4().hex}
+        settings |= {"multiLine": True, "enforceSchema": False, "nullValue": settings["nullValue"] or uuid4().hex}
     return settings
 
 
@@ -124,27 +166,69 @@ def _parts(folder: Location) -> list[Location]:
 
 
 def _parquet_file(rows: DataFrame, folder: Location, options: Options) -> Location:
-    rows.write.options(**options).parquet(str(folder))
-    parts = _parts(folder)
-    return parts[0] if len(parts) == 1 else (folder / "joined").join_parquet_from(parts)
+    staged, joined = folder / "staged", folder / "joined"
+    rows.write.options(**options).parquet(str(staged))
+    if len(parts := _parts(staged)) == 1:
+        return parts[0]
+    in_one_task = rows.sparkSession.read.schema(rows.schema).parquet(str(staged)).coalesce(1)
+    in_one_task.write.options(**options).parquet(str(joined))
+    return _only_part(joined)
 
 
 def _csv_file(rows: DataFrame, folder: Location, options: Options) -> Location:
-    small_frame(rows.sparkSession, [], rows.schema).write.options(**options).csv(str(folder))
-    header = _parts(folder)
-    rows.write.options(**{**options, "header": False}).csv(str(folder), mode="append")
-    header_names = {part.name for part in header}
-    records = [part for part in _parts(folder) if part.name not in header_names]
-    return (folder / "joined").join_from([*header, *records])
+    if not _is_utf8(options):
+        # Only the CSV writer itself knows other encodings.
+        rows.repartition(1).write.options(**options).csv(str(folder))
+        return _only_part(folder)
+    as_text = {name: str(value).lower() if isinstance(value, bool) else str(value) for name, value in options.items()}
+    names = small_frame(rows.sparkSession, [[0]], "_ int").select(
+        F.to_csv(F.struct(*map(F.lit, rows.columns)), as_text)
+    )
+    line_end = as_text["lineSep"]
+    header = names.first()[0] + line_end if as_text["header"].lower() == "true" else ""
+    records = rows.select(F.to_csv(F.struct(*columns(rows.columns)), as_text).alias("value"))
+    return _text_file(records, _Frame(header, line_end, line_end, header), folder, _codec(options))
 
 
 def _json_file(rows: DataFrame, folder: Location, options: Options) -> Location:
-    record = F.to_json(F.struct(*columns(rows.columns)), options)
-    rows.select(F.concat(F.lit(_JSON_INDENT), record)).write.text(str(folder), "none", lineSep=_JSON_SEPARATOR)
-    parts = _parts(folder)
-    if not parts:
-        return (folder / "joined").write_text("[]")
-    *leading, last = parts
-    last = (folder / "last").copy_from([(last, last.size() - len(_JSON_SEPARATOR))])
-    opening, closing = (folder / "opening").write_text("[\n"), (folder / "closing").write_text("\n]\n")
-    return (folder / "joined").join_from([opening, *leading, last, closing])
+    record = F.concat(F.lit(_JSON_INDENT), F.to_json(F.struct(*columns(rows.columns)), options))
+    return _text_file(rows.select(record.alias("value")), _JSON_ARRAY, folder, "none")
+
+
+def _text_file(records: DataFrame, frame: _Frame, folder: Location, codec: str) -> Location:
+    if not folder.can_link_blocks():
+        return _streamed(records, frame, folder, codec)
+    records.write.text(str(folder), codec, lineSep=frame.separator)
+    if not (parts := _parts(folder)):
+        return _literal(folder / "empty", frame.empty, codec)
+    if frame.closing != frame.separator:
+        last = records.sparkSession.read.text(str(parts.pop()), lineSep=frame.separator)
+        parts.append(folder / "last")
+        _streamed(last, frame._replace(opening=""), folder, codec).move_to(parts[-1])
+    opening = [_literal(folder / "opening", frame.opening, codec)] if frame.opening else []
+    return (folder / "linked").link_from([*opening, *parts])
+
+
+def _streamed(records: DataFrame, frame: _Frame, folder: Location, codec: str) -> Location:
+    """The records are staged and counted first, so that the one task that writes them knows which is the last."""
+    staged, joined, seen = folder / "staged", folder / "joined", Observation()
+    records.observe(seen, F.count("*").alias("records")).write.parquet(str(staged))
+    if not (count := seen.get["records"]):
+        return _literal(folder / "empty", frame.empty, codec)
+    in_one_task = records.sparkSession.read.schema(records.schema).parquet(str(staged)).coalesce(1)
+    # The writer adds the last character of each separator, which is also that of the closing.
+    place, line_end = F.col("place"), frame.closing[-1]
+    before = F.when(place == 0, frame.opening).otherwise("")
+    after = F.when(place == count - 1, frame.closing[:-1]).otherwise(frame.separator[:-1])
+    lines = in_one_task.withColumn("place", F.monotonically_increasing_id()).select(F.concat(before, "value", after))
+    lines.write.options(**_UNSPLIT).text(str(joined), codec, lineSep=line_end)
+    return _only_part(joined)
+
+
+def _literal(file: Location, text: str, codec: str) -> Location:
+    return file.write_bytes({"none": bytes, "gzip": gzip.compress, "bzip2": bz2.compress}[codec](text.encode()))
+
+
+def _only_part(folder: Location) -> Location:
+    [name] = folder.names("part-")
+    return folder / name

@@ -5,9 +5,10 @@ append would publish along with its own. Each attempt writes to a hidden folder
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from changeflow.changes import CHANGE_ID, VERSIONS_FROM, once_each, version_range
@@ -15,6 +16,9 @@ from changeflow.functions.columns import columns
 from changeflow.session import small_frame
 from changeflow.storage import Location, NewFolder
 
+# On an object store a move is a copy, so many are started at once.
+MOVES_AT_ONCE = 16
+
 
 class GrowingFolder:
     """A folder that remembers its schema, so that it can be read while it is still empty."""
@@ -28,11 +32,14 @@ class GrowingFolder:
         """Create the folder, or give it further columns, which are null in the files that it has."""
         self._schema_file.publish_text(schema.json(), replace=True)
 
+    def declared_schema(self) -> StructType | None:
+        return StructType.fromJson(json.loads(self._schema_file.read_text())) if self._schema_file.exists() else None
+
     def read(self) -> DataFrame:
         return self._scan([self.location])
 
     def _scan(self, folders: Collection[Location]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._schema_file.read_text()))
+        schema = self.declared_schema()
         if not folders:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(str, folders)).select(*columns(schema.names))
@@ -42,14 +49,9 @@ class BatchFolder(GrowingFolder):
     """Holds the rows of a stream, with one subfolder per batch."""
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch exactly once. A receipt names its first complete attempt, which a replay only finishes moving."""
+        """Add a batch exactly once."""
         folder = self.location / f"stream_batch={batch_id}"
-        receipt, attempt = folder / "_RECEIPT", NewFolder(folder, "_attempt-")
-        if not receipt.exists():
-            rows.write.parquet(str(attempt.location))
-            receipt.publish_text(attempt.location.name)
-        _move_parts(folder / receipt.read_text(), folder)
-        attempt.remove()
+        _add_once(rows.write, folder, folder / "_RECEIPT")
 
 
 class ChangeLog(GrowingFolder):
@@ -60,16 +62,16 @@ class ChangeLog(GrowingFolder):
         folders = [self.location / f"{VERSIONS_FROM}={start}" for start in ranges]
         return self._scan([folder for folder in folders if folder.exists()])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows as they are. A crash may leave some of them added, but never part of a file."""
-        with NewFolder(self.location, "_attempt-") as attempt:
-            rows.withColumn(VERSIONS_FROM, version_range()).write.partitionBy(VERSIONS_FROM).parquet(str(attempt))
-            for name in attempt.names(VERSIONS_FROM):
-                _move_parts(attempt / name, self.location / name)
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a numbered batch exactly once, with its rows as they are."""
+        _add_once(_by_range(rows), self.location, self.location / "_receipts" / str(batch_id))
 
     def add_unseen(self, rows: DataFrame, ranges: Collection[int]) -> None:
         """Add one copy of each change that the log lacks; safe to repeat. All rows must lie in the given ranges."""
-        self.append(once_each(rows).join(self.read_ranges(ranges).select(CHANGE_ID), CHANGE_ID, "left_anti"))
+        unseen = once_each(rows).join(self.read_ranges(ranges).select(CHANGE_ID), CHANGE_ID, "left_anti")
+        with NewFolder(self.location, "_attempt-") as attempt:
+            _by_range(unseen).parquet(str(attempt))
+            _move_parts(attempt, self.location)
 
 
 def version_ranges(rows: DataFrame) -> list[int]:
@@ -77,7 +79,31 @@ def version_ranges(rows: DataFrame) -> list[int]:
     return [start for (start,) in rows.select(version_range()).distinct().collect()]
 
 
+def _by_range(rows: DataFrame) -> DataFrameWriter:
+    return rows.withColumn(VERSIONS_FROM, version_range()).write.partitionBy(VERSIONS_FROM)
+
+
+def _add_once(writer: DataFrameWriter, folder: Location, receipt: Location) -> None:
+    """The receipt names the first complete attempt, which a replay only finishes moving."""
+    attempt = NewFolder(folder, "_attempt-")
+    if not receipt.exists():
+        writer.parquet(str(attempt.location))
+        receipt.publish_text(attempt.location.name)
+    _move_parts(folder / receipt.read_text(), folder)
+    attempt.remove()
+
+
 def _move_parts(source: Location, target: Location) -> None:
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        moves = [pool.submit(part.move_to, place, replace=True) for part, place in _parts_and_places(source, target)]
+    for move in moves:
+        move.result()
+
+
+def _parts_and_places(source: Location, target: Location) -> Iterator[tuple[Location, Location]]:
     target.make_folder()
-    for name in source.names("part-"):
-        (source / name).move_to(target / name, replace=True)
+    for name in source.names():
+        if name.startswith("part-"):
+            yield source / name, target / name
+        elif "=" in name:
+            yield from _parts_and_places(source / name, target / name)

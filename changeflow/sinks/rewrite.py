@@ -43,10 +43,9 @@ def write_merged(store: TableStore, stored: Snapshot, latest: DataFrame, keys: S
     if not stored.partitioning:
         return store.write(merge(store.scan(stored), latest, keys, **options))
     _, arriving = align_schemas(store.scan(stored.only([])), latest.where(~typed(DELETE)))
-    touched = _partitions_holding(store, stored, latest, keys) | _partitions_of(arriving, stored.partitioning)
+    touched = _partitions_holding(store, stored, latest, keys) | partitions_of(arriving, stored.partitioning)
     merged = merge(store.scan(stored.only(touched)), latest, keys, **options)
-    rewritten = write_table(store, merged, stored.partitioning)
-    return replace(rewritten, folders={**stored.without(touched).folders, **rewritten.folders})
+    return write_table(store, merged, stored.partitioning).over(stored, touched)
 
 
 def _partitions_holding(store: TableStore, stored: Snapshot, latest: DataFrame, keys: Sequence[str]) -> set[str]:
@@ -59,5 +58,6 @@ def _partitions_holding(store: TableStore, stored: Snapshot, latest: DataFrame,
     return {partition_of(unquote(name)) for (name,) in matched.select("_folder").distinct().collect()}
 
 
-def _partitions_of(rows: DataFrame, partitioning: Partitioning) -> set[str]:
+def partitions_of(rows: DataFrame, partitioning: Partitioning) -> set[str]:
+    """The partitions that the rows belong in."""
     return {label for (label,) in rows.select(partitioning.label()).distinct().collect()}

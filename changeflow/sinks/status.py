@@ -3,6 +3,7 @@
 import hashlib
 import json
 import re
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from changeflow.changes import CHANGE_TYPE, MERGE
+from changeflow.functions.columns import quoted
 from changeflow.functions.serialize import EXACT_TIMES
 from changeflow.functions.times import in_utc
 from changeflow.plans.progress import STATUS_KEY, StatusLayout
@@ -21,6 +23,8 @@ from changeflow.sinks.jdbc import Database
 from changeflow.sinks.jdbc_destination import CHANGE_TYPE_COLUMN, StagingTable
 from changeflow.storage import Location
 
+_INSERTING = threading.Lock()
+
 
 class StatusTable(ABC):
     """One row per table and destination type. The table is created on opening if it is absent."""
@@ -108,6 +112,39 @@ class FileStatusTable(StatusTable):
         return self._recorded / f"status-{label}-{digest}.json"
 
 
+class CatalogStatusTable(StatusTable):
+    """Status kept in a schema of Spark's catalog, where operators can query it as `<schema>.<the layout's name>`.
+
+    That name is a view of each key's last entry in the table `<name>_log`. Entries are only ever added, so any table
+    format will do, and the log doubles as a record of all runs. A new table starts with the newest rows of `initial`.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str, layout: StatusLayout, initial: DataFrame | None = None):
+        super().__init__(spark, layout)
+        namespace = ".".join(map(quoted, schema.split(".")))
+        self.name, self._log = f"{namespace}.{layout.name}", f"{namespace}.{layout.name}_log"
+        if spark.catalog.tableExists(self.name):
+            return
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self._log} ({layout.schema}, entry_no bigint)")
+        if initial is not None:
+            self.upsert(initial)
+        key, values = ", ".join(STATUS_KEY), ", ".join(layout.values)
+        last = f"SELECT {key}, max_by(struct({values}), entry_no) AS last FROM {self._log} GROUP BY {key}"
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS SELECT {key}, last.* FROM ({last})")
+
+    def read(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self._log)
+        return self.spark.table(self.name)
+
+    def upsert(self, rows: DataFrame) -> None:
+        # Two inserts into one Parquet table at the same time would clear each other's unfinished files.
+        with _INSERTING:
+            self.spark.catalog.refreshTable(self._log)
+            entry_no = self.spark.table(self._log).agg(F.zeroifnull(F.max("entry_no")) + 1).first()[0]
+            self.layout.newest(rows.to(self.schema)).withColumn("entry_no", F.lit(entry_no)).write.insertInto(self._log)
+
+
 class JdbcStatusTable(StatusTable):
     """Status kept in a database table. A new table starts with the newest rows of `initial`, if given.
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from changeflow.session import small_frame
 from changeflow.storage import Location, NewFolder
 
 # The partition of the rows for which a partitioning gives null or empty text.
-UNKNOWN_PARTITION = "unknown"
+NO_VALUE_PARTITION = "__no_value__"
 
 _PUBLISHING = threading.Lock()
 
@@ -37,7 +37,7 @@ class Partitioning(NamedTuple):
     def label(self) -> Column:
         """The partition that a row belongs in."""
         value = F.nullif(F.expr(self.expression).cast("string"), F.lit(""))
-        return F.coalesce(value, F.lit(UNKNOWN_PARTITION)).alias(self.name)
+        return F.coalesce(value, F.lit(NO_VALUE_PARTITION)).alias(self.name)
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,10 @@ class Snapshot:
     def without(self, partitions: Collection[str]) -> Snapshot:
         return self.only(self.partitions - set(partitions))
 
+    def over(self, stored: Snapshot, replaced: Collection[str]) -> Self:
+        """The stored table, with these folders in place of the replaced partitions."""
+        return replace(self, folders={**stored.without(replaced).folders, **self.folders})
+
     def to_dict(self) -> dict:
         return {"schema": self.schema.jsonValue(), "folders": self.folders, "partitioning": self.partitioning}
 
@@ -112,7 +116,7 @@ class Manifest:
 
 
 class TableStore:
-    """Named tables under one root. Earlier snapshots are left in place and stay readable."""
+    """Named tables under one root. Earlier snapshots stay readable until they are expired."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -120,6 +124,8 @@ class TableStore:
         self._data = self.root / "data"
         self._manifests = self.root / "_manifests"
         self._newest: Manifest | None = None
+        self._written: dict[str, NewFolder] = {}
+        self._last_used: dict[str, int] = {}
 
     def manifest(self) -> Manifest:
         """The newest manifest. After the first call only its successors are probed for, not listed."""
@@ -154,6 +160,7 @@ class TableStore:
         except Exception:
             own.remove()
             raise
+        self._written[own.location.name] = own
         if not split_by:
             return Draft(rows.schema, {path: None}, own_folder=own)
         folders = {f"{path}/{name}": partition_of(name) for name in own.location.names(f"{split_by}=")}
@@ -179,6 +186,7 @@ class TableStore:
                 except FileExistsError:
                     continue
                 self._newest = following
+                self._last_used |= dict.fromkeys(self._data_folders(following), following.version)
                 return
 
     def save(self, name: str, rows: DataFrame) -> None:
@@ -189,12 +197,28 @@ class TableStore:
         """Take existing Parquet files as a table's snapshot. They are neither copied nor ever changed."""
         self.publish({name: Snapshot(schema, {str(Location(self.spark, path)): None})})
 
+    def expire(self, keep_manifests: int = 1) -> None:
+        """Remove the snapshots that this very object wrote and published, unless one of the newest manifests uses them.
+
+        Frames that were read from older manifests stop working.
+        """
+        with _PUBLISHING:
+            current = self.manifest()
+            self._last_used |= dict.fromkeys(self._data_folders(current), current.version)
+            for name in [name for name, used in self._last_used.items() if used <= current.version - keep_manifests]:
+                del self._last_used[name]
+                if own := self._written.pop(name, None):
+                    own.remove()
+
     def unused_folders(self) -> list[str]:
-        """The data folders that no current table uses, for a retention policy to expire once readers are done."""
+        """The data folders that no current table uses, for a retention policy to expire those of earlier runs."""
+        used = self._data_folders(self.manifest())
+        return [str(self._data / name) for name in self._data.names() if name not in used]
+
+    def _data_folders(self, manifest: Manifest) -> set[str]:
         prefix = f"{self._data}/"
-        paths = [path for table in self.manifest().tables.values() for path in table.folders]
-        used = {path.removeprefix(prefix).partition("/")[0] for path in paths}
-        return [prefix + name for name in self._data.names() if name not in used]
+        paths = [path for table in manifest.tables.values() for path in table.folders]
+        return {path.removeprefix(prefix).partition("/")[0] for path in paths if path.startswith(prefix)}
 
     def _manifest_file(self, version: int) -> Location:
         return self._manifests / f"v{version:012d}.json"

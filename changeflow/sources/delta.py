@@ -7,21 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_ID, UPSERTS, is_deliverable, typed
-from changeflow.errors import ConfigError
+from changeflow.changes import is_deliverable
 from changeflow.functions.columns import quoted
-from changeflow.functions.compare import row_digest
 from changeflow.functions.times import in_utc
 from changeflow.operators.align import destination_name
 from changeflow.operators.commits import history_bounds
-from changeflow.sources.table import SourceTable, within
+from changeflow.sources.table import SourceTable, with_stand_in_ids, within
 
 
 @dataclass(eq=False)
 class DeltaSource(SourceTable):
     """The Delta table `catalog.layer.name`. A window reads only the files of its own commits.
 
-    Delta does not number the rows of a commit, so `_change_id` is derived from each row's content.
+    Delta does not number the rows of a commit, so `_change_id` is a stand-in.
     That is all that loads, syncs and exports need, but not enough to pair update images.
     """
 
@@ -34,27 +32,30 @@ class DeltaSource(SourceTable):
     def identifier(self) -> str:
         return ".".join(map(quoted, (self.catalog, self.layer, self.name)))
 
+    @property
+    def expires(self) -> bool:
+        return True
+
     def feed(self) -> DataFrame:
         return self._commits(None, None)
 
-    def ordered_feed(self) -> DataFrame:
-        raise ConfigError(f"the rows of a commit to the Delta table {self.name} have no order")
-
     def stream(self, **options) -> DataFrame:
         with self._reading("change feed"):
             reader = self.spark.readStream.options(readChangeFeed=True, **options)
-            return with_content_ids(reader.table(self.identifier))
+            return with_stand_in_ids(reader.table(self.identifier))
 
     def changes_by_version(self, first: int | None, last: int | None) -> DataFrame:
+        self._require_retained("commit_version", first)
         return self._commits(first, last).where(is_deliverable())
 
     def changes_by_time(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """Times are turned into versions first, because Delta refuses times outside its history."""
+        self._require_retained("commit_timestamp", start)
         window = history_bounds(self.history().where(within("commit_timestamp", start, end))).first()
         if window.min_version is not None:
-            return self.changes_by_version(window.min_version, window.max_version)
+            return self._commits(window.min_version, window.max_version).where(is_deliverable())
         newest = history_bounds(self.history()).first().max_version
-        return self.changes_by_version(newest, newest).where(F.lit(False))
+        return self._commits(newest, newest).where(F.lit(False))
 
     def history(self) -> DataFrame:
         with self._reading("commit history"):
@@ -77,14 +78,7 @@ class DeltaSource(SourceTable):
             first = history_bounds(self.history()).first().min_version
         ending = {} if last is None else {"endingVersion": last}
         with self._reading("change feed"):
-            return with_content_ids(self._table(readChangeFeed=True, startingVersion=first, **ending))
+            return with_stand_in_ids(self._table(readChangeFeed=True, startingVersion=first, **ending))
 
     def _table(self, **options) -> DataFrame:
         return self.spark.read.options(**options).table(self.identifier)
-
-
-def with_content_ids(feed: DataFrame) -> DataFrame:
-    """Add a `_change_id` that ranks new values above deletes, so a row overwritten in one commit lives on."""
-    content = F.shiftrightunsigned(row_digest(feed), 2)
-    rank = F.when(typed(*UPSERTS), 1 << 62).otherwise(0)
-    return feed.select((rank + content).alias(CHANGE_ID), "*")

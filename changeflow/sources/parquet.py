@@ -9,11 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.changes import CHANGE_COLUMNS, COMMIT_VERSION, VERSIONS_FROM, VERSIONS_PER_FOLDER, is_deliverable
+from changeflow.changes import (
+    CHANGE_ID,
+    CHANGE_TYPE,
+    COMMIT_TIME,
+    COMMIT_VERSION,
+    VERSIONS_FROM,
+    VERSIONS_PER_FOLDER,
+    is_deliverable,
+)
 from changeflow.errors import ConfigError
 from changeflow.functions.columns import require_columns
 from changeflow.plans.definitions import DESCRIPTION_SCHEMA, described_columns
-from changeflow.sources.table import SourceTable, within
+from changeflow.sinks.folders import GrowingFolder
+from changeflow.sources.table import SourceTable, with_stand_in_ids, within
 
 HISTORY_SCHEMA = "table_name string, commit_version bigint, commit_timestamp timestamp, operation_name string"
 
@@ -27,10 +36,15 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType | str, **
 class ParquetSource(SourceTable):
     """A table read from Parquet. Version and time windows are pushed down to the files.
 
+    A feed needs a change type, a commit version and a commit time. Without `_change_id`, equal rows are not copies
+    and the rows of a commit have no order.
+
     feed_schema: the feed's declared schema as DDL. Declare it if older files lack later columns.
     history_path: commits by `table_name`; without it every run scans the feed's commit columns.
     snapshot_path, snapshot_time: a full copy and the time it was taken, for full loads.
     description_path: catalog descriptions by `table_name`, for declared text lengths.
+    feed_outlives_history: the feed keeps the rows of commits that have left the history. Otherwise a window that
+        starts before the oldest listed commit is an `ExpiredError`.
     """
 
     spark: SparkSession
@@ -42,24 +56,30 @@ class ParquetSource(SourceTable):
     snapshot_path: str | None = None
     snapshot_time: datetime | None = None
     description_path: str | None = None
+    feed_outlives_history: bool = False
 
     def __post_init__(self):
         if self.snapshot_path and not self.snapshot_time:
             raise ConfigError(f"the snapshot of table {self.name} needs the time at which it was taken")
 
+    @property
+    def expires(self) -> bool:
+        return bool(self.history_path) and not self.feed_outlives_history
+
     def feed(self) -> DataFrame:
-        return self._stored_rows().drop(VERSIONS_FROM)
+        return with_stand_in_ids(self._stored_rows().drop(VERSIONS_FROM))
 
     def changes_by_version(self, first: int | None, last: int | None) -> DataFrame:
         """Of a landed log, only the folders that can hold these versions are read."""
+        self._require_retained("commit_version", first)
         rows = self._stored_rows().where(is_deliverable() & within(COMMIT_VERSION, first, last))
         if VERSIONS_FROM in rows.columns:
             rows = rows.where(within(VERSIONS_FROM, first and first - first % VERSIONS_PER_FOLDER, last))
-        return rows.drop(VERSIONS_FROM)
+        return with_stand_in_ids(rows.drop(VERSIONS_FROM))
 
     def stream(self, **options) -> DataFrame:
         with self._reading("change feed"):
-            return stream_folder(self.spark, self.feed_path, self._checked_schema, **options)
+            return with_stand_in_ids(stream_folder(self.spark, self.feed_path, self._checked_schema, **options))
 
     def history(self) -> DataFrame:
         if not self.history_path:
@@ -81,15 +101,21 @@ class ParquetSource(SourceTable):
             return dict(described.select("name", "data_type").collect())
 
     @cached_property
-    def _checked_schema(self) -> StructType | str:
+    def _checked_schema(self) -> StructType:
         """The files are looked at once even if a schema is declared: it would read missing columns as null."""
-        stored = self.spark.read.parquet(self.feed_path).drop(VERSIONS_FROM).schema
-        require_columns(stored.names, CHANGE_COLUMNS, self.feed_path)
-        return self.feed_schema or stored
+        kept_by_log = GrowingFolder(self.spark, self.feed_path).declared_schema()
+        stored = kept_by_log or self.spark.read.parquet(self.feed_path).drop(VERSIONS_FROM).schema
+        require_columns(stored.names, [CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIME], self.feed_path)
+        if not self.feed_schema:
+            return stored
+        declared = StructType.fromDDL(self.feed_schema)
+        require_columns(stored.names, {CHANGE_ID} & set(declared.names), self.feed_path)
+        return StructType([stored[CHANGE_ID] if field.name == CHANGE_ID else field for field in declared])
 
     def _stored_rows(self) -> DataFrame:
         with self._reading("change feed"):
             return self.spark.read.schema(self._checked_schema).parquet(self.feed_path)
 
     def _own_rows(self, path: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path).where(F.col("table_name") == self.name)
+        rows = self.spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+        return rows.where(F.col("table_name") == self.name)

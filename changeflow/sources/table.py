@@ -11,9 +11,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.changes import COMMIT_TIME, COMMIT_VERSION, is_deliverable
-from changeflow.errors import ConfigError, FeedError
+from changeflow.changes import (
+    CHANGE_ID,
+    COMMIT_TIME,
+    COMMIT_VERSION,
+    STAND_IN,
+    UPSERTS,
+    has_log_order,
+    is_deliverable,
+    typed,
+)
+from changeflow.errors import ConfigError, ExpiredError, FeedError
 from changeflow.functions.columns import all_of
+from changeflow.functions.compare import row_digest
 from changeflow.functions.times import in_utc
 from changeflow.operators.commits import commit_times, history_bounds
 from changeflow.operators.latest import current_rows
@@ -40,7 +50,15 @@ class SourceTable(ABC):
 
     def ordered_feed(self) -> DataFrame:
         """The feed, for work that relies on the order of rows within a commit, such as pairing update images."""
-        return self.feed()
+        feed = self.feed()
+        if not has_log_order(feed):
+            raise ConfigError(f"the rows of a commit to table {self.name} have no order")
+        return feed
+
+    @property
+    def expires(self) -> bool:
+        """Whether a commit's rows are gone once the history no longer lists it."""
+        return False
 
     def history(self) -> DataFrame:
         """One row per commit, with `commit_version`, `commit_timestamp` and, where known, `operation_name`."""
@@ -57,10 +75,12 @@ class SourceTable(ABC):
 
     def changes_by_version(self, first: int | None, last: int | None) -> DataFrame:
         """The rows of these versions, both included, without pre-images. None leaves an end open."""
+        self._require_retained("commit_version", first)
         return self.feed().where(is_deliverable() & within(COMMIT_VERSION, first, last))
 
     def changes_by_time(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """As `changes_by_version`, between two commit times."""
+        self._require_retained("commit_timestamp", start)
         return self.feed().where(is_deliverable() & within(COMMIT_TIME, start, end))
 
     def last_commit_time(self) -> datetime | None:
@@ -74,6 +94,14 @@ class SourceTable(ABC):
             return False
         return True
 
+    def _require_retained(self, by: str, start: int | datetime | None) -> None:
+        """A window is never trimmed: it may start before the oldest retained commit only if that is version 0."""
+        if start is None or not self.expires:
+            return
+        oldest, starts_earlier = self.history().agg(F.min("commit_version"), F.min(by) > start).first()
+        if starts_earlier and oldest != 0:
+            raise ExpiredError(f"table {self.name} is due from {start}, but its commits before {oldest} have expired")
+
     @contextmanager
     def _reading(self, what: str) -> Iterator[None]:
         try:
@@ -83,27 +111,41 @@ class SourceTable(ABC):
 
 
 class Sources:
-    """The source tables that jobs may ask for by name."""
+    """The source tables that jobs may ask for by name and layer."""
 
     def __init__(self, tables: Iterable[SourceTable]):
-        self._tables: dict[str, SourceTable] = {}
+        self._tables: dict[str, dict[str, SourceTable]] = {}
         for table in tables:
-            if self._tables.setdefault(table.name, table) is not table:
-                raise ConfigError(f"two sources are named {table.name} and would share one progress record")
+            if self._tables.setdefault(table.name, {}).setdefault(table.layer, table) is not table:
+                raise ConfigError(f"two sources in layer {table.layer} are named {table.name}")
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def __iter__(self) -> Iterator[SourceTable]:
-        return iter(self._tables.values())
+        return (table for by_layer in self._tables.values() for table in by_layer.values())
+
+    def layers_of(self, name: str) -> list[str]:
+        """The layers that have a table of that name."""
+        return list(self._tables.get(name, ()))
 
     def table(self, name: str, layer: str | None = None) -> SourceTable:
-        """The table of that name, which must lie in the layer if one is given."""
-        if name not in self._tables:
-            raise ConfigError(f"there is no source table {name}")
-        if layer not in (None, self._tables[name].layer):
-            raise ConfigError(f"there is no source table {name} in layer {layer}")
-        return self._tables[name]
+        """The table of that name. The layer may be left out unless several have one."""
+        layers = self.layers_of(name)
+        if layer is None and len(layers) > 1:
+            raise ConfigError(f"say which table {name} is meant: that of layer {' or '.join(layers)}")
+        if not layers or layer not in (None, *layers):
+            raise ConfigError(f"there is no source table {name}" + (f" in layer {layer}" if layer else ""))
+        return self._tables[name][layer or layers[0]]
+
+
+def with_stand_in_ids(feed: DataFrame) -> DataFrame:
+    """Add a `_change_id` if there is none. It ranks new values above deletes, so an overwritten row lives on."""
+    if CHANGE_ID in feed.columns:
+        return feed
+    content = F.shiftrightunsigned(row_digest(feed), 2)
+    rank = F.when(typed(*UPSERTS), 1 << 62).otherwise(0)
+    return feed.select((rank + content).alias(CHANGE_ID, metadata=STAND_IN), "*")
 
 
 def within(name: str, low: object, high: object) -> Column:

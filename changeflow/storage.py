@@ -10,6 +10,8 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+REPLACED_MARK = ".replaced-"
+
 
 class Location:
     """A file or folder. It offers no way to remove anything; only a `NewFolder` does."""
@@ -19,9 +21,9 @@ class Location:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        is_local = file_system.getClass().getSimpleName().endswith("LocalFileSystem")
+        self._is_local = file_system.getClass().getSimpleName().endswith("LocalFileSystem")
         # The raw local file system leaves no checksum files beside what is delivered.
-        self._fs = file_system.getRawFileSystem() if is_local else file_system
+        self._fs = file_system.getRawFileSystem() if self._is_local else file_system
         self._path = self._fs.makeQualified(given)
 
     def __str__(self) -> str:
@@ -59,6 +61,16 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def is_framed_by(self, first: bytes, last: bytes) -> bool:
+        """Whether the file starts and ends with these bytes. Nothing else is read."""
+        size = self.size()
+        if size < len(first) + len(last):
+            return False
+        with closing(self._fs.open(self._path)) as stream:
+            head = bytes(stream.readNBytes(len(first)))
+            stream.seek(size - len(last))
+            return (head, bytes(stream.readAllBytes())) == (first, last)
+
     def write_text(self, text: str) -> Location:
         return self.write_bytes(text.encode())
 
@@ -84,33 +96,27 @@ class Location:
             raise FileExistsError(str(target))
         self._move_over(target)
 
-    def join_from(self, pieces: Sequence[Location]) -> Location:
-        """Create this file from pieces in the same folder, which may be used up.
-
-        File systems that can, such as HDFS, link the pieces' blocks without moving any data.
-        Elsewhere the bytes are streamed through a small buffer.
-        """
-        if self._fs.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            self.write_text("")
-            self._fs.concat(self._path, self._java_array(self._new_path, [piece._path for piece in pieces]))
-            return self
-        return self.copy_from([(piece, piece.size()) for piece in pieces])
-
-    def join_parquet_from(self, pieces: Sequence[Location]) -> Location:
-        """Create this Parquet file from the row groups of others, which are copied without being decoded."""
-        rewrite = self._spark._jvm.org.apache.parquet.hadoop.rewrite
-        plan = rewrite.RewriteOptions.Builder(self._fs.getConf(), [piece._path for piece in pieces], self._path)
-        with closing(rewrite.ParquetRewriter(plan.build())) as rewriter:
-            rewriter.processBlocks()
-        return self
-
-    def copy_from(self, pieces: Sequence[tuple[Location, int]]) -> Location:
-        """Create this file from the given number of leading bytes of each piece."""
-        streams = getattr(self._spark._jvm, "org.apache.commons.io.IOUtils")
-        with closing(self._fs.create(self._path, False)) as joined:
-            for piece, length in pieces:
-                with closing(self._fs.open(piece._path)) as stream:
-                    streams.copyLarge(stream, joined, 0, length)
+    def swap_in(self, new: Location) -> Location | None:
+        """Put a complete folder in this one's place. The former is set aside under a hidden name, which is returned."""
+        former = self.parent / f".{self.name}{REPLACED_MARK}{uuid4().hex}" if self.exists() else None
+        if former:
+            self.move_to(former)
+        try:
+            new.move_to(self)
+        except Exception:
+            if former:
+                former.move_to(self)
+            raise
+        return former
+
+    def can_link_blocks(self) -> bool:
+        """Whether the store can join files without moving their bytes, as HDFS can. A local disk only pretends to."""
+        return not self._is_local and self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def link_from(self, pieces: Sequence[Location]) -> Location:
+        """Have the store make this file of pieces in the same folder, which may be used up."""
+        self.write_text("")
+        self._fs.concat(self._path, self._java_array(self._new_path, [piece._path for piece in pieces]))
         return self
 
     def _renamed(self, target: Location) -> bool:
@@ -131,7 +137,7 @@ class Location:
         except Py4JJavaError as error:
             if _java_name(error) != "UnsupportedFileSystemException":
                 raise
-            target.move_to(target.parent / f".{uuid4().hex}.replaced")
+            target.move_to(target.parent / f".{target.name}{REPLACED_MARK}{uuid4().hex}")
             self.move_to(target)
         else:
             context.rename(self._path, target._path, self._java_array(option, [option.OVERWRITE]))

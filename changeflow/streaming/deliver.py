@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.changes import COMMIT_VERSION, DELETE, is_change, is_deliverable, typed
+from changeflow.functions.columns import all_present
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.staging import without_change_columns
 from changeflow.plans.progress import FILES
 from changeflow.sinks.folders import BatchFolder
+from changeflow.sinks.rewrite import partitions_of
 from changeflow.sinks.status import StatusTable
-from changeflow.sinks.tables import Manifest, Snapshot
-from changeflow.streaming.job import StreamJob, TableJob
+from changeflow.sinks.tables import Manifest, Partitioning, Snapshot
+from changeflow.streaming.job import StreamJob, TableJob, key_buckets, require_key_partitioning
 
 
 @dataclass(frozen=True)
@@ -35,25 +37,36 @@ class VersionProgress:
 
 
 class ApplyChanges(TableJob):
-    """Keeps a target with each key's latest change.
+    """Keeps the table `target` with one row per live key: its latest change.
 
-    Deletes stay in it as markers, or an older change that arrives later would bring a row back.
+    Deleted keys are remembered in the table `deleted`, or an older change that arrives later would bring a row back.
+    Both are split by `partitioning`, an expression of the keys alone, and a batch rewrites only its own partitions.
     """
 
     TARGET = "target"
-
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], progress: VersionProgress | None = None):
+    DELETED = "deleted"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        progress: VersionProgress | None = None,
+        partitioning: Partitioning | None = None,
+    ):
         super().__init__(spark, folder)
         self.keys = keys
         self.progress = progress
+        self.partitioning = partitioning or key_buckets(keys)
 
     def latest(self) -> DataFrame:
         """Each key's latest change so far, deletes included."""
-        return self._fold(self.store.read(self.TARGET))
+        published = self.store.manifest()
+        return self.store.scan(published[self.TARGET]).unionByName(self.store.scan(published[self.DELETED]))
 
     def read(self) -> DataFrame:
-        """The live rows."""
-        return self.latest().where(~typed(DELETE))
+        """The live rows, by a plain scan."""
+        return self.store.read(self.TARGET)
 
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_change())
@@ -64,13 +77,20 @@ class ApplyChanges(TableJob):
             self.progress.advance(batch)
 
     def empty_tables(self, no_rows: DataFrame) -> Mapping[str, DataFrame]:
-        return {self.TARGET: no_rows}
+        require_key_partitioning(no_rows, self.keys, self.partitioning)
+        return {self.TARGET: no_rows, self.DELETED: no_rows}
 
     def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
-        return {self.TARGET: self.with_layer(published[self.TARGET], self._fold(batch), self._fold)}
-
-    def _fold(self, changes: DataFrame) -> DataFrame:
-        return latest_changes(changes, self.keys)
+        changes = batch.where(all_present(self.keys))
+        touched = partitions_of(changes, self.partitioning)
+        replaced = {name: [f"{name}-{label}" for label in touched] for name in (self.TARGET, self.DELETED)}
+        for name, partitions in replaced.items():
+            changes = changes.unionByName(self.store.scan(published[name].only(partitions)), allowMissingColumns=True)
+        # One write serves both tables: the name of a folder says whose it is.
+        table = F.when(typed(DELETE), self.DELETED).otherwise(self.TARGET)
+        folder = F.concat_ws("-", table, self.partitioning.label())
+        both = self.write_partitions(latest_changes(changes, self.keys), folder)
+        return {name: both.only(partitions).over(published[name], partitions) for name, partitions in replaced.items()}
 
 
 class ExportChanges(StreamJob):

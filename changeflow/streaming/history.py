@@ -2,52 +2,60 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_ID, COMMIT_TIME, is_change
-from changeflow.functions.columns import all_present, columns
+from changeflow.changes import COMMIT_TIME, is_change
+from changeflow.functions.columns import all_present
 from changeflow.operators.history import VALID_TO, as_periods, with_valid_to
-from changeflow.operators.joins import lookup
-from changeflow.operators.skew import first_per_key
-from changeflow.sinks.tables import Manifest, Snapshot
-from changeflow.streaming.job import TableJob
+from changeflow.sinks.tables import Manifest, Partitioning, Snapshot
+from changeflow.streaming.job import TableJob, key_buckets, require_key_partitioning
+
+DAYS_PER_ERA = 30
+
+_OPEN = "open"
 
 
 class KeepHistory(TableJob):
-    """Keeps every change with the end of its period.
+    """Keeps every change once, with the end of its period.
 
-    A batch recomputes, for its own keys, only the periods that reach its earliest change. A late
-    change can only ever shorten a period, so of several versions of one the shortest is right.
+    Periods are stored by `partitioning`, an expression of the keys alone, and by the era of thirty days in which they
+    ended; open ones lie apart. A change can only shorten a period that reaches its time, so in each of its partitions
+    a batch reads and rewrites the open periods and the eras from its earliest change on.
     """
 
     PERIODS = "periods"
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], partitioning: Partitioning | None = None):
         super().__init__(spark, folder)
         self.keys = keys
+        self.partitioning = partitioning or key_buckets(keys)
 
     def read(self) -> DataFrame:
         """The history table, as `row_history` gives it."""
-        return as_periods(_shortest_periods(self.store.read(self.PERIODS)))
+        return as_periods(self.store.read(self.PERIODS))
 
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_change() & all_present(self.keys))
 
     def empty_tables(self, no_rows: DataFrame) -> Mapping[str, DataFrame]:
+        require_key_partitioning(no_rows, self.keys, self.partitioning)
         return {self.PERIODS: no_rows.withColumn(VALID_TO, F.col(COMMIT_TIME))}
 
     def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
-        earliest = batch.groupBy(*columns(self.keys)).agg(F.min(COMMIT_TIME).alias("_earliest"))
-        reopened = (
-            lookup(self.store.scan(published[self.PERIODS]), earliest, self.keys, "inner")
-            .where(F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= F.col("_earliest")))
-            .drop(VALID_TO, "_earliest")
-        )
-        with self.store.write(batch.unionByName(reopened, allowMissingColumns=True)) as affected:
-            revised = with_valid_to(self.store.scan(affected), self.keys)
-            return {self.PERIODS: self.with_layer(published[self.PERIODS], revised, _shortest_periods)}
-
-
-def _shortest_periods(periods: DataFrame) -> DataFrame:
-    return first_per_key(periods, [CHANGE_ID], [F.asc_nulls_last(VALID_TO)])
+        stored, label = published[self.PERIODS], self.partitioning.label()
+        earliest = dict(batch.groupBy(label).agg(F.min(_era(COMMIT_TIME))).collect())
+
+        def is_reached(partition: str) -> bool:
+            ended, _, keys = partition.partition("_")
+            return keys in earliest and (ended == _OPEN or int(ended) >= earliest[keys])
+
+        touched = set(filter(is_reached, stored.partitions))
+        reopened = self.store.scan(stored.only(touched)).drop(VALID_TO)
+        revised = with_valid_to(batch.unionByName(reopened, allowMissingColumns=True), self.keys)
+        folder = F.concat_ws("_", F.coalesce(_era(VALID_TO).cast("string"), F.lit(_OPEN)), label)
+        return {self.PERIODS: self.write_partitions(revised, folder).over(stored, touched)}
+
+
+def _era(time: str) -> Column:
+    return F.floor(F.unix_seconds(time) / (DAYS_PER_ERA * 86_400))

@@ -1,17 +1,34 @@
-"""What all streaming jobs share: each batch takes effect exactly once, and writes in proportion to its own size."""
+"""What all streaming jobs share: each batch takes effect exactly once, and rewrites only what it touches."""
 
 from abc import ABC, abstractmethod
-from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.errors import ConfigError
+from changeflow.functions.columns import columns
 from changeflow.session import small_frame
-from changeflow.sinks.tables import Manifest, Snapshot, TableStore
+from changeflow.sinks.tables import Manifest, Partitioning, Snapshot, TableStore
 
-# Layers are folded this many at a time, so over n batches a row is rewritten log8(n) times.
-LAYERS_PER_FOLD = 8
+# A reader has this many batches' time to finish before the snapshot that it reads may go.
+SNAPSHOTS_KEPT = 10
+
+_PART = "stream_part"
+
+
+def key_buckets(keys: Sequence[str], buckets: int = 16) -> Partitioning:
+    """A partitioning that suits any key. Ranges of a growing id are better: a batch then touches few of them."""
+    return Partitioning("key_bucket", f"pmod(xxhash64({', '.join(columns(keys))}), {buckets})")
+
+
+def require_key_partitioning(rows: DataFrame, keys: Sequence[str], partitioning: Partitioning) -> None:
+    """Refuse a partitioning under which the changes of one key could lie apart."""
+    try:
+        rows.select(*columns(keys)).select(partitioning.label())
+    except AnalysisException as error:
+        raise ConfigError(f"the partitioning {partitioning.expression} must follow from the keys alone") from error
 
 
 class StreamJob(ABC):
@@ -63,6 +80,7 @@ class TableJob(StreamJob):
         published = self.store.manifest()
         if batch_id > published.batch_id:
             self.store.publish(self.next_tables(batch, published), based_on=published, batch_id=batch_id)
+            self.store.expire(SNAPSHOTS_KEPT)
 
     @abstractmethod
     def empty_tables(self, no_rows: DataFrame) -> Mapping[str, DataFrame]:
@@ -72,16 +90,6 @@ class TableJob(StreamJob):
     def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
         """Write what the batch adds and return the tables as they are to be published."""
 
-    def with_layer(self, stored: Snapshot, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> Snapshot:
-        """The table with `rows` on top as a new layer, instead of being rewritten for every batch.
-
-        `fold` reduces stacked layers to one, and readers apply it too. When a level has filled up,
-        its layers are folded into one of the next level, the way an odometer carries.
-        """
-        layers_at, full_levels = Counter(stored.folders.values()), []
-        while layers_at[level := str(len(full_levels))] >= LAYERS_PER_FOLD - 1:
-            full_levels.append(level)
-        if full_levels:
-            rows = fold(rows.unionByName(self.store.scan(stored.only(full_levels)), allowMissingColumns=True))
-        layer = self.store.write(rows)
-        return Snapshot(layer.schema, {**stored.without(full_levels).folders, **dict.fromkeys(layer.folders, level)})
+    def write_partitions(self, rows: DataFrame, partition: Column) -> Snapshot:
+        """Write new contents for some partitions of a table. Spark spreads a large one over several writers."""
+        return self.store.write(rows.withColumn(_PART, partition).hint("rebalance", _PART), split_by=_PART)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.changes import has_log_order
 from changeflow.functions.columns import first_that_applies
 from changeflow.operators.quality import row_faults
 from changeflow.parallel import side_by_side
@@ -36,10 +37,11 @@ class LandChanges(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sound, rejected = batch.where(F.isnull("reason")).drop("reason"), batch.where(F.isnotnull("reason"))
-        side_by_side(
-            self.spark,
-            [
-                lambda: self.log.add_unseen(sound, version_ranges(sound)),
-                lambda: self.quarantine.add(rejected, batch_id),
-            ],
-        )
+        side_by_side(self.spark, [lambda: self._land(sound, batch_id), lambda: self.quarantine.add(rejected, batch_id)])
+
+    def _land(self, sound: DataFrame, batch_id: int) -> None:
+        """A source without change ids delivers each row exactly once, so all its rows are kept, equal ones too."""
+        if has_log_order(sound):
+            self.log.add_unseen(sound, version_ranges(sound))
+        else:
+            self.log.add(sound, batch_id)

@@ -1,6 +1,7 @@
 """Watching a change stream: how busy it is, and how one column moves."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +14,33 @@ from changeflow.changes import (
     COMMIT_VERSION,
     POST_IMAGE,
     PRE_IMAGE,
+    has_log_order,
     is_change,
+    once_each,
     typed,
+    version_range,
 )
+from changeflow.errors import ConfigError
 from changeflow.functions.columns import columns
 from changeflow.functions.times import utc_hour
-from changeflow.operators.bitmaps import ID_BLOCK, change_bits, united_bits
-from changeflow.operators.updates import lone_images, pair_images
+from changeflow.operators.bitmaps import ID_BLOCK, change_bits, id_bit, id_block, united_bits
+from changeflow.operators.updates import lone_images, pair_images, update_id
 from changeflow.parallel import side_by_side
 from changeflow.sinks.folders import ChangeLog, version_ranges
-from changeflow.sinks.tables import Manifest, Snapshot
-from changeflow.streaming.job import StreamJob, TableJob
+from changeflow.sinks.rewrite import partitions_of
+from changeflow.sinks.tables import Manifest, Partitioning, Snapshot
+from changeflow.streaming.job import TableJob
 
 HOUR = "hour_start"
 
+_BY_WEEK = Partitioning("week", f"unix_seconds({HOUR}) div (7 * 86400)")
+_BIT_KEY = [COMMIT_VERSION, ID_BLOCK]
+
 
 class CountChanges(TableJob):
     """Keeps the inserts, updates and deletes per UTC hour of commit time, counting each change once.
 
-    The changes seen so far are remembered as one bit each.
+    The changes seen so far are remembered as one bit each, by week. A batch reads and rewrites only its own weeks.
     """
 
     SEEN = "seen"
@@ -48,47 +57,61 @@ class CountChanges(TableJob):
         return {self.SEEN: no_rows, self.RATES: no_rows.drop(ID_BLOCK)}
 
     def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
-        gains = _count_unseen(batch, self.store.scan(published[self.SEEN]))
-        sums = [F.sum(kind).alias(kind) for kind in CHANGE_KINDS]
-        totals = self.store.scan(published[self.RATES]).unionByName(gains).groupBy(HOUR).agg(*sums, _last_version())
-        seen, rates = side_by_side(
-            self.spark,
-            [lambda: self.with_layer(published[self.SEEN], _unite(batch), _unite), lambda: self.store.write(totals)],
-        )
-        return {self.SEEN: seen, self.RATES: rates}
+        weeks = partitions_of(batch, _BY_WEEK)
+        earlier = self.store.scan(published[self.SEEN].only(weeks))
+        seen = self.write_partitions(_unite(batch.unionByName(earlier)), _BY_WEEK.label())
+        sums = [F.sum(F.bit_count(kind)).alias(kind) for kind in CHANGE_KINDS]
+        rates = self.write_partitions(self.store.scan(seen).groupBy(HOUR).agg(*sums, _last_version()), _BY_WEEK.label())
+        return {name: table.over(published[name], weeks) for name, table in ((self.SEEN, seen), (self.RATES, rates))}
 
 
-class PublishMovements(StreamJob):
+class PublishMovements(TableJob):
     """Appends to the subfolder `events` one row for every update that changes the `watched` column.
 
-    An image whose partner is not in the same batch waits in `waiting`. Most updates never get there.
+    The table `waiting` holds the images whose partner has not arrived, and `paired` one bit for each complete update,
+    by which late copies are dismissed. A batch reads and rewrites them only for its own ranges of versions.
     """
 
+    WAITING = "waiting"
+    PAIRED = "paired"
+
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], watched: str):
         super().__init__(spark, folder)
         self.keys = keys
         self.watched = watched
         self.events = ChangeLog(spark, f"{folder}/events")
-        self.waiting = ChangeLog(spark, f"{folder}/waiting")
 
     def read(self) -> DataFrame:
         return self.events.read()
 
     def select(self, feed: DataFrame) -> DataFrame:
+        if not has_log_order(feed):
+            raise ConfigError("update images cannot be paired in a feed whose commits have no order")
         needed = dict.fromkeys([*self.keys, self.watched])
         return feed.where(typed(PRE_IMAGE, POST_IMAGE)).select(*CHANGE_COLUMNS, *columns(needed))
 
     def prepare(self, no_rows: DataFrame) -> None:
         self.events.declare(self._movements(no_rows).schema)
-        self.waiting.declare(no_rows.schema)
+        super().prepare(no_rows)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        ranges = version_ranges(batch)
-        movements = self._movements(batch.unionByName(self.waiting.read_ranges(ranges)))
-        side_by_side(
-            self.spark,
-            [lambda: self.events.add_unseen(movements, ranges), lambda: self.waiting.append(lone_images(batch))],
-        )
+    def empty_tables(self, no_rows: DataFrame) -> Mapping[str, DataFrame]:
+        return {self.WAITING: no_rows, self.PAIRED: _update_bits(no_rows)}
+
+    def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
+        ranges = list(map(str, version_ranges(batch)))
+        waiting, paired = (self.store.scan(published[name].only(ranges)) for name in (self.WAITING, self.PAIRED))
+        arrived = once_each(batch).withColumn(ID_BLOCK, id_block(update_id())).join(paired, _BIT_KEY, "left")
+        unpaired = arrived.where(
+            F.zeroifnull("bits").bitwiseAND(id_bit(update_id())) == 0
+        ).select(*columns(batch.columns))
+        with self.store.write(unpaired.unionByName(waiting)) as staged:
+            images = self.store.scan(staged)
+            bits = paired.union(_update_bits(pair_images(images))).groupBy(_BIT_KEY).agg(F.bit_or("bits").alias("bits"))
+            steps = [partial(self.write_partitions, rows, version_range()) for rows in (lone_images(images), bits)]
+            # A replay finds the same manifest, so its version numbers the batch.
+            steps.append(partial(self.events.add, self._movements(images), published.version))
+            tables = zip((self.WAITING, self.PAIRED), side_by_side(self.spark, steps), strict=False)
+        return {name: table.over(published[name], ranges) for name, table in tables}
 
     def _movements(self, images: DataFrame) -> DataFrame:
         old, new = F.col("before")[self.watched], F.col("after")[self.watched]
@@ -106,14 +129,5 @@ def _unite(bitmaps: DataFrame) -> DataFrame:
     return bitmaps.groupBy(HOUR, ID_BLOCK).agg(*united_bits(), _last_version())
 
 
-def _count_unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """For each of the batch's blocks, its hour and how many bits of each kind it sets for the first time."""
-    arrived = _unite(batch)
-    recent = seen.where(F.col(HOUR) >= arrived.select(F.min(HOUR)).scalar())
-    earlier = _unite(recent.join(arrived, [HOUR, ID_BLOCK], "left_semi"))
-    known = earlier.select(HOUR, ID_BLOCK, F.struct(*CHANGE_KINDS).alias("known"))
-
-    def gained(kind: str) -> Column:
-        return F.bit_count(F.col(kind).bitwiseAND(F.bitwise_not(F.zeroifnull(F.col("known")[kind])))).alias(kind)
-
-    return arrived.join(known, [HOUR, ID_BLOCK], "left").select(HOUR, *map(gained, CHANGE_KINDS), "last_version")
+def _update_bits(updates: DataFrame) -> DataFrame:
+    return updates.select(COMMIT_VERSION, id_block(F.col(CHANGE_ID)), id_bit(F.col(CHANGE_ID)).alias("bits"))

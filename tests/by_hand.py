@@ -97,7 +97,7 @@ def text_width_check(result, table):
     lines = sorted(table("source_columns"), key=lambda line: -line["row_no"])
     declared = {(line["table_name"], line["col_name"].strip().lower()): line["data_type"] for line in lines}
     expected = []
-    for name in ("accounts", "coverages"):
+    for name in KEYS:
         rows = [row for row in table(part_of(name, "changes")) if row["_change_type"] in UPSERTS]
         for column in (column for column, kind in _source_columns(name).items() if kind == "string"):
             sized = re.fullmatch(r"(var)?char\((\d+)\)", declared.get((name, column), ""))

@@ -176,3 +176,25 @@ def test_mistakes_in_the_settings_are_named(spark, settings, right, wrong, compl
         read = Settings.read(spark, settings)
         read.deliveries()
         read.group_runner()
+
+
+def test_layers_keep_their_progress_in_their_own_catalog_schemas(spark, tmp_path, capsys):
+    prefix, path = f"run_{uuid4().hex}", tmp_path / "layers.toml"
+    text = f'status.catalog_schema = "{prefix}_{{layer}}"\ngroups.s3_root = "{tmp_path}/"\n'
+    text += f'destination.path = "{tmp_path}/targets/{{layer}}"\n'
+    for version, layer in enumerate(["bronze", "silver"], 1):
+        source_of(spark, tmp_path / layer, "things", (version, "insert", 1, layer))
+        entry = f'[[deliveries]]\nlayer = "{layer}"\nsource_table = "things"\n'
+        text += f'[[sources]]\nname = "things"\nlayer = "{layer}"\nfeed_path = "{tmp_path}/{layer}/things"\n'
+        text += f'{entry}destination_type = "s3"\nbucket_url = "s3://out-{layer}"\n'
+        text += f'{entry}destination_type = "sqlserver"\nmerge_keys = ["id"]\n'
+    path.write_text(text)
+    assert main(["run", str(path)]) == 0
+    assert outcomes(capsys) == [["exported", ""], ["loaded", ""]] * 2
+    for version, layer in enumerate(["bronze", "silver"], 1):
+        assert spark.sql(f"SELECT last_processed_version FROM {prefix}_{layer}.export_status").collect() == [(version,)]
+    assert main(["sync", str(path), "things", "--keys", "id"]) == 1
+    assert main(["sync", str(path), "bronze.things", "--keys", "id"]) == 0
+
+    path.write_text(text.replace("targets/{layer}", "targets"))
+    assert main(["run", str(path)]) == 1

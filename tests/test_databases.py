@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from changeflow.errors import ConfigError, WriteError
@@ -88,8 +89,23 @@ def test_tables_can_be_written_side_by_side_into_a_new_schema(spark):
     assert side_by_side(spark, writes) == [0, 1, 2, 3]
 
 
-def test_a_table_is_read_by_several_tasks_without_losing_null_keys(spark):
+def test_a_table_is_read_by_several_tasks_without_losing_null_keys(spark, monkeypatch):
+    monkeypatch.setattr("changeflow.sinks.jdbc.ROWS_PER_READER", 1)
     database, rows = embedded_database(spark, "gold"), [(None,), *[(number,) for number in range(-50, 50)]]
     database.write_anew("things", small_frame(spark, rows, "id int"), {"id": "INTEGER"})
     assert database.read("things").rdd.getNumPartitions() > 1
     assert bag(database.read("things")) == bag(rows)
+
+
+def test_a_table_is_read_in_even_shares_despite_a_hot_key_and_an_outlier(spark, monkeypatch):
+    monkeypatch.setattr("changeflow.sinks.jdbc.ROWS_PER_READER", 10)
+    rows = [(7, tier) for tier in range(100)] + [(key, 0) for key in range(-50, 50)] + [
+        (2**62, 0),
+        (None, 1),
+        (7, None),
+    ]
+    database = embedded_database(spark, "silver")
+    database.write_anew("things", small_frame(spark, rows, "id bigint, tier int"), {"id": "BIGINT", "tier": "INT"})
+    read = database.read("things")
+    assert bag(read) == bag(rows)
+    assert max(count for _, count in read.groupBy(F.spark_partition_id()).count().collect()) <= 27

@@ -7,16 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from changeflow.errors import ConfigError, FeedError, RunFailed
+from changeflow.errors import ConfigError, FeedError, NameTaken, RunFailed
 from changeflow.jobs.export import Exporter, ExportSpec
 from changeflow.jobs.faults import Stopped, StopsBeforeStoring
 from changeflow.jobs.naming import file_stem
 from changeflow.plans.progress import EXPORT_STATUS
 from changeflow.retry import Retry
+from changeflow.session import small_frame
+from changeflow.sinks.files import FORMATS, write_file
 from changeflow.sinks.status import FileStatusTable
-from changeflow.sources.parquet import ParquetSource
+from changeflow.sources.parquet import HISTORY_SCHEMA, ParquetSource
 from changeflow.sources.table import Sources
-from tests.building import bag, source_of
+from tests.building import TABLE, at, bag, source_of
 
 SUNDAY = datetime(2025, 4, 6, 7, tzinfo=UTC)
 
@@ -48,6 +50,7 @@ def published(tmp_path) -> dict:
         {"layer": "Gold"},
         {"output_format": "avro"},
         {"split_by": "id"},
+        {"write_mode": "merge"},
         {"single_file": False, "gather": True},
     ],
 )
@@ -124,14 +127,38 @@ def test_gathered_rows_make_one_file_per_folder(exporter, spec, tmp_path):
     assert (done.rows, bag(exporter.read_back(spec, done.path))) == (2, bag([(1, "a"), (1, None)]))
 
 
-def test_a_window_too_large_for_one_file_becomes_a_folder_with_all_rows(exporter, spec):
-    done = exporter.export_new(replace(spec, max_file_rows=1), SUNDAY)
-    assert Path(done.path).is_dir()
-    assert bag(exporter.read_back(spec, done.path)) == bag([(1, "a"), (1, None)])
-
-    again = exporter.export_versions(spec, 1, 1, SUNDAY)
-    assert again.path == done.path
-    assert bag(exporter.read_back(spec, again.path)) == bag([(1, "a")])
+@pytest.mark.parametrize("single_file", [True, False], ids=["file", "folder"])
+@pytest.mark.parametrize("output_format", FORMATS)
+def test_a_taken_name_is_treated_as_the_mode_says(exporter, spec, output_format, single_file):
+    spec = replace(spec, output_format=output_format, single_file=single_file)
+    first, both = bag([(1, "a")]), bag([(1, "a"), (1, None)])
+    path = exporter.export_versions(replace(spec, write_mode="error"), 1, 1, SUNDAY).path
+
+    def state() -> tuple:
+        return bag(exporter.read_back(spec, path)), exporter.status.get("things", "s3").last_processed_version
+
+    with pytest.raises(NameTaken):
+        exporter.export_new(replace(spec, write_mode="error"), SUNDAY)
+    assert exporter.export_new(replace(spec, write_mode="ignore"), SUNDAY).outcome == "skipped"
+    assert state() == (first, 1)
+    assert exporter.export_new(replace(spec, write_mode="append"), SUNDAY).rows == 1
+    assert state() == (both, 3)
+    exporter.export_versions(spec, 1, 1, SUNDAY)
+    assert state() == (first, 1)
+
+
+def test_tables_of_one_name_advance_separately_in_their_layers(spark, tmp_path):
+    changes = [(1, "insert", 1, "a"), (2, "insert", 2, "b")]
+    raw = source_of(spark, tmp_path / "bronze", "things", *changes, layer="bronze")
+    sources = Sources([raw, source_of(spark, tmp_path / "silver", "things", changes[0])])
+    status = {table.layer: FileStatusTable(spark, f"{tmp_path}/{table.layer}", EXPORT_STATUS) for table in sources}
+    specs = [ExportSpec(layer, "things", f"{tmp_path}/out/{layer}") for layer in status]
+    assert [done.rows for done in Exporter(sources, status).export_group(specs, SUNDAY)] == [2, 1]
+    assert [table.get("things", "s3").last_processed_version for table in status.values()] == [2, 1]
+    with pytest.raises(ConfigError, match="status table of its own"):
+        Exporter(sources, status["silver"]).export_new(specs[0], SUNDAY)
+    with pytest.raises(ConfigError, match="share a file"):
+        Exporter(sources, status).export_group([replace(spec, location="same") for spec in specs], SUNDAY)
 
 
 def test_a_table_cannot_be_exported_twice_in_one_group(exporter, spec):
@@ -139,11 +166,54 @@ def test_a_table_cannot_be_exported_twice_in_one_group(exporter, spec):
         exporter.export_group([spec, replace(spec, output_format="csv")], SUNDAY)
 
 
-def test_verification_notices_an_altered_value(exporter, spec):
+@pytest.mark.parametrize("output_format", FORMATS)
+def test_verification_notices_every_kind_of_damage(spark, exporter, spec, output_format):
+    spec = replace(spec, output_format=output_format)
+    done = exporter.export_new(spec, SUNDAY)
+    assert exporter.verify(spec, done).collect() == [(2, 2, True, None)]
+    whole = Path(done.path).read_bytes()
+
+    added, removed, altered = [(1, "a"), (1, None), (1, "a")], [(1, "a")], [(1, "b"), (1, None)]
+    for rows in (added, removed, altered):
+        write_file(small_frame(spark, rows, TABLE), done.path, output_format)
+        assert exporter.verify(spec, done).collect() == [(2, len(rows), False, "rows_differ")]
+    for length in (len(whole) - 2, len(whole) // 3, 0):
+        Path(done.path).write_bytes(whole[:length])
+        assert exporter.verify(spec, done).first()[2:] == (False, "cut_short")
+    Path(done.path).unlink()
+    assert exporter.verify(spec, done).collect() == [(2, None, False, "missing")]
+
+
+# JSON arrays that are damaged on purpose, though each still shows both records.
+@pytest.mark.parametrize(
+    "damaged",
+    [
+        '[\n{"id":9},\n  {"id":1,"value":"a"},\n  {"id":1}\n]\n',
+        '[\n  {"id":1,"value":"a"}\n  {"id":1}\n]\n',
+        '[\n  {"id":1,"value":"a"},\n  {"id":1},\n]\n',
+        '[\n  {"id":1,"value":"a"},\n]\n[\n  {"id":1}\n]\n',
+        '[\n  {"id":1,"value":"a"},{"id":9},\n  {"id":1}\n]\n',
+        '[\n  {"id":1,"value":"a"} x},\n  {"id":1}\n]\n',
+    ],
+)
+def test_verification_accounts_for_every_line_of_a_json_array(exporter, spec, damaged):
     done = exporter.export_new(spec, SUNDAY)
-    assert exporter.verify(spec, done).collect() == [(2, 2, True)]
-    Path(done.path).write_text(Path(done.path).read_text().replace('"a"', '"b"'))
-    assert exporter.verify(spec, done).collect() == [(2, 2, False)]
+    Path(done.path).write_text(damaged)
+    verdict = exporter.verify(spec, done).first()
+    assert verdict.reason and not verdict.agrees
+
+
+def test_an_export_of_expired_commits_fails_at_once_and_writes_nothing(spark, exporter, spec, tmp_path, caplog):
+    small_frame(spark, [("things", 3, at(3), "DELETE")], HISTORY_SCHEMA).write.parquet(str(tmp_path / "history"))
+    source = replace(exporter.sources.table("things"), history_path=str(tmp_path / "history"))
+    exporter = replace(exporter, sources=Sources([source]))
+    exporter.status.record(("things", "s3", SUNDAY, 1))
+    with pytest.raises(RunFailed, match="table things .* expired"):
+        exporter.export_group([spec], SUNDAY)
+    assert not (tmp_path / "out").exists() and "attempt" not in caplog.text
+    assert exporter.status.get("things", "s3").last_processed_version == 1
+    exporter.status.record(("things", "s3", SUNDAY, 2))
+    assert exporter.export_new(spec, SUNDAY).rows == 1
 
 
 def test_an_export_that_has_fallen_behind_the_history_says_so(exporter, spec, caplog):

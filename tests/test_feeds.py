@@ -2,10 +2,18 @@
 
 import random
 
+import pytest
+
+from changeflow.jobs.replicate import Replicator, WorkItem
+from changeflow.jobs.upkeep import merge_into
 from changeflow.operators.latest import compact, current_rows, latest_changes_with_ties
 from changeflow.operators.rekeys import follow_rekeys, with_old_keys_deleted
+from changeflow.plans.progress import SYNC_STATUS
 from changeflow.session import small_frame
-from tests.building import FEED, at, bag, feed_of, random_feed_rows
+from changeflow.sinks.parquet_destination import ParquetDestination
+from changeflow.sinks.status import FileStatusTable
+from changeflow.sinks.tables import TableStore
+from tests.building import FEED, TABLE, at, bag, feed_of, random_feed_rows, source_of
 
 KEY = ["id"]
 
@@ -38,11 +46,45 @@ def test_rekey_chains_of_any_length_end_even_if_ids_return(spark):
     assert bag(found) == bag(map(walk, range(len(moves))))
 
 
-def test_a_rekey_deletes_the_old_key_unless_it_is_taken_again(spark):
-    def move(version, old, new, value):
-        return (version, "update_preimage", old, value), (version, "update_postimage", new, value)
+def move(version, old, new, value):
+    return (version, "update_preimage", old, value), (version, "update_postimage", new, value)
 
+
+def test_a_rekey_deletes_the_old_key_unless_it_is_taken_again(spark):
     inserts = [(1, "insert", key, value) for key, value in enumerate("abc")]
     post_image_lost = (4, "update_preimage", 2, "c")
     feed = feed_of(spark, *inserts, *move(2, 0, 10, "a"), *move(2, 1, 0, "b"), *move(3, 10, 20, "a"), post_image_lost)
     assert bag(current_rows(with_old_keys_deleted(feed, KEY), KEY)) == bag([(20, "a"), (0, "b"), (2, "c")])
+
+
+# Each case has ten keys of its own: the rows before, the changes of one commit, and the rows after.
+ONE_COMMIT = {
+    "swap": ([(1, "a"), (2, "b")], [*move(2, 1, 2, "a"), *move(2, 2, 1, "b")], [(2, "a"), (1, "b")]),
+    "shift, low first": (
+        [(11, "a"), (12, "b")],
+        [*move(2, 11, 12, "a"), *move(2, 12, 13, "b")],
+        [(12, "a"), (13, "b")],
+    ),
+    "shift, high first": (
+        [(21, "a"), (22, "b")],
+        [*move(2, 22, 23, "b"), *move(2, 21, 22, "a")],
+        [(22, "a"), (23, "b")],
+    ),
+    "chain of one row": ([(31, "a")], [*move(2, 31, 32, "a"), *move(2, 32, 33, "a")], [(33, "a")]),
+    "there and back": ([(41, None)], [*move(2, 41, 42, None), *move(2, 42, 41, None)], [(41, None)]),
+    "insert, then leave": ([(51, "a")], [(2, "insert", 51, "b"), *move(2, 51, 52, "a")], [(51, "b"), (52, "a")]),
+    "new row that moves": ([], [(2, "insert", 61, "a"), *move(2, 61, 62, "a")], [(62, "a")]),
+}
+
+
+@pytest.mark.parametrize("through", ["merge_into", "replicator"])
+def test_rekeys_within_one_commit_lose_no_live_row_and_leave_no_stale_one(spark, tmp_path, through):
+    before, changes, after = (sum(parts, []) for parts in zip(*ONE_COMMIT.values()))
+    store, source = TableStore(spark, str(tmp_path / "targets")), source_of(spark, tmp_path, "things", *changes)
+    store.save("things", small_frame(spark, before, TABLE))
+    if through == "merge_into":
+        merge_into(store, "things", with_old_keys_deleted(source.feed().union(source.feed()), KEY), KEY)
+    else:
+        status = FileStatusTable(spark, str(tmp_path), SYNC_STATUS)
+        Replicator(ParquetDestination(store), status).sync([WorkItem(source, KEY, delete_old_keys=True)])
+    assert bag(store.read("things")) == bag(after)

@@ -4,12 +4,14 @@ import math
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from changeflow.session import small_frame
 from changeflow.sinks.files import FORMATS, read_files, read_folder, write_file, write_folder
+from changeflow.storage import Location
 from tests.building import TABLE, bag
 
 # Every text of up to three characters that a format might trip over; made up for the test.
@@ -22,9 +24,15 @@ OTHER_VALUES = [
 ]
 
 
+@pytest.fixture(params=["streamed", "linked"])
+def either_store(request, monkeypatch):
+    """Runs a test once as it is, and once as if the local disk could link blocks."""
+    monkeypatch.setattr(Location, "can_link_blocks", lambda _: request.param == "linked")
+
+
 @pytest.mark.parametrize("output_format", FORMATS)
 @pytest.mark.parametrize("texts", [AWKWARD, []], ids=["awkward", "empty"])
-def test_a_file_from_many_tasks_reads_back_exactly(spark, tmp_path, output_format, texts):
+def test_a_file_from_many_tasks_reads_back_exactly(spark, tmp_path, either_store, output_format, texts):
     rows = [(text, *others, text) for text, others in zip(texts, itertools.cycle(OTHER_VALUES))]
     rows += [(None,) * 6] if rows else []
     path = tmp_path / f"out.{output_format}"
@@ -33,17 +41,21 @@ def test_a_file_from_many_tasks_reads_back_exactly(spark, tmp_path, output_forma
     assert bag(read_files(spark, [str(path)], output_format, SCHEMA)) == bag(rows)
 
 
-def test_files_are_what_other_tools_expect(spark, tmp_path):
+def test_files_are_what_other_tools_expect(spark, tmp_path, either_store, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
     rows = small_frame(spark, [(1, None), (2, ""), (3, 'a "b"')], TABLE).repartitionByRange(3, "id")
     for output_format in FORMATS:
         write_file(rows, str(tmp_path / output_format), output_format)
     write_file(rows.limit(0), str(tmp_path / "empty"), "json")
 
-    assert (tmp_path / "csv").read_text() == 'id,value\n1,\n2,""\n3,"a \\"b\\""\n'
-    assert (tmp_path / "json").read_text().splitlines()[:3] == ["[", '  {"id":1},', '  {"id":2,"value":""},']
-    assert json.loads((tmp_path / "json").read_text())[2] == {"id": 3, "value": 'a "b"'}
+    header, *records, end = (tmp_path / "csv").read_text().split("\n")
+    assert (header, sorted(records), end) == ("id,value", ["1,", '2,""', '3,"a \\"b\\""'], "")
+    opening, *records, closing = (tmp_path / "json").read_text().splitlines()
+    assert (opening, closing) == ("[", "]")
+    assert sorted(line.rstrip(",") for line in records)[:2] == ['  {"id":1}', '  {"id":2,"value":""}']
+    assert {"id": 3, "value": 'a "b"'} in json.loads((tmp_path / "json").read_text())
     assert (tmp_path / "empty").read_text() == "[]"
-    assert pq.read_table(tmp_path / "parquet")["id"].to_pylist() == [1, 2, 3]
+    assert sorted(pq.read_table(tmp_path / "parquet")["id"].to_pylist()) == [1, 2, 3]
     assert pq.read_metadata(tmp_path / "parquet").row_group(0).column(0).compression == "SNAPPY"
 
 
@@ -62,5 +74,28 @@ def test_a_second_folder_export_replaces_the_first(spark, tmp_path, output_forma
     schema = "region string, id bigint, code string"
     first, second = [("gone", 0, "x")], [("n/a", 1, "007"), ("N/A ", 2, "7"), (None, 3, "a=b")]
     for rows in ([], first, second):
-        write_folder(small_frame(spark, rows, schema), str(tmp_path), output_format, split_by=["region", "code"])
-        assert bag(read_folder(spark, str(tmp_path), output_format, schema)) == bag(rows)
+        write_folder(small_frame(spark, rows, schema), f"{tmp_path}/out", output_format, split_by=["region", "code"])
+        assert bag(read_folder(spark, f"{tmp_path}/out", output_format, schema)) == bag(rows)
+
+
+@pytest.mark.parametrize("output_format", ["parquet", "json"])
+def test_any_reader_finds_only_the_last_complete_folder_export(spark, tmp_path, output_format):
+    path, rows = str(tmp_path / "out"), spark.range(0, 4, 1, 4).withColumn("shelf", F.lit("a"))
+    assert write_folder(rows, path, output_format, ["shelf"]) is None
+    replaced = write_folder(rows.where("id > 1"), path, output_format, ["shelf"])
+    failing = rows.withColumn("id", F.when(rows.id == 3, F.raise_error("made to fail")).otherwise(9))
+    with pytest.raises(Exception, match="made to fail"):
+        write_folder(failing, path, output_format, ["shelf"])
+
+    assert bag(spark.read.format(output_format).load(path)) == bag([(2, "a"), (3, "a")])
+    assert sorted(ds.dataset(path, format=output_format, partitioning="hive").to_table()["id"].to_pylist()) == [2, 3]
+    assert (tmp_path / "out" / "shelf=a").is_dir()
+    assert {entry.name for entry in tmp_path.iterdir()} == {"out", replaced.rpartition("/")[2]}
+
+
+def test_a_csv_file_may_have_another_encoding_or_line_end(spark, tmp_path):
+    rows = small_frame(spark, [(1, "é"), (1, "é")], TABLE)
+    write_file(rows, str(tmp_path / "latin"), "csv", {"encoding": "ISO-8859-1"})
+    write_file(rows, str(tmp_path / "bare"), "csv", {"lineSep": "\r\n", "header": False})
+    assert (tmp_path / "latin").read_bytes() == "id,value\n1,é\n1,é\n".encode("latin-1")
+    assert (tmp_path / "bare").read_bytes() == "1,é\r\n1,é\r\n".encode()

@@ -28,10 +28,12 @@ def check_query(spark, name: str, data_dir) -> None:
 
 
 @pytest.fixture(scope="module", params=["sample", "hostile", "empty", "large"])
-def checks(request, spark, data_root, tmp_path_factory):
+def checks(request, spark, tmp_path_factory):
     """One lake's selected checks, started together: on small data each mostly waits for Spark's scheduler."""
-    session, lake = spark.newSession(), data_root / "sf0.01"
-    if request.param != "sample":
+    session = spark.newSession()
+    if request.param == "sample":
+        lake = request.getfixturevalue("data_root") / "sf0.01"
+    else:
         lake = tmp_path_factory.mktemp(request.param)
         (write_empty_lake if request.param == "empty" else write_hostile_lake)(lake)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.jobs.upkeep import merge_into
 from changeflow.operators import skew, timeline
+from changeflow.operators.health import feed_findings
 from changeflow.operators.history import row_history, state_as_of
 from changeflow.operators.joins import lookup, pair_rows, rows_of_keys
 from changeflow.operators.latest import latest_changes, latest_changes_with_ties
@@ -180,3 +181,24 @@ def test_few_wanted_keys_are_measured_and_then_broadcast(spark, configure, capsy
     picked = rows_of_keys(table, repeated, KEY)
     assert "hashpartitioning" not in executed_plan(picked, capsys)
     assert picked.count() == LARGE // 3
+
+
+def scans(frame, path, capsys) -> int:
+    """How often the frame's plan reads the files at the path."""
+    frame.explain("formatted")
+    return capsys.readouterr().out.count(f"[file:{path}]")
+
+
+def test_hot_keys_cost_few_scans(spark, tmp_path, at_scale, capsys):
+    feed_path, target_path = str(tmp_path / "feed"), str(tmp_path / "target")
+    hot_feed(spark).write.parquet(feed_path)
+    hot_feed(spark).select("id", "value").write.parquet(target_path)
+    feed, target = spark.read.parquet(feed_path), spark.read.parquet(target_path)
+    history = small_frame(
+        spark, [(1, at(1), "MERGE")], "commit_version long, commit_timestamp timestamp, operation_name string"
+    )
+
+    assert scans(latest_changes_with_ties(feed, KEY), feed_path, capsys) == 1
+    assert scans(feed_findings(feed, KEY, history), feed_path, capsys) == 1
+    # The changes were staged in one scan when the merge was set up.
+    assert scans(merge(target, latest_changes(feed, KEY), KEY), feed_path, capsys) == 0

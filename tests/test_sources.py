@@ -1,14 +1,24 @@
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.errors import ConfigError, FeedError
+from changeflow.changes import once_each
+from changeflow.errors import ConfigError, ExpiredError, FeedError, RunFailed
+from changeflow.jobs.export import Exporter, ExportSpec
+from changeflow.jobs.replicate import Replicator, WorkItem
 from changeflow.operators.latest import current_rows
-from changeflow.session import CHECKPOINT_SETTING, small_frame, work_folder
+from changeflow.plans.progress import EXPORT_STATUS, SYNC_STATUS
+from changeflow.session import CHECKPOINT_SETTING, small_frame, temporary_work, work_folder, written
+from changeflow.sinks.parquet_destination import ParquetDestination
+from changeflow.sinks.status import FileStatusTable
+from changeflow.sinks.tables import TableStore
 from changeflow.sources.delta import DeltaSource
 from changeflow.sources.parquet import ParquetSource
 from changeflow.sources.table import Sources
+from changeflow.storage import Location
+from changeflow.streaming.monitor import PublishMovements
 from tests.building import FEED, TABLE, at, bag, feed_of, source_of
 
 CHANGES = [
@@ -61,24 +71,83 @@ def test_sources_are_found_by_name_and_layer(spark):
     with pytest.raises(ConfigError, match="bronze"):
         Sources([things]).table("things", "bronze")
     with pytest.raises(ConfigError, match="two sources"):
-        Sources([things, ParquetSource(spark, "things", "unused")])
+        Sources([things, ParquetSource(spark, "things", "unused", layer="gold")])
+    in_two_layers = Sources([things, ParquetSource(spark, "things", "unused")])
+    assert in_two_layers.table("things", "gold") is things
+    with pytest.raises(ConfigError, match="gold or silver"):
+        in_two_layers.table("things")
 
 
 def test_delta_windows_stay_within_the_retained_history(delta):
     assert bag(delta.changes_by_version(4, 4).select("value")) == bag([("b",)])
-    assert bag(delta.changes_by_time(at(0), at(5)).select("value")) == bag([("a",), ("b",)])
+    assert bag(delta.changes_by_time(at(3), at(5)).select("value")) == bag([("a",), ("b",)])
     assert delta.changes_by_time(at(7), at(9)).isEmpty()
 
 
+def test_a_delta_sync_from_before_the_retained_history_fails_and_keeps_its_status(spark, delta, tmp_path):
+    store, status = TableStore(spark, str(tmp_path / "targets")), FileStatusTable(spark, str(tmp_path), SYNC_STATUS)
+    store.save("things", small_frame(spark, [(1, "old")], TABLE))
+    status.record(("things", "sqlserver", at(1)))
+    with pytest.raises(RunFailed, match="table things .* expired"):
+        Replicator(ParquetDestination(store), status).sync([WorkItem(delta, ["id"])])
+    assert status.get("things", "sqlserver").latest_updated_timestamp == at(1)
+    assert bag(store.read("things")) == bag([(1, "old")])
+    with pytest.raises(ExpiredError):
+        delta.changes_by_version(2, 6)
+
+
+def test_equal_rows_of_a_delta_commit_are_not_taken_for_copies(delta):
+    twice = delta.changes_by_version(3, 3).union(delta.changes_by_version(3, 3))
+    assert once_each(twice).count() == 2
+
+
+def test_a_feed_without_ids_is_exported_whole_and_synced_where_it_is_clear(spark, tmp_path):
+    twins, rivals = [(2, "insert", 1, "a")] * 2, [(2, "merge", 2, "b"), (2, "merge", 2, None), (2, "delete", 2, "b")]
+    settled = [
+        (1, "merge", 3, "x"),
+        (1, "merge", 3, "y"),
+        (2, "insert", 3, "c"),
+        (2, "delete", 3, "y"),
+        (2, "delete", 4, None),
+    ]
+    feed_of(spark, *twins, *rivals, *settled).drop("_change_id").write.parquet(str(tmp_path / "feed"))
+    source = ParquetSource(spark, "things", str(tmp_path / "feed"))
+    exporter = Exporter(Sources([source]), FileStatusTable(spark, str(tmp_path), EXPORT_STATUS))
+    assert exporter.export_new(
+        ExportSpec("silver", "things", str(tmp_path), keep_change_columns=True), at(9)
+    ).rows == 10
+
+    store, quarantine = TableStore(spark, str(tmp_path / "targets")), TableStore(spark, str(tmp_path / "conflicts"))
+    store.save("things", small_frame(spark, [(2, "old"), (4, "old")], TABLE))
+    replicator = Replicator(ParquetDestination(store), FileStatusTable(spark, str(tmp_path), SYNC_STATUS))
+    item = WorkItem(source, ["id"], window=(None, at(2)))
+    with pytest.raises(RunFailed, match="1 keys of things have conflicting changes"):
+        replicator.sync([item])
+    for _ in range(2):
+        assert replace(replicator, quarantine=quarantine).sync([item])[0].conflicts == 1
+        assert bag(store.read("things")) == bag([(1, "a"), (2, "old"), (3, "c")])
+        assert bag(quarantine.read("things").select("_commit_version", "_change_type", "id", "value")) == bag(rivals)
+
+
 def test_a_row_overwritten_in_one_delta_commit_lives_on(delta):
     snapshot, taken = delta.snapshot(["id"])
     assert bag(current_rows(delta.feed(), ["id"])) == bag(snapshot) == bag([(1, "c")])
     assert taken == at(6)
 
 
-def test_delta_refuses_work_that_needs_the_order_within_a_commit(delta):
+def test_delta_refuses_work_that_needs_the_order_within_a_commit(spark, delta, tmp_path):
     with pytest.raises(ConfigError, match="no order"):
         delta.ordered_feed()
+    with pytest.raises(ConfigError, match="no order"):
+        PublishMovements(spark, str(tmp_path), ["id"], "value").start(delta.feed())
+
+
+def test_the_working_folders_of_a_run_go_with_it_and_no_others(spark):
+    earlier = written(spark.range(3), "earlier")
+    with temporary_work(spark):
+        [own] = written(spark.range(5).coalesce(1), "own").inputFiles()
+        assert Location(spark, own).exists()
+    assert earlier.count() == 3 and not Location(spark, own).exists()
 
 
 def test_working_folders_lie_under_the_shared_checkpoint_folder():

@@ -1,19 +1,23 @@
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 import pytest
 
 from changeflow.plans.progress import EXPORT_STATUS
 from changeflow.session import small_frame
 from changeflow.sinks.jdbc import embedded_database
-from changeflow.sinks.status import FileStatusTable, JdbcStatusTable
+from changeflow.sinks.status import CatalogStatusTable, FileStatusTable, JdbcStatusTable
 from tests.building import at, bag
 
 
-@pytest.fixture(params=["parquet", "database"])
+@pytest.fixture(params=["parquet", "database", "catalog"])
 def open_status(request, spark, tmp_path):
     """Opens the same stored status table anew on each call."""
     if request.param == "parquet":
         return lambda initial=None: FileStatusTable(spark, str(tmp_path), EXPORT_STATUS, initial)
+    if request.param == "catalog":
+        schema = f"layer_{uuid4().hex}"
+        return lambda initial=None: CatalogStatusTable(spark, schema, EXPORT_STATUS, initial)
     database = embedded_database(spark, "control")
     return lambda initial=None: JdbcStatusTable(database, EXPORT_STATUS, initial)
 

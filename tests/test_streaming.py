@@ -1,26 +1,29 @@
 """Streaming jobs give the result of their batch operators, however the rows arrive."""
 
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from changeflow.changes import CHANGE_KINDS, has_known_type, is_change, is_deliverable, typed
+from changeflow.changes import CHANGE_KINDS, has_known_type, is_change, is_deliverable, once_each, typed
+from changeflow.errors import ConfigError
 from changeflow.operators.history import row_history
 from changeflow.operators.latest import latest_changes
 from changeflow.operators.updates import pair_images
 from changeflow.plans.progress import EXPORT_STATUS
 from changeflow.session import small_frame
 from changeflow.sinks.status import FileStatusTable
+from changeflow.sinks.tables import Partitioning
 from changeflow.sources.parquet import ParquetSource, stream_folder
 from changeflow.storage import Location
 from changeflow.streaming.deliver import ApplyChanges, ExportChanges, VersionProgress
 from changeflow.streaming.history import KeepHistory
 from changeflow.streaming.landing import LandChanges
 from changeflow.streaming.monitor import CountChanges, PublishMovements
-from tests.building import FEED, bag, feed_rows, random_feed_rows
+from tests.building import FEED, bag, feed_of, feed_rows, random_feed_rows
 
 KEY = ["id"]
 ROWS = random_feed_rows(11, 150)
@@ -80,7 +83,7 @@ def crashing(step=None):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_crashes_and_replays_do_not_change_the_result(spark, run, folder, monkeypatch, name):
-    monkeypatch.setattr("changeflow.streaming.job.LAYERS_PER_FOLD", 2)
+    monkeypatch.setattr("changeflow.streaming.history.DAYS_PER_ERA", 1)
     make_job, in_one_batch = JOBS[name]
     batches = [ROWS[start::5] for start in range(5)]
     run(make_job(spark, folder), batches.pop())
@@ -109,15 +112,65 @@ def test_a_feed_may_gain_a_column_between_runs(spark, run, folder, name):
     assert bag(job.read().select("id", "note")) == bag([(1, None), (2, "added")])
 
 
-def test_layers_stay_few(spark, run, folder, monkeypatch):
-    monkeypatch.setattr("changeflow.streaming.job.LAYERS_PER_FOLD", 3)
-    job, layers = run(ApplyChanges(spark, folder, KEY), ROWS[:10]), [1]
-    for batch_id in range(1, 10):
-        job.process(small_frame(spark, ROWS[10 * batch_id :][:10], FEED), batch_id)
-        layers.append(len(job.store.manifest()[job.TARGET].folders))
-    assert layers == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert job.store.manifest().batch_id == 9
-    assert bag(job.latest()) == bag(latest_changes(small_frame(spark, ROWS[:100], FEED), KEY))
+def damage(folders) -> dict:
+    """Overwrite the files with made-up bytes, to show that they are never opened. Returns what they held."""
+    contents = {
+        path: path.read_bytes() for folder in folders for path in Path(folder.removeprefix("file:")).glob("part-*")
+    }
+    assert contents
+    for path in contents:
+        path.write_bytes(b"this is not Parquet")
+    return contents
+
+
+def test_a_target_holds_one_row_per_live_key_and_a_batch_touches_only_its_ranges(spark, run, folder):
+    *early, late = feed_rows(
+        *[(1, "insert", key, "a") for key in (1, 2, 11)], (2, "merge", 1, "b"), (3, "delete", 2, "a")
+    )
+    job = run(ApplyChanges(spark, folder, KEY, partitioning=Partitioning("tens", "id div 10")), early[:3], early[3:])
+    intact = damage(job.store.manifest()[job.TARGET].only(["target-1"]).folders)
+    run(job, [late])
+    for path, content in intact.items():
+        path.write_bytes(content)
+    plain_scan = spark.read.parquet(*job.store.manifest()[job.TARGET].folders)
+    assert bag(plain_scan.select("id", "value")) == bag([(1, "b"), (11, "a")])
+    assert bag(job.store.read(job.DELETED).select("id")) == bag([(2,)])
+
+
+def test_a_partitioning_must_follow_from_the_keys(spark, run, folder):
+    with pytest.raises(ConfigError, match="keys alone"):
+        run(ApplyChanges(spark, folder, KEY, partitioning=Partitioning("shelf", "value")), ROWS)
+
+
+def test_a_stream_expires_its_own_old_snapshots(spark, run, folder, monkeypatch):
+    monkeypatch.setattr("changeflow.streaming.job.SNAPSHOTS_KEPT", 2)
+    job = run(
+        ApplyChanges(spark, folder, KEY), *([row] for row in feed_rows(*[(n, "merge", 1, str(n)) for n in range(4)]))
+    )
+    assert len(job.store.unused_folders()) == 1
+    assert bag(job.read().select("value")) == bag([("3",)])
+
+
+def test_periods_that_closed_long_ago_are_not_read(spark, run, folder):
+    rows = feed_rows(*[(version, "merge", 1, "a") for version in (1, 2, 9000, 9001)])
+    job = run(KeepHistory(spark, folder, KEY), rows[:3])
+    stored = job.store.manifest()[job.PERIODS]
+    intact = damage(stored.only([min(stored.partitions)]).folders)
+    run(job, rows[3:])
+    for path, content in intact.items():
+        path.write_bytes(content)
+    assert bag(job.read()) == bag(row_history(small_frame(spark, rows, FEED), KEY))
+
+
+def test_equal_rows_of_a_feed_without_ids_are_all_landed(spark, tmp_path, folder):
+    twins = feed_of(spark, (1, "insert", 1, "a"), (1, "insert", 1, "a")).drop("_change_id")
+    job = LandChanges(spark, folder, KEY)
+    for _ in range(2):
+        twins.write.parquet(str(tmp_path / "inbox"), mode="append")
+        job.start(
+            ParquetSource(spark, "things", str(tmp_path / "inbox")).stream(), availableNow=True
+        ).awaitTermination()
+    assert once_each(ParquetSource(spark, "things", f"{folder}/log").feed()).count() == 4
 
 
 def test_a_late_change_neither_revives_a_row_nor_moves_the_status_back(spark, tmp_path, run, folder):
@@ -148,10 +201,11 @@ def test_a_landed_log_is_read_by_version_and_its_rejects_are_kept(spark, tmp_pat
     assert bag(source.changes_by_version(150, 250)) == window != {}
 
 
-def test_only_images_without_a_partner_in_their_batch_wait(spark, run, folder):
+def test_only_images_without_a_partner_wait(spark, run, folder):
     update = [(1, "update_preimage", 1, "a"), (1, "update_postimage", 1, "b")]
     *together, pre, post = feed_rows(*update, *update)
     job = run(PublishMovements(spark, folder, KEY, "value"), [*together, post])
     assert bag(job.read().select("_change_id")) == bag([(1,)])
-    assert bag(job.waiting.read().select("_change_id")) == bag([(3,)])
+    assert bag(job.store.read(job.WAITING).select("_change_id")) == bag([(3,)])
     assert bag(run(job, [pre, *together]).read().select("_change_id")) == bag([(1,), (3,)])
+    assert run(job, [post]).store.read(job.WAITING).isEmpty()

@@ -7,7 +7,7 @@ from changeflow.jobs.upkeep import QUARANTINE, SOUND, merge_into, screen_feed
 from changeflow.operators.commits import commit_times
 from changeflow.session import small_frame
 from changeflow.sinks.rewrite import write_table
-from changeflow.sinks.tables import Partitioning, TableStore
+from changeflow.sinks.tables import NO_VALUE_PARTITION, Partitioning, TableStore
 from tests.building import FEED, TABLE, bag, feed_of, random_feed_rows
 
 
@@ -50,7 +50,7 @@ def test_a_partitioned_merge_leaves_other_folders_alone(spark, store):
     merge_into(store, "things", feed, ["id"])
     after = TableStore(spark, str(store.root)).manifest()["things"]
     assert {partition: bag(store.scan(after.only([partition]))) for partition in after.partitions} == {
-        "unknown": bag([(2, None)]),
+        NO_VALUE_PARTITION: bag([(2, None)]),
         "left 5%+é/=": bag([(3, "left 5%+é/=")]),
         "a/b=c": bag([(4, "a/b=c")]),
     }
