@@ -131,15 +131,19 @@ def word_hashes(texts: pa.Array, word_bytes: bytes) -> Ragged:
     joined = inside[1:] & inside[:-1]
     joined[offsets] = False
     starts, ends = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
+    return Ragged(span_hashes(raw.lower(), starts, ends), np.searchsorted(starts, offsets))
 
-    # Each word is read in blocks of eight bytes, and a block is hashed together with its distance from the end.
-    blocks = np.ndarray(len(raw) + 1, "<u8", raw.lower() + bytes(8), strides=1)
+
+def span_hashes(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span, none of which may be empty."""
+    # A span is read in blocks of eight bytes, and each is hashed together with its distance from the end.
+    blocks = np.ndarray(len(raw) + 1, "<u8", raw + bytes(8), strides=1)
     block_counts = (ends - starts + 7) >> 3
     first_blocks = offsets_of(block_counts)
     positions = np.repeat(starts - 8 * first_blocks[:-1], block_counts) + 8 * np.arange(first_blocks[-1])
     remaining = np.repeat(ends, block_counts) - positions
     hashed = combine(remaining.view(np.uint64), blocks[positions] & _LEADING_BYTES[np.minimum(remaining, 8)])
-    return Ragged(np.add.reduceat(hashed, first_blocks[:-1]), np.searchsorted(starts, offsets))
+    return np.add.reduceat(hashed, first_blocks[:-1])
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

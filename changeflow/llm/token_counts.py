@@ -1,14 +1,14 @@
 """Token counts from a tokenizer file, computed in Arrow functions that return lengths only.
 
-Texts are split where no token can cross: before a space or line feed that follows a visible character. However long
-a text is, the tokenizer therefore sees only short pieces, in batches of even bytes, and a piece that a task has
-counted before is not encoded again.
+Texts are split where no token can cross: before a space or line feed that follows a visible character and, if the
+tokenizer itself parts them, between a letter and a punctuation mark. However long a text is, the tokenizer therefore
+sees only short pieces, in batches of even bytes, and a piece that a worker has counted before is not encoded again.
 """
 
 import os
-from collections.abc import Iterator
+import string
 from dataclasses import dataclass
-from itertools import islice
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -25,14 +25,14 @@ from changeflow.llm.frames import share
 # The last UTF-8 bytes of all white space and control characters, and of the mark that stands for a space in pieces.
 _BLANK_ENDINGS = {*range(0x21), *range(0x7F, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
 _ENDS_VISIBLE = np.array([byte not in _BLANK_ENDINGS for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # A vocabulary that counts any of these differently in pieces than whole is given whole texts.
 _PROBES = ["of the end, in a way.\nIt's  12 34 \n\n x\t y ", " a ́b 漢字 漢 ", "one.\ntwo!\n\nthree\n", "x y"]
 
-_SLICE_BYTES = 4 << 20
 _ENCODE_BYTES = 1 << 16
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_LENGTH = 40
+_MEMORY_BITS = 23
+_COUNT_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -50,69 +50,93 @@ class Vocabulary:
             raise ConfigError(f"{name} is neither a .json nor a .model vocabulary")
         return cls(path.suffix, path.read_bytes())
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        return self._counter.count(texts)
+
+    @cached_property
+    def _counter(self) -> "TokenCounter":
+        """Made on a worker, where it lives as long as the broadcast and so serves one task after another."""
+        return TokenCounter(self)
+
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row, with `n_tokens` of its whole text: no special tokens added, nothing cut. Null and empty count 0."""
     shared = share(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("long")
-    def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(shared.value)
-        for texts in batches:
-            yield pa.array(counter.count(texts))
+    def n_tokens(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.count(texts))
 
     return docs.withColumn("n_tokens", n_tokens("text"))
 
 
 class TokenCounter:
-    """One task's tokenizer, with a bounded memory of the pieces that it has counted."""
+    """A tokenizer with a memory of fixed size for the counts of pieces, which are known by 64-bit hashes."""
 
     def __init__(self, vocabulary: Vocabulary):
         if vocabulary.suffix == ".json":
+            # A task has one core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_buffer(vocabulary.content)
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self._lead = ""
+            self._lead, marks = "", _parting_marks(tokenizer)
         else:
             processor = SentencePieceProcessor(model_proto=vocabulary.content)
             self._encode = lambda texts: processor.encode(texts, num_threads=1)
             # These models put a space before every input, so a later piece is counted behind a stand-in word.
-            self._lead = "a"
-        self._known: dict[str, int] = {}
+            self._lead, marks = "a", b""
+        self._lead_tokens = len(self._encode([self._lead])[0])
+        self._may_cut = np.zeros((256, 256), bool)
+        self._may_cut[list(b" \n")], self._may_cut[list(marks)] = _ENDS_VISIBLE, _IS_LETTER
+        self._memory = np.zeros(1 << _MEMORY_BITS, np.uint64)
         probes = pa.array(_PROBES)
         self.splits_texts = np.array_equal(self._count_in_pieces(probes), self._count_whole(probes))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         counts = np.zeros(len(texts), np.int64)
-        for rows in arrays.byte_slices(texts, _SLICE_BYTES):
+        for rows in arrays.byte_slices(texts):
             counts[rows] = (self._count_in_pieces if self.splits_texts else self._count_whole)(texts[rows])
         return counts
 
-    def _count_whole(self, texts: pa.Array) -> np.ndarray:
-        batches = (texts[rows].fill_null("").to_pylist() for rows in arrays.byte_slices(texts, _ENCODE_BYTES))
-        return np.array([len(tokens) for batch in batches for tokens in self._encode(batch)], np.int64)
+    def _count_whole(self, texts: pa.Array, lead: str = "") -> np.ndarray:
+        counts, strings = [], lead + texts.fill_null("").to_numpy(zero_copy_only=False)
+        for rows in arrays.byte_slices(texts, _ENCODE_BYTES):
+            counts += map(len, self._encode(strings[rows].tolist()))
+        return np.array(counts, np.uint64)
 
     def _count_in_pieces(self, texts: pa.Array) -> np.ndarray:
         data, offsets = arrays.text_bytes(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-        cuts[blanks + 1] = _ENDS_VISIBLE[data[blanks]]
+        raw = data.tobytes()
+        byte_pairs = np.ndarray(len(raw) + 1, "<u2", b"\0" + raw + b"\0", strides=1)
+        cuts = self._may_cut.ravel().take(byte_pairs)
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
-        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        coded = pieces.dictionary_encode()
-        counts = self._count_later_pieces(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices.to_numpy()]
+        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(raw))
+        counts = self._count_later_pieces(pieces, arrays.span_hashes(raw, bounds[:-1], bounds[1:]))
         first_pieces = np.searchsorted(bounds, offsets)
         opening = first_pieces[:-1][np.diff(first_pieces) > 0]
         counts[opening] = self._count_whole(pieces.take(opening))
         return arrays.Ragged(counts, first_pieces).sums()
 
-    def _count_later_pieces(self, pieces: np.ndarray) -> np.ndarray:
-        counts = np.array([self._known.get(piece, -1) for piece in pieces], np.int64)
-        new = counts < 0
-        led = self._count_whole(pa.array([self._lead, *(self._lead + pieces[new])], pa.large_string()))
-        counts[new] = led[1:] - led[0]
-        short = (entry for entry in zip(pieces[new], counts[new].tolist()) if len(entry[0]) <= _REMEMBERED_LENGTH)
-        self._known.update(islice(short, _REMEMBERED_PIECES - len(self._known)))
+    def _count_later_pieces(self, pieces: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """A hash's leading bits choose its slot, which holds its other bits and, below them, the count."""
+        slots, tags = (hashes >> (64 - _MEMORY_BITS)).view(np.int64), hashes << _COUNT_BITS
+        counts = self._memory[slots] ^ tags
+        unknown = np.flatnonzero(counts >> _COUNT_BITS)
+        _, firsts, places = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new = unknown[firsts]
+        counts[unknown] = self._count_whole(pieces.take(new), self._lead)[places] - self._lead_tokens
+        new = new[counts[new] >> _COUNT_BITS == 0]
+        self._memory[slots[new]] = tags[new] | counts[new]
         return counts
+
+
+def _parting_marks(tokenizer: Tokenizer) -> bytes:
+    """The punctuation marks that never share a token with the letter before them."""
+    if not tokenizer.pre_tokenizer:
+        return b""
+    reserved = "'" + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str
+    return "".join(mark for mark in string.punctuation if mark not in reserved and len(parts(f"a{mark}")) == 2).encode()
