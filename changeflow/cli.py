@@ -14,7 +14,7 @@ from changeflow.errors import ChangeflowError, ConfigError
 from changeflow.jobs.export import DEFAULT_WRITE_MODE, WRITE_MODES, ExportSpec
 from changeflow.jobs.groups import ENTRY_COLUMNS, GOOD_OUTCOMES
 from changeflow.jobs.naming import DEFAULT_NAME_FORM, NAME_FORMS
-from changeflow.jobs.replicate import WorkItem
+from changeflow.jobs.replicate import Replicator, WorkItem
 from changeflow.operators.commits import backlog
 from changeflow.operators.health import feed_findings
 from changeflow.plans.progress import EXPORT_STATUS, SYNC_STATUS, delivered_so_far
@@ -22,7 +22,8 @@ from changeflow.queries.catalog import all_queries
 from changeflow.session import build_session, temporary_work
 from changeflow.settings import Settings
 from changeflow.sinks.files import DEFAULT_FORMAT, FORMATS
-from changeflow.sinks.tables import Partitioning
+from changeflow.sinks.parquet_destination import ParquetDestination
+from changeflow.sinks.tables import Partitioning, TableStore
 from changeflow.sources.table import LAYERS
 from changeflow.streaming.deliver import ApplyChanges, ExportChanges
 from changeflow.streaming.history import KeepHistory
@@ -95,8 +96,11 @@ def sync(args: argparse.Namespace) -> None:
     settings, source = _settings(args).for_table(args.table)
     replicator = settings.replicator()
     item = WorkItem(source, args.keys, args.target, delete_old_keys=args.delete_old_keys)
+    snapshots = _target_store(replicator) if args.expire else None
     for done in replicator.catch_up(item, args.commits) if args.commits else replicator.sync([item]):
         print(f"{done.table} is synced to {done.synced_to}: {done.counts}")
+        if snapshots:
+            snapshots.expire()
         if done.conflicts:
             print(f"{done.conflicts} keys have conflicting changes, which are in quarantine")
 
@@ -141,6 +145,12 @@ def stream(args: argparse.Namespace) -> None:
     job.start(source.stream(maxBytesPerTrigger=args.batch_bytes), **trigger).awaitTermination()
 
 
+def leftovers(args: argparse.Namespace) -> None:
+    """List the folders of Parquet targets that earlier runs superseded, for a retention policy to remove."""
+    stores = [_target_store(part.replicator()) for part in _settings(args).by_layer()]
+    print(*sorted({folder for store in stores for folder in store.unused_folders()}), sep="\n")
+
+
 def query(args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a folder of the insurer's tables."""
     result = all_queries()[args.name](_session(), args.data_dir)
@@ -171,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     target = {"help": "the target table, if its name is not the source's"}
 
     command(status, "settings")
+    command(leftovers, "settings")
 
     option = command(check, "settings", "table")
     option("--keys", required=True, **keys)
@@ -188,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--keys", required=True, **keys)
     option("--target", **target)
     option("--commits", type=int, help="catch up in windows of this many commits")
+    option("--expire", action="store_true", help="remove each Parquet snapshot of this run once the next is published")
     option("--delete-old-keys", action="store_true", help="when an update changes a key, delete the old one")
 
     option = command(export, "settings", "table", "location")
@@ -243,6 +255,12 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings.read(_session(), args.settings)
 
 
+def _target_store(replicator: Replicator) -> TableStore:
+    if not isinstance(replicator.destination, ParquetDestination):
+        raise ConfigError("only Parquet targets have snapshots")
+    return replicator.destination.store
+
+
 def _print_report(report: DataFrame, *order: str) -> list[Row]:
     """Print a report of a few rows per table, separated by tabs, and return those rows."""
     rows = sorted(report.collect(), key=lambda row: [row[name] for name in order])

@@ -185,7 +185,7 @@ class Exporter:
         """One row that says whether an export still holds exactly its window's rows, by count and checksum.
 
         If it does not, the `reason` is missing, cut_short, broken_array, unreadable or rows_differ. Damage never
-        raises.
+        raises. An export that was appended to holds more than its window, and so differs.
         """
         if not done.path:
             return small_frame(self._spark, [(0, 0, True, None)], _VERDICT_SCHEMA)

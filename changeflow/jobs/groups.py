@@ -13,7 +13,7 @@ from changeflow.errors import ConfigError
 from changeflow.functions.columns import first_that_applies
 from changeflow.functions.text import S3_SCHEME, is_blank
 from changeflow.functions.times import in_utc
-from changeflow.jobs.export import Exporter, ExportOutcome, ExportSpec
+from changeflow.jobs.export import DEFAULT_WRITE_MODE, Exporter, ExportOutcome, ExportSpec
 from changeflow.jobs.naming import DEFAULT_NAME_FORM
 from changeflow.jobs.outcomes import all_outcomes
 from changeflow.jobs.replicate import Replicator, TableOutcome, WorkItem
@@ -31,7 +31,7 @@ CONFIG_SCHEMA = (
 DEFAULT_KEYWORD = "data-lake"
 GOOD_OUTCOMES = ("loaded", "synced", "exported", "up_to_date")
 # The settings of a `GroupRunner` that a group may have for itself.
-GROUP_SETTINGS = {"buckets", "name_form", "environment", "rollback_on_error", "recreate"}
+GROUP_SETTINGS = {"buckets", "name_form", "environment", "write_mode", "rollback_on_error", "recreate"}
 ENTRY_COLUMNS = ("entry_id", "group_name", "destination_type", "source_table")
 
 _RESULT_SCHEMA = "entry_id bigint, outcome string, detail string, rows_written bigint"
@@ -64,6 +64,7 @@ class GroupRunner:
     s3_root: str = S3_SCHEME
     name_form: str = DEFAULT_NAME_FORM
     environment: str | None = None
+    write_mode: str = DEFAULT_WRITE_MODE
     rollback_on_error: bool = False
     recreate: bool = True
     overrides: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
@@ -105,9 +106,9 @@ class GroupRunner:
     def run(self, config: DataFrame, history: DataFrame, run_time: datetime, groups: Sequence[str] = ()) -> DataFrame:
         """Run all groups, or the named ones, and return a report with one row per entry.
 
-        The `outcome` is loaded, synced, exported, up_to_date, invalid, unavailable (its source,
-        destination or bucket cannot be found) or failed. No entry stops another group. The
-        progress is read back from the status tables.
+        The `outcome` is loaded, synced, exported, up_to_date, skipped (its file name is taken), invalid,
+        unavailable (its source, destination or bucket cannot be found) or failed. No entry stops another
+        group. The progress is read back from the status tables.
         """
         by_group = defaultdict(list)
         for entry in sorted(self.plan(config, history, groups).collect(), key=lambda entry: entry.entry_id):
@@ -187,7 +188,7 @@ class GroupRunner:
             location = self.buckets[entry.bucket_keyword or DEFAULT_KEYWORD]
         else:
             location = self.s3_root + entry.folder.removeprefix(S3_SCHEME).removesuffix(entry.source_table)
-        naming = {"name_form": self.name_form, "environment": self.environment}
+        naming = {"name_form": self.name_form, "environment": self.environment, "write_mode": self.write_mode}
         return ExportSpec(entry.layer, entry.source_table, location, entry.output_format, **naming)
 
     def _sync_status(self) -> DataFrame:

@@ -52,9 +52,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
 def _shared_root(spark: SparkSession) -> str:
     """Only a local session may leave `spark.checkpoint.dir` unset; it then gets a temporary folder."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = _configured_root(spark)
     if not root:
         if not is_local(spark):
             raise ConfigError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
@@ -74,6 +78,10 @@ def temporary_work(spark: SparkSession) -> Iterator[None]:
 
     Frames that operators return may read from there, so write or collect them inside the block.
     """
+    if not (_configured_root(spark) or is_local(spark)):
+        # No working folder can be made then, and many jobs need none.
+        yield
+        return
     outer = spark.conf.get(_RUN_FOLDER_SETTING, "")
     with NewFolder(Location(spark, _shared_root(spark)), "run-") as folder:
         spark.conf.set(_RUN_FOLDER_SETTING, str(folder))

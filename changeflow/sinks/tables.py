@@ -160,7 +160,8 @@ class TableStore:
         except Exception:
             own.remove()
             raise
-        self._written[own.location.name] = own
+        with _PUBLISHING:
+            self._written[own.location.name] = own
         if not split_by:
             return Draft(rows.schema, {path: None}, own_folder=own)
         folders = {f"{path}/{name}": partition_of(name) for name in own.location.names(f"{split_by}=")}
@@ -207,8 +208,9 @@ class TableStore:
             self._last_used |= dict.fromkeys(self._data_folders(current), current.version)
             for name in [name for name, used in self._last_used.items() if used <= current.version - keep_manifests]:
                 del self._last_used[name]
-                if own := self._written.pop(name, None):
-                    own.remove()
+                if name in self._written:
+                    self._written[name].remove()
+            self._written = {name: own for name, own in self._written.items() if not own.is_removed}
 
     def unused_folders(self) -> list[str]:
         """The data folders that no current table uses, for a retention policy to expire those of earlier runs."""

@@ -162,9 +162,11 @@ class NewFolder:
 
     def __init__(self, parent: Location, prefix: str = ""):
         self.location = parent / f"{prefix}{uuid4().hex}"
+        self.is_removed = False
 
     def remove(self) -> None:
         self.location._fs.delete(self.location._path, True)
+        self.is_removed = True
 
     def __enter__(self) -> Location:
         return self.location

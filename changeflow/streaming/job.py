@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.errors import ConfigError
 from changeflow.functions.columns import columns
-from changeflow.session import small_frame
+from changeflow.session import small_frame, temporary_work
 from changeflow.sinks.tables import Manifest, Partitioning, Snapshot, TableStore
 
 # A reader has this many batches' time to finish before the snapshot that it reads may go.
@@ -79,7 +79,8 @@ class TableJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         published = self.store.manifest()
         if batch_id > published.batch_id:
-            self.store.publish(self.next_tables(batch, published), based_on=published, batch_id=batch_id)
+            with temporary_work(batch.sparkSession):
+                self.store.publish(self.next_tables(batch, published), based_on=published, batch_id=batch_id)
             self.store.expire(SNAPSHOTS_KEPT)
 
     @abstractmethod

@@ -198,3 +198,19 @@ def test_layers_keep_their_progress_in_their_own_catalog_schemas(spark, tmp_path
 
     path.write_text(text.replace("targets/{layer}", "targets"))
     assert main(["run", str(path)]) == 1
+
+
+def test_a_catch_up_expires_its_own_snapshots_and_lists_those_of_earlier_runs(spark, tmp_path, capsys):
+    path, data = tmp_path / "parquet.toml", tmp_path / "targets/data"
+    places = f'status.path = "{tmp_path}/status"\ndestination.path = "{tmp_path}/targets"\n'
+    path.write_text(f'{places}[[sources]]\nname = "things"\nfeed_path = "{tmp_path}/things"\n')
+    source_of(spark, tmp_path, "things", (1, "insert", 1, "a"))
+    assert main(["load", str(path), "things", "--keys", "id"]) == 0
+    [loaded] = data.iterdir()
+
+    source_of(spark, tmp_path, "things", *[(version, "merge", 1, str(version)) for version in (2, 3, 4)])
+    assert main(["sync", str(path), "things", "--keys", "id", "--commits", "1", "--expire"]) == 0
+    assert len(list(data.iterdir())) == 2 and target(spark, path) == bag([(1, "4")])
+    capsys.readouterr()
+    assert main(["leftovers", str(path)]) == 0
+    assert capsys.readouterr().out.split() == [f"file:{loaded}"]
