@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from changeflow.errors import ConfigError
 from changeflow.llm import arrays
 from changeflow.llm.components import connected_components, local_roots, with_component
-from changeflow.llm.frames import Scratch, map_batches, map_groups, one_row_per_id
+from changeflow.llm.frames import Scratch, digest_of, map_batches, map_groups, one_row_per_id
 from changeflow.llm.tiles import block_among, into_tiles
 
 Batches = Iterator[pa.RecordBatch]
@@ -63,7 +63,7 @@ def near_duplicate_vectors(
     if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
         raise ConfigError("min_cosine and miss_rate must lie between 0 and 1")
     rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id")
-    digest = F.when(_has_direction(F.col("embedding")), F.unhex(F.md5(F.col("embedding").cast("string"))))
+    digest = F.when(_has_direction(F.col("embedding")), digest_of(F.col("embedding").cast("string")))
     with Scratch(rows, "vectors") as scratch:
         digests = scratch.store(rows.select("vec_id", digest.alias("digest"))).rows
         classes = scratch.store(

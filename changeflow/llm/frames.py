@@ -1,6 +1,7 @@
 """Frame helpers that the operators share: row identity, intermediate tables and joins that survive hot keys."""
 
 import string
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import column, columns
+from changeflow.operators.bitmaps import id_bit, id_block
 from changeflow.operators.skew import shuffle_tasks
 from changeflow.session import estimated_bytes, ship_library, work_folder
 from changeflow.storage import Location, NewFolder
@@ -22,6 +24,8 @@ BROADCAST_SETTING = "spark.changeflow.llm.broadcastBytes"
 
 _SOURCE_BYTES_PER_FILE = 4 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_switching = threading.Lock()
 
 
 def ascii_lower(text: Column) -> Column:
@@ -30,6 +34,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def digest_of(value: Column) -> Column:
+    """Sixteen bytes of a cryptographic hash, by which equal values are grouped without being shuffled."""
+    return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows that have an id; of those that share one, the greatest.
 
@@ -82,17 +91,39 @@ class Table:
         """The rows, marked for broadcast if they are few."""
         return F.broadcast(self.rows) if self.is_small() else self.rows
 
-    def attach_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join this table, which has one row per key, to rows among which one key may be very common.
-
-        A large table is joined on the key and a salt. Each of its rows is copied only to the salts that ask for it.
-        """
+    def join(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """An inner, semi or anti join of wide rows to this table. Few rows without a partner are shuffled."""
+        if not self.count:
+            return rows.join(self.rows.limit(0), key, how)
         if self.is_small():
             return rows.join(F.broadcast(self.rows), key, how)
+        joined = self.sift(rows, key).join(self.rows, key, how)
+        return joined.unionByName(self.sift(rows, key, absent=True)) if how == "left_anti" else joined
+
+    def attach_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join this table, which has one row per key, to rows among which one key may be very common."""
+        return rows.join(F.broadcast(self.rows), key, how) if self.is_small() else self.join_salted(rows, key, how)
+
+    def join_salted(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """`attach_to` by a shuffle on the key and a salt. A row of the table is copied to the salts that ask for it."""
+        if how == "inner":
+            rows = self.sift(rows, key)
         salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_tasks(rows))))
         asked = salted.select(key, "salt").distinct().join(self.rows, key)
         return salted.join(asked.repartition(key, "salt"), [key, "salt"], how).drop("salt")
 
+    def sift(self, rows: DataFrame, key: str, *, absent: bool = False) -> DataFrame:
+        """The rows whose key this table may have, or with `absent` the others, picked out without a shuffle.
+
+        A bitmap of the table's keys is broadcast. Its size is bounded, so a huge table only lets more rows through.
+        """
+        hashed, cells = F.xxhash64(column(key)), min(self.count // 2 + 1, BROADCAST_ROWS)
+        cell, bit = F.pmod(id_block(hashed), F.lit(cells)), id_bit(hashed)
+        keys = self.rows.select(column(key).cast(rows.schema[key].dataType))
+        bitmap = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (cell == bitmap["_cell"]) & (bitmap["_bits"].bitwiseAND(bit) != 0)
+        return rows.join(F.broadcast(bitmap), is_set, "left_anti" if absent else "left_semi")
+
     def remove(self) -> None:
         self.folder.remove()
 
@@ -137,15 +168,22 @@ class Scratch:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """The caller's own setting returns when the last of the session's concurrent writes ends."""
+    with _switching:
+        writes, before = _releasing.get(spark, (0, spark.conf.get(_SHUFFLE_CLEANUP)))
+        _releasing[spark] = writes + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _switching:
+            if writes := _releasing.pop(spark)[0] - 1:
+                _releasing[spark] = writes, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose id is not among the unwanted. While those are few, no text is shuffled."""
+    """The documents whose id is not among the unwanted."""
     ids = Scratch(unwanted, "unwanted").keep(unwanted.select("doc_id"))
-    return docs.join(ids.join_side(), "doc_id", "left_anti").select(columns(docs.columns))
+    return ids.join(docs, "doc_id", "left_anti").select(columns(docs.columns))

@@ -104,7 +104,7 @@ def _components(vertices: DataFrame, texts: DataFrame, settings: MinHash, scratc
     def links_in(tiles: DataFrame) -> DataFrame:
         signed = tiles.select("tile", "id", "band", "root").join(vertices.select("id", "signature"), "id")
         promising = scratch.store(map_groups(signed, ["tile"], partial(_screen, settings), "tile long, id long"))
-        fetched = (texts if promising.count else texts.limit(0)).join(promising.join_side(), "id")
+        fetched = promising.join(texts, "id")
         return map_groups(fetched, ["tile", "id"], partial(_confirm, settings), "id long, root long")
 
     band_bytes = 2 * settings.band_rows
@@ -119,7 +119,7 @@ def _components(vertices: DataFrame, texts: DataFrame, settings: MinHash, scratc
         F.count("*").alias("size"), F.min("id").alias("leader"), F.ceil(F.sum("load") / _BLOCK_SHINGLES).alias("blocks")
     )
     shared = scratch.store(sizes.where("size > 1").drop("size"))
-    members = scratch.store(banded.join(shared.join_side(), "bucket")).rows
+    members = scratch.store(shared.attach_to(banded, "bucket")).rows
 
     blocks = members.withColumn("tile", F.xxhash64("bucket", block_among(F.col("blocks"))))
     leaders = blocks.where("blocks > 1").select("tile", "band", F.col("leader").alias("id")).distinct()
@@ -153,18 +153,16 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words_left = np.repeat(words.offsets[1:], words.sizes()) - np.arange(len(words.values))
     shingles = words.values.copy()
     for step in range(1, width):
-        np.copyto(
-            shingles[:-step], arrays.combine(shingles[:-step], words.values[step:]), where=words_left[:-step] > step
-        )
+        longer = arrays.combine(shingles[:-step], words.values[step:])
+        np.copyto(shingles[:-step], longer, where=words_left[:-step] > step)
     per_text = arrays.Ragged(shingles, words.offsets).lists()
     return [arrays.distinct(hashes[: max(len(hashes) - width + 1, 1)]) for hashes in per_text]
 
 
 def _sign(settings: MinHash, batches: Batches) -> Batches:
     """Minima under multiply-add-shift hashing, a universal family. Sixteen bits of each are kept."""
-    factors, addends = np.random.default_rng(settings.seed).integers(
-        1 << 64, size=(2, settings.minima), dtype=np.uint64
-    )
+    chance = np.random.default_rng(settings.seed)
+    factors, addends = chance.integers(1 << 64, size=(2, settings.minima), dtype=np.uint64)
     for batch in arrays.small_batches(batches):
         sets = _shingle_sets(batch["text"], settings.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])

@@ -91,7 +91,7 @@ def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(docs, "language-model") as home:
         good = home.store(read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id"))
-        return judge_quality(docs, train_language_model(docs.join(good.join_side(), "doc_id", "left_semi"), home))
+        return judge_quality(docs, train_language_model(good.join(docs, "doc_id", "left_semi"), home))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

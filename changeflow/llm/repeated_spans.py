@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from changeflow.errors import ConfigError
 from changeflow.llm import arrays
-from changeflow.llm.frames import Scratch, Table, map_batches, map_groups, one_row_per_id
+from changeflow.llm.frames import Scratch, Table, digest_of, map_batches, map_groups, one_row_per_id
 from changeflow.llm.run_length_index import RunLengthIndex
 
 Batches = Iterator[pa.RecordBatch]
@@ -64,10 +64,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
         whole = texts.select(F.col("doc_id").alias("piece"), "doc_id", F.lit(0).alias("start"), "text")
         marks = _marks(whole, max(min_bytes // 2, 1), search)
         spans = scratch.keep(_merged(marks))
-    marked = texts.join(spans.join_side(), "doc_id", "left").withColumn(
-        "spans", F.coalesce("spans", F.array().cast(_SPANS))
-    )
-    return marked.select(
+    marked = texts.join(spans.join_side(), "doc_id", "left")
+    return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS))).select(
         "doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _outside_spans().alias("kept")
     )
 
@@ -83,13 +81,10 @@ def _marks(pieces: DataFrame, anchor_bytes: int, search: _Search) -> DataFrame:
         )
     ).rows
     copied = scratch.store(entries.where("copies > 1").select("digest", "first"))
-    copies = copied.attach_to(
-        passages.select("digest", "doc_id", "start", "stop"), "digest"
-    ).select("doc_id", "start", "stop")
+    marks = copied.attach_to(passages.drop("shard", "text"), "digest").select("doc_id", "start", "stop")
     dictionary = copied.attach_to(passages, "digest", "left").where(F.col("first").isNull() | (F.col("first") == place))
     dictionary = dictionary.select("shard", "doc_id", "start", "text")
 
-    marks = copies
     if anchor_bytes < search.min_bytes:
         loads = entries.groupBy("shard").agg(F.sum("bytes").alias("bytes"))
         overfull = scratch.store(loads.where(F.col("bytes") > search.shard_bytes).select("shard"))
@@ -107,6 +102,7 @@ def _passages(pieces: DataFrame, anchor_bytes: int, search: _Search) -> Table:
     scratch = search.scratch
     find_anchors = partial(_anchor_runs, search.min_bytes, anchor_bytes)
     runs = scratch.store(map_batches(pieces.select("piece", "text"), find_anchors, _RUN_SCHEMA))
+    # A home is a stretch of eight kilobytes of one piece. A common anchor is its own shard, where its copies fold.
     home = F.shiftleft(F.shiftright(F.xxhash64("piece"), 20), 20) + F.shiftright("first", _STRETCH_BITS)
     anchors = runs.rows.groupBy("anchor").agg(
         F.sum(1 + F.col("twice").cast("int")).alias("count"), F.min(home).alias("home")
@@ -114,13 +110,14 @@ def _passages(pieces: DataFrame, anchor_bytes: int, search: _Search) -> Table:
     shard = F.when(F.col("count") <= _FEW_OCCURRENCES, F.col("home")).otherwise(F.col("anchor"))
     shards = scratch.store(anchors.where("count > 1").select("anchor", shard.alias("shard")))
     routes = scratch.store(
-        shards.attach_to(runs.rows.drop("twice"), "anchor")
+        shards.join_salted(runs.rows.drop("twice"), "anchor")
         .groupBy("piece")
         .agg(F.sort_array(F.collect_list(F.struct("first", "windows", "shard"))).alias("runs"))
     )
     runs.remove()
-    cut = map_batches(pieces.join(routes.join_side(), "piece"), partial(_cut, search.min_bytes), _PASSAGE_SCHEMA)
-    return scratch.store(cut.withColumn("digest", F.unhex(F.md5("text"))))
+    routed = routes.sift(pieces, "piece").join(routes.rows, "piece")
+    cut = map_batches(routed, partial(_cut, search.min_bytes), _PASSAGE_SCHEMA)
+    return scratch.store(cut.withColumn("digest", digest_of(F.col("text"))))
 
 
 def _rolling(values: np.ndarray, width: int, join) -> np.ndarray:

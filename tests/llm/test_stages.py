@@ -7,7 +7,7 @@ from changeflow.session import small_frame
 from tests.llm.corpora import by_id, edited, prose
 
 
-def test_planted_documents_go_stage_by_stage(spark, data_root):
+def test_planted_documents_go_stage_by_stage(spark, data_root, either_join):
     folder = str(data_root / "sf0.01")
     item = pq.read_table(f"{folder}/benchmark.parquet")["text"][0].as_py()
     # The insults and the address are made up for the test.
