@@ -28,14 +28,15 @@ class Training:
     """How a model is fitted.
 
     `max_examples` bounds the sample of labelled documents, and `max_weights` the model that is broadcast. The sample
-    is dealt into shards of about `shard_bytes` of text. `rate` and `smoothing` are the alpha and beta of the
-    per-coordinate learning rate. `l1` is counted per epoch and square root of a shard's examples, which is how the
-    gradient sum of a useless feature grows.
+    is dealt into shards of about `shard_bytes` of text, and a feature is kept if more than the share `agreement` of
+    them gives it a weight. `rate` and `smoothing` are the alpha and beta of the per-coordinate learning rate. `l1` is
+    counted per epoch and square root of a shard's examples, which is how the gradient sum of a useless feature grows.
     """
 
     max_examples: int = 40_000
     max_weights: int = 200_000
     shard_bytes: int = 4 << 20
+    agreement: float = 0.5
     min_examples_per_feature: int = 3
     epochs: int = 20
     batch_size: int = 8
@@ -73,9 +74,9 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the documents that `labels` (doc_id, toxic) marks with 0 or 1. Other labels are ignored.
 
-    The sample is chosen by a hash of the id. Each shard runs FTRL by itself and Spark averages their sparse weights,
-    which also evens out what a shard has learned from wrong labels. A repeated row is one more example. Without any
-    example, the model rejects nothing.
+    The sample is chosen by a hash of the id. Each shard runs FTRL by itself and Spark averages their sparse weights.
+    What only a few shards have learned, as from wrong labels, is left out. A repeated row is one more example. Without
+    any example, the model rejects nothing.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     chosen = marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(training.max_examples)
@@ -96,7 +97,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         ).repartitionById(shards, "shard")
         learned = dealt.groupBy("shard").applyInArrow(learn, "feature long, weight double")
         mean = F.round(F.sum("weight") / sample.count, 6).alias("weight")
-        means = learned.groupBy("feature").agg(mean)
+        means = learned.groupBy("feature").agg(mean, F.count("*").alias("votes"))
+        means = means.where((F.col("votes") > training.agreement * shards) | (F.col("feature") == 0))
         model = means.orderBy(F.abs("weight").desc(), "feature").limit(training.max_weights).toArrow()
     features = model["feature"].to_numpy().view(np.uint64)
     order = np.argsort(features)
