@@ -8,8 +8,6 @@ per word. Scoring is then a join and a sum, and an n-gram that the model lacks s
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +16,19 @@ from pyspark.sql import functions as F
 
 from changeflow.llm import arrays
 from changeflow.llm.frames import Scratch, Table, map_batches
+from changeflow.llm.ngram_counts import FOLLOWERS, LOW_HALF, count_ngrams
 
 Batches = Iterator[pa.RecordBatch]
 
 # Weights are whole millionths of a nat, so that sums do not depend on their order.
 WEIGHT_UNIT = 1e-6
 
-_START, _END = np.uint64(0), np.uint64(1)
-_LOW_HALF = np.uint64(0xFFFFFFFF)
-_SHARD_BYTES = 4 << 20
-_WAVES = 3
+NO_GRAM = np.uint64(0)
+
+_ROOT = arrays.GOLDEN
 # The discounts for counts of one, two and more where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# What follows a context: the sum of all counts, the sum of the pruned ones, and how many kept ones are 1, 2 or more.
-_FOLLOWERS = ("total", "pruned", "ones", "twos", "more")
-_COUNT_COLUMNS = ("length", "pair", "word", "count", "seen", *_FOLLOWERS)
-_BLOCK_SCHEMA = "shard int, left_pairs binary, lefts binary, right_pairs binary, rights binary, counts binary"
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -45,27 +38,16 @@ class LanguageModel:
     unknown: float
 
 
-def padded_words(texts: pa.Array) -> arrays.Ragged:
-    """Each text as 32-bit word ids, after two start marks and before an end mark.
+def text_grams(words: arrays.Ragged) -> np.ndarray:
+    """For each position, the keys of the unigram, bigram and trigram that end there; `NO_GRAM` where none counts.
 
-    Words are parted by ASCII white space, with A-Z lower-cased. Words that share an id count as one.
+    The second start mark is not predicted, but its unigram and bigram carry the back-off of the first word.
     """
-    words = arrays.word_hashes(texts, arrays.NOT_BLANK)
-    offsets = words.offsets + 3 * np.arange(len(words.offsets))
-    padded = np.full(offsets[-1], _START)
-    padded[np.arange(len(words.values)) + 3 * words.owners() + 2] = np.maximum(words.values >> 32, _END + 1)
-    padded[offsets[1:] - 1] = _END
-    return arrays.Ragged(padded, offsets)
-
-
-def text_grams(words: arrays.Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and key of every n-gram that bears on a probability, the start contexts included."""
-    ids, owners = words.values, words.owners()
-    pairs = np.roll(ids, 1) << 32 | ids
-    position = np.arange(len(ids)) - words.offsets[owners]
-    short, full = position >= 1, position >= 2
-    keys = (_keys(1, _START, ids[short]), _keys(2, pairs[short], _START), _keys(3, np.roll(pairs, 1)[full], ids[full]))
-    return np.concatenate((owners[short], owners[short], owners[full])), np.concatenate(keys)
+    ids, starts = words.values, words.offsets[:-1]
+    bigrams = _bigram_keys(np.roll(ids, 1) << 32 | ids)
+    grams = np.column_stack((_extended(_ROOT, ids), bigrams, _extended(np.roll(bigrams, 1), ids)))
+    grams[starts] = grams[starts + 1, 2] = NO_GRAM
+    return grams
 
 
 def train_language_model(trusted: DataFrame, home: Scratch, min_count: int = 2) -> LanguageModel:
@@ -74,10 +56,9 @@ def train_language_model(trusted: DataFrame, home: Scratch, min_count: int = 2)
     Bigrams and trigrams seen fewer than `min_count` times take part in all statistics, but their own probability mass
     goes to the back-off. Without any text the model is empty and gives every text the same perplexity.
     """
-    texts = trusted.select("text")
     with Scratch(trusted, "n-grams") as scratch:
-        counts = _count(texts, min_count, scratch)
-        sums = [F.sum(name).alias(name) for name in ("count", "seen", *_FOLLOWERS)]
+        counts = count_ngrams(trusted.select("text"), min_count, scratch)
+        sums = [F.sum(name).alias(name) for name in ("count", "seen", *FOLLOWERS)]
         words = scratch.store(counts.where("length = 1").groupBy("word").agg(*sums)).rows
 
         spectrum = counts.where("length = 0").groupBy("pair", "word").agg(F.sum("count"))
@@ -91,8 +72,8 @@ def train_language_model(trusted: DataFrame, home: Scratch, min_count: int = 2)
         unknown = freed / total / vocabulary if total else 1.0
 
         weighted = _weights(counts, words, discounts, total, unknown, scratch)
-        rounded = F.round(F.col("weight") / WEIGHT_UNIT).cast("long").alias("weight")
-        grams = weighted.select(F.arrow_udf(_gram_key, "long")("length", "pair", "word").alias("gram"), "seen", rounded)
+        rounded = weighted.withColumn("weight", F.rint(F.col("weight") / WEIGHT_UNIT).cast("long"))
+        grams = map_batches(rounded, _keyed, "gram long, seen long, weight long")
         return LanguageModel(home.store(grams), math.log(unknown))
 
 
@@ -105,12 +86,20 @@ def modified_discounts(how_many: list[int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _keys(length, pairs, words) -> np.ndarray:
-    return arrays.combine(arrays.mix(np.atleast_1d(pairs)), np.uint64(length) << 32 | words)
+def _bigram_keys(pairs: np.ndarray) -> np.ndarray:
+    return arrays.mix(~pairs)
+
+
+def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return arrays.mix(keys + words)
 
 
-def _gram_key(length: pa.Array, pair: pa.Array, word: pa.Array) -> pa.Array:
-    return pa.array(_keys(*(values.to_numpy().view(np.uint64) for values in (length, pair, word))).view(np.int64))
+def _keyed(batches: Batches) -> Batches:
+    for batch in batches:
+        length, pairs, words = (batch[name].to_numpy().view(np.uint64) for name in ("length", "pair", "word"))
+        bigrams = _bigram_keys(pairs)
+        grams = np.where(length == 2, bigrams, _extended(np.where(length == 1, _ROOT, bigrams), words))
+        yield pa.record_batch({"gram": grams.view(np.int64), "seen": batch["seen"], "weight": batch["weight"]})
 
 
 def _weights(
@@ -132,14 +121,14 @@ def _weights(
     weight = (F.log(probability / unknown) + back_off(2)).alias("weight")
     unigrams = words.select(F.lit(1).alias("length"), F.lit(0).alias("pair"), "word", "seen", weight)
 
-    first, second = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(int(_LOW_HALF))
+    first, second = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(int(LOW_HALF))
     contexts = words.select("word", freed(2).alias("freed"), F.col("total").alias("context_total"))
     pairs = counts.where("length = 2").select(
         "pair", "seen", discounted(2).alias("mass"), back_off(3).alias("back_off")
     )
     # Frequent words make these joins uneven. Both sides come straight from tables, so adaptive execution splits them.
-    pairs = scratch.store(pairs.withColumn("word", first).join(contexts, "word").drop("word")).rows
-    pairs = pairs.withColumn("word", second).join(words.select("word", probability), "word")
+    in_context = scratch.store(pairs.withColumn("word", first).join(contexts, "word").drop("word"))
+    pairs = in_context.rows.withColumn("word", second).join(words.select("word", probability), "word")
     backed_off = F.col("freed") * F.col("lower")
     bigrams = scratch.store(
         pairs.select(
@@ -149,6 +138,7 @@ def _weights(
             (F.log1p(F.col("mass") / backed_off) + F.col("back_off")).alias("weight"),
         )
     ).rows
+    in_context.remove()
 
     triples = counts.where("length = 3").select(
         "length", "pair", "word", "seen", (discounted(3) / freed(3)).alias("share")
@@ -160,123 +150,3 @@ def _weights(
         .union(bigrams.select(F.lit(2), "pair", F.lit(0), "seen", "weight"))
         .union(unigrams)
     )
-
-
-def _count(texts: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
-    """The statistics of all n-grams, by `length`; rows of length 0 say how many n-grams have each small count.
-
-    Every bigram goes to a shard with the words seen to its left and right, which is all that its own counts and those
-    of its trigrams need. Records are aggregated per batch and travel in packed blocks. The shards are filled in
-    waves, so that only a part of them is on disk at a time.
-    """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shards = math.ceil(text_bytes / _SHARD_BYTES)
-    waves = min(_WAVES, math.ceil(shards / texts.sparkSession.sparkContext.defaultParallelism))
-    schema = ", ".join(f"{name} long" for name in _COUNT_COLUMNS)
-
-    def tally(blocks: pa.Table) -> pa.Table:
-        return _tally(blocks, min_count)
-
-    tables = []
-    for wave in np.array_split(np.arange(shards), waves):
-        blocks = map_batches(texts, partial(_deal, shards, range(wave[0], wave[-1] + 1)), _BLOCK_SCHEMA)
-        gathered = blocks.repartitionById(len(wave), "shard").groupBy("shard")
-        tables.append(scratch.store(gathered.applyInArrow(tally, schema)).rows)
-    return reduce(DataFrame.union, tables)
-
-
-def _summed(pairs: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each (pair, word) once with its total, in ascending order."""
-    order = np.argsort(pairs)
-    pairs, words, counts = pairs[order], words[order], counts[order]
-    order = np.argsort(arrays.Ragged(pairs, arrays.run_bounds(pairs)).owners() << 32 | words, kind="stable")
-    words = words[order]
-    bounds = arrays.run_bounds(pairs, words)
-    return pairs[bounds[:-1]], words[bounds[:-1]], arrays.Ragged(counts[order], bounds).sums()
-
-
-def _deal(shards: int, wave: range, batches: Batches) -> Batches:
-    def shard_of(pairs: np.ndarray) -> np.ndarray:
-        return (arrays.mix(pairs) >> 32) * shards >> 32
-
-    def blocks(pairs: np.ndarray, words: np.ndarray) -> list[list[bytes]]:
-        pairs, words, counts = _summed(pairs, words.astype(np.uint32), np.ones(len(pairs), np.uint8))
-        homes = shard_of(pairs).astype(np.min_scalar_type(shards))
-        order = np.argsort(homes, kind="stable")
-        cuts = np.searchsorted(homes[order], range(wave.start, wave.stop + 1))
-        fields = pairs[order], words[order], counts[order].astype(np.uint32)
-        return [[values[start:stop].tobytes() for start, stop in pairwise(cuts)] for values in fields]
-
-    for batch in arrays.small_batches(batches, _SHARD_BYTES // 2):
-        words = padded_words(batch["text"])
-        ids = words.values
-        pairs = np.roll(ids, 1) << 32 | ids
-        homes = shard_of(pairs)
-        in_wave = (homes >= wave.start) & (homes < wave.stop)
-        predicted = ids != _START
-        as_suffix, after_context = np.flatnonzero(predicted & in_wave), np.flatnonzero(predicted & np.roll(in_wave, 1))
-        left_pairs, lefts, _ = blocks(pairs[as_suffix], ids[as_suffix - 2])
-        right_pairs, rights, counts = blocks(pairs[after_context - 1], ids[after_context])
-        dealt = pa.record_batch(
-            {
-                "shard": pa.array(wave, pa.int32()),
-                "left_pairs": left_pairs,
-                "lefts": lefts,
-                "right_pairs": right_pairs,
-                "rights": rights,
-                "counts": counts,
-            }
-        )
-        yield dealt.filter([bool(left or right) for left, right in zip(lefts, rights, strict=True)])
-
-
-def _followers(counts: np.ndarray, kept: np.ndarray, contexts: np.ndarray) -> dict[str, np.ndarray]:
-    parts = counts, counts * ~kept, kept & (counts == 1), kept & (counts == 2), kept & (counts > 2)
-    return {name: arrays.Ragged(part, contexts).sums() for name, part in zip(_FOLLOWERS, parts, strict=True)}
-
-
-def _rows(length: int, **given: np.ndarray) -> pa.Table:
-    size = len(next(iter(given.values())))
-    given["length"] = np.full(size, length)
-    return pa.table({name: given.get(name, np.zeros(size)).astype(np.int64) for name in _COUNT_COLUMNS})
-
-
-def _spectrum(length: int, counts: np.ndarray) -> pa.Table:
-    return _rows(
-        0, pair=np.full(4, length), word=np.arange(1, 5), count=np.bincount(counts[counts < 5], minlength=5)[1:]
-    )
-
-
-def _tally(blocks: pa.Table, min_count: int) -> pa.Table:
-    """One shard's kept trigrams and bigrams, and its share of the statistics of single words."""
-
-    def field(name: str, kind: type) -> np.ndarray:
-        return arrays.text_bytes(blocks[name].combine_chunks()).values.view(kind)
-
-    contexts, thirds, counts = _summed(
-        field("right_pairs", np.uint64), field("rights", np.uint32), field("counts", np.uint32)
-    )
-    lefts = field("lefts", np.uint32)
-    suffixes = _summed(field("left_pairs", np.uint64), lefts, np.ones(len(lefts), np.uint8))[0]
-    pairs = arrays.distinct(np.concatenate((contexts, suffixes)))
-    by_context = np.append(np.searchsorted(contexts, pairs), len(contexts))
-    continuations = np.diff(np.searchsorted(suffixes, pairs), append=len(suffixes))
-
-    kept = counts >= min_count
-    followers = _followers(counts, kept, by_context)
-    owners = np.searchsorted(pairs, contexts[kept])
-    of_context = {name: values[owners] for name, values in followers.items()}
-    trigrams = _rows(3, pair=contexts[kept], word=thirds[kept], count=counts[kept], seen=counts[kept], **of_context)
-
-    # Nothing follows a bigram that ends a text, so such a one is counted by the different words before it.
-    seen = np.maximum(followers["total"], continuations)
-    kept = (seen >= min_count) | (pairs & _LOW_HALF == _END)
-    own = {name: values[kept] for name, values in followers.items()}
-    bigrams = _rows(2, pair=pairs[kept], count=continuations[kept], seen=seen[kept], **own)
-
-    by_first = arrays.run_bounds(pairs >> 32)
-    word_seen = arrays.Ragged(seen, by_first).sums()
-    as_first = _rows(1, word=pairs[by_first[:-1]] >> 32, seen=word_seen, **_followers(continuations, kept, by_first))
-    seconds, preceded = np.unique(pairs[continuations > 0] & _LOW_HALF, return_counts=True)
-    as_second = _rows(1, word=seconds, count=preceded)
-    return pa.concat_tables([trigrams, bigrams, as_first, as_second, _spectrum(3, counts), _spectrum(2, continuations)])

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from changeflow.errors import ConfigError
 from changeflow.llm import arrays
 from changeflow.llm.frames import Scratch, map_batches, one_row_per_id, share
-from changeflow.llm.kneser_ney import WEIGHT_UNIT, LanguageModel, padded_words, text_grams
+from changeflow.llm.kneser_ney import NO_GRAM, WEIGHT_UNIT, LanguageModel, text_grams
+from changeflow.llm.ngram_counts import padded_words
 
-_WAVES = 2
+_WAVES = 3
+_LOOKUP_BYTES = 1 << 17
 _MAX_FILTER_BITS = 21
 _FILTER_SHIFTS = (0, 6, 12)
 _QUANTILE_STEPS = 1000
@@ -32,10 +34,9 @@ class _Summary:
     common: np.ndarray
     weights: np.ndarray
     bloom: np.ndarray
-    bloom_bits: int
 
     def may_hold(self, grams: np.ndarray) -> np.ndarray:
-        cells = self.bloom[(grams >> (64 - self.bloom_bits)).view(np.int64)]
+        cells = self.bloom[_slots(grams, self.bloom)]
         return (reduce(np.bitwise_and, (cells >> (grams >> shift & 63) for shift in _FILTER_SHIFTS)) & 1).astype(bool)
 
 
@@ -89,14 +90,19 @@ def _weight_sums(texts: DataFrame, model: LanguageModel, common_grams: int, scra
     waves, tables = 1 if model.grams.is_small() else _WAVES, []
     for wave in range(waves):
         own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-        asked = scratch.store(
-            map_batches(own, partial(_look_up, summary), "doc_id long, n_words long, weight long, grams array<long>")
+        looked_up = map_batches(
+            own, partial(_look_up, summary), "doc_id long, n_words long, sum long, grams array<long>"
+        )
+        # What a task has summed already travels through the join as one more row, under an arbitrary key.
+        with_carrier = F.posexplode(F.array_prepend("grams", F.xxhash64("doc_id"))).alias("place", "gram")
+        carried = {name: F.when(F.col("place") == 0, F.col(name)) for name in ("n_words", "sum")}
+        asked = looked_up.select("doc_id", "n_words", "sum", with_carrier).withColumns(carried)
+        sums = (
+            asked.join(weights, "gram", "left")
+            .groupBy("doc_id")
+            .agg(F.max("n_words").alias("n_words"), F.sum(F.coalesce("sum", "weight")).alias("weight"))
         )
-        answers = asked.rows.select("doc_id", F.explode("grams").alias("gram")).join(weights, "gram")
-        parts = asked.rows.drop("grams").unionByName(answers.drop("gram"), allowMissingColumns=True)
-        sums = parts.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.sum("weight").alias("weight"))
         tables.append(scratch.store(sums).rows)
-        asked.remove()
     summary.destroy()
     return reduce(DataFrame.union, tables)
 
@@ -110,35 +116,41 @@ def _summarise(model: LanguageModel, common_grams: int) -> _Summary:
         if held > common_grams:
             too_many = step
             break
-    common = grams.where(level > too_many).select("gram", "weight").toArrow()
-    keys = common["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
+    chosen = grams.where(level > too_many).toArrow().sort_by("seen")
+    common = np.full(2 << len(chosen).bit_length(), NO_GRAM)
+    keys, weights = chosen["gram"].to_numpy().view(np.uint64), np.zeros(len(common), np.int32)
+    # Of the n-grams that share a slot the commonest comes last and stays. The join has the others.
+    slots = _slots(keys, common)
+    common[slots], weights[slots] = keys, chosen["weight"].to_numpy()
 
     bits = min(max((model.grams.count // 4).bit_length(), 1), _MAX_FILTER_BITS)
     marks = " | ".join(f"shiftleft(1L, int(shiftright(gram, {shift}) & 63))" for shift in _FILTER_SHIFTS)
     cells = grams.groupBy(F.shiftrightunsigned("gram", 64 - bits).cast("int")).agg(F.bit_or(F.expr(marks))).toArrow()
     bloom = np.zeros(1 << bits, np.uint64)
     bloom[cells[0].to_numpy()] = cells[1].to_numpy().view(np.uint64)
-    return _Summary(keys[order], common["weight"].to_numpy()[order], bloom, bits)
+    return _Summary(common, weights, bloom)
+
+
+def _slots(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Places by leading bits in a table whose size is a power of two."""
+    return (grams >> (65 - len(table).bit_length())).view(np.int64)
 
 
 def _look_up(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document, the weight of its common n-grams and the list of the others that the model may have."""
     summary: _Summary = shared.value
-    for batch in arrays.small_batches(batches):
+    for batch in arrays.small_batches(batches, _LOOKUP_BYTES):
         words = padded_words(batch["text"])
-        owners, grams = text_grams(words)
-        likely = np.flatnonzero(summary.may_hold(grams))
-        likely = likely[np.argsort(grams[likely])]
-        owners, grams = owners[likely], grams[likely]
-        found, places = arrays.find(summary.common, grams)
-        weights = np.zeros(len(batch), np.int64)
-        np.add.at(weights, owners[found], summary.weights[places])
-        owners, grams = np.delete(owners, found), np.delete(grams, found)
-        offsets = arrays.offsets_of(np.bincount(owners, minlength=len(batch)))
-        rest = pa.ListArray.from_arrays(
-            offsets.astype(np.int32), grams[np.argsort(owners, kind="stable")].view(np.int64)
-        )
+        grams, offsets = text_grams(words).ravel(), 3 * words.offsets
+        slots = _slots(grams, summary.common)
+        is_common, counts = summary.common[slots] == grams, grams != NO_GRAM
+        found, others = np.flatnonzero(is_common & counts), np.flatnonzero(~is_common & counts)
+        others = others[summary.may_hold(grams[others])]
         yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "n_words": words.sizes() - 3, "weight": weights, "grams": rest}
+            {
+                "doc_id": batch["doc_id"],
+                "n_words": words.sizes() - 3,
+                "weight": arrays.Ragged(summary.weights[slots[found]], np.searchsorted(found, offsets)).sums(),
+                "grams": pa.ListArray.from_arrays(np.searchsorted(others, offsets), grams[others].view(np.int64)),
+            }
         )

@@ -97,7 +97,7 @@ def skewed_prose(count: int, seed: int) -> str:
 
 @pytest.mark.parametrize(("min_count", "either_join"), [(1, "broadcast"), (2, "shuffled")], indirect=["either_join"])
 def test_perplexity_is_that_of_the_textbook_model_however_it_is_sharded(spark, monkeypatch, either_join, min_count):
-    monkeypatch.setattr("changeflow.llm.kneser_ney._SHARD_BYTES", 1500)
+    monkeypatch.setattr("changeflow.llm.ngram_counts._SHARD_BYTES", 1500)
     trusted = [skewed_prose(80, seed) for seed in range(60)] + ODD_TEXTS
     texts = [
         *trusted[50:],

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from changeflow.llm import queries
-from changeflow.llm.kneser_ney import padded_words
+from changeflow.llm.ngram_counts import padded_words
 from changeflow.llm.pii_rules import KINDS
 from tests.llm import brute_force
 from tests.llm.corpora import by_id
