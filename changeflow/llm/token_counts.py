@@ -7,12 +7,14 @@ sees only short pieces, in batches of even bytes, and a piece that a worker has
 
 import os
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -30,6 +32,8 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # A vocabulary that counts any of these differently in pieces than whole is given whole texts.
 _PROBES = ["of the end, in a way.\nIt's  12 34 \n\n x\t y ", " a ́b 漢字 漢 ", "one.\ntwo!\n\nthree\n", "x y"]
 
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = rf"\A [{_PLAIN_LETTERS}]+\z"
 _ENCODE_BYTES = 1 << 16
 _MEMORY_BITS = 23
 _COUNT_BITS = 16
@@ -81,12 +85,12 @@ class TokenCounter:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self._lead, marks = "", _parting_marks(tokenizer)
+            self._lead, marks, self._count_word = "", _parting_marks(tokenizer), _word_counter(tokenizer)
         else:
             processor = SentencePieceProcessor(model_proto=vocabulary.content)
             self._encode = lambda texts: processor.encode(texts, num_threads=1)
             # These models put a space before every input, so a later piece is counted behind a stand-in word.
-            self._lead, marks = "a", b""
+            self._lead, marks, self._count_word = "a", b"", None
         self._lead_tokens = len(self._encode([self._lead])[0])
         self._may_cut = np.zeros((256, 256), bool)
         self._may_cut[list(b" \n")], self._may_cut[list(marks)] = _ENDS_VISIBLE, _IS_LETTER
@@ -127,11 +131,39 @@ class TokenCounter:
         unknown = np.flatnonzero(counts >> _COUNT_BITS)
         _, firsts, places = np.unique(hashes[unknown], return_index=True, return_inverse=True)
         new = unknown[firsts]
-        counts[unknown] = self._count_whole(pieces.take(new), self._lead)[places] - self._lead_tokens
+        counts[unknown] = self._count_new(pieces.take(new))[places]
         new = new[counts[new] >> _COUNT_BITS == 0]
         self._memory[slots[new]] = tags[new] | counts[new]
         return counts
 
+    def _count_new(self, pieces: pa.Array) -> np.ndarray:
+        counts, is_word = np.zeros(len(pieces), np.uint64), np.zeros(len(pieces), bool)
+        if self._count_word:
+            is_word = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+            counts[is_word] = list(map(self._count_word, pieces.filter(is_word).to_numpy(zero_copy_only=False)))
+        counts[~is_word] = self._count_whole(pieces.filter(~is_word), self._lead) - self._lead_tokens
+        return counts
+
+
+def _word_counter(tokenizer: Tokenizer) -> Callable[[str], int] | None:
+    """A faster count for a space and Latin letters, if the tokenizer only respells these before its model sees them."""
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(not content or content.isalpha() for content in added):
+        return None
+
+    def prepared(word: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    word = "".join(prepared(" a"))
+    spelling = {ord(letter): "".join(prepared(f" a{letter}")).removeprefix(word) for letter in _PLAIN_LETTERS}
+    spelling[ord(" ")] = word.removesuffix(spelling[ord("a")])
+    all_pairs = " " + "".join(first + second for first in _PLAIN_LETTERS for second in _PLAIN_LETTERS)
+    if prepared(all_pairs) != [all_pairs.translate(spelling)]:
+        return None
+    tokenize = tokenizer.model.tokenize
+    return lambda word: len(tokenize(word.translate(spelling)))
+
 
 def _parting_marks(tokenizer: Tokenizer) -> bytes:
     """The punctuation marks that never share a token with the letter before them."""
