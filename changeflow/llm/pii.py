@@ -52,7 +52,7 @@ def learn_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> dict[s
     """A corpus's trusted patterns and their confidence. Instances count once, so copied texts add no evidence."""
     texts = docs.select("text")
     with Scratch(docs, "pii") as scratch:
-        seen = map_batches(texts, _sightings, "pattern string, instance string, seed boolean")
+        seen = map_batches(texts.where(_is_suspect()), _sightings, "pattern string, instance string, seed boolean")
         # Instances are stored as hashes, so that no personal data lies in the working folder.
         graph = scratch.store(
             seen.groupBy("pattern", F.xxhash64("instance").alias("instance")).agg(
@@ -80,10 +80,10 @@ def find_pii(docs: DataFrame, patterns: dict[str, float]) -> DataFrame:
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def personal_spans(texts: pa.Array) -> pa.Array:
-        found = {row: _spans(text, shared.value) for row, text in _suspects(texts)}
+        found = {row: _spans(text, shared.value) for row, text in _numbered(texts)}
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPAN_TYPE)
 
-    return docs.withColumn("spans", personal_spans("text"))
+    return docs.withColumn("spans", personal_spans(F.when(_is_suspect(), F.col("text"))))
 
 
 def redact_pii(docs: DataFrame, patterns: dict[str, float]) -> DataFrame:
@@ -95,10 +95,10 @@ def redact_pii(docs: DataFrame, patterns: dict[str, float]) -> DataFrame:
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        changed = {row: _redact(text, spans) for row, text in _suspects(texts) if (spans := _spans(text, shared.value))}
+        changed = {row: _redact(text, spans) for row, text in _numbered(texts) if (spans := _spans(text, shared.value))}
         return pa.array([changed.get(row) for row in range(len(texts))], pa.string())
 
-    return docs.withColumn("text", F.coalesce(redacted("text"), "text"))
+    return docs.withColumn("text", F.coalesce(redacted(F.when(_is_suspect(), F.col("text"))), "text"))
 
 
 def _trusted_patterns(edges: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -147,9 +147,13 @@ def _count_phrases(wanted: np.ndarray, batches: Batches) -> Batches:
     yield pa.record_batch({"phrase": wanted.view(np.int64), "count": counts}).filter(counts > 0)
 
 
-def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    """The texts that may hold a mention, with their row numbers."""
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, TELLTALE)).to_pylist():
+def _is_suspect() -> Column:
+    """Whether a text may hold a mention. No other is handed to Python to look for one."""
+    return F.col("text").rlike(TELLTALE)
+
+
+def _numbered(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    for row in pc.indices_nonzero(texts.is_valid()).to_pylist():
         yield row, texts[row].as_py()
 
 
@@ -170,7 +174,7 @@ def _sightings(batches: Batches) -> Batches:
     for batch in arrays.small_batches(batches, 4 << 20):
         rows = [
             (pattern, text[span.start : span.end], span.kind != IDENTIFIER)
-            for _, text in _suspects(batch["text"])
+            for _, text in _numbered(batch["text"])
             for span in mentions(text)
             for pattern in _patterns(text, span)
         ]

@@ -48,7 +48,7 @@ _FORMS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 KINDS = tuple(_FORMS)
 
 # Every form, and every identifier, holds a digit or an at sign and lies within one line.
-TELLTALE = "[0-9@]"
+TELLTALE = "[0123456789@]"
 _TELLTALE = regex.compile(TELLTALE)
 _TOKEN = regex.compile(r"[A-Za-z0-9@]++(?:[._%+/:-]++[A-Za-z0-9@]++)*+")
 _SHORTEST_IDENTIFIER = 6
