@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.frames import Scratch, Table, ascii_lower, one_row_per_id, without_documents
 
-# A word: a run of digits, lower-case ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are parted by every ASCII character but letters and digits. Listed singly, they are matched by table lookup.
+SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 SHINGLE_WORDS = 3
 
 
@@ -28,17 +28,15 @@ def find_contamination(
     without an id marks words but is not listed, and repeated items count once.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    worded = docs.select("doc_id", _words("text").alias("words"))
     with Scratch(docs, "contamination") as scratch:
         windows = scratch.store(_windows(benchmark, window_words))
         widths = sorted(row.width for row in windows.rows.select("width").distinct().collect()) or [SHINGLE_WORDS]
-        prefixes = scratch.store(_prefixes(windows.rows, _shingles(worded, widths), scratch))
-        candidates = _candidates(worded, widths, prefixes)
+        prefixes = scratch.store(_prefixes(windows.rows, _shingles(docs, widths), scratch))
+        candidates = _candidates(docs, widths, prefixes)
         verified = candidates.join(windows.join_side().select("phrase", "item_ids"), "phrase", "left")
+        occurrence = F.when(F.col("item_ids").isNotNull(), F.struct("start", "length"))
         found = verified.groupBy("doc_id", "n_words").agg(
-            F.array_sort(
-                F.collect_set(F.when(F.col("item_ids").isNotNull(), F.struct("start", "length")))
-            ).alias("spans"),
+            F.array_sort(F.collect_set(occurrence)).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
         n_hit = F.col("n_hit")
@@ -54,7 +52,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> Dat
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
 def _phrase() -> Column:
@@ -77,8 +75,9 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.withColumn("width", F.least("length", F.lit(SHINGLE_WORDS)))
 
 
-def _shingles(worded: DataFrame, widths: list[int]) -> DataFrame:
+def _shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     """A row for each position of each document and each width in use. A text without words has one null position."""
+    worded = docs.select("doc_id", _words("text").alias("words"))
     positions = worded.select("doc_id", "words", F.posexplode_outer("words").alias("position", "word"))
     width = F.lit(widths[0]) if len(widths) == 1 else F.explode(F.lit(widths))
     shingle = _shingle(F.col("position"), F.col("width"))
@@ -94,14 +93,15 @@ def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, scratch: Scratch)
     placed = windows.select("phrase", "length", "width", F.split("phrase", " ").alias("words"), offsets.alias("offset"))
     members = placed.select("phrase", "length", "offset", _shingle(F.col("offset"), F.col("width")).alias("shingle"))
     wanted = scratch.store(members.select("shingle").distinct())
-    occurring = corpus_shingles.select("shingle").join(wanted.join_side(), "shingle", "left_semi")
+    # Counts are aggregated before the shuffle, so for a large benchmark it does no harm to count a few shingles more.
+    occurring = (wanted.join if wanted.is_small() else wanted.sift)(corpus_shingles.select("shingle"), "shingle")
     rarity = scratch.store(occurring.groupBy("shingle").count())
     ranked = rarity.attach_to(members, "shingle", "left").fillna({"count": 0})
     rarest = ranked.groupBy("phrase", "length").agg(F.min(F.struct("count", "shingle", "offset")).alias("first"))
     return rarest.where("first.count > 0").select("first.shingle", "first.offset", "length").distinct()
 
 
-def _candidates(worded: DataFrame, widths: list[int], prefixes: Table) -> DataFrame:
+def _candidates(docs: DataFrame, widths: list[int], prefixes: Table) -> DataFrame:
     """The places where a window could lie, with the document's phrase there.
 
     Every document also appears without a candidate, so that its words need not be counted in another pass. Its
@@ -109,15 +109,16 @@ def _candidates(worded: DataFrame, widths: list[int], prefixes: Table) -> DataFr
     """
     start = F.col("position") - F.col("offset")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    shingles = _shingles(worded, widths).withColumn("n_words", F.size("words"))
+    shingles = _shingles(docs, widths).withColumn("n_words", F.size("words"))
     if prefixes.is_small():
         probed = shingles.join(prefixes.join_side(), "shingle", "left").withColumn("start", F.when(fits, start))
         placed = probed.where(F.col("start").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
     else:
         # The words must not follow each shingle through a shuffle: places go back to their document instead.
-        probed = shingles.drop("words").join(prefixes.rows, "shingle").where(fits)
+        probed = prefixes.join(shingles.drop("words"), "shingle").where(fits)
         places = probed.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places"))
-        placed = worded.join(places, "doc_id", "left").select("doc_id", "words", F.inline_outer("places"))
+        worded = docs.join(places, "doc_id", "left").withColumn("words", _words("text"))
+        placed = worded.select("doc_id", "words", F.inline_outer("places"))
     phrase = F.when(F.col("start").isNotNull(), _phrase()).otherwise(F.concat(F.lit("#"), "doc_id"))
     return placed.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), "start", "length", phrase.alias("phrase")
