@@ -87,7 +87,8 @@ def _weight_sums(texts: DataFrame, model: LanguageModel, common_grams: int, scra
     """Each document's n_words and the summed weight of its n-grams. Documents meet the model's shards in waves."""
     summary = share(texts.sparkSession, _summarise(model, common_grams))
     weights = model.grams.select("gram", "weight").join_side()
-    waves, tables = 1 if model.grams.is_small() else _WAVES, []
+    waves = 1 if model.grams.is_small() else _WAVES
+    tables = []
     for wave in range(waves):
         own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
         looked_up = map_batches(
@@ -143,8 +144,8 @@ def _look_up(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         words = padded_words(batch["text"])
         grams, offsets = text_grams(words).ravel(), 3 * words.offsets
         slots = _slots(grams, summary.common)
-        is_common, counts = summary.common[slots] == grams, grams != NO_GRAM
-        found, others = np.flatnonzero(is_common & counts), np.flatnonzero(~is_common & counts)
+        is_common, is_gram = summary.common[slots] == grams, grams != NO_GRAM
+        found, others = np.flatnonzero(is_gram & is_common), np.flatnonzero(is_gram & ~is_common)
         others = others[summary.may_hold(grams[others])]
         yield pa.record_batch(
             {
