@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from changeflow.changes import (
     CHANGE_COLUMNS,
+    CHANGE_ID,
     CHANGE_TYPE,
     COMMIT_TIME,
     DELETE,
@@ -54,7 +55,10 @@ def latest_changes_with_ties(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot, last_times = HotKeys.summarised(rows, keys, F.max(COMMIT_TIME).alias("_last"))
     if hot:
         timed = rows.join(F.broadcast(last_times), list(keys), "left")
-        rows = hot.salted(timed.where(F.isnull("_last") | (F.col("_last") == F.col(COMMIT_TIME))), "_salt")
+        # Only the copies of a change that one task has read stay together.
+        identity = [name for name in feed.columns if name == CHANGE_ID]
+        salt = F.when(F.isnotnull("_last"), F.xxhash64(F.spark_partition_id(), *identity))
+        rows = timed.where(F.isnull("_last") | (F.col("_last") == F.col(COMMIT_TIME))).withColumn("_salt", salt)
         group.append("_salt")
     place = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(COMMIT_TIME)))
     tied = rows.withColumn("_place", place).where((F.col("_place") == 1) & is_change())

@@ -89,7 +89,7 @@ class ApplyChanges(TableJob):
         # One write serves both tables: the name of a folder says whose it is.
         table = F.when(typed(DELETE), self.DELETED).otherwise(self.TARGET)
         folder = F.concat_ws("-", table, self.partitioning.label())
-        both = self.write_partitions(latest_changes(changes, self.keys), folder)
+        both = self.write_partitions(latest_changes(changes, self.keys), folder, gather=len(touched) > 1)
         return {name: both.only(partitions).over(published[name], partitions) for name, partitions in replaced.items()}
 
 

@@ -91,6 +91,10 @@ class TableJob(StreamJob):
     def next_tables(self, batch: DataFrame, published: Manifest) -> Mapping[str, Snapshot]:
         """Write what the batch adds and return the tables as they are to be published."""
 
-    def write_partitions(self, rows: DataFrame, partition: Column) -> Snapshot:
-        """Write new contents for some partitions of a table. Spark spreads a large one over several writers."""
-        return self.store.write(rows.withColumn(_PART, partition).hint("rebalance", _PART), split_by=_PART)
+    def write_partitions(self, rows: DataFrame, partition: Column, *, gather: bool = True) -> Snapshot:
+        """Write new contents for some partitions of a table.
+
+        With `gather`, a shuffle first gives each partition few files, and a large one several writers.
+        """
+        labelled = rows.withColumn(_PART, partition)
+        return self.store.write(labelled.hint("rebalance", _PART) if gather else labelled, split_by=_PART)
