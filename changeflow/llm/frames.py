@@ -92,13 +92,15 @@ class Table:
         return F.broadcast(self.rows) if self.is_small() else self.rows
 
     def join(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """An inner, semi or anti join of wide rows to this table. Few rows without a partner are shuffled."""
+        """An inner, left, semi or anti join of wide rows to this table. Few rows without a partner are shuffled."""
         if not self.count:
             return rows.join(self.rows.limit(0), key, how)
         if self.is_small():
             return rows.join(F.broadcast(self.rows), key, how)
         joined = self.sift(rows, key).join(self.rows, key, how)
-        return joined.unionByName(self.sift(rows, key, absent=True)) if how == "left_anti" else joined
+        if how in ("left", "left_anti"):
+            return joined.unionByName(self.sift(rows, key, absent=True), allowMissingColumns=how == "left")
+        return joined
 
     def attach_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join this table, which has one row per key, to rows among which one key may be very common."""

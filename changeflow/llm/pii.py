@@ -6,7 +6,7 @@ as good as the instances that it extracts, and an instance as good as the patter
 is learned from card numbers, vouches for a customer code, and that code teaches `customer ref`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,14 +14,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.columns import columns
 from changeflow.llm import arrays
-from changeflow.llm.frames import Scratch, Table, map_batches, share
+from changeflow.llm.frames import Scratch, Table, digest_of, map_batches, share
 from changeflow.llm.pii_rules import IDENTIFIER, TELLTALE, Span, mentions
 
 Batches = Iterator[pa.RecordBatch]
+Findings = Iterator[tuple[int, str, list[Span]]]
 
 # A pattern is written as its words with this mark in the mention's place. No word holds white space.
 SLOT = "\t"
@@ -31,6 +34,8 @@ _BEFORE = regex.compile(r"(?ar)(?<!\S)(?:(\S{1,40})\s{1,20})?(\S{1,40})\s{1,20}\
 _AFTER = regex.compile(r"(?a)\S{0,20}\s{1,20}(\S{1,40})(?:\s{1,20}(\S{1,40}))?(?!\S)")
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 _Z_SCORE = 1.96
+_MIN_BITMAP_BITS, _MAX_BITMAP_BITS = 14, 21
+_PHRASES_PER_COUNT = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -39,16 +44,22 @@ class Bootstrap:
 
     Its confidence is the lower Wilson bound on the share of its distinct instances that are personal data, and must
     reach `min_confidence`. Its words must also stand beside a mention in `min_specificity` of all their occurrences,
-    which rules out the likes of `of the`. The `max_patterns` most confident make the model, which is broadcast.
+    which rules out the likes of `of the`.
     """
 
     iterations: int = 3
     min_confidence: float = 0.7
     min_specificity: float = 0.05
-    max_patterns: int = 100_000
 
 
-def learn_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> dict[str, float]:
+class Patterns(Table):
+    """A stored table of `pattern` and `confidence`. Iterating over it streams the patterns."""
+
+    def __iter__(self) -> Iterator[str]:
+        return (row.pattern for row in self.rows.toLocalIterator())
+
+
+def learn_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Patterns:
     """A corpus's trusted patterns and their confidence. Instances count once, so copied texts add no evidence."""
     texts = docs.select("text")
     with Scratch(docs, "pii") as scratch:
@@ -62,43 +73,72 @@ def learn_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> dict[s
         trusted = scratch.store(_trusted_patterns(graph.withColumn("belief", F.col("seed").cast("double")), settings))
         for _ in range(settings.iterations - 1 if trusted.count else 0):
             trusted = scratch.store(_trusted_patterns(_beliefs(graph, trusted, scratch), settings))
-        best = trusted.rows.orderBy(F.desc("confidence"), "pattern").limit(settings.max_patterns).collect()
-    occurrences = _occurrences(texts, [row.pattern for row in best])
-    return {
-        row.pattern: row.confidence
-        for row, count in zip(best, occurrences, strict=True)
-        if row.mentions >= settings.min_specificity * count
-    }
+        specific = _specific_patterns(texts, trusted, settings, scratch) if trusted.count else trusted.rows
+        kept = scratch.keep(specific.select("pattern", "confidence"))
+    return Patterns(kept.rows, kept.count, kept.folder)
 
 
-def find_pii(docs: DataFrame, patterns: dict[str, float]) -> DataFrame:
+def find_pii(docs: DataFrame, patterns: Patterns | Iterable[str]) -> DataFrame:
     """Every row, with `spans` (kind, start, end in code points), ordered by start. Null and empty texts have none.
 
     The seeds' kinds are email, ip, card and phone, and may overlap. What the patterns add has kind `identifier`.
     """
-    shared = share(docs.sparkSession, frozenset(patterns))
+    rows, inputs, search = _searcher(docs, patterns)
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
-    def personal_spans(texts: pa.Array) -> pa.Array:
-        found = {row: _spans(text, shared.value) for row, text in _numbered(texts)}
+    def personal_spans(texts: pa.Array, joined: pa.Array) -> pa.Array:
+        found = {row: spans for row, _, spans in search(texts, joined)}
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPAN_TYPE)
 
-    return docs.withColumn("spans", personal_spans(F.when(_is_suspect(), F.col("text"))))
+    return rows.withColumn("spans", personal_spans(*inputs)).drop("_patterns")
 
 
-def redact_pii(docs: DataFrame, patterns: dict[str, float]) -> DataFrame:
+def redact_pii(docs: DataFrame, patterns: Patterns | Iterable[str]) -> DataFrame:
     """Every row, with each span of its text replaced by a tag such as `[EMAIL]`. Null stays null.
 
     Spans that overlap get the first one's tag.
     """
-    shared = share(docs.sparkSession, frozenset(patterns))
+    rows, inputs, search = _searcher(docs, patterns)
 
     @F.arrow_udf("string")
-    def redacted(texts: pa.Array) -> pa.Array:
-        changed = {row: _redact(text, spans) for row, text in _numbered(texts) if (spans := _spans(text, shared.value))}
+    def redacted(texts: pa.Array, joined: pa.Array) -> pa.Array:
+        changed = {row: _redact(text, spans) for row, text, spans in search(texts, joined) if spans}
         return pa.array([changed.get(row) for row in range(len(texts))], pa.string())
 
-    return docs.withColumn("text", F.coalesce(redacted(F.when(_is_suspect(), F.col("text"))), "text"))
+    return rows.withColumn("text", F.coalesce(redacted(*inputs), "text")).drop("_patterns")
+
+
+def _searcher(
+    docs: DataFrame, patterns: Patterns | Iterable[str]
+) -> tuple[DataFrame, list[Column], Callable[[pa.Array, pa.Array], Findings]]:
+    """The rows to search, the two columns to hand over, and a function that finds the spans in those.
+
+    Few patterns are broadcast. Of a larger table, each row gets by a join the patterns that its text holds.
+    """
+    if not isinstance(patterns, Table):
+        everywhere, joined = patterns, F.lit(None)
+    elif patterns.is_small():
+        everywhere, joined = patterns.rows.select("pattern").toArrow()[0].to_pylist(), F.lit(None)
+    else:
+        docs, everywhere, joined = _with_patterns(docs, patterns), (), F.col("_patterns")
+    shared = share(docs.sparkSession, frozenset(everywhere))
+
+    def search(texts: pa.Array, own: pa.Array) -> Findings:
+        for row, text in _numbered(texts):
+            yield row, text, _spans(text, shared.value or frozenset(own[row].as_py() or ()))
+
+    return docs, [F.when(_is_suspect(), F.col("text")), joined.cast("array<string>")], search
+
+
+def _with_patterns(docs: DataFrame, patterns: Table) -> DataFrame:
+    """Every row, with the trusted `_patterns` beside its possible identifiers. Rows are matched by text, not by id."""
+    keyed = docs.withColumn("_digest", digest_of(F.col("text")))
+    with Scratch(docs, "pii") as scratch:
+        suspects = keyed.where(_is_suspect()).select("_digest", "text")
+        asked = scratch.store(map_batches(suspects, _identifier_patterns, "_digest binary, pattern string"))
+        matches = patterns.select("pattern").attach_to(asked.rows.distinct(), "pattern")
+        found = scratch.keep(matches.groupBy("_digest").agg(F.collect_list("pattern").alias("_patterns")))
+    return found.join(keyed, "_digest", "left").select(*columns(docs.columns), "_patterns")
 
 
 def _trusted_patterns(edges: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -125,26 +165,55 @@ def _beliefs(graph: DataFrame, trusted: Table, scratch: Scratch) -> DataFrame:
     return instances.attach_to(edges, "instance", "left").withColumn("belief", belief)
 
 
-def _occurrences(texts: DataFrame, patterns: list[str]) -> list[int]:
-    """How often the words of each pattern occur in the corpus, whatever stands beside them."""
-    if not patterns:
-        return []
-    words = arrays.word_hashes(pa.array(patterns), arrays.NOT_BLANK)
-    first, last = words.values[words.offsets[:-1]], words.values[words.offsets[1:] - 1]
-    phrases = np.where(words.sizes() == 1, first, arrays.combine(first, last))
-    counts = map_batches(texts, partial(_count_phrases, arrays.distinct(phrases)), "phrase long, count long")
-    totals = dict(counts.groupBy("phrase").agg(F.sum("count")).collect())
-    return [totals.get(phrase, 0) for phrase in phrases.view(np.int64).tolist()]
+def _specific_patterns(texts: DataFrame, trusted: Table, settings: Bootstrap, scratch: Scratch) -> DataFrame:
+    """The patterns whose words stand beside a mention in enough of all their occurrences in the corpus."""
+    schema = "pattern string, mentions long, confidence double, phrase long"
+    phrased = scratch.store(map_batches(trusted.rows, _with_phrases, schema))
+    bitmap = share(texts.sparkSession, _phrase_bitmap(phrased))
+    counts = map_batches(texts, partial(_count_phrases, bitmap), "phrase long, count long")
+    totals = counts.groupBy("phrase").agg(F.sum("count").alias("occurrences"))
+    needed = settings.min_specificity * F.coalesce("occurrences", F.lit(0))
+    return totals.join(phrased.rows, "phrase", "right").where(F.col("mentions") >= needed)
 
 
-def _count_phrases(wanted: np.ndarray, batches: Batches) -> Batches:
-    counts, sieve = np.zeros(len(wanted), np.int64), arrays.Sieve(wanted)
+def _with_phrases(batches: Batches) -> Batches:
+    for batch in batches:
+        words = arrays.word_hashes(batch["pattern"], arrays.NOT_BLANK)
+        first, last = words.values[words.offsets[:-1]], words.values[words.offsets[1:] - 1]
+        phrases = np.where(words.sizes() == 1, first, arrays.combine(first, last))
+        yield batch.append_column("phrase", pa.array(phrases.view(np.int64)))
+
+
+def _phrase_bitmap(phrased: Table) -> np.ndarray:
+    """A bit for each phrase. The size is bounded, so a huge table only has more phrases counted in vain."""
+    bits = min(max(phrased.count.bit_length() + 2, _MIN_BITMAP_BITS), _MAX_BITMAP_BITS)
+    cell, mark = F.shiftrightunsigned("phrase", 64 - bits), F.expr("shiftleft(1L, int(phrase & 63))")
+    cells = phrased.rows.groupBy(cell).agg(F.bit_or(mark)).toArrow()
+    bitmap = np.zeros(1 << bits, np.uint64)
+    bitmap[cells[0].to_numpy()] = cells[1].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _count_phrases(shared: Broadcast, batches: Batches) -> Batches:
+    """Partial counts of the words and word pairs that the bitmap may hold."""
+
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        seen, counts = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.record_batch({"phrase": seen.view(np.int64), "count": counts})
+
+    bitmap, waiting, held = shared.value, [], 0
     for batch in arrays.small_batches(batches):
         words = arrays.word_hashes(batch["text"], arrays.NOT_BLANK)
         pairs = arrays.combine(words.values[:-1], words.values[1:])[np.diff(words.owners()) == 0]
         for phrases in (words.values, pairs):
-            np.add.at(counts, arrays.find(wanted, phrases[sieve.may_hold(phrases)])[1], 1)
-    yield pa.record_batch({"phrase": wanted.view(np.int64), "count": counts}).filter(counts > 0)
+            cells = bitmap[(phrases >> (65 - len(bitmap).bit_length())).view(np.int64)]
+            waiting.append(phrases[(cells >> (phrases & 63) & 1).astype(bool)])
+            held += len(waiting[-1])
+        if held >= _PHRASES_PER_COUNT:
+            yield counted(waiting)
+            waiting, held = [], 0
+    if held:
+        yield counted(waiting)
 
 
 def _is_suspect() -> Column:
@@ -182,6 +251,20 @@ def _sightings(batches: Batches) -> Batches:
             yield pa.record_batch([pa.array(values) for values in zip(*rows)], names=["pattern", "instance", "seed"])
 
 
+def _identifier_patterns(batches: Batches) -> Batches:
+    for batch in arrays.small_batches(batches, 4 << 20):
+        pairs = [
+            (row, pattern)
+            for row, text in _numbered(batch["text"])
+            for span in mentions(text)
+            if span.kind == IDENTIFIER
+            for pattern in _patterns(text, span)
+        ]
+        if pairs:
+            rows, patterns = (pa.array(values) for values in zip(*pairs))
+            yield pa.record_batch({"_digest": batch["_digest"].take(rows), "pattern": patterns})
+
+
 def _spans(text: str, trusted: frozenset[str]) -> list[Span]:
     return [span for span in mentions(text) if span.kind != IDENTIFIER or not trusted.isdisjoint(_patterns(text, span))]
 

@@ -4,6 +4,7 @@ import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from changeflow.llm.pii import SLOT, Bootstrap, find_pii, learn_patterns, redact_pii
 from changeflow.llm.pii_rules import IDENTIFIER, mentions
@@ -69,6 +70,25 @@ def test_seeds_teach_a_pattern_whose_instances_teach_the_next(spark, either_join
     assert not any(found[len(texts) + number] for number in range(len(ODD_TEXTS)))
 
 
+def test_a_barely_trusted_pattern_counts_however_many_are_more_confident(spark, either_join):
+    def line(context: int, seed: int) -> str:
+        word = "".join(chr(ord("a") + int(digit)) for digit in str(context))
+        return f"p{word} q{word} u{seed}@example.com r{word} s{word}"
+
+    texts = ["badge: ZZ-90001", "badge: ZZ-90001", "order ZZ-90002", None]
+    texts += [f"badge: u{seed}@example.com" for seed in range(15)]
+    texts += ["\n".join(line(context, seed) for seed in range(10)) for context in range(25_001)]
+    docs = documents(spark, texts)
+    patterns = learn_patterns(docs, Bootstrap(iterations=1))
+
+    asked = docs.where("doc_id < 4").withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    redacted = redact_pii(asked, patterns)
+    assert by_id(redacted, "text") == dict(enumerate(["badge: [IDENTIFIER]"] * 2 + texts[2:4]))
+    assert redacted.columns == asked.columns
+    assert by_id(find_pii(asked, patterns), "spans") == dict(enumerate([[(IDENTIFIER, 7, 15)]] * 2 + [[], []]))
+    assert patterns.count == 4 * 25_001 + 1
+
+
 def test_redaction_replaces_overlapping_spans_and_nothing_else(spark):
     long = prose(100_000, 1)
     texts = [
