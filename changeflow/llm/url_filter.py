@@ -8,16 +8,19 @@ into a probability.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.errors import ConfigError
+from changeflow.functions.columns import columns
 from changeflow.llm import arrays
-from changeflow.llm.frames import ascii_lower, map_batches, share
+from changeflow.llm.frames import Scratch, Table, ascii_lower, digest_of, map_batches, share
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -42,7 +45,7 @@ class UrlModel:
     """Both Markov models over one tree of contexts. The two columns of `escapes` and `shares` are accepted, rejected.
 
     The probability of a symbol is its share in the context plus the context's escape times its probability in the
-    next shorter context.
+    next shorter context. The arrays hold the commonest contexts, and the table `rare` all others, if there are any.
     """
 
     order: int
@@ -52,18 +55,24 @@ class UrlModel:
     shares: np.ndarray
     slope: float = 1.0
     intercept: float = 0.0
+    rare: Table | None = None
 
-    def ratio(self, urls: pa.Array) -> np.ndarray:
-        """Log-likelihood under the rejected model less that under the accepted one, per symbol."""
+    def ratio(self, urls: pa.Array, *others: "UrlModel") -> np.ndarray:
+        """Log-likelihood under the rejected model less that under the accepted one, per symbol.
+
+        `others` hold further contexts of the same tree.
+        """
+        if self.rare:
+            raise ConfigError("a part of this model lies in a table; score with judge_urls")
         ratios = np.zeros(len(urls))
         for rows in arrays.byte_slices(urls, 1 << 16):
             owners, grams_by_order = _grams(urls[rows], self.order)
             likelihood = np.full((len(owners), 2), 1 / _PREDICTED_SYMBOLS)
-            for grams in grams_by_order:
-                found, places = arrays.find(self.contexts, grams >> _SYMBOL_BITS)
-                likelihood[found] *= self.escapes[places]
-                found, places = arrays.find(self.grams, grams)
-                likelihood[found] += self.shares[places]
+            for grams, part in product(grams_by_order, (self, *others)):
+                found, places = arrays.find(part.contexts, grams >> _SYMBOL_BITS)
+                likelihood[found] *= part.escapes[places]
+                found, places = arrays.find(part.grams, grams)
+                likelihood[found] += part.shares[places]
             ratios[rows] = np.bincount(owners, np.log(likelihood[:, 1] / likelihood[:, 0])) / np.bincount(owners)
         return ratios
 
@@ -85,14 +94,18 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return split.withColumns({"rule": F.coalesce(*names, none), "verdict": F.coalesce(*verdicts, none)})
 
 
-def train_url_model(examples: DataFrame, order: int = 5, min_count: int = 3, max_contexts: int = 100_000) -> UrlModel:
+def train_url_model(
+    examples: DataFrame, order: int = 5, min_count: int = 3, common_contexts: int = 100_000
+) -> UrlModel:
     """Fit and calibrate the models on all rows (url, verdict) that have a verdict. Repeated rows count each time.
 
     Counts come from four fifths of the URLs and the calibration from the rest. Contexts of up to `order` bytes are kept
-    if they occur `min_count` times, at most the `max_contexts` most frequent, which bounds what is broadcast.
+    if they occur `min_count` times. `common_contexts` bounds the part that is broadcast; it does not affect the result.
     """
     if not 0 <= order <= _LONGEST_CONTEXT:
         raise ConfigError(f"order must lie between 0 and {_LONGEST_CONTEXT}")
+    if common_contexts < 1:
+        raise ConfigError("common_contexts must be at least 1")
     labelled = examples.select("url", (F.col("verdict") == BLOCK).alias("rejected")).dropna(subset="rejected")
     held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
     partial_counts = map_batches(
@@ -105,10 +118,18 @@ def train_url_model(examples: DataFrame, order: int = 5, min_count: int = 3, max
         F.sum(F.col("accepted") + F.col("rejected")).alias("total"),
         F.sort_array(F.collect_list(F.struct("gram", "accepted", "rejected"))).alias("successors"),
     )
-    pruned = tree.where(F.col("total") >= min_count).orderBy(F.desc("total"), "context").limit(max_contexts)
-    model = _smoothed(pruned.toArrow().sort_by("context"), order)
-
-    scored = labelled.where(held_out).select(F.round(_ratio(examples, model), 2).alias("ratio"), "rejected")
+    with Scratch(examples, "url-model") as scratch:
+        pruned = scratch.store(tree.where(F.col("total") >= min_count))
+        common = pruned.rows.orderBy(F.desc("total"), "context").limit(common_contexts).toArrow()
+        model = _smoothed(common.sort_by("context"), order)
+        if pruned.count > len(common):
+            total, context = (common[name][-1].as_py() for name in ("total", "context"))
+            is_rare = (F.col("total") < total) | ((F.col("total") == total) & (F.col("context") > context))
+            schema = "context long, escapes array<double>, grams array<long>, shares array<double>"
+            rare = map_batches(pruned.rows.where(is_rare), partial(_smoothed_rows, order), schema)
+            model = replace(model, rare=scratch.keep(rare))
+
+    scored = _with_ratio(labelled.where(held_out), model).select(F.round("_ratio", 2).alias("ratio"), "rejected")
     histogram = scored.groupBy("ratio", "rejected").count().toArrow().sort_by(
         [("ratio", "ascending"), ("rejected", "ascending")]
     )
@@ -126,8 +147,8 @@ def judge_urls(
     """
     ruled = apply_rules(pages, rules)
     model = model or train_url_model(ruled)
-    margin = model.slope * _ratio(pages, model) + model.intercept
-    scored = ruled.withColumn("block_probability", 1 / (1 + F.exp(-margin)))
+    margin = model.slope * F.col("_ratio") + model.intercept
+    scored = _with_ratio(ruled, model).withColumn("block_probability", 1 / (1 + F.exp(-margin))).drop("_ratio")
     learned = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
 
@@ -136,14 +157,60 @@ def _fits(rule: Rule) -> Column:
     return F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
 
 
-def _ratio(pages: DataFrame, model: UrlModel) -> Column:
-    shared = share(pages.sparkSession, model)
+def _with_ratio(pages: DataFrame, model: UrlModel) -> DataFrame:
+    """Every row, with the `_ratio` of its URL under the whole model."""
+    shared = share(pages.sparkSession, replace(model, rare=None))
 
     @F.arrow_udf("double")
     def likelihood_ratio(urls: pa.Array) -> pa.Array:
         return pa.array(shared.value.ratio(urls))
 
-    return likelihood_ratio("url")
+    if not model.rare:
+        return pages.withColumn("_ratio", likelihood_ratio("url"))
+    url = F.coalesce("url", F.lit(""))
+    keyed = pages.withColumn("_digest", digest_of(url))
+    ratios = _rare_ratios(keyed.select("_digest", url.alias("url")), shared, model.rare)
+    ratio = F.coalesce("_ratio", likelihood_ratio(F.when(F.isnull("_ratio"), url)))
+    return ratios.join(keyed, "_digest", "left").select(*columns(pages.columns), ratio.alias("_ratio"))
+
+
+def _rare_ratios(urls: DataFrame, shared: Broadcast, rare: Table) -> Table:
+    """The `_ratio` by `_digest` of the URLs that hold a rare context. Each gets the values that it needs by a join."""
+    with Scratch(urls, "url-ratios") as scratch:
+        urls = scratch.store(urls.distinct()).rows
+        asked = scratch.store(map_batches(urls, partial(_uncommon_grams, shared), "_digest binary, grams array<long>"))
+        grams = asked.rows.select("_digest", F.explode("grams").alias("gram"))
+        joined = rare.attach_to(grams.withColumn("context", F.shiftright("gram", _SYMBOL_BITS)), "context")
+        place = (2 * F.array_position("grams", F.col("gram")) - 2).cast("int")
+        escapes = [F.get("escapes", side).alias(f"escape{side}") for side in (0, 1)]
+        shares = [F.coalesce(F.get("shares", place + side), F.lit(0.0)).alias(f"share{side}") for side in (0, 1)]
+        found = joined.groupBy("_digest").agg(F.collect_list(F.struct("gram", *escapes, *shares)).alias("rare"))
+        return scratch.keep(
+            map_batches(urls.join(found, "_digest"), partial(_whole_ratios, shared), "_digest binary, _ratio double")
+        )
+
+
+def _uncommon_grams(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per URL, the grams whose context is not among the common ones."""
+    model: UrlModel = shared.value
+    for batch in batches:
+        for rows in arrays.byte_slices(batch["url"], 1 << 16):
+            owners, grams_by_order = _grams(batch["url"][rows], model.order)
+            grams = np.column_stack(grams_by_order).ravel()
+            common = arrays.find(model.contexts, grams >> _SYMBOL_BITS)[0]
+            sizes = np.bincount(np.delete(owners.repeat(model.order + 1), common), minlength=rows.stop - rows.start)
+            lists = pa.ListArray.from_arrays(arrays.offsets_of(sizes), np.delete(grams, common))
+            yield pa.record_batch({"_digest": batch["_digest"][rows], "grams": lists}).filter(sizes > 0)
+
+
+def _whole_ratios(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    model: UrlModel = shared.value
+    for batch in batches:
+        grams, *fields = (field.to_numpy() for field in batch["rare"].flatten().flatten())
+        grams, first = np.unique(grams, return_index=True)
+        escapes, shares = np.hsplit(np.column_stack([field[first] for field in fields]), 2)
+        rare = UrlModel(model.order, grams >> _SYMBOL_BITS, escapes, grams, shares)
+        yield pa.record_batch({"_digest": batch["_digest"], "_ratio": model.ratio(batch["url"], rare)})
 
 
 def _grams(urls: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -181,6 +248,21 @@ def _smoothed(tree: pa.Table, order: int) -> UrlModel:
     return UrlModel(order, tree["context"].to_numpy(), kinds / (totals + kinds), grams, shares)
 
 
+def _smoothed_rows(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`_smoothed` as one row per context. In `escapes` and `shares`, accepted and rejected alternate."""
+    for batch in batches:
+        part = _smoothed(pa.Table.from_batches([batch]), order)
+        offsets = arrays.offsets_of(batch["successors"].value_lengths().to_numpy())
+        yield pa.record_batch(
+            {
+                "context": part.contexts,
+                "escapes": pa.ListArray.from_arrays(2 * np.arange(len(offsets)), part.escapes.ravel()),
+                "grams": pa.ListArray.from_arrays(offsets, part.grams),
+                "shares": pa.ListArray.from_arrays(2 * offsets, part.shares.ravel()),
+            }
+        )
+
+
 def _platt(ratios: np.ndarray, rejected: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Logistic regression on a histogram by Newton's method, with Platt's softened targets and a slight ridge."""
     positives, negatives = counts[rejected].sum(), counts[~rejected].sum()

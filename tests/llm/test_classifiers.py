@@ -79,6 +79,20 @@ def test_urls_without_a_rule_are_judged_by_what_they_resemble(spark):
     assert all(0 <= probability <= 1 for _, probability in found.values())
 
 
+def test_url_verdicts_do_not_depend_on_how_many_contexts_are_broadcast(spark, either_join):
+    rules = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "com", "/")]
+    hosts = [prose(3, seed).replace(" ", "-") for seed in range(60)]
+    urls = [f"x://{host}.net/" for host in hosts] * 2 + ODD_TEXTS
+    urls += [f"x://{hosts[page % 60]}.{['org', 'com'][page % 2]}/{prose(1, page)}" for page in range(600)]
+    pages = small_frame(spark, enumerate(urls), PAGES)
+    whole, split = (
+        by_id(judge_urls(pages, rules, train_url_model(apply_rules(pages, rules), 5, 3, common_contexts)))
+        for common_contexts in (100_000, 20)
+    )
+    assert split == whole
+    assert [split[page][-2] for page in range(60)] == [ALLOW, BLOCK] * 30
+
+
 def test_url_models_are_distributions_and_calibrate_to_the_base_rate_without_signal(spark):
     examples = [(f"x://{prose(3, number)}", BLOCK if number % 4 == 0 else ALLOW) for number in range(3000)]
     model = train_url_model(small_frame(spark, examples, "url string, verdict string"), order=2)
