@@ -6,15 +6,18 @@ penalty is what keeps the model small.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm import arrays
-from changeflow.llm.frames import Scratch, share
+from changeflow.llm.frames import Scratch, Table, map_batches, share
 from changeflow.session import ship_library
 
 PAIR_DISTANCES = (1, 2, 3)
@@ -28,15 +31,14 @@ class Training:
     """How a model is fitted.
 
     `max_examples` bounds the sample of labelled documents, and `max_weights` the model that is broadcast. The sample
-    is dealt into shards of about `shard_bytes` of text, and a feature is kept if more than the share `agreement` of
-    them gives it a weight. `rate` and `smoothing` are the alpha and beta of the per-coordinate learning rate. `l1` is
-    counted per epoch and square root of a shard's examples, which is how the gradient sum of a useless feature grows.
+    is searched for features in shards of about `shard_bytes` of text. `rate` and `smoothing` are the alpha and beta of
+    the per-coordinate learning rate. `l1` is counted per epoch and square root of the examples, which is how the
+    gradient sum of a useless feature grows.
     """
 
     max_examples: int = 40_000
     max_weights: int = 200_000
     shard_bytes: int = 4 << 20
-    agreement: float = 0.5
     min_examples_per_feature: int = 3
     epochs: int = 20
     batch_size: int = 8
@@ -74,9 +76,10 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the documents that `labels` (doc_id, toxic) marks with 0 or 1. Other labels are ignored.
 
-    The sample is chosen by a hash of the id. Each shard runs FTRL by itself and Spark averages their sparse weights.
-    What only a few shards have learned, as from wrong labels, is left out. A repeated row is one more example. Without
-    any example, the model rejects nothing.
+    The sample is chosen by a hash of the id. Each shard runs FTRL by itself, and the L1 threshold picks features by
+    their gradient sums over all shards, so one that is too rare for any shard alone is still found. One more run, over
+    all examples reduced to those features, gives the weights. A repeated row is one more example. Without any example,
+    the model rejects nothing.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     chosen = marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(training.max_examples)
@@ -85,21 +88,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         sample = scratch.store(examples.select(F.xxhash64("doc_id").alias("turn"), "text", "toxic"))
         if not sample.count:
             return ToxicityModel(_BIAS, np.array([-np.inf]))
-        text_bytes = sample.rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        shards = min(math.ceil(text_bytes / training.shard_bytes), sample.count)
-
-        def learn(shard: pa.Table) -> pa.Table:
-            return _learn(shard, training)
-
-        ship_library(docs.sparkSession)
-        dealt = sample.rows.withColumn(
-            "shard", F.pmod("turn", F.lit(shards)).cast("int")
-        ).repartitionById(shards, "shard")
-        learned = dealt.groupBy("shard").applyInArrow(learn, "feature long, weight double")
-        mean = F.round(F.sum("weight") / sample.count, 6).alias("weight")
-        means = learned.groupBy("feature").agg(mean, F.count("*").alias("votes"))
-        means = means.where((F.col("votes") > training.agreement * shards) | (F.col("feature") == 0))
-        model = means.orderBy(F.abs("weight").desc(), "feature").limit(training.max_weights).toArrow()
+        candidates = _candidates(sample, training)
+
+        def learn(reduced: pa.Table) -> pa.Table:
+            return _learn(reduced, candidates, training)
+
+        hashed = sample.rows.withColumn("text_hash", F.xxhash64("text"))
+        reduce = partial(_reduce, share(docs.sparkSession, candidates))
+        reduced = map_batches(hashed, reduce, "turn long, toxic int, text_hash long, places array<int>")
+        learned = reduced.groupBy().applyInArrow(learn, "feature long, weight double")
+        model = learned.orderBy(F.abs("weight").desc(), "feature").limit(training.max_weights).toArrow()
     features = model["feature"].to_numpy().view(np.uint64)
     order = np.argsort(features)
     return ToxicityModel(features[order], model["weight"].to_numpy()[order])
@@ -145,31 +143,88 @@ def _occurring(known: np.ndarray, owners: np.ndarray, features: np.ndarray) -> t
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _learn(shard: pa.Table, training: Training) -> pa.Table:
-    """The weights that are not zero after all epochs over one shard, times its examples. The bias has no L1 penalty."""
-    shard = shard.sort_by([("turn", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
-    labels = shard["toxic"].to_numpy()
-    owners, features = _features(shard["text"].combine_chunks())
-    known, counts = np.unique(features, return_counts=True)
-    known = known[(counts >= training.min_examples_per_feature) | (known == _BIAS)]
-    owners, places = _occurring(known, owners, features)
-    common = (np.bincount(places)[places] >= training.min_examples_per_feature) | (places == 0)
-    owners, places = owners[common], places[common]
+def _candidates(sample: Table, training: Training) -> np.ndarray:
+    """The bias and every feature whose `z`, summed over all shards, may exceed the whole sample's penalty; ascending.
+
+    A shard leaves out sums within its share of half the penalty. Each feature is credited with all that may have been
+    left out, so none is lost by that.
+    """
+    text_bytes = sample.rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shards = min(math.ceil(text_bytes / training.shard_bytes), sample.count)
+    penalty, examples = training.penalty(sample.count), sample.count
 
+    def gradient_sums(shard: pa.Table) -> pa.Table:
+        return _gradient_sums(shard, training, penalty / 2 * len(shard) / examples)
+
+    ship_library(sample.rows.sparkSession)
+    dealt = sample.rows.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    sums = dealt.groupBy("shard").applyInArrow(gradient_sums, "feature long, z double, slack double")
+    bounds = sums.groupBy("feature").agg((F.abs(F.sum("z")) + penalty / 2 - F.sum("slack")).alias("at_most"))
+    chosen = bounds.where(F.col("at_most") > penalty).select("feature").toArrow()
+    return np.union1d(_BIAS, chosen["feature"].to_numpy().view(np.uint64))
+
+
+def _gradient_sums(shard: pa.Table, training: Training, slack: float) -> pa.Table:
+    """Each `z` beyond `slack` after all epochs over one shard, also of features that are too rare to be fitted here."""
+    shard = shard.sort_by([("turn", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
+    owners, places = _features(shard["text"].combine_chunks())
+    known, places = np.unique(places, return_inverse=True)
+    owners, places = np.divmod(arrays.distinct(owners << 32 | places), 1 << 32)
+    z, _ = _fit(known, owners, places, shard["toxic"].to_numpy(), training)
+    large = np.flatnonzero(np.abs(z) > slack)
+    return pa.table({"feature": known[large].view(np.int64), "z": z[large], "slack": np.full(len(large), slack)})
+
+
+def _reduce(candidates: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The examples with the places of their candidate features instead of their text."""
+    sieve = arrays.Sieve(candidates.value)
+    for batch in arrays.small_batches(batches):
+        owners, features = _features(batch["text"])
+        likely = np.flatnonzero(sieve.may_hold(features))
+        owners, places = _occurring(candidates.value, owners[likely], features[likely])
+        lists = pa.ListArray.from_arrays(arrays.run_bounds(owners), places.astype(np.int32))
+        yield batch.select(["turn", "toxic", "text_hash"]).append_column("places", lists)
+
+
+def _learn(reduced: pa.Table, candidates: np.ndarray, training: Training) -> pa.Table:
+    """The weights that are not zero after all epochs over all examples."""
+    reduced = reduced.sort_by([("turn", "ascending"), ("toxic", "ascending"), ("text_hash", "ascending")])
+    lists = reduced["places"].combine_chunks()
+    owners, places = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    _, weights = _fit(candidates, owners, places, reduced["toxic"].to_numpy(), training)
+    return pa.table({"feature": candidates.view(np.int64), "weight": weights.round(6)}).filter(weights != 0)
+
+
+def _fit(
+    known: np.ndarray, owners: np.ndarray, places: np.ndarray, labels: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `z` and the weight of each known feature. One in too few examples gathers gradients but gets no weight."""
+    fitted = (np.bincount(places, minlength=len(known)) >= training.min_examples_per_feature) | (known == _BIAS)
+    used, numbers = fitted[places], np.cumsum(fitted) - 1
+    fitted_z, fitted_weights, errors = _descend(known[fitted], owners[used], numbers[places[used]], labels, training)
+    z, weights = np.bincount(places, errors[owners], len(known)), np.zeros(len(known))
+    z[fitted], weights[fitted] = fitted_z, fitted_weights
+    return z, weights
+
+
+def _descend(
+    known: np.ndarray, owners: np.ndarray, places: np.ndarray, labels: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """FTRL: each feature's `z` and weight, and each example's error summed over epochs. The bias has no L1 penalty."""
     steps = []
     for first in range(0, len(labels), training.batch_size):
         batch = slice(*np.searchsorted(owners, [first, first + training.batch_size]))
         touched, slots = np.unique(places[batch], return_inverse=True)
-        steps.append((labels[first : first + training.batch_size], owners[batch] - first, touched, slots))
+        steps.append((slice(first, first + training.batch_size), owners[batch] - first, touched, slots))
 
-    z, n = np.zeros(len(known)), np.zeros(len(known))
+    z, n, all_errors = np.zeros(len(known)), np.zeros(len(known)), np.zeros(len(labels))
     penalty = training.penalty(len(labels)) * (known != _BIAS)
-    for truth, examples, touched, slots in steps * training.epochs:
+    for rows, examples, touched, slots in steps * training.epochs:
         before = n[touched]
         weights = training.weights(z[touched], before, penalty[touched])
-        errors = arrays.sigmoid(np.bincount(examples, weights[slots])) - truth
+        errors = arrays.sigmoid(np.bincount(examples, weights[slots])) - labels[rows]
+        all_errors[rows] += errors
         gradient = np.bincount(slots, errors[examples])
         n[touched] = after = before + gradient**2
         z[touched] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.rate * weights
-    weights = training.weights(z, n, penalty)
-    return pa.table({"feature": known.view(np.int64), "weight": weights * len(labels)}).filter(weights != 0)
+    return z, training.weights(z, n, penalty), all_errors
