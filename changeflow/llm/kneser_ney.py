@@ -8,6 +8,7 @@ per word. Scoring is then a join and a sum, and an n-gram that the model lacks s
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,8 @@ def train_language_model(trusted: DataFrame, home: Scratch, min_count: int = 2)
     goes to the back-off. Without any text the model is empty and gives every text the same perplexity.
     """
     with Scratch(trusted, "n-grams") as scratch:
-        counts = count_ngrams(trusted.select("text"), min_count, scratch)
+        tallies = count_ngrams(trusted.select("text"), min_count, scratch)
+        counts = _stacked(tallies)
         sums = [F.sum(name).alias(name) for name in ("count", "seen", *FOLLOWERS)]
         words = scratch.store(counts.where("length = 1").groupBy("word").agg(*sums)).rows
 
@@ -71,7 +73,7 @@ def train_language_model(trusted: DataFrame, home: Scratch, min_count: int = 2)
         vocabulary = 1 + sum(grams for count, grams, _ in word_spectrum if count)
         unknown = freed / total / vocabulary if total else 1.0
 
-        weighted = _weights(counts, words, discounts, total, unknown, scratch)
+        weighted = _weights(tallies, words, discounts, total, unknown, scratch)
         rounded = weighted.withColumn("weight", F.rint(F.col("weight") / WEIGHT_UNIT).cast("long"))
         grams = map_batches(rounded, _keyed, "gram long, seen long, weight long")
         return LanguageModel(home.store(grams), math.log(unknown))
@@ -86,6 +88,10 @@ def modified_discounts(how_many: list[int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
+def _stacked(tables: list[Table]) -> DataFrame:
+    return reduce(DataFrame.union, (table.rows for table in tables))
+
+
 def _bigram_keys(pairs: np.ndarray) -> np.ndarray:
     return arrays.mix(~pairs)
 
@@ -103,9 +109,13 @@ def _keyed(batches: Batches) -> Batches:
 
 
 def _weights(
-    counts: DataFrame, words: DataFrame, discounts: dict, total: int, unknown: float, scratch: Scratch
+    tallies: list[Table], words: DataFrame, discounts: dict, total: int, unknown: float, scratch: Scratch
 ) -> DataFrame:
-    """An n-gram's weight: by how much it raises its word over the backed-off estimate, plus its own back-off."""
+    """An n-gram's weight: by how much it raises its word over the backed-off estimate, plus its own back-off.
+
+    The tallies are the largest tables of the training, so they are removed as soon as their rows are discounted.
+    """
+    counts = _stacked(tallies)
 
     def discounted(length: int) -> Column:
         return F.col("count") - F.lit([0.0, *discounts[length]])[F.least("count", F.lit(3))]
@@ -128,6 +138,11 @@ def _weights(
     )
     # Frequent words make these joins uneven. Both sides come straight from tables, so adaptive execution splits them.
     in_context = scratch.store(pairs.withColumn("word", first).join(contexts, "word").drop("word"))
+    share = (discounted(3) / freed(3)).alias("share")
+    triples = scratch.store(counts.where("length = 3").select("length", "pair", "word", "seen", share)).rows
+    for table in tallies:
+        table.remove()
+
     pairs = in_context.rows.withColumn("word", second).join(words.select("word", probability), "word")
     backed_off = F.col("freed") * F.col("lower")
     bigrams = scratch.store(
@@ -140,9 +155,6 @@ def _weights(
     ).rows
     in_context.remove()
 
-    triples = counts.where("length = 3").select(
-        "length", "pair", "word", "seen", (discounted(3) / freed(3)).alias("share")
-    )
     suffixes = bigrams.select(F.col("pair").alias("suffix"), "lower")
     trigrams = triples.withColumn("suffix", F.shiftleft("pair", 32).bitwiseOR(F.col("word"))).join(suffixes, "suffix")
     return (

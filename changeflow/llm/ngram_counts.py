@@ -6,7 +6,7 @@ its trigrams depend on. Records are aggregated per batch and travel in packed bl
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm import arrays
-from changeflow.llm.frames import Scratch, map_batches
+from changeflow.llm.frames import Scratch, Table, map_batches
 from changeflow.operators.skew import shuffle_tasks
 
 # A pair holds its first word's id in the high half and its second's in the low one.
@@ -44,8 +44,8 @@ def padded_words(texts: pa.Array) -> arrays.Ragged:
     return arrays.Ragged(padded, offsets)
 
 
-def count_ngrams(texts: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
-    """Rows of four kinds, by `length`. `seen` says how often an n-gram occurs.
+def count_ngrams(texts: DataFrame, min_count: int, scratch: Scratch) -> list[Table]:
+    """Tables that together hold rows of four kinds, by `length`. `seen` says how often an n-gram occurs.
 
     3: a trigram (pair, word) seen `min_count` times, with its `count` and the followers of its context.
     2: such a bigram (pair), with the `count` of different words before it and its own followers.
@@ -66,8 +66,8 @@ def count_ngrams(texts: DataFrame, min_count: int, scratch: Scratch) -> DataFram
     for wave in np.array_split(np.arange(shards), waves):
         blocks = map_batches(texts, partial(_deal, shards, range(wave[0], wave[-1] + 1)), _BLOCK_SCHEMA)
         gathered = blocks.repartitionById(min(len(wave), shuffle_tasks(texts)), "shard").groupBy("shard")
-        tables.append(scratch.store(gathered.applyInArrow(tally, schema)).rows)
-    return reduce(DataFrame.union, tables)
+        tables.append(scratch.store(gathered.applyInArrow(tally, schema)))
+    return tables
 
 
 def _summed(pairs: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:

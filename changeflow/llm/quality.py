@@ -85,7 +85,7 @@ def judge_quality(
 
 def _weight_sums(texts: DataFrame, model: LanguageModel, common_grams: int, scratch: Scratch) -> DataFrame:
     """Each document's n_words and the summed weight of its n-grams. Documents meet the model's shards in waves."""
-    summary = share(texts.sparkSession, _summarise(model, common_grams))
+    summary = share(texts.sparkSession, _summarise(model, common_grams, scratch))
     weights = model.grams.select("gram", "weight").join_side()
     waves = 1 if model.grams.is_small() else _WAVES
     tables = []
@@ -108,7 +108,7 @@ def _weight_sums(texts: DataFrame, model: LanguageModel, common_grams: int, scra
     return reduce(DataFrame.union, tables)
 
 
-def _summarise(model: LanguageModel, common_grams: int) -> _Summary:
+def _summarise(model: LanguageModel, common_grams: int, scratch: Scratch) -> _Summary:
     grams = model.grams.rows
     level = F.floor(4 * F.log2(F.col("seen") + 1))
     too_many, held = -1, 0
@@ -126,7 +126,11 @@ def _summarise(model: LanguageModel, common_grams: int) -> _Summary:
 
     bits = min(max((model.grams.count // 4).bit_length(), 1), _MAX_FILTER_BITS)
     marks = " | ".join(f"shiftleft(1L, int(shiftright(gram, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    cells = grams.groupBy(F.shiftrightunsigned("gram", 64 - bits).cast("int")).agg(F.bit_or(F.expr(marks))).toArrow()
+    cell = F.shiftrightunsigned("gram", 64 - bits).cast("int").alias("cell")
+    # This shuffle is about as large as the model. Storing its result frees it before the documents are scored.
+    stored = scratch.store(grams.groupBy(cell).agg(F.bit_or(F.expr(marks)).alias("marks")))
+    cells = stored.rows.toArrow()
+    stored.remove()
     bloom = np.zeros(1 << bits, np.uint64)
     bloom[cells[0].to_numpy()] = cells[1].to_numpy().view(np.uint64)
     return _Summary(common, weights, bloom)
