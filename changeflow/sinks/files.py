@@ -14,6 +14,7 @@ from changeflow.errors import ConfigError
 from changeflow.functions.columns import columns
 from changeflow.functions.serialize import EXACT_TIMES
 from changeflow.session import small_frame
+from changeflow.sinks.shared_file import fill_in_parallel
 from changeflow.storage import Location, NewFolder
 
 Options = Mapping[str, object]
@@ -43,6 +44,8 @@ CSV_CODEC_ENDINGS = {"gzip": ".gz", "bzip2": ".bz2"}
 
 _JSON_INDENT = "  "
 _UNSPLIT = {"maxRecordsPerFile": 0}
+# Staged records up to this size are not worth the extra jobs that share out their file.
+_ONE_TASK_BYTES = 16 << 20
 
 
 class _Frame(NamedTuple):
@@ -70,8 +73,9 @@ def file_ending(output_format: str, options: Options | None = None) -> str:
 def write_file(rows: DataFrame, path: str, output_format: str, options: Options | None = None) -> None:
     """Write the rows as one file of any size that appears whole, replacing any of that name. JSON is one array.
 
-    All tasks encode their rows in parallel, without a shuffle. The store then links their parts if it can; otherwise
-    one task streams them into the file. No rows still give a readable file.
+    All tasks encode their rows in parallel, without a shuffle. The store then links their CSV or JSON parts if it can;
+    on a mounted disk, each uncompressed part is put in its place by a task of its own. Otherwise, and for Parquet, one
+    task streams them into the file. No rows still give a readable file.
     """
     target = Location(rows.sparkSession, path)
     if target.is_folder():
@@ -210,12 +214,17 @@ def _text_file(records: DataFrame, frame: _Frame, folder: Location, codec: str)
 
 
 def _streamed(records: DataFrame, frame: _Frame, folder: Location, codec: str) -> Location:
-    """The records are staged and counted first, so that the one task that writes them knows which is the last."""
+    """The records are staged and counted first, so that the tasks that write them know which is the last."""
     staged, joined, seen = folder / "staged", folder / "joined", Observation()
     records.observe(seen, F.count("*").alias("records")).write.parquet(str(staged))
     if not (count := seen.get["records"]):
         return _literal(folder / "empty", frame.empty, codec)
-    in_one_task = records.sparkSession.read.schema(records.schema).parquet(str(staged)).coalesce(1)
+    stored = records.sparkSession.read.schema(records.schema).parquet(str(staged))
+    if codec == "none" and folder.mounted_path() and sum(part.size() for part in _parts(staged)) > _ONE_TASK_BYTES:
+        file = (folder / "shared").write_text(frame.opening)
+        if fill_in_parallel(stored, staged, file, frame.separator.encode(), frame.closing.encode()):
+            return file
+    in_one_task = stored.coalesce(1)
     # The writer adds the last character of each separator, which is also that of the closing.
     place, line_end = F.col("place"), frame.closing[-1]
     before = F.when(place == 0, frame.opening).otherwise("")

@@ -109,6 +109,10 @@ class Location:
             raise
         return former
 
+    def mounted_path(self) -> str | None:
+        """The path by which any program opens this file, if it lies on a local or mounted disk."""
+        return self._path.toUri().getPath() if self._is_local else None
+
     def can_link_blocks(self) -> bool:
         """Whether the store can join files without moving their bytes, as HDFS can. A local disk only pretends to."""
         return not self._is_local and self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
