@@ -67,6 +67,11 @@ def _shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_work_folder(spark: SparkSession) -> bool:
+    """Whether `work_folder` has a place that all executors can reach."""
+    return bool(_configured_root(spark)) or is_local(spark)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path under the cluster's shared checkpoint folder."""
     return f"{spark.conf.get(_RUN_FOLDER_SETTING, None) or _shared_root(spark)}/{label}-{uuid4().hex}"
@@ -78,7 +83,7 @@ def temporary_work(spark: SparkSession) -> Iterator[None]:
 
     Frames that operators return may read from there, so write or collect them inside the block.
     """
-    if not (_configured_root(spark) or is_local(spark)):
+    if not has_work_folder(spark):
         # No working folder can be made then, and many jobs need none.
         yield
         return

@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+from codecs import BOM_UTF8
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -13,7 +14,8 @@ from pyspark.sql.types import ArrayType, StructType
 from changeflow.errors import ConfigError
 from changeflow.functions.columns import columns
 from changeflow.functions.serialize import EXACT_TIMES
-from changeflow.session import small_frame
+from changeflow.session import has_work_folder, small_frame
+from changeflow.sinks.csv_pieces import cut_between_records
 from changeflow.sinks.shared_file import fill_in_parallel
 from changeflow.storage import Location, NewFolder
 
@@ -44,8 +46,10 @@ CSV_CODEC_ENDINGS = {"gzip": ".gz", "bzip2": ".bz2"}
 
 _JSON_INDENT = "  "
 _UNSPLIT = {"maxRecordsPerFile": 0}
-# Staged records up to this size are not worth the extra jobs that share out their file.
+# Records up to this size are not worth the extra jobs that share out their file.
 _ONE_TASK_BYTES = 16 << 20
+# With these CSV options, counting quotes does not tell where a record ends.
+_IRREGULAR_QUOTING = {"chartoescapequoteescaping", "comment", "emptyvalue", "escapequotes"}
 
 
 class _Frame(NamedTuple):
@@ -88,7 +92,12 @@ def write_file(rows: DataFrame, path: str, output_format: str, options: Options
 def read_files(
     spark: SparkSession, paths: Sequence[str], output_format: str, schema: Schema, options: Options | None = None
 ) -> DataFrame:
-    """The rows of files made by `write_file`. A malformed record or any stray line fails the read."""
+    """The rows of files made by `write_file`. A malformed record or any stray line fails the read.
+
+    A large CSV file is at once copied to the working folder in pieces, so that many tasks can read it.
+    """
+    if output_format == "csv":
+        return _csv_rows(spark, paths, schema, options or {})
     if output_format != "json":
         return _reader(spark, output_format, schema, options).load(list(paths))
     # Parsed as an array, a line cannot hide anything behind its first object.
@@ -165,6 +174,39 @@ def _read_options(output_format: str, options: Options | None) -> Options:
     return settings
 
 
+def _csv_rows(spark: SparkSession, paths: Sequence[str], schema: Schema, options: Options) -> DataFrame:
+    """Spark gives each CSV file to one task if values may hold line breaks, so large files are cut up first."""
+    reader = _reader(spark, "csv", schema, options)
+    settings = {name.lower(): str(value) for name, value in {**FORMATS["csv"], **options}.items()}
+    layout, header = [settings[name] for name in ("linesep", "quote", "escape")], settings["header"].lower() == "true"
+    can_cut = has_work_folder(spark) and _has_plain_lines(settings, _as_struct(schema).names)
+    whole, pieces = [], []
+    for path in paths:
+        file = Location(spark, path)
+        # Reading by lines would drop a byte order mark that belongs to the first value.
+        if can_cut and file.exists() and file.size() > _ONE_TASK_BYTES and not file.is_framed_by(BOM_UTF8, b""):
+            # Reading one row checks the header, which the pieces lack.
+            reader.load(path).limit(1).write.format("noop").mode("append").save()
+            pieces.append(cut_between_records(spark, path, *layout, header=header))
+        else:
+            whole.append(path)
+    if not pieces:
+        return reader.load(whole)
+    rows = _reader(spark, "csv", schema, options).option("header", False).load(pieces)
+    return rows.union(reader.load(whole)) if whole else rows
+
+
+def _has_plain_lines(settings: Mapping[str, str], names: Sequence[str]) -> bool:
+    """Whether such a CSV file can be read by lines, has its header in one, and uses quotes only around values."""
+    return (
+        _codec(settings) == "none"
+        and _is_utf8(settings)
+        and not any(settings["linesep"][-1] in name for name in names)
+        and _IRREGULAR_QUOTING.isdisjoint(settings)
+        and len(settings["quote"]) == len(settings["escape"]) == 1
+    )
+
+
 def _parts(folder: Location) -> list[Location]:
     return [part for name in folder.names("part-") if (part := folder / name).size()]
 
