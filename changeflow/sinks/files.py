@@ -16,6 +16,7 @@ from changeflow.functions.columns import columns
 from changeflow.functions.serialize import EXACT_TIMES
 from changeflow.session import has_work_folder, small_frame
 from changeflow.sinks.csv_pieces import cut_between_records
+from changeflow.sinks.parquet_parts import MAGIC, join_in_parallel
 from changeflow.sinks.shared_file import fill_in_parallel
 from changeflow.storage import Location, NewFolder
 
@@ -78,8 +79,8 @@ def write_file(rows: DataFrame, path: str, output_format: str, options: Options
     """Write the rows as one file of any size that appears whole, replacing any of that name. JSON is one array.
 
     All tasks encode their rows in parallel, without a shuffle. The store then links their CSV or JSON parts if it can;
-    on a mounted disk, each uncompressed part is put in its place by a task of its own. Otherwise, and for Parquet, one
-    task streams them into the file. No rows still give a readable file.
+    on a mounted disk, each part of Parquet or uncompressed text is put in its place by a task of its own. Otherwise
+    one task streams them into the file. No rows still give a readable file.
     """
     target = Location(rows.sparkSession, path)
     if target.is_folder():
@@ -110,7 +111,7 @@ def framing_fault(spark: SparkSession, path: str, output_format: str, options: O
     """What is wrong around the records of a file made by `write_file`, if anything. Reading them would not show it."""
     file = Location(spark, path)
     if output_format == "parquet":
-        return None if file.is_framed_by(b"PAR1", b"PAR1") else "cut_short"
+        return None if file.is_framed_by(MAGIC, MAGIC) else "cut_short"
     if output_format == "csv" and _codec(options) == "none" and _is_utf8(options):
         return None if file.is_framed_by(b"", str((options or {}).get("lineSep", "\n")).encode()) else "cut_short"
     if output_format != "json" or (file.size() == len(_JSON_ARRAY.empty) and file.read_text() == _JSON_ARRAY.empty):
@@ -211,11 +212,17 @@ def _parts(folder: Location) -> list[Location]:
     return [part for name in folder.names("part-") if (part := folder / name).size()]
 
 
+def _can_be_shared_out(staged: Location) -> bool:
+    return bool(staged.mounted_path()) and sum(part.size() for part in _parts(staged)) > _ONE_TASK_BYTES
+
+
 def _parquet_file(rows: DataFrame, folder: Location, options: Options) -> Location:
     staged, joined = folder / "staged", folder / "joined"
     rows.write.options(**options).parquet(str(staged))
     if len(parts := _parts(staged)) == 1:
         return parts[0]
+    if _can_be_shared_out(staged) and join_in_parallel(rows.sparkSession, parts, folder / "shared"):
+        return folder / "shared"
     in_one_task = rows.sparkSession.read.schema(rows.schema).parquet(str(staged)).coalesce(1)
     in_one_task.write.options(**options).parquet(str(joined))
     return _only_part(joined)
@@ -262,7 +269,7 @@ def _streamed(records: DataFrame, frame: _Frame, folder: Location, codec: str) -
     if not (count := seen.get["records"]):
         return _literal(folder / "empty", frame.empty, codec)
     stored = records.sparkSession.read.schema(records.schema).parquet(str(staged))
-    if codec == "none" and folder.mounted_path() and sum(part.size() for part in _parts(staged)) > _ONE_TASK_BYTES:
+    if codec == "none" and _can_be_shared_out(staged):
         file = (folder / "shared").write_text(frame.opening)
         if fill_in_parallel(stored, staged, file, frame.separator.encode(), frame.closing.encode()):
             return file

@@ -1,13 +1,13 @@
-"""One text file that many tasks write at once, on a disk that all of them have mounted."""
+"""One file that many tasks write at once, on a disk that all of them have mounted."""
 
 import logging
 import os
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, chain
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.storage import Location
@@ -25,14 +25,11 @@ Stretch = tuple[int, int, int]
 def fill_in_parallel(records: DataFrame, staged: Location, file: Location, separator: bytes, closing: bytes) -> bool:
     """Add the `value` of all records, which lie as Parquet parts in `staged`, to the end of a file.
 
-    The parts are measured first, so each has its own range of the file and its own task. A task that runs again puts
-    the same bytes in the same place. Some mounts, such as those of object stores, refuse or lose writes from several
-    machines, so all ranges are read back at the end. The result is whether the file is sound.
+    The parts are measured first, so that each has its own range of the file. The result is whether the file is sound.
     """
-    context, folder, path = records.sparkSession.sparkContext, staged.mounted_path(), file.mounted_path()
+    folder = staged.mounted_path()
     measured = records.groupBy("_metadata.file_name").agg(F.sum(F.octet_length("value") + len(separator)))
     names, sizes = zip(*sorted(measured.collect()), strict=True)
-    starts = accumulate(sizes[:-1], initial=file.size())
     endings = [*[separator] * (len(names) - 1), closing]
 
     # Local functions travel whole, so the executors need not have this package.
@@ -43,12 +40,49 @@ def fill_in_parallel(records: DataFrame, staged: Location, file: Location, separ
                 yield separator.join(batch["value"].cast("binary").to_numpy(zero_copy_only=False))
         yield ending
 
-    def write(name: str, start: int, ending: bytes) -> list[Stretch] | OSError:
+    return _fill(records.sparkSession, file, encoded, zip(names, endings, strict=True), sizes)
+
+
+def copy_in_parallel(
+    spark: SparkSession, ranges: Sequence[tuple[Location, int, int]], file: Location, closing: bytes
+) -> bool:
+    """Add other files' bytes, each from a start to an end, and then a closing. The result is whether it is sound."""
+    endings = [*[b""] * (len(ranges) - 1), closing]
+    parts = [(part.mounted_path(), *span, ending) for (part, *span), ending in zip(ranges, endings, strict=True)]
+
+    def copied(path: str, start: int, end: int, ending: bytes) -> Iterator[bytes]:
+        with open(path, "rb") as part:
+            part.seek(start)
+            for place in range(start, end, _BYTES_PER_READ):
+                yield part.read(min(_BYTES_PER_READ, end - place))
+            if part.tell() != end:
+                raise OSError(f"{path} ends early")
+        yield ending
+
+    return _fill(spark, file, copied, parts, [end - start for _, start, end in ranges])
+
+
+def _fill(
+    spark: SparkSession,
+    file: Location,
+    bytes_of: Callable[..., Iterator[bytes]],
+    parts: Iterable[tuple],
+    sizes: Sequence[int],
+) -> bool:
+    """Have one task per part write it to its range. A task that runs again puts the same bytes in the same place.
+
+    Some mounts, such as those of object stores, refuse or lose writes from several machines, so all ranges are read
+    back at the end.
+    """
+    context, path = spark.sparkContext, file.mounted_path()
+    starts = accumulate(sizes[:-1], initial=file.size())
+
+    def write(part: tuple, start: int) -> list[Stretch] | OSError:
         stretches, checksum = [], 0
         try:
             with open(path, "r+b") as target:
                 target.seek(start)
-                for content in encoded(name, ending):
+                for content in bytes_of(*part):
                     if target.tell() - start >= _BYTES_PER_CHECK:
                         stretches.append((start, target.tell(), checksum))
                         start, checksum = target.tell(), 0
@@ -69,7 +103,7 @@ def fill_in_parallel(records: DataFrame, staged: Location, file: Location, separ
         calls = list(arguments)
         return context.parallelize(calls, len(calls)).map(lambda own: task(*own)).collect()
 
-    written = in_tasks(write, zip(names, starts, endings, strict=True))
+    written = in_tasks(write, zip(parts, starts, strict=True))
     refusal = next((result for result in written if isinstance(result, OSError)), None)
     if refusal or not all(in_tasks(is_intact, chain.from_iterable(written))):
         log.warning("several tasks cannot write %s at once: %s", file, refusal or "it reads back differently")

@@ -57,8 +57,12 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def opened(self) -> closing:
+        """This file as a seekable Java stream, for a `with` block."""
+        return closing(self._fs.open(self._path))
+
     def read_text(self) -> str:
-        with closing(self._fs.open(self._path)) as stream:
+        with self.opened() as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def is_framed_by(self, first: bytes, last: bytes) -> bool:
@@ -66,7 +70,7 @@ class Location:
         size = self.size()
         if size < len(first) + len(last):
             return False
-        with closing(self._fs.open(self._path)) as stream:
+        with self.opened() as stream:
             head = bytes(stream.readNBytes(len(first)))
             stream.seek(size - len(last))
             return (head, bytes(stream.readAllBytes())) == (first, last)
