@@ -184,6 +184,25 @@ def test_verification_notices_every_kind_of_damage(spark, exporter, spec, output
     assert exporter.verify(spec, done).collect() == [(2, None, False, "missing")]
 
 
+def test_a_large_csv_file_is_verified_by_many_tasks(spark, tmp_path, monkeypatch, configure, exporter, spec):
+    monkeypatch.setattr("changeflow.sinks.files._ONE_TASK_BYTES", 0)
+    changes = [(1, "insert", key, f"line\nafter {key}") for key in range(300)]
+    exporter = replace(exporter, sources=Sources([source_of(spark, tmp_path / "large", "things", *changes)]))
+    spec = replace(spec, output_format="csv")
+    done = exporter.export_new(spec, SUNDAY)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    assert exporter.read_back(spec, done.path).rdd.getNumPartitions() > 5
+    assert exporter.verify(spec, done).first() == (300, 300, True, None)
+
+    # The damage is made up for the test.
+    whole, record = Path(done.path).read_text(), '150,"line\nafter 150"\n'
+    for damaged, found in ((record * 2, 301), ("", 299), (record.upper(), 300)):
+        Path(done.path).write_text(whole.replace(record, damaged))
+        assert exporter.verify(spec, done).first() == (300, found, False, "rows_differ")
+    Path(done.path).write_text(whole.replace(record, record.replace('"', "", 1)))
+    assert exporter.verify(spec, done).first() == (300, None, False, "unreadable")
+
+
 # JSON arrays that are damaged on purpose, though each still shows both records.
 @pytest.mark.parametrize(
     "damaged",
