@@ -85,6 +85,8 @@ def write_file(rows: DataFrame, path: str, output_format: str, options: Options
     target = Location(rows.sparkSession, path)
     if target.is_folder():
         raise ConfigError(f"{path} is a folder, which a single file does not replace")
+    # A view hides that its store is mounted or can link blocks.
+    target = target.behind_view()
     build = {"parquet": _parquet_file, "csv": _csv_file, "json": _json_file}[output_format]
     with NewFolder(target.parent, "_temporary-") as folder:
         build(rows, folder, {**FORMATS[output_format], **(options or {}), **_UNSPLIT}).move_to(target, replace=True)

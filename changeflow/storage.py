@@ -113,6 +113,16 @@ class Location:
             raise
         return former
 
+    def behind_view(self) -> Location:
+        """This file under its store's own path, if it is named through a Hadoop view. Its folder is then made.
+
+        A file that has a checksum beside it keeps its path, because only writing through the view renews that.
+        """
+        if self._path.toUri().getScheme() != "viewfs" or (self.parent / f".{self.name}.crc").exists():
+            return self
+        self.parent.make_folder()
+        return Location(self._spark, self._fs.resolvePath(self._path.getParent()).toString()) / self.name
+
     def mounted_path(self) -> str | None:
         """The path by which any program opens this file, if it lies on a local or mounted disk."""
         return self._path.toUri().getPath() if self._is_local else None
